@@ -1,0 +1,34 @@
+"""Shorthands for applying the formulas of ``deskload.functions`` to a DataFrame."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from deskload.functions.literals import quoted
+
+
+class SchemaMismatch(ValueError):
+    """A table lacks a column that the job needs, or holds it in an unusable type."""
+
+
+def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
+    """Refuse a frame that lacks any of ``names``."""
+    present = rows.columns
+    missing = [name for name in names if name not in present]
+    if missing:
+        raise SchemaMismatch(f"missing columns {missing}; found {present}")
+
+
+def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
+    """Add or replace columns in turn, so that each formula may use the ones before it."""
+    for name, formula in formulas.items():
+        rows = rows.withColumn(name, F.expr(formula))
+    return rows
+
+
+def summarise(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
+    """One row per combination of ``keys``, with the named aggregates."""
+    return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS {quoted(name)}") for name, formula in measures.items()))

@@ -1,0 +1,33 @@
+"""Every standard query that has an SQL statement gives that statement's columns, types and rows."""
+
+from __future__ import annotations
+
+import importlib
+import importlib.util
+
+import pytest
+
+from deskload.queries.catalog import standard_queries
+from tests.support import assert_same_rows, run_sql
+
+
+def statement_of(query) -> str | None:
+    module = f"{query.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), query.__name__.upper(), None)
+
+
+STATED = {name: query for name, query in standard_queries().items() if statement_of(query)}
+
+
+@pytest.mark.parametrize("folder", ["awkward_dir", "sample_dir"])
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, request, name, folder):
+    data_dir = request.getfixturevalue(folder)
+    expected = run_sql(data_dir, statement_of(STATED[name]))
+    actual = STATED[name](spark, data_dir).toArrow()
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
+    assert expected.num_rows > 0
+    assert_same_rows(actual, expected)
