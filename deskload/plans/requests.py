@@ -113,6 +113,5 @@ def _carry_out(spark: SparkSession, run_id: int, run: Run, locations: Locations,
     scores = execute(spark, run, locations, name)
     if run.mode == PUBLISHED:
         return RunReport(run_id, PUBLISHED, run.detail_table, scores.detail.count(), scores.totals.count())
-    result = scores.totals if scores.detail is None else scores.detail
-    CommitLog(spark, f"{reviews}/{name}").commit(run.mode, result.write.parquet)
+    CommitLog(spark, f"{reviews}/{name}").commit(run.mode, scores.main.write.parquet)
     return RunReport(run_id, run.mode)

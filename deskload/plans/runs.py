@@ -79,6 +79,11 @@ class Scores(NamedTuple):
     detail: DataFrame | None
     totals: DataFrame
 
+    @property
+    def main(self) -> DataFrame:
+        """The table that the run is made for: the detail, or else the comparison."""
+        return self.totals if self.detail is None else self.detail
+
 
 def score_and_publish(
     spark: SparkSession,

@@ -60,8 +60,8 @@ FROM scores JOIN ratings USING ({GROUP}, anchor_date) GROUP BY score_value"""
 
 CLASSIFY_LOAD = f"""
 WITH counted AS (
-    SELECT a.assignee_id, nullif(target_low, 'NaN'::DOUBLE) AS lo, nullif(target_high, 'NaN'::DOUBLE) AS hi,
-           count(DISTINCT id) AS x
+    SELECT a.assignee_id, CASE WHEN NOT isnan(target_low) THEN target_low END AS lo,
+           CASE WHEN NOT isnan(target_high) THEN target_high END AS hi, count(DISTINCT id) AS x
     FROM agents a LEFT JOIN {finished()} f ON f.assignee_id = a.assignee_id AND {ANCHOR} - updated BETWEEN 0 AND 6
     GROUP BY ALL)
 SELECT assignee_id, x AS count_last_period,

@@ -17,7 +17,8 @@ from deskload.sources.schemas import BIGINT, DATE, extract_schema
 OK, HEADER, BAD_SHAPE, BAD_ID, BAD_DATE = "ok", "header", "bad_shape", "bad_id", "bad_date"
 
 # One RFC 4180 field, quoted or bare. Possessive repeats keep matching linear in the length of the line.
-CSV_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
+CSV_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 # An id, perhaps with the ".0" it gets from tools that load a column with gaps as floats.
 SAVED_ID = r"\A[0-9]{1,18}(?:\.0)?\z"
 
@@ -57,11 +58,6 @@ def parse_saved_lines(lines: DataFrame, fields: Sequence[str] = CHANNEL_FIELDS,
     ids = [f.name for f in schema if f.dataType == BIGINT]
     dates = [f.name for f in schema if f.dataType == DATE]
 
-    # Spark's CSV parser forgives stray quotes and missing fields, so the shape is checked before it sees a line.
-    shape = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{len(names)}}}\z"
-    text_schema = ", ".join(f"{name} STRING" for name in ("row_no", *names))
-    record = f"IF(line RLIKE {literal(shape)}, from_csv(line, {literal(text_schema)}, {_dialect()}), NULL)"
-
     values = {f.name: f"TRY_CAST(record.{f.name} AS {f.dataType.simpleString()})" for f in schema}
     values.update({name: _saved_id(f"record.{name}") for name in ids})
     values.update({name: iso_date(f"record.{name}") for name in dates})
@@ -74,13 +70,23 @@ def parse_saved_lines(lines: DataFrame, fields: Sequence[str] = CHANNEL_FIELDS,
         f"WHEN {_any_unreadable(dates)} THEN {bad_date} "
         f"ELSE {literal(OK)} END"
     )
-    judged = derive(lines, record=record, **values, verdict=verdict)
+    judged = derive(lines, record=_record("line", ["row_no", *names]), **values, verdict=verdict)
     typed = (f"IF(verdict = {literal(OK)}, {name}, NULL) AS {name}" for name in names)
     return judged.selectExpr(*lines.columns, "verdict", *typed)
 
 
-def _dialect() -> str:
-    return "map(" + ", ".join(f"{literal(name)}, {literal(value)}" for name, value in CSV_DIALECT.items()) + ")"
+def _record(line: str, names: Sequence[str]) -> str:
+    """The fields of ``line`` as a struct of text; null unless it is a well-formed record of exactly these fields.
+
+    Spark's CSV parser forgives stray quotes and missing fields, so the shape is checked first. It also stops at an
+    unquoted U+FFFF, so the rare line that holds one has all its fields quoted.
+    """
+    shape = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{len(names) - 1}}}\z"
+    all_quoted = f"""regexp_replace({line}, {literal(f'"({QUOTED_TEXT})"|([^",]+)')}, '"$1$2"')"""
+    text = f"IF(contains({line}, {literal('\uffff')}), {all_quoted}, {line})"
+    schema = literal(", ".join(f"{name} STRING" for name in names))
+    dialect = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in CSV_DIALECT.items())
+    return f"IF({line} RLIKE {literal(shape)}, from_csv({text}, {schema}, map({dialect})), NULL)"
 
 
 def _saved_id(text: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -19,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SETTINGS_LOCK = Lock()
 
 
 class StreamJob(ABC):
@@ -87,11 +89,12 @@ class TableJob(StreamJob):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open. A query copies them as it starts."""
-    supplied = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
-    for name in supplied:
-        spark.conf.set(name, STATE_SETTINGS[name])
-    try:
-        yield
-    finally:
+    with _SETTINGS_LOCK:
+        supplied = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
         for name in supplied:
-            spark.conf.unset(name)
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in supplied:
+                spark.conf.unset(name)

@@ -18,7 +18,7 @@ AGENT_IDS = [-3, *range(1, 13)]
 STATUSES = ["closed"] * 9 + ["solved"] * 5 + ["new", "open", "open", "pending", "hold", "deleted"]
 ODD_STATUSES = ["Closed", " solved ", "closed\t", "", None]
 CHANNELS = ["email"] * 6 + ["chat"] * 4 + ["other"] * 2
-ODD_CHANNELS = ["", " chat", "Email", 'web "beta"', "a,b", "чат", "\U0001f600", "～", "two\nlines", None]
+ODD_CHANNELS = ["", " chat", "Email", 'web "beta"', "a,b", "чат", "\U0001f600", "\uff5e", "two\nlines", None]
 TEXTS = [
     *(None, "", " ", "null", "NA", '"', '""', "\\", '\\"', "ends with \\", " outer ", "\t", "#comment"),
     *("a\nb", "a\r\nb", "lone\rreturn", "\r", "\n", "a,b", '",\n"', "日本語 \U0001f64f", "log line\r\n" * 9000),
@@ -42,11 +42,11 @@ ODD_LINES = [
     "1,2,,2018-03-27,1,closed,back\\slash\\",
     "1,2,,2018-03-27,1,closed,email\n",
     "#1,2,,2018-03-27,1, , ",
-    "1,2,,2018-03-27,1,closed,￿after",
+    "1,2,,2018-03-27,1,closed,\uffffafter",
     "1,999999999999999999,,2018-03-27,007,closed,null",
     "1,1000000000000000000,,2018-03-27,1,closed,email",
     "1,-2,,2018-03-27,1,closed,email",
-    "1,٢,,2018-03-27,1,closed,email",
+    "1,\u0662,,2018-03-27,1,closed,email",
     "1,2.00,,2018-02-30,1,closed,email",
     '1,"2\n",,2018-03-27,1,closed,email',
     "1,2,,2018-03-27,7.10000E+11,closed,email",

@@ -8,6 +8,7 @@ import pytest
 
 from deskload.session import build_session
 from tests.awkward_desk import write_awkward_desk
+from tests.support import write_desk
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +58,8 @@ def awkward_dir(tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_desk(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_desk(tmp_path_factory.mktemp("empty"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from datetime import date, datetime, time
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -23,6 +25,22 @@ TABLES = {
 }
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop_at_call(owner, method: str, number: int):
+    """A context in which the ``number``-th call of a method raises ``Stop`` instead of running."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stopping(*arguments, **options):
+        if next(calls) == number:
+            raise Stop
+        return original(*arguments, **options)
+
+    return patch.object(owner, method, stopping)
+
+
 def ticket(id, day, assignee_id=1, status="closed", channel="email", **others):
     """A ticket row last updated at noon of ``day``, or at ``day`` itself if that is a time or ``None``."""
     moment = datetime.combine(day, time(12)) if type(day) is date else day
@@ -72,6 +90,11 @@ def assert_same_rows(actual, expected) -> None:
         assert len(got) == len(wanted) and all(map(_close, got, wanted)), f"{got} != {wanted}"
 
 
+def plan_of(result) -> str:
+    """The physical plan of a DataFrame, as ``explain("formatted")`` prints it."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
+
+
 def files_under(folder) -> dict[str, int]:
     """Every file below ``folder`` with its time of last change."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
