@@ -34,31 +34,22 @@ def look_up(
     return dealt.join(copied, [key, "salt"], "left").drop("salt")
 
 
-def candidates(
-    stored: DataFrame, batch: DataFrame, columns: Sequence[str], batch_rows: int, max_broadcast: int = MAX_BROADCAST_ROWS
+def new_rows(
+    batch: DataFrame, stored: DataFrame, batch_rows: int, max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
-    """Thin out ``stored`` ahead of a join with a batch, keeping at least the rows that it matches in ``columns``.
+    """The distinct rows of a ``batch`` of ``batch_rows`` rows that the large table ``stored`` does not hold.
 
-    A batch within ``max_broadcast`` rows sends one 64-bit hash per row to the scan, so that the rest of the large table
-    is never shuffled. For a larger batch ``stored`` is left as it is.
+    A batch within ``max_broadcast`` rows sends one 64-bit hash per row to the scan of the large table, so that only
+    the likely matches are shuffled for the exact comparison. For a larger batch the whole table is.
     """
-    if batch_rows > max_broadcast:
-        return stored
-    fingerprint = f"xxhash64({', '.join(map(quoted, columns))})"
-    wanted = F.broadcast(batch.selectExpr(f"{fingerprint} AS wanted_fingerprint"))
-    return stored.join(wanted, F.expr(f"{fingerprint} = wanted_fingerprint"), "left_semi")
-
-
-def matching(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``rows`` that equal some row of ``others`` in ``columns``."""
-    return _null_safe_join(rows, others, columns, "left_semi")
+    if batch_rows <= max_broadcast:
+        fingerprint = f"xxhash64({', '.join(map(quoted, batch.columns))})"
+        wanted = F.broadcast(batch.selectExpr(f"{fingerprint} AS wanted_fingerprint"))
+        stored = stored.join(wanted, F.expr(f"{fingerprint} = wanted_fingerprint"), "left_semi")
+    return missing_from(batch.distinct(), stored, batch.columns)
 
 
 def missing_from(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` that equal no row of ``others`` in ``columns``."""
-    return _null_safe_join(rows, others, columns, "left_anti")
-
-
-def _null_safe_join(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     equal = " AND ".join(f"these.{name} <=> those.{name}" for name in map(quoted, columns))
-    return rows.alias("these").join(others.select(*columns).alias("those"), F.expr(equal), how)
+    return rows.alias("these").join(others.select(*columns).alias("those"), F.expr(equal), "left_anti")

@@ -10,7 +10,7 @@ from deskload.config import FINISHED, UNFINISHED
 from deskload.functions.dates import day_of
 from deskload.functions.literals import literal, one_of
 from deskload.operators.counting import Calendar
-from deskload.operators.extract import CHANNEL_FIELDS, extract_tickets, keep_statuses, project_fields
+from deskload.operators.extract import CHANNEL_FIELDS, SOURCE_COLUMNS, extract_tickets, keep_statuses, project_fields
 from deskload.operators.frames import derive, require_columns, summarise
 from deskload.operators.joins import look_up
 from deskload.operators.states import latest_states
@@ -47,9 +47,11 @@ def extract_local_days(tickets: DataFrame, agents: DataFrame, calendar: Calendar
     offsets = agents.where("utc_offset_minutes != 0").select("assignee_id", "utc_offset_minutes")
     roster = summarise(offsets, [], size="count(*)", widest="max(abs(CAST(utc_offset_minutes AS BIGINT)))").first()
     slack = (roster.widest or 0) // MINUTES_PER_DAY + 1
-    nearby = keep_statuses(tickets).where(
+    finished = keep_statuses(tickets).select(*SOURCE_COLUMNS, "assignee_id", "channel")
+    nearby = finished.where(
         f"{day_of('updated_at')} >= date_sub({literal(calendar.first_day)}, {slack}) "
         f"AND {day_of('updated_at')} <= date_add({literal(calendar.last_day)}, {slack})"
     )
     local = "updated_at + make_dt_interval(0, 0, coalesce(utc_offset_minutes, 0))"
-    return project_fields(derive(look_up(nearby, offsets, "assignee_id", roster.size), updated_at=local), CHANNEL_FIELDS)
+    shifted = derive(look_up(nearby, offsets, "assignee_id", roster.size), updated_at=local)
+    return project_fields(shifted, CHANNEL_FIELDS)

@@ -17,8 +17,8 @@ from deskload.functions.literals import one_of
 from deskload.operators.counting import assign_weeks
 from deskload.operators.extract import CHANNEL_FIELDS, extract_tickets
 from deskload.operators.frames import derive, summarise
-from deskload.operators.joins import candidates, missing_from
-from deskload.operators.states import STATE_COLUMNS, latest_states, precedence
+from deskload.operators.joins import new_rows
+from deskload.operators.states import latest_states
 from deskload.sources.commits import CommitLog
 from deskload.sources.schemas import DATE, extract_schema
 from deskload.sources.storage import Folder
@@ -62,23 +62,15 @@ class MaintainedTable(ABC):
 
 
 class TicketStates(MaintainedTable):
-    """Each ticket's latest state. A batch writes only its new tickets and the states that outrank the stored ones."""
+    """Each ticket's latest state. A state replaces the stored one only if it outranks it, so stale ones do no harm."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ["id"])
+        self._table = KeyedTable(spark, path, ["id"], combine=latest_states)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        if self._table.has(label):
-            return
         if "update_id" not in rows.columns:
             rows = derive(rows, update_id="CAST(NULL AS BIGINT)")
-        states = latest_states(rows)
-        if self._table.exists():
-            rank = precedence(STATE_COLUMNS, from_feed=True)
-            stored = self._table.look_up(rows.select("id")).selectExpr("id", f"{rank} AS stored_rank")
-            compared = states.join(stored, "id", "left")
-            states = compared.where(f"stored_rank IS NULL OR {rank} < stored_rank").drop("stored_rank")
-        self._table.upsert(states, label)
+        self._table.upsert(latest_states(rows), label)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -115,7 +107,7 @@ class WeeklyExtract(MaintainedTable):
         touched = sorted(stored_weeks & {f"week_start={week or NULL_PARTITION}" for week in sizes})
         if not touched:
             return extract.distinct()
-        return _new_rows(extract, self._read(*(self._folder / name for name in touched)), sum(sizes.values()))
+        return new_rows(extract, self._read(*(self._folder / name for name in touched)), sum(sizes.values()))
 
     def _read(self, *paths: str) -> DataFrame:
         reader = self._spark.read.schema(self.SCHEMA).option("basePath", self._folder.path)
@@ -133,7 +125,7 @@ class WeekCounts(MaintainedTable):
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._ledger = CommitLog(spark, f"{path}/ledger")
-        self._counts = KeyedTable(spark, f"{path}/counts", self.CELL)
+        self._counts = KeyedTable(spark, f"{path}/counts", self.CELL, combine=self._add_up)
 
     def apply(self, rows: DataFrame, label: str) -> None:
         if self._counts.has(label):
@@ -142,21 +134,21 @@ class WeekCounts(MaintainedTable):
         # After a stop between the two writes, the ledger already says which credits this batch brought.
         entry = self._ledger.commit(label, lambda path: self._record(credits, path))
         added = self._spark.read.schema(credits.schema).parquet(entry)
-        parts = added.selectExpr(*self.CELL, "IF(id IS NULL, 0L, 1L) AS ticket_count")
-        if self._counts.exists():
-            parts = parts.unionByName(self._counts.look_up(added))
-        self._counts.upsert(summarise(parts, self.CELL, ticket_count="sum(ticket_count)"), label)
+        self._counts.upsert(summarise(added, self.CELL, ticket_count="count(id)"), label)
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        return summarise(counts, self.CELL, ticket_count="sum(ticket_count)")
+
     def _record(self, credits: DataFrame, path: str) -> None:
         """Write the credits that the ledger lacks, sorted by week so that later batches can skip untouched weeks."""
         entries = [commit.path for commit in self._ledger.commits()]
         sizes = _rows_per_week(credits) if entries else {}
         if sizes:
             known = self._spark.read.schema(credits.schema).parquet(*entries).where(one_of("week_start", sizes))
-            new = _new_rows(credits, known, sum(sizes.values()))
+            new = new_rows(credits, known, sum(sizes.values()))
         else:
             new = credits.distinct()
         new.sortWithinPartitions("week_start").write.parquet(path)
@@ -165,8 +157,3 @@ class WeekCounts(MaintainedTable):
 def _rows_per_week(rows: DataFrame) -> dict[date | None, int]:
     """One entry per calendar week that occurs, however many rows there are."""
     return dict(summarise(rows, ["week_start"], size="count(*)").collect())
-
-
-def _new_rows(batch: DataFrame, stored: DataFrame, batch_rows: int) -> DataFrame:
-    """The distinct rows of ``batch`` that are not in ``stored``."""
-    return missing_from(batch.distinct(), candidates(stored, batch, batch.columns, batch_rows), batch.columns)

@@ -88,7 +88,7 @@ def sweep_requests(requests: DataFrame, extract: DataFrame, scorer_type: type[Sc
     require_columns(requests, PARAMETER_COLUMNS)
     scorer = scorer_type(Period(date.max))
     passes = [sweep(extract, scorer, dict(runs)) for runs in batched(_usable(requests, scorer_type), RUNS_PER_PASS)]
-    return reduce(DataFrame.union, passes or [sweep(extract.limit(0), scorer, {0: (scorer.period, MEAN)})])
+    return reduce(DataFrame.union, passes or [sweep(extract.where("false"), scorer, {0: (scorer.period, MEAN)})])
 
 
 def _parameters(request: Row) -> tuple[Period, Estimator]:

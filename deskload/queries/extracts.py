@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.functions.dates import age_in_days
 from deskload.operators.extract import CHANNEL_FIELDS, STATUS_FIELDS, extract_tickets, keep_statuses, project_fields
-from deskload.operators.frames import derive
 from deskload.operators.scorer import total_scores
 from deskload.plans.delivery import deliver_extract, deliver_scores
 from deskload.plans.replay import load_saved_lines
 from deskload.plans.validation import validate_tickets
 from deskload.queries import desk
 from deskload.queries.desk import ANCHOR, BY_CHANNEL, DEVELOPER, PERIOD
+from deskload.reports.tickets import ticket_ages
 from deskload.sources import results
 from deskload.sources.csv_files import read_csv, write_csv
 from deskload.sources.saved_extracts import parse_saved_dates, snapshot_extract
@@ -91,7 +90,7 @@ def parse_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket ages in the types that the result tables store."""
-    return results.normalize_types(_ticket_ages(spark, data_dir))
+    return results.normalize_types(ticket_ages(desk.channel_extract(spark, data_dir), ANCHOR))
 
 
 def stamp_developer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def stamp_developer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ticket ages, appended to a new table by two developers in turn. Returns the table."""
-    ages, destination = _ticket_ages(spark, data_dir), work_folder(spark, "results")
+    ages, destination = ticket_ages(desk.channel_extract(spark, data_dir), ANCHOR), work_folder(spark, "results")
     for developer in ("first", "second"):
         results.append_result(ages, destination, "ticket_ages", developer)
     return results.read_result(spark, destination, "ticket_ages")
@@ -111,9 +110,3 @@ def _through_csv(spark: SparkSession, data_dir: str, fields: tuple[str, ...]) ->
     path = work_folder(spark, "csv")
     write_csv(desk.extract(spark, data_dir, *fields), path)
     return read_csv(spark, path, extract_schema(fields))
-
-
-def _ticket_ages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long before the reporting day each finished ticket was last updated."""
-    finished = desk.channel_extract(spark, data_dir).select("id", "assignee_id", "channel", "updated")
-    return derive(finished, age_days=age_in_days("updated", ANCHOR), age_weeks="age_days / 7")

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 
 from deskload.config import FINISHED, UNFINISHED, Period
-from deskload.functions.dates import day_of, hours_between
+from deskload.functions.dates import age_in_days, day_of, hours_between
 from deskload.functions.literals import all_present, literal, one_of
 from deskload.operators.counting import Calendar, assign_buckets
 from deskload.operators.dense import DenseScorer
@@ -20,6 +21,12 @@ BITS_PER_MASK = 64
 QUANTILE_ACCURACY = 10_000
 
 
+def ticket_ages(extract: DataFrame, anchor: date) -> DataFrame:
+    """How long before ``anchor`` each row of a channel extract was last updated; negative for later rows."""
+    rows = extract.select("id", "assignee_id", "channel", "updated")
+    return derive(rows, age_days=age_in_days("updated", anchor), age_weeks="age_days / 7")
+
+
 def find_double_counted(extract: DataFrame, period: Period, statuses: Sequence[str] = FINISHED) -> DataFrame:
     """The tickets that the status scorer credits to more than one combination of agent, status and interval.
 

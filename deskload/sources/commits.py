@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from itertools import count, filterfalse
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,7 @@ SAFE_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 class Commit(NamedTuple):
     """A finished write."""
 
+    number: int
     label: str
     path: str
 
@@ -31,24 +33,36 @@ class CommitLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path)
+        self._commits: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        names = (marker.split("/")[0] for marker in self._folder.find(f"[0-9]*-*/{MARKER}"))
-        return [Commit(name.split("-", 1)[1], self._folder / name) for name in names]
+        """The finished writes, oldest first. They are listed afresh only if another writer has been at work."""
+        if not self._commits or self._is_taken(self._commits[-1].number + 1):
+            names = [marker.split("/")[0] for marker in self._folder.find(f"[0-9]*-*/{MARKER}")]
+            self._commits = [self._commit_in(name) for name in names]
+        return list(self._commits)
 
     def commit(self, label: str, write: Callable[[str], None]) -> str:
         """Call ``write`` with a new path, unless ``label`` has been written before. Returns the label's path."""
         require_safe_name(label)
-        for commit in self.commits():
+        commits = self.commits()
+        for commit in commits:
             if commit.label == label:
                 return commit.path
-        taken = [int(name.split("-")[0]) for name in self._folder.find("[0-9]*-*")]
-        name = f"{max(taken, default=0) + 1:010d}-{label}"
+        number = next(filterfalse(self._is_taken, count(commits[-1].number + 1 if commits else 1)))
+        name = f"{number:010d}-{label}"
         write(self._folder / name)
         self._folder.touch(f"{name}/{MARKER}")
+        self._commits = [*commits, self._commit_in(name)]
         return self._folder / name
 
+    def _is_taken(self, number: int) -> bool:
+        return bool(self._folder.find(f"{number:010d}-*"))
+
+    def _commit_in(self, name: str) -> Commit:
+        number, _, label = name.partition("-")
+        return Commit(int(number), label, self._folder / name)
+
 
 def require_safe_name(name: str) -> None:
     """Refuse a name that could not stand for exactly one visible file or folder."""

@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# RFC 4180 quoting, with nothing trimmed. Spark's own defaults escape by backslash and trim on write.
+# RFC 4180 quoting, with nothing trimmed. Spark's own defaults trim on write and give backslash and NUL a meaning.
 CSV_DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# Naming the line end keeps the reader from guessing it and rewriting the line breaks inside values.
-FILE_OPTIONS = {**CSV_DIALECT, "header": "true", "encoding": "UTF-8", "lineSep": "\n"}
+FILE_OPTIONS = {
+    **CSV_DIALECT,
+    "header": "true",
+    "encoding": "UTF-8",
+    # Naming the line end keeps the reader from guessing it and rewriting the line breaks inside values.
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+}
 
 # A file with line breaks in its values cannot be split between tasks, so each is kept to a modest size.
 ROWS_PER_FILE = 1_000_000

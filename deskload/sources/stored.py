@@ -6,7 +6,7 @@ Each change is one commit, so readers see all of it or none of it and a stopped
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from deskload.functions.literals import quoted
 from deskload.operators.frames import derive
-from deskload.operators.joins import candidates, matching, missing_from
 from deskload.sources.commits import Commit, CommitLog
 from deskload.sources.storage import Folder
 
@@ -25,15 +24,22 @@ MAX_PENDING_CHANGES = 16
 
 
 class KeyedTable:
-    """A table with one row per key. An upsert writes only its own rows; reading lays them over the last whole copy.
+    """A table with one row per key. An upsert writes only its own rows, and reading merges them with the older ones.
 
+    Of two rows with the same key the later one wins, unless ``combine`` is given to reduce them to one in another way.
     A write that repeats the ``label`` of an earlier one is skipped.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_pending: int = MAX_PENDING_CHANGES
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        max_pending: int = MAX_PENDING_CHANGES,
     ) -> None:
-        self._spark, self._path, self._key, self._max_pending = spark, path, list(key), max_pending
+        self._spark, self._path, self._key = spark, path, key
+        self._combine, self._max_pending = combine, max_pending
         self._log = CommitLog(spark, path)
         self._schema: StructType | None = None
 
@@ -50,33 +56,31 @@ class KeyedTable:
         self._write(rows, label, WHOLE)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
-        """Insert ``rows``, which hold each key once, in place of the stored rows with the same keys."""
+        """Merge in ``rows``, which hold each key once."""
         layers = len(self._live_commits())
         if layers > self._max_pending:
             self.replace(self.read())
         self._write(rows, label, CHANGES if layers else WHOLE)
 
-    def written(self, label: str) -> DataFrame:
-        """The rows of the completed write with this label."""
-        return self._read(self._commit_of(label))
-
     def read(self) -> DataFrame:
-        """The current rows. The whole copy needs no shuffle while the changes are small enough to broadcast."""
-        whole, *changes = self._layers()
-        if not changes:
-            return whole
-        untouched = missing_from(whole, reduce(DataFrame.union, changes), self._key)
-        return untouched.unionByName(self._newest(self._stack(changes)))
-
-    def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        likely = candidates(self._stack(self._layers()), keys, self._key, keys.count())
-        return matching(self._newest(likely), keys, self._key)
+        """The current rows. A key occurs once per write at most, so merging cannot be skewed."""
+        paths = [commit.path for commit in self._live_commits()]
+        if not paths:
+            raise FileNotFoundError(f"nothing has been stored in {self._path}")
+        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
+        reader = self._spark.read.schema(self._schema)
+        if len(paths) == 1:
+            return reader.parquet(*paths)
+        if self._combine:
+            return self._combine(reader.parquet(*paths))
+        layers = reduce(DataFrame.union, (derive(reader.parquet(path), layer=str(no)) for no, path in enumerate(paths)))
+        newest_first = f"PARTITION BY {', '.join(map(quoted, self._key))} ORDER BY layer DESC"
+        return derive(layers, layer=f"row_number() OVER ({newest_first})").where("layer = 1").drop("layer")
 
     def superseded(self) -> list[str]:
-        """Folders whose rows are no longer read, for a retention policy to clear."""
+        """Patterns of the data files that are no longer read, for a retention policy to clear."""
         live = self._live_commits()
-        return [commit.path for commit in self._log.commits() if commit not in live]
+        return [f"{commit.path}/part-*" for commit in self._log.commits() if commit not in live]
 
     def _write(self, rows: DataFrame, label: str | None, kind: str) -> None:
         if label is None or not self.has(label):
@@ -92,24 +96,6 @@ class KeyedTable:
         wholes = [place for place, commit in enumerate(commits) if commit.label.endswith(f".{WHOLE}")]
         return commits[wholes[-1] :] if wholes else []
 
-    def _layers(self) -> list[DataFrame]:
-        live = self._live_commits()
-        if not live:
-            raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        return [self._read(commit) for commit in live]
-
-    def _read(self, commit: Commit) -> DataFrame:
-        self._schema = self._schema or self._spark.read.parquet(commit.path).schema
-        return self._spark.read.schema(self._schema).parquet(commit.path)
-
-    def _stack(self, layers: Sequence[DataFrame]) -> DataFrame:
-        return reduce(DataFrame.union, (derive(rows, layer=str(no)) for no, rows in enumerate(layers)))
-
-    def _newest(self, stacked: DataFrame) -> DataFrame:
-        """A key occurs once per layer at most, so no window is larger than the number of layers."""
-        by_key = f"PARTITION BY {', '.join(map(quoted, self._key))} ORDER BY layer DESC"
-        return derive(stacked, layer=f"row_number() OVER ({by_key})").where("layer = 1").drop("layer")
-
 
 class DatedTable:
     """A table stored in one folder per date, in which a write replaces its own dates and leaves the others."""
@@ -123,9 +109,8 @@ class DatedTable:
 
         def write(path: str) -> None:
             rows.hint("rebalance", self._column).write.partitionBy(self._column).parquet(path)
-            folder = Folder(self._spark, path)
-            for name in sorted({f"{self._column}={day}" for day in days} - set(folder.find(f"{self._column}=*"))):
-                rows.drop(self._column).limit(0).write.parquet(folder / name)
+            for name in sorted({f"{self._column}={day}" for day in days} - self._dates_in(path)):
+                rows.drop(self._column).where("false").write.parquet(f"{path}/{name}")
 
         self._log.commit(uuid.uuid4().hex, write)
 
@@ -134,14 +119,14 @@ class DatedTable:
         seen: set[str] = set()
         parts = []
         for commit in reversed(self._log.commits()):
-            folder = Folder(self._spark, commit.path)
-            names = sorted(set(folder.find(f"{self._column}=*")) - seen)
-            seen.update(names)
-            if names:
+            if names := self._dates_in(commit.path) - seen:
+                seen |= names
                 reader = self._spark.read.option("basePath", commit.path)
-                parts.append(reader.parquet(*(folder / name for name in names)))
+                parts.append(reader.parquet(*(f"{commit.path}/{name}" for name in sorted(names))))
         if not parts:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        rows = reduce(DataFrame.unionByName, parts)
-        column = quoted(self._column)
+        rows, column = reduce(DataFrame.unionByName, parts), quoted(self._column)
         return rows.selectExpr(f"CAST({column} AS DATE) AS {column}", f"* EXCEPT ({column})")
+
+    def _dates_in(self, path: str) -> set[str]:
+        return set(Folder(self._spark, path).find(f"{self._column}=*"))

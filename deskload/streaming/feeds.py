@@ -9,10 +9,13 @@ from pyspark.sql.types import StructType
 
 from deskload.sources.storage import Folder
 
+# By default Spark skips a file that is dated a week before the newest one it has seen.
+ANY_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """Stream the files in the folder ``path``, or the one file at ``path``, with a declared schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     parent, _, name = path.rstrip("/").rpartition("/")

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -54,11 +55,15 @@ class StreamJob(ABC):
 
 
 class TableJob(StreamJob):
-    """A job that aggregates by ``key`` in Spark's state store and upserts the changed rows into ``table``.
+    """A job that aggregates by ``key`` in Spark's state store and saves each batch's output in ``table``.
 
     Writes carry the batch number as their label, so a batch that is replayed after a stop is not stored twice.
     """
 
+    output_mode: ClassVar[str] = "update"
+    # Whether the table gathers all batches by upsert, or holds just the latest one for ``follow_up`` to work from.
+    accumulates: ClassVar[bool] = True
+
     def __init__(self, spark: SparkSession, folder: str, name: str, key: Sequence[str]) -> None:
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/{name}", key)
@@ -68,10 +73,10 @@ class TableJob(StreamJob):
         """The stateful part of the job."""
 
     def follow_up(self, label: str) -> None:
-        """Bring any tables derived from ``table`` up to date with its write ``label``."""
+        """Bring any tables derived from ``table`` up to date, writing under ``label``."""
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self.aggregate(rows).writeStream.outputMode("update").foreachBatch(self._on_batch)
+        return self.aggregate(rows).writeStream.outputMode(self.output_mode).foreachBatch(self._on_batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -81,8 +86,10 @@ class TableJob(StreamJob):
         if self.table.has(label):
             # The rows are stored already, but the state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
-        else:
+        elif self.accumulates:
             self.table.upsert(batch, label)
+        else:
+            self.table.replace(batch, label)
         self.follow_up(label)
 
 

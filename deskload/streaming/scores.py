@@ -25,6 +25,9 @@ class LiveStatusScores(TableJob):
     row per group, however many tickets there are.
     """
 
+    output_mode = "complete"
+    accumulates = False
+
     def __init__(self, spark: SparkSession, folder: str, scorer: DenseScorer, estimator: Estimator = MEAN) -> None:
         super().__init__(spark, folder, "series", scorer.keys)
         scorer.check(estimator)
@@ -69,6 +72,7 @@ class OverloadAlerts(TableJob):
     """One alert per group and week from ``first_week`` on, raised by the batch that takes it over its upper border."""
 
     WEEK = (*CHANNEL_FIELDS, "week_start")
+    accumulates = False
 
     def __init__(self, spark: SparkSession, folder: str, first_week: date) -> None:
         super().__init__(spark, folder, "counts", self.WEEK)
@@ -89,7 +93,7 @@ class OverloadAlerts(TableJob):
         return count_tickets(assign_weeks(watched, CHANNEL_FIELDS), self.WEEK)
 
     def follow_up(self, label: str) -> None:
-        counts = self.table.written(label).join(self.borders.read(), list(CHANNEL_FIELDS))
+        counts = self.table.read().join(self.borders.read(), list(CHANNEL_FIELDS))
         over = counts.where("ticket_count > right_border")
         alerts = over.selectExpr(*self.WEEK, "right_border", "ticket_count AS count_at_alert")
         if self.alerts.exists():

@@ -65,6 +65,8 @@ class LiveOpenTickets(TableJob):
     adjusted when a ticket leaves them. A batch therefore costs its own size plus the backlog, not the whole history.
     """
 
+    accumulates = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, "states", ["id"])
         self.open_tickets = KeyedTable(spark, f"{folder}/open", ["id"])
@@ -74,7 +76,7 @@ class LiveOpenTickets(TableJob):
         return latest_states(rows, ["status", "assignee_id"])
 
     def follow_up(self, label: str) -> None:
-        changed = self.table.written(label)
+        changed = self.table.read()
         still_open = keep_statuses(changed, UNFINISHED).select("id", "assignee_id", "updated_at")
         if self.open_tickets.exists():
             still_open = missing_from(self.open_tickets.read(), changed, ["id"]).unionByName(still_open)

@@ -52,7 +52,8 @@ def test_sketches_of_a_large_group_are_close_and_bounded(spark):
     windows = tuples(estimate_windows(sketches, ["assignee_id"], ANCHOR, [7, 14]))
     assert [estimate for *_, estimate in windows] == pytest.approx([200_000, 200_000], rel=0.04)
     series = estimate_series(extract, ["assignee_id"], Calendar.weeks(ANCHOR, 3)).first().counts
-    assert series == pytest.approx([200_000, 200_000, None], rel=0.04)
+    assert series[:2] == pytest.approx([200_000, 200_000], rel=0.04)
+    assert series[2:] == [None]
 
 
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_sample_dir"])

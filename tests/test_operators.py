@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskload import SchemaMismatch, extract_tickets
 from deskload.operators.grid import key_grid
 from deskload.operators.hierarchy import unit_sums
-from deskload.operators.joins import candidates, look_up, matching, missing_from
+from deskload.operators.joins import look_up, new_rows
 from deskload.operators.states import latest_states
 from deskload.sources.schemas import TICKET_UPDATES
 from deskload.sources.tables import local_table
@@ -60,13 +60,12 @@ def test_look_up_is_the_same_broadcast_and_salted(spark, configure, max_broadcas
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3000 or max_broadcast
 
 
-def test_null_equals_null_in_semi_and_anti_joins(spark):
-    rows = local_table(spark, [(1, "a"), (1, None), (None, None), (2, "")], "x BIGINT, y STRING")
-    others = local_table(spark, [(1, None), (None, None), (2, None)], "x BIGINT, y STRING")
-    assert tuples(matching(rows, others, ["x", "y"])) == [(1, None), (None, None)]
-    assert tuples(missing_from(rows, others, ["x", "y"])) == [(1, "a"), (2, "")]
-    assert tuples(candidates(rows, others, ["x", "y"], 3)) == [(1, None), (None, None)]
-    assert candidates(rows, others, ["x", "y"], 3, max_broadcast=2) is rows
+@pytest.mark.parametrize("max_broadcast", [100, 0])
+def test_new_rows_are_distinct_and_null_equals_null(spark, max_broadcast):
+    rows = [(1, "a"), (1, "a"), (1, None), (None, None), (2, "")]
+    stored = local_table(spark, [(1, None), (None, None), (2, None)], "x BIGINT, y STRING")
+    new = new_rows(local_table(spark, rows, "x BIGINT, y STRING"), stored, len(rows), max_broadcast)
+    assert tuples(new) == [(1, "a"), (2, "")]
 
 
 def test_latest_state_settles_each_kind_of_tie(spark):

@@ -12,7 +12,7 @@ from tests.support import plan_of
 
 def shuffle_keys(plan):
     """The column names in each hash shuffle, from the scan upward."""
-    return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Arguments: hashpartitioning\((.*)\)", plan)]
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Arguments: hashpartitioning\((.*)\)", plan)]
 
 
 def scanned_columns(plan):
@@ -28,9 +28,9 @@ def test_status_and_date_filters_reach_the_scan(spark, sample_dir, query):
 
 def test_channel_scores_take_one_narrow_scan_and_two_shuffles(spark, sample_dir):
     plan = plan_of(scores.score_by_status_channel_median_student(spark, sample_dir))
-    group = ["assignee_id", "status", "channel"]
+    group = {"assignee_id", "status", "channel"}
     assert scanned_columns(plan) == [{"id", "updated_at", *group}]
-    assert shuffle_keys(plan) == [[*group, "bucket", "id"], group]
+    assert shuffle_keys(plan) == [{*group, "bucket", "id"}, group]
 
 
 @pytest.mark.parametrize("query", [runs.estimator_comparison_channel, scores.channel_parameter_sweep])

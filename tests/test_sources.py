@@ -33,7 +33,7 @@ PAIRS = "k BIGINT, v STRING"
 
 def troublesome_texts(count):
     """Made-up strings of the characters that CSV readers and writers tend to mishandle."""
-    rng, alphabet = Random(1), ',,""\\\r\n \t#a\0\x1a﻿￿ é\U0001f64f'
+    rng, alphabet = Random(1), ',,""\\\r\n \t#a\0\x1a\ufeff\uffff\u2028é\U0001f64f'
     return ["".join(rng.choices(alphabet, k=rng.randint(1, 6))) for _ in range(count)]
 
 
@@ -177,11 +177,16 @@ def test_keyed_table_follows_a_dict_through_upserts_and_compaction(spark, tmp_pa
         table.upsert(local_table(spark, changes.items(), PAIRS), f"step{step}")
     table.upsert(local_table(spark, [(0, "replayed")], PAIRS), "step1")
     assert tuples(table.read()) == tuples(expected.items())
-    wanted = local_table(spark, [(1,), (1,), (None,), (77,)], "k BIGINT")
-    assert tuples(table.look_up(wanted)) == tuples(item for item in expected.items() if item[0] in (1, None))
     assert len(table.superseded()) == 6
 
 
+def test_a_reader_sees_what_another_instance_writes_later(spark, tmp_path):
+    writer, reader = (KeyedTable(spark, str(tmp_path), ["k"]) for _ in range(2))
+    for value in ("first", "second"):
+        writer.upsert(local_table(spark, [(1, value)], PAIRS))
+        assert tuples(reader.read()) == [(1, value)]
+
+
 def test_dated_table_replaces_only_its_own_dates(spark, tmp_path):
     first, second, third = (date(2018, 3, day) for day in (4, 11, 18))
     table, schema = DatedTable(spark, str(tmp_path), "day"), "day DATE, v STRING"
