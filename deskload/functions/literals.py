@@ -31,6 +31,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def listed(names: Iterable[str]) -> str:
+    """Column names, separated by commas."""
+    return ", ".join(map(quoted, names))
+
+
 def one_of(value: str, choices: Iterable[object]) -> str:
     """Whether ``value`` equals one of the constants ``choices``."""
     return f"{value} IN ({', '.join(map(literal, choices))})"

@@ -27,7 +27,7 @@ RIDGE = 0.02
 
 
 class Effort(NamedTuple):
-    """The held-out tickets, and the mean absolute errors in ``ln(1 + hours)`` of the model and of the earlier median."""
+    """The held-out tickets, and the mean absolute errors in ``ln(1 + hours)`` of the model and the past median."""
 
     tickets: DataFrame
     model_error: float | None
@@ -76,7 +76,7 @@ def predict_effort(tickets: DataFrame, first_day: date, last_day: date) -> Effor
         model="avg(abs(log1p(predicted_hours) - log1p(actual_hours)))",
         median=f"avg(abs({literal(seen.median)} - log1p(actual_hours)))",
     ).first()
-    log.info("mean absolute error of ln(1 + hours) on held-out tickets: model %s, median %s", errors.model, errors.median)
+    log.info("held-out mean absolute error of ln(1 + hours): model %s, median %s", errors.model, errors.median)
     return Effort(result, errors.model, errors.median)
 
 

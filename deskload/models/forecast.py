@@ -42,9 +42,9 @@ def forecast_counts(
 ) -> Forecast:
     """Forecast each of ``weeks`` weeks from ``first_week`` on, for every agent with a row before that day.
 
-    One model for all agents learns a correction to the mean of the ``history_weeks`` before a week. It is trained on the
-    ``training_weeks`` before ``first_week``. The variance of a count grows with its level, so examples are weighted by
-    the inverse of theirs; otherwise one shared account would decide the fit.
+    One model for all agents learns a correction to the mean of the ``history_weeks`` before a week. It is trained on
+    the ``training_weeks`` before ``first_week``. The variance of a count grows with its level, so examples are weighted
+    by the inverse of theirs; otherwise one shared account would decide the fit.
     """
     for name, value in (("weeks", weeks), ("history_weeks", history_weeks), ("training_weeks", training_weeks)):
         require_positive(name, value)

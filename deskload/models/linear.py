@@ -14,7 +14,9 @@ from deskload.functions.literals import literal
 RIDGE = 1e-3
 
 
-def fit_linear_predictor(examples: DataFrame, features: Sequence[str], label: str, family: str, weight: str = "1") -> str:
+def fit_linear_predictor(
+    examples: DataFrame, features: Sequence[str], label: str, family: str, weight: str = "1"
+) -> str:
     """Fit ``label`` on the ``features`` columns and return the linear predictor; 0 if there is nothing to learn from.
 
     Each pass reduces the examples to a small Gram matrix. The Gaussian family takes one pass, the binomial a few.

@@ -42,7 +42,7 @@ def key_grid(
 
 
 def _tiled_grid(entities: DataFrame, values: DataFrame) -> DataFrame:
-    """Hash both sides into stripes and join on the tile where two stripes meet, so that tasks share the output evenly."""
+    """Hash both sides into stripes and join on the tile where two meet, so that tasks share the output evenly."""
     tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes = 2 * math.isqrt(tasks)
     own, every = f"pmod(hash(*), {stripes})", f"explode(sequence(0, {stripes - 1}))"

@@ -37,8 +37,9 @@ def unit_sums(nodes: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 def _double_reach(state: DataFrame, measures: Sequence[str], size: int) -> DataFrame:
     above = state.selectExpr("node AS ancestor", "ancestor AS next_ancestor", "least_above AS next_least")
-    handed_up = summarise(state, ["ancestor"], **{f"below_{name}": f"sum({name})" for name in measures})
-    joined = look_up(state, above, "ancestor", size).join(handed_up.withColumnRenamed("ancestor", "node"), "node", "left")
+    sums = {f"below_{name}": f"sum({name})" for name in measures}
+    handed_up = summarise(state, ["ancestor"], **sums).withColumnRenamed("ancestor", "node")
+    joined = look_up(state, above, "ancestor", size).join(handed_up, "node", "left")
     return joined.selectExpr(
         "node",
         "next_ancestor AS ancestor",

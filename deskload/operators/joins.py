@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskload.functions.literals import one_of, quoted
+from deskload.functions.literals import listed, one_of, quoted
 from deskload.operators.frames import derive
 
 # The most rows of a few fixed-width columns that are broadcast: some tens of megabytes.
@@ -43,7 +43,7 @@ def new_rows(
     the likely matches are shuffled for the exact comparison. For a larger batch the whole table is.
     """
     if batch_rows <= max_broadcast:
-        fingerprint = f"xxhash64({', '.join(map(quoted, batch.columns))})"
+        fingerprint = f"xxhash64({listed(batch.columns)})"
         wanted = F.broadcast(batch.selectExpr(f"{fingerprint} AS wanted_fingerprint"))
         stored = stored.join(wanted, F.expr(f"{fingerprint} = wanted_fingerprint"), "left_semi")
     return missing_from(batch.distinct(), stored, batch.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from deskload.config import CENTRES, MEAN, Estimator, InvalidParameters
 from deskload.functions.dates import age_in_days, bucket_of
 from deskload.functions.labels import load_label
-from deskload.functions.literals import all_present, literal, quoted
+from deskload.functions.literals import all_present, listed, literal, quoted
 from deskload.functions.series import mean, median, total
 from deskload.operators.counting import Calendar, count_series, count_tickets
 from deskload.operators.frames import derive, require_columns
@@ -102,14 +102,14 @@ class SparseScorer(Scorer):
         return derive(extract.where(all_present([*self.keys, "updated"])), bucket=bucket)
 
     def trailing_series(self, cells: DataFrame) -> DataFrame:
-        """Make each ``(keys, bucket, ticket_count)`` row the current bucket of its own series, ending on ``anchor_date``.
+        """Make each ``(keys, bucket, ticket_count)`` row the head of its own series, which ends on ``anchor_date``.
 
         The window runs over counts, not tickets: a group has one row per interval of the calendar at most.
         """
         self._require_whole_intervals()
         period = self.period
         trailing = (
-            f"PARTITION BY {', '.join(map(quoted, self.keys))} ORDER BY bucket "
+            f"PARTITION BY {listed(self.keys)} ORDER BY bucket "
             f"RANGE BETWEEN CURRENT ROW AND {period.intervals - 1} FOLLOWING"
         )
         return derive(

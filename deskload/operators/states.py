@@ -27,7 +27,7 @@ def precedence(columns: Sequence[str], from_feed: bool) -> str:
 
 
 def latest_states(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
-    """One row per ticket: ``id, updated_at``, ``columns`` and, if ``rows`` has one, ``update_id``. Works on streams too.
+    """One row per ticket: ``id, updated_at``, ``columns`` and any ``update_id``. Works on streams too.
 
     Rows without an id or a time are ignored. This is an aggregate rather than a window, so a ticket with very many rows
     is reduced to one per task before the shuffle.

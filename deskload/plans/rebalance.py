@@ -3,8 +3,8 @@
 An agent outside their band *needs* a number of moves to get inside, and has *slack* for as many more as the band is
 wide. Each side lines up its needs, smallest first, and then its slack; the n-th ticket given meets the n-th place
 offered. Smallest first brings the most agents inside for any number of moves, and the line is cut at the last move that
-still brings someone inside. Everything is a sort, a running total or a join on a unique number, so a shared account with
-a third of the tickets is spread like any other rows.
+still brings someone inside. Everything is a sort, a running total or a join on a unique number, so a shared account
+with a third of the tickets is spread like any other rows.
 """
 
 from __future__ import annotations
@@ -72,11 +72,9 @@ def propose_handovers(unfinished: DataFrame, bands: DataFrame) -> DataFrame:
     takers = _each_move(lines.where("NOT gives"), moves).selectExpr(
         "move_no", "assignee_id AS to_assignee_id", "load AS to_load", "band_low AS to_band_low"
     )
-    return (
-        givers.join(takers, "move_no")
-        .join(queue.withColumnRenamed("assignee_id", "from_assignee_id"), "sort_position")
-        .select("id", "status", "from_assignee_id", "to_assignee_id", "from_load", "from_band_high", "to_load", "to_band_low")
-    )
+    handovers = givers.join(takers, "move_no").join(queue, "sort_position")
+    reasons = ("from_load", "from_band_high", "to_load", "to_band_low")
+    return handovers.selectExpr("id", "status", "assignee_id AS from_assignee_id", "to_assignee_id", *reasons)
 
 
 def _offers(queue: DataFrame, bands: DataFrame) -> DataFrame:
@@ -99,15 +97,14 @@ def _offers(queue: DataFrame, bands: DataFrame) -> DataFrame:
 
 def _line_up(offers: SortedTable) -> tuple[DataFrame, int]:
     """Give each offer its stretch ``first_move..last_move`` of its side's line, and find where to cut the lines."""
-    supply = summarise(
-        offers.rows, [], given="coalesce(sum(IF(gives, moves, 0L)), 0L)", taken="coalesce(sum(IF(gives, 0L, moves)), 0L)"
-    ).first()
+    supply = dict(summarise(offers.rows, ["gives"], moves="sum(moves)").collect())
+    given, taken = supply.get(True, 0), supply.get(False, 0)
     lines = derive(
         offers.running_total("moves"),
-        last_move=f"running_total - IF(gives, {supply.taken}L, 0L)",
+        last_move=f"running_total - IF(gives, {taken}L, 0L)",
         first_move="last_move - moves + 1",
     )
-    met = lines.where(f"NOT is_slack AND last_move <= {min(supply.given, supply.taken)}L")
+    met = lines.where(f"NOT is_slack AND last_move <= {min(given, taken)}L")
     return lines, summarise(met, [], moves="coalesce(max(last_move), 0L)").first().moves
 
 

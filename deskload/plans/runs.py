@@ -108,7 +108,8 @@ def execute(spark: SparkSession, run: Run, locations: Locations, run_id: str | N
     if run.mode == PUBLISHED:
         detail = publish_detail(spark, run, locations, run_id)
         # The totals come from the stored detail, so the two agree even if the source changes before a restart.
-        return Scores(detail, append_result(total_scores(detail), locations.destination, TOTAL_TABLE, run.developer, run_id))
+        totals = append_result(total_scores(detail), locations.destination, TOTAL_TABLE, run.developer, run_id)
+        return Scores(detail, totals)
     extract = load_extract(spark, run, locations)
     if run.mode == COMPARED:
         return Scores(None, run.scorer.compare(extract, run.estimator.alpha or DEFAULT_ALPHA))

@@ -19,7 +19,7 @@ from deskload.sources.tables import check_schema
 DEFECTS = ("odd_status", "no_id", "no_assignee", "no_date")
 
 
-def judge_tickets(tickets: DataFrame, period: Period) -> DataFrame:
+def add_verdicts(tickets: DataFrame, period: Period) -> DataFrame:
     """Add a ``verdict`` to each row: the first reason why it cannot take part in a score, or 'ok'."""
     check_schema(tickets, TICKETS, ["id", "updated_at", *CHANNEL_FIELDS])
     finished = one_of("status", FINISHED)
@@ -40,6 +40,6 @@ def judge_tickets(tickets: DataFrame, period: Period) -> DataFrame:
 
 def validate_tickets(tickets: DataFrame, period: Period, quarantine: str) -> DataFrame:
     """Write the defective rows, whole, to the new folder ``quarantine``, and count rows and tickets per verdict."""
-    judged = judge_tickets(tickets, period)
-    judged.where(one_of("verdict", DEFECTS)).write.parquet(quarantine)
-    return summarise(judged, ["verdict"], row_count="count(*)", ticket_count="count(DISTINCT id)")
+    checked = add_verdicts(tickets, period)
+    checked.where(one_of("verdict", DEFECTS)).write.parquet(quarantine)
+    return summarise(checked, ["verdict"], row_count="count(*)", ticket_count="count(DISTINCT id)")

@@ -41,7 +41,8 @@ GROUP BY {PAIR}, island HAVING count(*) >= 2"""
 SCORE_TRANSITIONS = f"""{_QUARTER}
 SELECT a.status, a.score_value AS from_score, b.score_value AS to_score, count(*) AS move_count,
        count(*) / sum(count(*)) OVER (PARTITION BY a.status, a.score_value) AS move_share
-FROM scores a JOIN scores b ON a.assignee_id = b.assignee_id AND a.status = b.status AND b.anchor_date = a.anchor_date + 7
+FROM scores a
+JOIN scores b ON a.assignee_id = b.assignee_id AND a.status = b.status AND b.anchor_date = a.anchor_date + 7
 GROUP BY a.status, a.score_value, b.score_value"""
 
 DAILY_ROLLING_TOTALS = f"""{sparse(runs=weekly_runs(anchors=f"{ANCHOR} - unnest(range(28))::INT"))}
@@ -80,7 +81,8 @@ TOP_OVERLOADED_PER_TEAM = f"""{dense()},
 totals AS (
     SELECT assignee_id, avg(score_value) AS score_value, sum(count_last_period)::BIGINT AS current_count
     FROM scores GROUP BY assignee_id)
-SELECT team, row_number() OVER (PARTITION BY team ORDER BY score_value DESC, current_count DESC, assignee_id)::INT AS place,
+SELECT team,
+       row_number() OVER (PARTITION BY team ORDER BY score_value DESC, current_count DESC, assignee_id)::INT AS place,
        assignee_id, score_value, current_count
 FROM totals LEFT JOIN agents USING (assignee_id) WHERE score_value > 1 QUALIFY place <= 3"""
 
@@ -100,8 +102,8 @@ SELECT head AS assignee_id, count(*) AS unit_size, count(score_value) AS scored_
 FROM units LEFT JOIN ({ASSIGNEE_TOTAL_CHANNEL}) t ON t.assignee_id = member GROUP BY head"""
 
 DOUBLE_COUNTED_TICKETS = f"""{dense()}
-SELECT id, count(*) AS credit_count, count(DISTINCT assignee_id) AS assignee_count, count(DISTINCT status) AS status_count,
-       count(DISTINCT interval_index) AS interval_count,
+SELECT id, count(*) AS credit_count, count(DISTINCT assignee_id) AS assignee_count,
+       count(DISTINCT status) AS status_count, count(DISTINCT interval_index) AS interval_count,
        bool_or(is_current) AND bool_or(NOT is_current) AS in_history_and_current
 FROM (SELECT DISTINCT id, {PAIR}, interval_index, is_current
       FROM source JOIN intervals ON updated BETWEEN interval_start AND interval_end
@@ -137,7 +139,8 @@ splits AS (
 SELECT assignee_id, DATE '2017-11-06' + 7 * k::INT AS shift_week, head / k AS mean_before, tail / (20 - k) AS mean_after
 FROM splits
 QUALIFY row_number() OVER (
-    PARTITION BY assignee_id ORDER BY head * head * (232792560 // k) + tail * tail * (232792560 // (20 - k)) DESC, k) = 1"""
+    PARTITION BY assignee_id
+    ORDER BY head * head * (232792560 // k) + tail * tail * (232792560 // (20 - k)) DESC, k) = 1"""
 
 CLIPPED_BASELINE = f"""{_LONG_HISTORY},
 kept(assignee_id, n, pass) AS (
@@ -147,14 +150,15 @@ kept(assignee_id, n, pass) AS (
     FROM (SELECT *, count(*) OVER own AS k, sum(n) OVER own AS s, sum(n * n) OVER own AS q
           FROM kept WINDOW own AS (PARTITION BY assignee_id))
     WHERE pass < 20 AND (k * n - s) * (k * n - s) <= 4 * (k * q - s * s))
-SELECT assignee_id, count(*) AS kept_weeks, avg(n) AS clipped_mean, stddev_pop(n) AS clipped_std, pass::BIGINT AS round_count
+SELECT assignee_id, count(*) AS kept_weeks, avg(n) AS clipped_mean, stddev_pop(n) AS clipped_std,
+       pass::BIGINT AS round_count
 FROM kept GROUP BY assignee_id, pass QUALIFY row_number() OVER (PARTITION BY assignee_id ORDER BY count(*), pass) = 1"""
 
 HUBER_BASELINE = f"""{_LONG_HISTORY},
 medians AS (SELECT assignee_id, median(n) AS history_median FROM weeks GROUP BY assignee_id),
 halving AS (
-    SELECT assignee_id, history_median, greatest(2 * median(abs(n - history_median)), 1) AS clip_width, list(n) AS counts,
-           max(n) / 2 AS centre, (max(n) + 1) / 4 AS stride, 0 AS step
+    SELECT assignee_id, history_median, greatest(2 * median(abs(n - history_median)), 1) AS clip_width,
+           list(n) AS counts, max(n) / 2 AS centre, (max(n) + 1) / 4 AS stride, 0 AS step
     FROM weeks JOIN medians USING (assignee_id) GROUP BY assignee_id, history_median
     UNION ALL
     SELECT assignee_id, history_median, clip_width, counts,

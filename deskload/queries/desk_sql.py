@@ -37,7 +37,8 @@ halving(alpha, degrees, angle, stride) AS (
                    FOR i IN range(1001)])),
            stride / 2
     FROM halving WHERE stride > 1e-15),
-critical AS (SELECT alpha, degrees, sqrt(degrees) * tan(arg_min(angle, stride)) AS t FROM halving GROUP BY alpha, degrees)"""
+critical AS (
+    SELECT alpha, degrees, sqrt(degrees) * tan(arg_min(angle, stride)) AS t FROM halving GROUP BY alpha, degrees)"""
 
 
 def finished(source: str = "tickets") -> str:
@@ -119,7 +120,8 @@ def sparse(source: str = finished(), runs: str = weekly_runs(), keys: str = GROU
 WITH RECURSIVE source AS (SELECT * FROM {source} WHERE {present(keys)}),
 runs AS (SELECT *, lookback_days // interval_days AS n FROM {runs}), {_CRITICAL_VALUES},
 cells AS (
-    SELECT run_id, {keys}, ((anchor_date - updated) // interval_days)::INT AS week_num, count(DISTINCT id) AS ticket_count
+    SELECT run_id, {keys}, ((anchor_date - updated) // interval_days)::INT AS week_num,
+           count(DISTINCT id) AS ticket_count
     FROM source JOIN runs ON updated > anchor_date - lookback_days AND updated <= anchor_date GROUP BY ALL),
 centres AS (
     SELECT run_id, {keys}, n, count(*) AS history_size,
@@ -134,13 +136,15 @@ baselines AS (
     FROM squares),
 active AS (
     SELECT runs.*, {keys}, ticket_count AS count_last_period, coalesce(history_size, 0) AS history_size,
-           coalesce(centre, 0) AS centre, coalesce(history_std, 0) AS history_std, coalesce(history_sem, 0) AS history_sem
+           coalesce(centre, 0) AS centre, coalesce(history_std, 0) AS history_std,
+           coalesce(history_sem, 0) AS history_sem
     FROM cells JOIN runs USING (run_id) LEFT JOIN baselines USING (run_id, {keys}) WHERE week_num = 0),
 scores AS (
     SELECT a.*, centre AS count_mean_calc_period, history_sem AS count_sem_calc_period,
            CASE WHEN a.alpha > 0 THEN t * history_std / sqrt(history_size) ELSE history_sem END AS margin,
            centre - margin AS left_border, centre + margin AS right_border,
-           CASE WHEN margin IS NULL OR count_last_period > right_border THEN 2 WHEN count_last_period < left_border THEN 0
+           CASE WHEN margin IS NULL OR count_last_period > right_border THEN 2
+                WHEN count_last_period < left_border THEN 0
                 WHEN centre = 0 AND margin = 0 THEN 0 ELSE 1 END::BIGINT AS score_value
     FROM active a LEFT JOIN critical c ON c.alpha = a.alpha AND c.degrees = history_size - 1)"""
 
@@ -149,6 +153,5 @@ def _scaled(value: str) -> str:
     return f"(round_even(({value}) * 100, 0) / 100)"
 
 
-EVERY_WEEK = weekly_runs(
-    anchors="unnest((SELECT list(DISTINCT date_trunc('week', updated)::DATE + 6) FROM source WHERE updated IS NOT NULL))"
-)
+_SUNDAYS = "SELECT list(DISTINCT date_trunc('week', updated)::DATE + 6) FROM source WHERE updated IS NOT NULL"
+EVERY_WEEK = weekly_runs(anchors=f"unnest(({_SUNDAYS}))")

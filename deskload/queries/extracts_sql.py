@@ -46,7 +46,7 @@ WITH split AS (
     SELECT *, [nullif(CASE WHEN starts_with(raw, '"') THEN replace(raw[2:-2], '""', '"') ELSE raw END, '')
                FOR raw IN [{", ".join(f"regexp_extract(line, '{_RECORD}', {no})" for no in range(2, 8))}]] AS f
     FROM saved_channel_lines),
-judged AS (
+checked AS (
     SELECT line_id, f,
            CASE WHEN line = ',id,created,updated,assignee_id,status,channel' THEN 'header'
                 WHEN NOT regexp_full_match(line, '{_RECORD}') THEN 'bad_shape'
@@ -57,7 +57,7 @@ judged AS (
     FROM split)
 SELECT line_id, verdict, replace(ok[1], '.0', '')::BIGINT AS id, ok[2]::DATE AS created, ok[3]::DATE AS updated,
        replace(ok[4], '.0', '')::BIGINT AS assignee_id, ok[5] AS status, ok[6] AS channel
-FROM (SELECT *, CASE WHEN verdict = 'ok' THEN f END AS ok FROM judged)"""
+FROM (SELECT *, CASE WHEN verdict = 'ok' THEN f END AS ok FROM checked)"""
 
 PARSE_DATES = f"""
 SELECT row_no, id, {real_date("s.created")} AS created, {real_date("s.updated")} AS updated, {PAIR},
@@ -65,7 +65,8 @@ SELECT row_no, id, {real_date("s.created")} AS created, {real_date("s.updated")}
 FROM saved_status_rows s"""
 
 NORMALIZE_TYPES = f"""
-SELECT id, assignee_id, channel, f.updated::VARCHAR AS updated, {ANCHOR} - f.updated AS age_days, age_days / 7 AS age_weeks
+SELECT id, assignee_id, channel, f.updated::VARCHAR AS updated,
+       {ANCHOR} - f.updated AS age_days, age_days / 7 AS age_weeks
 FROM {finished()} f"""
 
 STAMP_DEVELOPER = f"SELECT *, 'nightly' AS developer FROM ({ASSIGNEE_TOTAL_CHANNEL})"

@@ -45,7 +45,8 @@ WITH switched AS (
 decided AS (
     SELECT *, CASE WHEN (anchor_date IS NOT NULL AND interval_days >= 1 AND lookback_days >= 2 * interval_days
                          AND (alpha IS NULL OR (alpha >= 0 AND alpha < 1))
-                         AND (by_channel OR NOT (research OR coalesce(alpha, 0) > 0) OR lookback_days >= 3 * interval_days)
+                         AND (by_channel OR NOT (research OR coalesce(alpha, 0) > 0)
+                              OR lookback_days >= 3 * interval_days)
                         ) IS NOT TRUE THEN 'rejected'
                    WHEN research THEN 'compared' WHEN debug_flag <> '' THEN 'scored' ELSE 'published' END AS outcome
     FROM switched),

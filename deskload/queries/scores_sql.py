@@ -33,9 +33,11 @@ ASSIGNEE_TOTAL_CHANNEL = sparse() + _TOTALS
 SCORE_BY_PROJECT = dense(keys="id_project, country") + f" SELECT id_project, country, {DETAIL} FROM scores"
 
 _TOPICS = finished("(SELECT *, coalesce(manual_category, auto_category) AS category FROM tickets)")
-SCORE_BY_CATEGORY = sparse(_TOPICS, keys="assignee_id, category") + f" SELECT assignee_id, category, {DETAIL} FROM scores"
+SCORE_BY_CATEGORY = f"""{sparse(_TOPICS, keys="assignee_id, category")}
+SELECT assignee_id, category, {DETAIL} FROM scores"""
 
-_STAGES = f"""(SELECT *, updated_at::DATE AS updated, CASE WHEN {IS_FINISHED} THEN 'done' ELSE 'in_progress' END AS stage
+_STAGES = f"""(
+    SELECT *, updated_at::DATE AS updated, CASE WHEN {IS_FINISHED} THEN 'done' ELSE 'in_progress' END AS stage
     FROM tickets WHERE {IS_FINISHED} OR {IS_UNFINISHED})"""
 SCORE_IN_PROGRESS_AND_DONE = f"""{dense(_STAGES, keys="assignee_id, stage")}
 SELECT assignee_id, stage, {DETAIL} FROM scores"""

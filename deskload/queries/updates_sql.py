@@ -32,7 +32,8 @@ LEFT JOIN ({SCORE_BY_STATUS_CHANNEL}) earlier USING ({GROUP})"""
 STREAM_TICKET_EXTRACT = f"SELECT DISTINCT update_id, id, created, updated, {GROUP} FROM {finished('ticket_updates')}"
 STREAM_STATUS_SCORES = SCORE_BY_STATUS
 
-STREAM_CHANNEL_SCORES = f"""{sparse(finished(BOTH_SOURCES), weekly_runs(anchors=f"{ANCHOR} + 7 * unnest(range(5))::INT"))}
+_LIVE_SUNDAYS = weekly_runs(anchors=f"{ANCHOR} + 7 * unnest(range(5))::INT")
+STREAM_CHANNEL_SCORES = f"""{sparse(finished(BOTH_SOURCES), _LIVE_SUNDAYS)}
 SELECT anchor_date, {GROUP}, {DETAIL} FROM scores"""
 
 STREAM_DAILY_COUNTS = f"""

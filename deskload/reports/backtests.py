@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from deskload.config import ALL_ESTIMATORS, MEAN, MEDIAN, STUDENT
 from deskload.functions.labels import HIGH
-from deskload.functions.literals import literal, quoted
+from deskload.functions.literals import listed, literal
 from deskload.operators.dense import DenseScorer
 from deskload.operators.frames import derive, require_columns, summarise
 from deskload.operators.scorer import Scorer, merge_totals, total_scores
@@ -45,7 +45,8 @@ def count_transitions(extract: DataFrame, scorer: DenseScorer, anchors: int) ->
     )
     origin = [*scorer.dimensions, "from_score"]
     moves = summarise(scores.where("to_score IS NOT NULL"), [*origin, "to_score"], move_count="count(*)")
-    return derive(moves, move_share=f"move_count / sum(move_count) OVER (PARTITION BY {', '.join(map(quoted, origin))})")
+    same_origin = f"PARTITION BY {listed(origin)}"
+    return derive(moves, move_share=f"move_count / sum(move_count) OVER ({same_origin})")
 
 
 def rolling_totals(extract: DataFrame, scorer: Scorer, days: int) -> DataFrame:
@@ -84,7 +85,11 @@ def feedback_per_label(extract: DataFrame, scorer: SparseScorer) -> DataFrame:
         bad="bool_or(feedback_score = 'bad')",
     )
     cells = summarise(
-        tickets, cell, ticket_count="count(id)", good="count(id) FILTER (WHERE good)", bad="count(id) FILTER (WHERE bad)"
+        tickets,
+        cell,
+        ticket_count="count(id)",
+        good="count(id) FILTER (WHERE good)",
+        bad="count(id) FILTER (WHERE bad)",
     )
     scores = scorer.evaluate(scorer.trailing_series(cells))
     labels = summarise(scores, ["score_value"], week_count="count(*)", good_count="sum(good)", bad_count="sum(bad)")
@@ -93,4 +98,4 @@ def feedback_per_label(extract: DataFrame, scorer: SparseScorer) -> DataFrame:
 
 def _in_time_order(scorer: Scorer) -> str:
     """A group's scores, one per anchor. The series are already partitioned by group, so this adds no shuffle."""
-    return f"PARTITION BY {', '.join(map(quoted, scorer.keys))} ORDER BY anchor_date"
+    return f"PARTITION BY {listed(scorer.keys)} ORDER BY anchor_date"

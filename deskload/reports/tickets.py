@@ -30,8 +30,8 @@ def ticket_ages(extract: DataFrame, anchor: date) -> DataFrame:
 def find_double_counted(extract: DataFrame, period: Period, statuses: Sequence[str] = FINISHED) -> DataFrame:
     """The tickets that the status scorer credits to more than one combination of agent, status and interval.
 
-    An agent's credits for a ticket are bit masks over the intervals, one set per status. All four distinct counts follow
-    from OR-ing those, where ``count(DISTINCT ...)`` would shuffle every credit once for each.
+    An agent's credits for a ticket are bit masks over the intervals, one set per status. All four distinct counts
+    follow from OR-ing those, where ``count(DISTINCT ...)`` would shuffle every credit once for each.
     """
     scorer = DenseScorer(period)
     calendar = scorer.calendar()
@@ -65,16 +65,16 @@ def find_double_counted(extract: DataFrame, period: Period, statuses: Sequence[s
 def daily_backlog(tickets: DataFrame, calendar: Calendar) -> DataFrame:
     """Each agent's unfinished tickets at the end of each of the calendar's days, and the age of the oldest.
 
-    A ticket belongs to its latest assignee from its creation until the day before it was finished. Tickets with the same
-    first and last day are counted together before days are spread out, which bounds an agent's rows by the calendar.
+    A ticket belongs to its latest assignee from its creation until the day before it was finished. Tickets with the
+    same first and last day are counted together before days are spread out, so the calendar bounds an agent's rows.
     """
     states = latest_states(tickets, ["status", "assignee_id", "created_at"])
-    last_day = literal(calendar.last_day)
     stays = derive(
         keep_statuses(states, FINISHED + UNFINISHED).where(all_present(["assignee_id", "created_at"])),
         created=day_of("created_at"),
         first_day=f"greatest(created, {literal(calendar.first_day)})",
-        last_day=f"IF({one_of('status', FINISHED)}, least(date_sub({day_of('updated_at')}, 1), {last_day}), {last_day})",
+        finished=f"IF({one_of('status', FINISHED)}, {day_of('updated_at')}, NULL)",
+        last_day=f"least(date_sub(finished, 1), {literal(calendar.last_day)})",
     )
     spans = summarise(
         stays.where("first_day <= last_day"),

@@ -70,9 +70,9 @@ def parse_saved_lines(lines: DataFrame, fields: Sequence[str] = CHANNEL_FIELDS,
         f"WHEN {_any_unreadable(dates)} THEN {bad_date} "
         f"ELSE {literal(OK)} END"
     )
-    judged = derive(lines, record=_record("line", ["row_no", *names]), **values, verdict=verdict)
+    checked = derive(lines, record=_record("line", ["row_no", *names]), **values, verdict=verdict)
     typed = (f"IF(verdict = {literal(OK)}, {name}, NULL) AS {name}" for name in names)
-    return judged.selectExpr(*lines.columns, "verdict", *typed)
+    return checked.selectExpr(*lines.columns, "verdict", *typed)
 
 
 def _record(line: str, names: Sequence[str]) -> str:

@@ -9,7 +9,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from deskload.functions.literals import quoted
+from deskload.functions.literals import listed, quoted
 from deskload.operators.frames import derive, summarise
 from deskload.sources.tables import local_table
 
@@ -27,7 +27,7 @@ class SortedTable:
 
     @classmethod
     def write(cls, rows: DataFrame, order: Sequence[str], path: str) -> SortedTable:
-        """Sort ``rows`` into a new folder. Rows that tie may be split between files, so a hot value is no bottleneck."""
+        """Sort ``rows`` into a new folder. Ties may be split between files, so a hot value is no bottleneck."""
         spark = rows.sparkSession
         too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES
         ranges = [MAX_FILES, *order] if too_many else order
@@ -48,7 +48,7 @@ class SortedTable:
 
     def ranked(self) -> DataFrame:
         """The rows after a ``sort_position`` of 1 plus the number of rows that come strictly earlier."""
-        order = ", ".join(map(quoted, self.order))
+        order = listed(self.order)
         files = self._per_file(
             size="count(*)",
             head=f"min(struct({order}))",

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from deskload.functions.literals import quoted
+from deskload.functions.literals import listed, quoted
 from deskload.operators.frames import derive
 from deskload.sources.commits import Commit, CommitLog
 from deskload.sources.storage import Folder
@@ -74,7 +74,7 @@ class KeyedTable:
         if self._combine:
             return self._combine(reader.parquet(*paths))
         layers = reduce(DataFrame.union, (derive(reader.parquet(path), layer=str(no)) for no, path in enumerate(paths)))
-        newest_first = f"PARTITION BY {', '.join(map(quoted, self._key))} ORDER BY layer DESC"
+        newest_first = f"PARTITION BY {listed(self._key)} ORDER BY layer DESC"
         return derive(layers, layer=f"row_number() OVER ({newest_first})").where("layer = 1").drop("layer")
 
     def superseded(self) -> list[str]:

@@ -23,7 +23,10 @@ TEXTS = [
     *(None, "", " ", "null", "NA", '"', '""', "\\", '\\"', "ends with \\", " outer ", "\t", "#comment"),
     *("a\nb", "a\r\nb", "lone\rreturn", "\r", "\n", "a,b", '",\n"', "日本語 \U0001f64f", "log line\r\n" * 9000),
 ]
-ODD_DATES = ["09.03.2018", "2018-02-30", "2018-3-9", "2018-03", "NaT", " 2018-03-09", "2018-03-09 00:00:00", "0000-01-01"]
+ODD_DATES = [
+    *("09.03.2018", "2018-02-30", "2018-3-9", "2018-03"),
+    *("NaT", " 2018-03-09", "2018-03-09 00:00:00", "0000-01-01"),
+]
 ODD_LINES = [
     "",
     ",,,,,,",

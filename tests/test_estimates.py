@@ -132,7 +132,8 @@ def test_profiles_are_tight_clusters(spark, large_sample_dir):
     distances = ((shares.to_numpy()[:, None, :] - means.to_numpy()) ** 2).sum(axis=2)
     assert list(means.index) == [0, 1, 2, 3]
     assert (distances.argmin(axis=1) == agents.profile).mean() >= 0.97
-    assert distances[np.arange(len(agents)), agents.profile].sum() <= ((shares - shares.mean()) ** 2).to_numpy().sum() / 3
+    overall = ((shares - shares.mean()) ** 2).to_numpy().sum()
+    assert distances[np.arange(len(agents)), agents.profile].sum() <= overall / 3
 
 
 def test_profile_shares_are_exact(spark, awkward_dir):
@@ -163,7 +164,12 @@ def test_effort_rows_are_exact_and_predictions_usable(spark, awkward_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [estimates.forecast_week_counts, estimates.overload_risk, estimates.agent_load_profiles, estimates.ticket_effort_model],
+    [
+        estimates.forecast_week_counts,
+        estimates.overload_risk,
+        estimates.agent_load_profiles,
+        estimates.ticket_effort_model,
+    ],
 )
 def test_models_cope_with_a_desk_where_nothing_varies(spark, tmp_path, query):
     days = [datetime(2018, 3, 28) - timedelta(weeks=back) for back in range(25)]

@@ -21,13 +21,15 @@ DAY = date(2018, 3, 28)
 
 
 def test_extract_fields_default_to_assignee_and_status(spark):
-    tickets = frame(spark, [ticket(1, DAY), ticket(1, DAY), ticket(2, DAY, status="Closed"), ticket(3, DAY, status=None)])
+    dropped = [ticket(2, DAY, status="Closed"), ticket(3, DAY, status=None)]
+    tickets = frame(spark, [ticket(1, DAY), ticket(1, DAY), *dropped])
     for fields in (None, []):
         assert tuples(extract_tickets(tickets, fields)) == [(1, DAY, DAY, 1, "closed")] * 2
 
 
 def test_extract_takes_names_and_columns(spark):
-    extract = extract_tickets(frame(spark, [ticket(1, DAY, country="de")]), ["country", F.upper("channel").alias("via")])
+    tickets = frame(spark, [ticket(1, DAY, country="de")])
+    extract = extract_tickets(tickets, ["country", F.upper("channel").alias("via")])
     assert extract.first().asDict() == {"id": 1, "created": DAY, "updated": DAY, "country": "de", "via": "EMAIL"}
 
 

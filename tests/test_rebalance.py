@@ -25,13 +25,14 @@ def random_desk(seed, most_load, most_low):
 
 
 def best_possible(desk):
-    """By trying every number of moves for every agent: the most agents brought inside, and the fewest moves for that."""
+    """The most agents brought inside and the fewest moves for that, by trying every number of moves per agent."""
     sides = []
     for sign in (-1, 1):
         best = {0: 0}
         for load, low, high in desk:
             if load > high if sign < 0 else load < low:
-                options = [(n, low <= load + sign * n <= high) for n in range((load - low if sign < 0 else high - load) + 1)]
+                most = load - low if sign < 0 else high - load
+                options = [(n, low <= load + sign * n <= high) for n in range(most + 1)]
                 reached = Counter()
                 for moves, inside in best.items():
                     for n, fixed in options:

@@ -25,7 +25,7 @@ from deskload.sources.sorted_table import SortedTable
 from deskload.sources.storage import Folder, work_folder
 from deskload.sources.stored import DatedTable, KeyedTable
 from deskload.sources.tables import local_table
-from tests.support import Stop, files_under, frame, stop_at_call, ticket, tuples
+from tests.support import Stop, frame, stop_at_call, ticket, tuples
 
 DAY = date(2018, 3, 28)
 PAIRS = "k BIGINT, v STRING"
