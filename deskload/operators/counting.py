@@ -6,10 +6,11 @@ of all rows is spread over the whole cluster. What is left is additive, and is s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskload.functions.dates import age_in_days, bucket_of, closed_buckets_of, week_start, within
@@ -71,12 +72,26 @@ def assign_weeks(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
     return derive(extract.where(all_present([*keys, "updated"])), week_start=week_start("updated"))
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Ahead of a deduplication, drop the copies that a stream's tasks can see for themselves.
+
+    Spark does this for a batch, but it deduplicates a stream only after the shuffle, so that a row delivered millions
+    of times would send every copy to one task.
+    """
+
+    def distinct_per_chunk(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_per_chunk, rows.schema) if rows.isStreaming else rows
+
+
 def credit_tickets(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     """One row per distinct ticket and ``cell``, with a ``ticket_count`` of 1. Works on streams too.
 
     Rows without an id leave one credit of 0: they show that the cell was active without counting as a ticket.
     """
-    return derive(rows.select(*cell, "id").distinct(), ticket_count="IF(id IS NULL, 0L, 1L)")
+    return derive(thin_copies(rows.select(*cell, "id")).distinct(), ticket_count="IF(id IS NULL, 0L, 1L)")
 
 
 def count_tickets(rows: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -32,3 +32,8 @@ def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
 def summarise(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """One row per combination of ``keys``, with the named aggregates."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{formula} AS {quoted(name)}") for name, formula in measures.items()))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

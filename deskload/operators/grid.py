@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from deskload.functions.literals import all_present
-from deskload.operators.frames import derive, require_columns
+from deskload.operators.frames import derive, require_columns, shuffle_tasks
 
 # The most dimension values that are put into the plan as a constant.
 MAX_INLINE_VALUES = 256
@@ -43,7 +43,7 @@ def key_grid(
 
 def _tiled_grid(entities: DataFrame, values: DataFrame) -> DataFrame:
     """Hash both sides into stripes and join on the tile where two meet, so that tasks share the output evenly."""
-    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(entities)
     stripes = 2 * math.isqrt(tasks)
     own, every = f"pmod(hash(*), {stripes})", f"explode(sequence(0, {stripes - 1}))"
     tile = ["entity_stripe", "value_stripe"]

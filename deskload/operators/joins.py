@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskload.functions.literals import listed, one_of, quoted
-from deskload.operators.frames import derive
+from deskload.operators.frames import derive, shuffle_tasks
 
 # The most rows of a few fixed-width columns that are broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -28,7 +28,7 @@ def look_up(
         return rows.join(F.broadcast(table), key, "left")
     frequent = rows.groupBy(key).count().orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
     is_hot = f"{quoted(key)} IS NULL OR {one_of(quoted(key), [None, *(row[key] for row in frequent)])}"
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_tasks(rows)
     dealt = derive(rows, salt=f"IF({is_hot}, pmod(hash(*) + CAST(spark_partition_id() AS BIGINT), {salts}), 0L)")
     copied = derive(table, salt=f"explode(sequence(0L, IF({is_hot}, {salts - 1}L, 0L)))")
     return dealt.join(copied, [key, "salt"], "left").drop("salt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -22,6 +23,14 @@ MARGIN = (
     f"{student_margin('critical_values', 'history_std', 'history_size')})"
 )
 
+# Columns that scoring adds on its way. A key of the same name would be overwritten.
+WORKING_COLUMNS = re.compile(
+    r"id|age|buckets?|width|calendar_no|(last_|previous_)?days?|place|oldest_age|ticket_count|counts|steps_back"
+    r"|anchor_date|run_id|estimator|intervals|use_median|critical_values|history(_.*)?|exact_.*|mean|median|centre"
+    r"|sum_squares|margin|(left|right)_border|count_.*_period|score_value",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class Scorer(ABC):
@@ -40,6 +49,8 @@ class Scorer(ABC):
     def __post_init__(self) -> None:
         if isinstance(self.dimensions, str) or len(set(self.keys)) < len(self.keys):
             raise InvalidParameters(f"dimensions must be distinct column names, got {self.dimensions!r}")
+        if clashes := list(filter(WORKING_COLUMNS.fullmatch, self.keys)):
+            raise InvalidParameters(f"the scorer uses the names {clashes} itself; rename these columns")
 
     @property
     def keys(self) -> tuple[str, ...]:

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from deskload.operators.extract import STATUS_FIELDS, extract_tickets
 from deskload.sources.sorted_table import SortedTable
+from deskload.sources.tables import is_path, read_tickets
 
 
-def deliver_extract(tickets: DataFrame, path: str, fields: Sequence[str] = STATUS_FIELDS) -> DataFrame:
-    """Write the extract to the new folder ``path`` in order of ``updated_at``, and return it with its ranks."""
-    extract = extract_tickets(tickets, [*fields, "updated_at"])
-    return SortedTable.write(extract, ["updated_at"], path).ranked().drop("updated_at")
+def deliver_extract(spark: SparkSession, source: str, path: str, fields: Sequence[str] = STATUS_FIELDS) -> DataFrame:
+    """Write the extract of ``source`` to the new folder ``path`` in order of ``updated_at``, and return it ranked."""
+    extract = extract_tickets(read_tickets(spark, source, fields), [*fields, "updated_at"])
+    return SortedTable.write(extract, ["updated_at"], path, repeatable=is_path(source)).ranked().drop("updated_at")
 
 
 def deliver_scores(detail: DataFrame, keys: Sequence[str], path: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from deskload.config import MEAN, UNFINISHED, Period
 from deskload.operators.extract import extract_tickets, keep_statuses
-from deskload.operators.frames import derive, require_columns, summarise
+from deskload.operators.frames import derive, require_columns, shuffle_tasks, summarise
 from deskload.operators.sparse import SparseScorer
 from deskload.operators.states import latest_states
 from deskload.reports.roster import employed_on
@@ -112,6 +112,5 @@ def _each_move(lines: DataFrame, moves: int) -> DataFrame:
     """One row per ``move_no`` from 1 to ``moves``, with the offer that covers it."""
     used = derive(lines.where(f"first_move <= {moves}L"), last_move=f"least(last_move, {moves}L)")
     blocks = derive(used, block=f"explode(sequence(first_move, last_move, {MOVES_PER_BLOCK}L))")
-    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_block = f"explode(sequence(block, least(block + {MOVES_PER_BLOCK - 1}, last_move)))"
-    return derive(blocks.repartition(tasks, "block"), move_no=in_block)
+    return derive(blocks.repartition(shuffle_tasks(lines), "block"), move_no=in_block)

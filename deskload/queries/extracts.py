@@ -53,7 +53,7 @@ def ticket_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_by_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract, written in order of last update and ranked by it."""
-    return deliver_extract(desk.tickets(spark, data_dir, *STATUS_FIELDS), work_folder(spark, "ordered-extract"))
+    return deliver_extract(spark, desk.table_path(data_dir, "tickets"), work_folder(spark, "ordered-extract"))
 
 
 def order_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:

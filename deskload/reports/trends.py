@@ -16,8 +16,6 @@ from deskload.functions.series import let, mean, median, total, zero_filled
 from deskload.operators.counting import Calendar, count_series
 from deskload.operators.frames import derive
 
-VARIES = "array_min(counts) < array_max(counts)"
-
 
 def weekly_history(extract: DataFrame, last_day: date, weeks: int) -> DataFrame:
     """For each agent active in the ``weeks`` weeks up to ``last_day``, their ``counts`` from ``first_week`` on."""
@@ -33,13 +31,13 @@ def fit_trend(history: DataFrame) -> DataFrame:
     return derive(
         history,
         weeks="CAST(size(counts) AS BIGINT)",
-        level=mean("counts"),
-        week_squares="weeks * (weeks * weeks - 1) / 12",
-        count_squares=total("counts", "(n - level) * (n - level)"),
-        products=total("transform(counts, (count, week) -> count * (2 * week - weeks + 1))", zero="0L") + " / 2",
-        slope="products / week_squares",
-        next_count="level + slope * (weeks + 1) / 2",
-        r_squared=f"IF({VARIES}, least(try_divide(slope * products, count_squares), 1D), NULL)",
+        whole=total("counts", zero="0L"),
+        # Twice the sum of each count times its distance from the middle week, which is a whole number.
+        tilt=total("transform(counts, (count, week) -> count * (2 * week - weeks + 1))", zero="0L"),
+        squares=total("counts", "pow(n - whole / weeks, 2)"),
+        slope="6 * tilt / (weeks * (weeks * weeks - 1))",
+        next_count="(whole * (weeks - 1) + 3 * tilt) / (weeks * (weeks - 1))",
+        r_squared="IF(squares > 0, least(slope * tilt / 2 / squares, 1D), NULL)",
     ).select("assignee_id", "slope", "next_count", "r_squared")
 
 
@@ -49,11 +47,10 @@ def find_level_shift(history: DataFrame) -> DataFrame:
     Splitting after ``k`` of ``n`` weeks lowers the error in proportion to ``(n * head - k * whole)² / (k * (n - k))``,
     where ``head`` sums the first ``k`` counts. The fractions are compared by cross-multiplying.
     """
-    gap = _exact("weeks * head - k * whole")
-    split = f"struct(k, head, {gap} * {gap} AS gain, k * (weeks - k) AS scale)"
+    split = f"struct(k, head, {_square('weeks * head - k * whole')} AS gain, k * (weeks - k) AS scale)"
     better = "IF(next.gain * best.scale > best.gain * next.scale, next, best)"
     return derive(
-        history.where(VARIES),
+        history.where("array_min(counts) < array_max(counts)"),
         weeks="size(counts)",
         whole=total("counts", zero="0L"),
         splits=f"transform(sequence(1, weeks - 1), k -> {let('head', total('slice(counts, 1, k)', zero='0L'), split)})",
@@ -67,18 +64,9 @@ def find_level_shift(history: DataFrame) -> DataFrame:
 
 
 def clip_outliers(history: DataFrame, deviations: int = 2) -> DataFrame:
-    """Mean and spread after repeatedly dropping the counts more than ``deviations`` standard deviations out.
-
-    With ``k`` counts of sum ``s`` and sum of squares ``q``, a count ``c`` stays if
-    ``(k * c - s)² <= deviations² * (k * q - s²)``.
-    """
-    squares = f"aggregate(state.kept, {_exact('0')}, (so_far, c) -> {_exact(f'so_far + {_exact('c')} * c')})"
-    moments = f"struct(size(state.kept) AS k, {total('state.kept', zero='0L')} AS s, {squares} AS q)"
-    distance = _exact("m.k * c - m.s")
-    limit = f"{literal(deviations**2)} * (m.k * m.q - {_exact('m.s')} * m.s)"
-    survivors = let("m", moments, let("limit", limit, f"filter(state.kept, c -> {distance} * {distance} <= limit)"))
-    dropped = "IF(size(kept) < size(state.kept), 1L, 0L)"
-    clipped = let("kept", survivors, f"struct(kept AS kept, state.passes + {dropped} AS passes)")
+    """Mean and spread after repeatedly dropping the counts more than ``deviations`` standard deviations out."""
+    passes = "state.passes + IF(size(kept) < size(state.kept), 1L, 0L)"
+    clipped = let("kept", _without_outliers("state.kept", deviations), f"struct(kept AS kept, {passes} AS passes)")
     # A pass runs only if every pass before it dropped something.
     step = f"IF(state.passes = pass, {clipped}, state)"
     return derive(
@@ -111,5 +99,17 @@ def find_huber_centre(history: DataFrame) -> DataFrame:
     ).select("assignee_id", "history_median", "clip_width", "huber_centre")
 
 
-def _exact(whole_number: str) -> str:
-    return f"CAST({whole_number} AS DECIMAL(38, 0))"
+def _without_outliers(counts: str, deviations: int) -> str:
+    """The counts within ``deviations`` standard deviations of their mean.
+
+    With ``k`` counts of sum ``s`` and sum of squares ``q``, a count ``c`` stays if
+    ``(k * c - s)² <= deviations² * (k * q - s²)``.
+    """
+    squares = total(counts, _square("n"), zero=_square("0"))
+    moments = f"struct(size({counts}) AS k, {total(counts, zero='0L')} AS s, {squares} AS q)"
+    limit = f"{literal(deviations**2)} * (m.k * m.q - {_square('m.s')})"
+    return let("m", moments, let("limit", limit, f"filter({counts}, c -> {_square('m.k * c - m.s')} <= limit)"))
+
+
+def _square(whole_number: str) -> str:
+    return f"(CAST({whole_number} AS DECIMAL(38, 0)) * ({whole_number}))"

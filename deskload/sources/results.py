@@ -52,9 +52,7 @@ def append_result(
     rows = stamp_developer(normalize_types(result), developer)
     if is_path(destination):
         return _append_files(rows, Folder(rows.sparkSession, destination), table, run_id or uuid.uuid4().hex)
-    stored = materialize(rows, table)
-    stored.write.mode("append").saveAsTable(f"{destination}.{quoted(table)}")
-    return stored
+    return _append_to_catalog(rows, f"{destination}.{quoted(table)}")
 
 
 def read_result(spark: SparkSession, destination: str, table: str) -> DataFrame:
@@ -71,7 +69,8 @@ def _append_files(rows: DataFrame, destination: Folder, table: str, run_id: str)
     a plain Parquet folder, and separate runs can append to it at the same time.
     """
     spark = rows.sparkSession
-    _check_same_columns(rows, destination, table)
+    if earlier := destination.find(f"{table}/*part-00000-*"):
+        _check_same_columns(rows, spark.read.parquet(destination / earlier[0]), table)
     receipts = CommitLog(spark, destination / f"{RECEIPTS}/{run_id}")
     staged = Folder(spark, receipts.commit(table, rows.write.parquet))
     for name in staged.find("part-*"):
@@ -79,12 +78,21 @@ def _append_files(rows: DataFrame, destination: Folder, table: str, run_id: str)
     return spark.read.schema(rows.schema).option("pathGlobFilter", f"{run_id}+*").parquet(destination / table)
 
 
-def _check_same_columns(rows: DataFrame, destination: Folder, table: str) -> None:
-    first_files = destination.find(f"{table}/*part-00000-*")
-    if first_files:
-        stored = rows.sparkSession.read.parquet(destination / first_files[0])
-        if sorted(stored.dtypes) != sorted(rows.dtypes):
-            raise SchemaMismatch(f"table {table} has the columns {stored.dtypes}, not {rows.dtypes}")
+def _append_to_catalog(rows: DataFrame, name: str) -> DataFrame:
+    """Insert into the table, whatever its format. The rows are fixed first, since they cannot be told apart later."""
+    spark = rows.sparkSession
+    stored = materialize(rows, "result")
+    if spark.catalog.tableExists(name):
+        _check_same_columns(rows, spark.table(name), name)
+        stored.select(*map(quoted, spark.table(name).columns)).write.insertInto(name)
+    else:
+        stored.write.saveAsTable(name, mode="append")
+    return stored
+
+
+def _check_same_columns(rows: DataFrame, earlier: DataFrame, table: str) -> None:
+    if sorted(earlier.dtypes) != sorted(rows.dtypes):
+        raise SchemaMismatch(f"table {table} has the columns {earlier.dtypes}, not {rows.dtypes}")
 
 
 def _stored_type(kind: DataType) -> str:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from deskload.functions.literals import listed, quoted
-from deskload.operators.frames import derive, summarise
+from deskload.operators.frames import derive, shuffle_tasks, summarise
 from deskload.sources.tables import local_table
 
 # Spark numbers its files with five digits, so beyond this their names would no longer sort in their order.
@@ -26,14 +26,17 @@ class SortedTable:
     order: tuple[str, ...]
 
     @classmethod
-    def write(cls, rows: DataFrame, order: Sequence[str], path: str) -> SortedTable:
-        """Sort ``rows`` into a new folder. Ties may be split between files, so a hot value is no bottleneck."""
-        spark = rows.sparkSession
-        too_many = int(spark.conf.get("spark.sql.shuffle.partitions")) > MAX_FILES
-        ranges = [MAX_FILES, *order] if too_many else order
-        spread = derive(rows, origin="spark_partition_id()").repartitionByRange(*ranges, "origin")
+    def write(cls, rows: DataFrame, order: Sequence[str], path: str, repeatable: bool = False) -> SortedTable:
+        """Sort ``rows`` into a new folder. Ties may be split between files, so a hot value is no bottleneck.
+
+        They are split by the task that they come from. If ``rows`` is ``repeatable``, so that a retried task yields
+        them in the same order, as a file scan does, they are split row by row.
+        """
+        ranges = [MAX_FILES, *order] if shuffle_tasks(rows) > MAX_FILES else order
+        origin = "monotonically_increasing_id()" if repeatable else "spark_partition_id()"
+        spread = derive(rows, origin=origin).repartitionByRange(*ranges, "origin")
         spread.sortWithinPartitions(*order).drop("origin").write.option("maxRecordsPerFile", 0).parquet(path)
-        return cls(spark.read.schema(rows.schema).parquet(path), tuple(order))
+        return cls(rows.sparkSession.read.schema(rows.schema).parquet(path), tuple(order))
 
     def numbered(self) -> DataFrame:
         """The rows after a ``sort_position`` that counts from 1 without gaps. This needs no shuffle of the rows."""

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from deskload.config import UNFINISHED
 from deskload.functions.dates import day_of
 from deskload.functions.literals import all_present
+from deskload.operators.counting import credit_tickets, thin_copies
 from deskload.operators.extract import CHANNEL_FIELDS, extract_tickets, keep_statuses
 from deskload.operators.frames import derive, summarise
 from deskload.operators.joins import missing_from
@@ -25,7 +26,8 @@ class LiveExtract(StreamJob):
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         extract = extract_tickets(rows, [*CHANNEL_FIELDS, "update_id"]).select(*self.SCHEMA.names)
-        return extract.dropDuplicates(["update_id"]).writeStream.format("parquet").option("path", self._path)
+        entries = thin_copies(extract).dropDuplicates(["update_id"])
+        return entries.writeStream.format("parquet").option("path", self._path)
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(self.SCHEMA).parquet(self._path)
@@ -48,7 +50,7 @@ class LiveDailyCounts(TableJob):
         # Being seen and being seen in time never revert, and the late tickets are the difference.
         finished = extract_tickets(rows, ["assignee_id", "received_at"]).where(all_present(["id", *self.DAY]))
         facts = f"IF({day_of('received_at')} <= updated, array('seen', 'in_time'), array('seen'))"
-        sightings = derive(finished, fact=f"explode({facts})").select(*self.DAY, "id", "fact").distinct()
+        sightings = credit_tickets(derive(finished, fact=f"explode({facts})"), [*self.DAY, "fact"])
         return summarise(
             sightings.unionByName(finished.select(*self.DAY, "received_at"), allowMissingColumns=True),
             self.DAY,

@@ -54,8 +54,8 @@ def test_only_the_dense_student_band_needs_three_intervals():
         Run(short, research=True)
 
 
-@pytest.mark.parametrize("dimensions", ["status", ("status", "status"), ("assignee_id",)])
-def test_dimensions_must_be_distinct_names(dimensions):
+@pytest.mark.parametrize("dimensions", ["status", ("status", "status"), ("assignee_id",), ("centre",)])
+def test_dimensions_must_be_distinct_free_names(dimensions):
     with pytest.raises(InvalidParameters):
         DenseScorer(Period(ANCHOR), dimensions)
 

@@ -195,13 +195,14 @@ def test_dated_table_replaces_only_its_own_dates(spark, tmp_path):
     assert tuples(table.read()) == [(first, "old"), (second, "new")]
 
 
-def test_sorted_table_numbers_rows_across_files(spark, configure, tmp_path):
+@pytest.mark.parametrize(("repeatable", "tasks"), [(False, 16), (True, 1)])
+def test_sorted_table_numbers_rows_across_files(spark, configure, tmp_path, repeatable, tasks):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rng = Random(3)
     keys = [None] * 500 + [50] * 900 + [rng.randrange(100) for _ in range(600)]
     rng.shuffle(keys)
-    rows = local_table(spark, [(key, key or 0) for key in keys], "k BIGINT, weight BIGINT").repartition(16)
-    table = SortedTable.write(rows, ["k"], str(tmp_path / "sorted"))
+    rows = local_table(spark, [(key, key or 0) for key in keys], "k BIGINT, weight BIGINT").repartition(tasks)
+    table = SortedTable.write(rows, ["k"], str(tmp_path / "sorted"), repeatable)
 
     in_order = sorted(keys, key=lambda key: -1 if key is None else key)
     files = [pq.read_table(part)["k"].to_pylist() for part in sorted((tmp_path / "sorted").glob("part-*"))]

@@ -80,6 +80,15 @@ def test_an_entry_delivered_again_after_a_restart_is_not_extracted_again(spark,
     assert tuples(extract.select("update_id", "id")) == [(1, 1), (2, 1)]
 
 
+def test_copies_are_thinned_before_the_shuffle(spark, tmp_path):
+    write_table(tmp_path / "feed" / "a", [entry(1, MONDAY), entry(2, None, channel=None)] * 20_000, TICKET_UPDATES)
+    job = LiveExtract(spark, str(tmp_path / "job"))
+    query = job.start(read_feed(spark, str(tmp_path / "feed"), TICKET_UPDATES))
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] < 20
+    assert job.read().count() == 2
+
+
 def test_an_agent_whose_last_ticket_is_handed_over_disappears(spark, tmp_path):
     opened, handed_over = entry(1, MONDAY, status="open"), entry(2, MONDAY, 1, status="open", assignee_id=None)
     seen = []
