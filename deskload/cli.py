@@ -2,21 +2,33 @@
 
 from __future__ import annotations
 
-import argparse
 import logging
-from collections.abc import Sequence
-from datetime import date
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
 from deskload.config import CENTRES, Estimator, InvalidParameters, Period
+from deskload.operators.dense import DenseScorer
+from deskload.operators.extract import CHANNEL_FIELDS
 from deskload.operators.frames import SchemaMismatch
+from deskload.operators.sparse import SparseScorer
+from deskload.plans.backfill import backfill_anchors
+from deskload.plans.incremental import TicketStates, WeekCounts, WeeklyExtract
 from deskload.plans.requests import run_requests
-from deskload.plans.runs import Locations, Run, execute
+from deskload.plans.runs import PUBLISHED, Locations, Run, execute, load_extract
 from deskload.queries.catalog import standard_queries
 from deskload.session import build_session
-from deskload.sources.schemas import RUN_REQUESTS
-from deskload.sources.tables import read_table
+from deskload.sources.schemas import RUN_REQUESTS, TICKET_UPDATES
+from deskload.sources.tables import read_table, read_tickets, read_updates
+from deskload.streaming.feeds import after_stored_tickets, read_feed
+from deskload.streaming.job import StreamJob
+from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
+from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets
+
+MAINTAINED_TABLES = {"states": TicketStates, "extract": WeeklyExtract, "counts": WeekCounts}
+TICKET_STREAMS = {"extract": LiveExtract, "daily-counts": LiveDailyCounts, "open-tickets": LiveOpenTickets}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -37,74 +49,163 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=False)
 
 
-def _run(options: argparse.Namespace) -> DataFrame:
-    run = Run(
-        Period(options.anchor, options.lookback_days, options.interval_days),
-        Estimator(options.centre, options.alpha),
-        developer=options.developer,
-        by_channel=options.channel,
-        research=options.research,
-        debug=options.debug,
-    )
+def _run(options: Namespace) -> DataFrame:
+    """score one period and publish the scores"""
+    run = Run(*_parameters(options), options.developer, options.channel, options.research, options.debug)
+    if run.mode == PUBLISHED and not run.developer:
+        raise InvalidParameters("a publishing run needs a developer tag")
     return execute(build_session(), run, _locations(options), options.run_id).main
 
 
-def _requests(options: argparse.Namespace) -> DataFrame:
+def _requests(options: Namespace) -> DataFrame:
+    """carry out a table of requested runs"""
     requests = read_table(build_session(), options.requests, RUN_REQUESTS, RUN_REQUESTS.names)
     return run_requests(requests, _locations(options), options.reviews)
 
 
-def _query(options: argparse.Namespace) -> DataFrame:
+def _backfill(options: Namespace) -> DataFrame:
+    """store the scores of many past anchors"""
+    run = Run(*_parameters(options), by_channel=options.channel)
+    extract = load_extract(build_session(), run, Locations(options.source, source_format=options.source_format))
+    return backfill_anchors(extract, run.scorer, options.anchors, options.folder, run.estimator)
+
+
+def _update(options: Namespace) -> DataFrame:
+    """bring a stored table up to date with the feed"""
+    spark = build_session()
+    table = MAINTAINED_TABLES[options.table](spark, options.folder)
+    return table.catch_up(_tickets(options), read_updates(spark, options.updates, options.source_format))
+
+
+def _live_tickets(options: Namespace) -> DataFrame:
+    """follow the feed into an extract or into counts"""
+    return _follow(TICKET_STREAMS[options.view](build_session(), options.folder), options, options.stored)
+
+
+def _live_scores(options: Namespace) -> DataFrame:
+    """keep scores current as the feed comes in"""
+    spark, (period, estimator) = build_session(), _parameters(options)
+    if options.channel:
+        job = LiveChannelScores(spark, options.folder, SparseScorer(period), options.anchors, estimator)
+    else:
+        job = LiveStatusScores(spark, options.folder, DenseScorer(period), estimator)
+    return _follow(job, options, options.stored)
+
+
+def _live_alerts(options: Namespace) -> DataFrame:
+    """raise alerts as weekly counts pass their upper borders"""
+    job = OverloadAlerts(build_session(), options.folder, first_week=options.anchor + timedelta(days=1))
+    job.set_baseline(_tickets(options))
+    return _follow(job, options)
+
+
+def _query(options: Namespace) -> DataFrame:
+    """run a standard query on a data folder"""
     return standard_queries()[options.name](build_session(), options.data)
 
 
-def _list(options: argparse.Namespace) -> None:
+def _list(options: Namespace) -> None:
+    """list the standard queries"""
     for name, query in standard_queries().items():
         print(f"{name}: {query.__doc__}")
 
 
-def _locations(options: argparse.Namespace) -> Locations:
+def _follow(job: StreamJob, options: Namespace, stored: str | None = None) -> DataFrame:
+    feed = read_feed(job.spark, options.feed, TICKET_UPDATES, options.files_per_batch)
+    return job.run(after_stored_tickets(feed, stored) if stored else feed, options.every)
+
+
+def _parameters(options: Namespace) -> tuple[Period, Estimator]:
+    period = Period(options.anchor, options.lookback_days, options.interval_days)
+    return period, Estimator(options.centre, options.alpha)
+
+
+def _locations(options: Namespace) -> Locations:
     return Locations(options.source, options.destination, options.snapshots, options.source_format)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="deskload", description="Score the workload of support agents.")
+def _tickets(options: Namespace) -> DataFrame:
+    return read_tickets(build_session(), options.source, CHANNEL_FIELDS, options.source_format)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="deskload", description="Score the workload of support agents.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    run = commands.add_parser("run", help="score one period and publish the scores")
-    run.set_defaults(command=_run)
-    _add_locations(run, required=False)
-    run.add_argument("--anchor", type=date.fromisoformat, required=True, help="the day to score, as yyyy-mm-dd")
-    run.add_argument("--lookback-days", type=int, default=Period.lookback_days)
-    run.add_argument("--interval-days", type=int, default=Period.interval_days)
-    run.add_argument("--centre", choices=CENTRES, default=Estimator.centre)
-    run.add_argument("--alpha", type=float, help="use a Student band at this significance level")
+    def add(name: str, action: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__)
+        command.set_defaults(command=action)
+        for add_options in option_groups:
+            add_options(command)
+        return command
+
+    run = add("run", _run, _source_options, _scoring_options, _publishing_options, _output_option)
     run.add_argument("--developer", help="the tag of the published rows")
     run.add_argument("--run-id", help="publish at most once under this id, so that the run can be restarted")
-    run.add_argument("--channel", action="store_true", help="score by status and channel")
     run.add_argument("--research", action="store_true", help="compare three estimators and publish nothing")
     run.add_argument("--debug", action="store_true", help="read a saved extract and publish nothing")
 
-    requests = commands.add_parser("requests", help="carry out a table of requested runs")
-    requests.set_defaults(command=_requests)
-    _add_locations(requests, required=True)
+    requests = add("requests", _requests, _source_options, _publishing_options, _output_option)
     requests.add_argument("--requests", required=True, help="the table of requests: a path or a catalog name")
     requests.add_argument("--reviews", required=True, help="the folder for the results of unpublished runs")
 
-    query = commands.add_parser("query", help="run a standard query on a data folder")
-    query.set_defaults(command=_query)
+    backfill = add("backfill", _backfill, _source_options, _scoring_options, _folder_option, _output_option)
+    backfill.add_argument("--anchors", type=int, required=True, help="how many intervals to score, up to the anchor")
+
+    update = add("update", _update, _source_options, _folder_option, _output_option)
+    update.add_argument("table", choices=MAINTAINED_TABLES)
+    update.add_argument("--updates", required=True, help="the stored feed: a path or a catalog name")
+
+    live = (_feed_options, _folder_option, _output_option)
+    tickets = add("live-tickets", _live_tickets, _stored_option, *live)
+    tickets.add_argument("view", choices=TICKET_STREAMS)
+
+    scores = add("live-scores", _live_scores, _scoring_options, _stored_option, *live)
+    scores.add_argument("--anchors", type=int, default=1, help="with --channel, how many intervals to score")
+
+    alerts = add("live-alerts", _live_alerts, _source_options, *live)
+    alerts.add_argument("--anchor", type=date.fromisoformat, required=True, help="the Sunday that ends the history")
+
+    query = add("query", _query, _output_option)
     query.add_argument("name", choices=standard_queries(), metavar="name")
     query.add_argument("--data", required=True, help="the folder that holds each table as <name>.parquet")
 
-    for command in (run, requests, query):
-        command.add_argument("--output", help="save the result as Parquet in this new folder")
-
-    commands.add_parser("list", help="list the standard queries").set_defaults(command=_list)
+    add("list", _list)
     return parser
 
 
-def _add_locations(command: argparse.ArgumentParser, required: bool) -> None:
+def _source_options(command: ArgumentParser) -> None:
     command.add_argument("--source", required=True, help="the ticket table: a path or a catalog name")
     command.add_argument("--source-format", default=Locations.source_format)
-    command.add_argument("--destination", required=required, help="the result tables' folder or catalog namespace")
-    command.add_argument("--snapshots", required=required, help="the folder of saved extracts for debug runs")
+
+
+def _scoring_options(command: ArgumentParser) -> None:
+    command.add_argument("--anchor", type=date.fromisoformat, required=True, help="the day to score, as yyyy-mm-dd")
+    command.add_argument("--lookback-days", type=int, default=Period.lookback_days)
+    command.add_argument("--interval-days", type=int, default=Period.interval_days)
+    command.add_argument("--centre", choices=CENTRES, default=Estimator.centre)
+    command.add_argument("--alpha", type=float, help="use a Student band at this significance level")
+    command.add_argument("--channel", action="store_true", help="score by status and channel")
+
+
+def _publishing_options(command: ArgumentParser) -> None:
+    command.add_argument("--destination", help="the result tables' folder or catalog namespace")
+    command.add_argument("--snapshots", help="the folder of saved extracts for debug runs")
+
+
+def _feed_options(command: ArgumentParser) -> None:
+    command.add_argument("--feed", required=True, help="the folder in which the feed's Parquet files arrive")
+    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--every", help="keep running, with a batch this often ('1 minute')")
+
+
+def _stored_option(command: ArgumentParser) -> None:
+    command.add_argument("--stored", help="the path of Parquet tickets to start from")
+
+
+def _folder_option(command: ArgumentParser) -> None:
+    command.add_argument("--folder", required=True, help="where the job keeps its tables from run to run")
+
+
+def _output_option(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="save the result as Parquet in this new folder")

@@ -8,8 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from deskload.config import MEAN, require_positive
-from deskload.functions.literals import quoted
-from deskload.functions.series import mean, zero_filled
+from deskload.functions.literals import listed, literal, quoted
 from deskload.models.linear import fit_linear_predictor
 from deskload.operators.frames import derive, summarise
 from deskload.operators.sparse import SparseScorer
@@ -17,17 +16,19 @@ from deskload.sources.storage import materialize
 
 log = logging.getLogger(__name__)
 
-# Made from the history alone. `needed` is the least count that scores high, and the gaps compare it with the usual and
-# the recent rate on the square-root scale, on which counts vary about equally at every level.
+# Made from the history alone. `needed` is the least count that scores high. The gaps compare it with three guesses at
+# the group's rate, on the square-root scale, on which counts vary about equally at every level.
 FEATURES = {
     "usual_gap": "tanh(sqrt(needed) - sqrt(usual_rate))",
     "recent_gap": "tanh(sqrt(needed) - sqrt(recent_rate))",
+    "pooled_gap": "tanh(sqrt(needed) - sqrt(pooled_rate))",
     "wide_gap": "ln(needed / (usual_rate + 0.1D))",
     "level": "1 / sqrt(needed)",
     "active_share": "history_size / (intervals - 1)",
-    "active_last": "IF(counts[1] > 0, 1D, 0D)",
 }
 
+# In the recent rate, each interval weighs this much of the one after it.
+DECAY = 0.65
 # Risks are compared in this many steps when the area under the curve is measured.
 RISK_STEPS = 10_000
 
@@ -45,16 +46,7 @@ def predict_overload(extract: DataFrame, scorer: SparseScorer, training_anchors:
     A logistic model learns from the ``training_anchors`` intervals before, each labelled against its own history.
     """
     require_positive("training_anchors", training_anchors)
-    anchors = training_anchors + 1
-    labelled = derive(
-        scorer.history_baseline(scorer.slide(scorer.series(extract, anchors), anchors), MEAN),
-        overloaded="coalesce(count_last_period > right_border, false)",
-        needed="floor(right_border) + 1D",
-        usual_rate="centre * history_size / (intervals - 1)",
-        recent_rate=mean(zero_filled("slice(counts, 2, 2)")),
-        **FEATURES,
-    )
-    examples = materialize(labelled.select(*scorer.keys, "steps_back", "overloaded", *FEATURES), "risk")
+    examples = materialize(_examples(extract, scorer, training_anchors + 1), "risk")
     log_odds = fit_linear_predictor(examples.where("steps_back > 0"), list(FEATURES), "overloaded", "binomial")
     held_out = examples.where("steps_back = 0").selectExpr(
         *map(quoted, scorer.keys), "overloaded", f"1 / (1 + exp(-{log_odds})) AS risk"
@@ -73,3 +65,31 @@ def area_under_curve(groups: DataFrame) -> float | None:
         wins += hits * (all_misses + misses / 2)
         all_hits, all_misses = all_hits + hits, all_misses + misses
     return wins / (all_hits * all_misses) if all_hits and all_misses else None
+
+
+def _examples(extract: DataFrame, scorer: SparseScorer, anchors: int) -> DataFrame:
+    """One row per group with a history and per anchor, with its outcome and its features."""
+    weights = [DECAY**age for age in range(scorer.period.intervals - 1)]
+    recent = (f"{literal(w / sum(weights))} * coalesce(counts[{no}], 0L)" for no, w in enumerate(weights, 1))
+    rates = derive(
+        scorer.history_baseline(scorer.slide(scorer.series(extract, anchors), anchors), MEAN),
+        overloaded="coalesce(count_last_period > right_border, false)",
+        needed="floor(right_border) + 1D",
+        usual_rate="centre * history_size / (intervals - 1)",
+        recent_rate=" + ".join(recent),
+        pooled_rate=_pooled_rate(scorer),
+    )
+    return derive(rates, **FEATURES).select(*scorer.keys, "steps_back", "overloaded", *FEATURES)
+
+
+def _pooled_rate(scorer: SparseScorer) -> str:
+    """The entity's recent rate times its usual share in each dimension: steadier than a small group's own counts.
+
+    The windows hold one row per group of an entity, not its tickets.
+    """
+
+    def pooled(rate: str, *dimensions: str) -> str:
+        return f"sum({rate}) OVER (PARTITION BY {listed([scorer.entity, 'steps_back', *dimensions])})"
+
+    shares = (f"try_divide({pooled('usual_rate', name)}, {pooled('usual_rate')})" for name in scorer.dimensions)
+    return f"coalesce({' * '.join([pooled('recent_rate'), *shares])}, 0D)"

@@ -94,6 +94,11 @@ def credit_tickets(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     return derive(thin_copies(rows.select(*cell, "id")).distinct(), ticket_count="IF(id IS NULL, 0L, 1L)")
 
 
+def bucket_credits(extract: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
+    """The credits of each group in each of the calendar's buckets. Works on streams too."""
+    return credit_tickets(assign_buckets(extract, keys, calendar), [*keys, "bucket"])
+
+
 def count_tickets(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     """The number of distinct tickets in each ``cell`` that has rows. Works on streams too."""
     return summarise(credit_tickets(rows, cell), cell, ticket_count="count(id)")
@@ -111,6 +116,5 @@ def fold_series(credits: DataFrame, keys: Sequence[str], size: int) -> DataFrame
 
 
 def count_series(extract: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
-    """The array ``counts`` of each group that has a row on one of the calendar's days. Works on streams too."""
-    credits = credit_tickets(assign_buckets(extract, keys, calendar), [*keys, "bucket"])
-    return fold_series(credits, keys, calendar.size)
+    """The array ``counts`` of each group that has a row on one of the calendar's days."""
+    return fold_series(bucket_credits(extract, keys, calendar), keys, calendar.size)

@@ -12,7 +12,7 @@ from deskload.functions.labels import load_label
 from deskload.functions.literals import literal
 from deskload.functions.rounding import round_exact, round_scaled, truncate
 from deskload.functions.series import mean, median, total, zero_filled
-from deskload.operators.counting import Calendar, assign_buckets, credit_tickets, fold_series
+from deskload.operators.counting import Calendar, bucket_credits, fold_series
 from deskload.operators.frames import derive
 from deskload.operators.grid import key_grid
 from deskload.operators.scorer import MARGIN, Scorer
@@ -46,12 +46,15 @@ class DenseScorer(Scorer):
         """The scored groups. They come from rows of any date, or long-idle agents would disappear."""
         return key_grid(extract, self.entity, self.dimensions)
 
-    def series(self, extract: DataFrame, anchors: int = 1) -> DataFrame:
-        return self._series_of(self.grid(extract), extract, self.calendar(anchors))
+    def with_idle_groups(self, rows: DataFrame, extract: DataFrame) -> DataFrame:
+        # The grid rides the next shuffle of the rows, which saves a join.
+        return rows.unionByName(self.grid(extract), allowMissingColumns=True)
 
     def observed_series(self, extract: DataFrame) -> DataFrame:
-        """The series of just the key combinations that occur, null keys included. Works on streams too."""
-        return self._series_of(extract.select(*self.keys), extract, self.calendar())
+        """For streams, which have no grid: the series of the key combinations that occur, null keys included."""
+        credits = bucket_credits(extract, self.keys, self.calendar())
+        observed = credits.unionByName(extract.select(*self.keys), allowMissingColumns=True)
+        return fold_series(observed, self.keys, self.calendar().size)
 
     def complete(self, observed: DataFrame) -> DataFrame:
         """Extend ``observed_series`` to the whole grid."""
@@ -107,8 +110,3 @@ class DenseScorer(Scorer):
             right_border=truncate("centre + margin"),
             score_value=load_label("count_last_period", "left_border", "right_border"),
         )
-
-    def _series_of(self, groups: DataFrame, extract: DataFrame, calendar: Calendar) -> DataFrame:
-        credits = credit_tickets(assign_buckets(extract, self.keys, calendar), [*self.keys, "bucket"])
-        # The groups enter as rows without a bucket. They ride the shuffle of the counts, which saves a join.
-        return fold_series(credits.unionByName(groups, allowMissingColumns=True), self.keys, calendar.size)

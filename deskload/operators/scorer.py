@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame
 from deskload.config import DEFAULT_ALPHA, MEAN, MEDIAN, Estimator, InvalidParameters, Period, require_positive
 from deskload.functions.literals import literal, quoted
 from deskload.functions.student import critical_value, student_margin
-from deskload.operators.counting import Calendar
+from deskload.operators.counting import Calendar, bucket_credits, fold_series
 from deskload.operators.frames import derive, summarise
 
 # Half the width of the band: the Student interval if the settings carry critical values, else one standard error.
@@ -24,11 +23,14 @@ MARGIN = (
 )
 
 # Columns that scoring adds on its way. A key of the same name would be overwritten.
-WORKING_COLUMNS = re.compile(
-    r"id|age|buckets?|width|calendar_no|(last_|previous_)?days?|place|oldest_age|ticket_count|counts|steps_back"
-    r"|anchor_date|run_id|estimator|intervals|use_median|critical_values|history(_.*)?|exact_.*|mean|median|centre"
-    r"|sum_squares|margin|(left|right)_border|count_.*_period|score_value",
-    re.IGNORECASE,
+WORKING_COLUMNS = frozenset(
+    """
+    id bucket ticket_count counts steps_back anchor_date run_id
+    calendar_no last_day oldest_age width buckets days day previous_day place age
+    estimator intervals use_median critical_values count_last_period history history_size
+    mean median centre exact_mean history_mean history_median sum_squares history_variance
+    exact_std history_std exact_sem history_sem margin left_border right_border score_value
+    """.split()
 )
 
 
@@ -49,7 +51,7 @@ class Scorer(ABC):
     def __post_init__(self) -> None:
         if isinstance(self.dimensions, str) or len(set(self.keys)) < len(self.keys):
             raise InvalidParameters(f"dimensions must be distinct column names, got {self.dimensions!r}")
-        if clashes := list(filter(WORKING_COLUMNS.fullmatch, self.keys)):
+        if clashes := [key for key in self.keys if key.lower() in WORKING_COLUMNS]:
             raise InvalidParameters(f"the scorer uses the names {clashes} itself; rename these columns")
 
     @property
@@ -61,10 +63,6 @@ class Scorer(ABC):
     def calendar(self, anchors: int = 1) -> Calendar:
         """The buckets needed to score ``anchors`` days, one interval apart and ending on the period's anchor."""
 
-    @abstractmethod
-    def series(self, extract: DataFrame, anchors: int = 1) -> DataFrame:
-        """One row per group, with its ``counts`` over ``calendar(anchors)``."""
-
     @abstractmethod
     def split(self, series: DataFrame) -> DataFrame:
         """Divide each series into ``count_last_period`` and an array ``history``."""
@@ -78,6 +76,16 @@ class Scorer(ABC):
         if not isinstance(estimator, Estimator):
             raise InvalidParameters(f"expected an Estimator, got {estimator!r}")
 
+    def with_idle_groups(self, rows: DataFrame, extract: DataFrame) -> DataFrame:
+        """Add to ``rows`` a row of just the keys for each group that is scored even without recent tickets."""
+        return rows
+
+    def series(self, extract: DataFrame, anchors: int = 1) -> DataFrame:
+        """One row per group, with its ``counts`` over ``calendar(anchors)``."""
+        calendar = self.calendar(anchors)
+        credits = bucket_credits(extract, self.keys, calendar)
+        return fold_series(self.with_idle_groups(credits, extract), self.keys, calendar.size)
+
     def settings(self, estimator: Estimator) -> dict[str, object]:
         """The constants that ``bands`` needs to apply an estimator."""
         self.check(estimator)
@@ -110,11 +118,9 @@ class Scorer(ABC):
 
     def compare(self, extract: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
         """Each entity's total under the mean, the median and a Student band, from one pass over the tickets."""
-        if not alpha:
-            raise InvalidParameters("a comparison needs a positive alpha for its Student band")
-        student = Estimator("mean", alpha)
-        self.check(student)
-        rivals = {"score_value": MEAN, "score_value_robust": MEDIAN, "score_value_Student": student}
+        rivals = rival_estimators(alpha)
+        for estimator in rivals.values():
+            self.check(estimator)
         totals = {
             column: f"avg(score_value) FILTER (WHERE estimator = {literal(estimator.name)})"
             for column, estimator in rivals.items()
@@ -137,6 +143,13 @@ class Scorer(ABC):
         return self.evaluate(self.slide(self.series(extract, anchors), anchors), estimators)
 
 
+def rival_estimators(alpha: float = DEFAULT_ALPHA) -> dict[str, Estimator]:
+    """The three estimators of a comparison, by the name of their column."""
+    if not alpha:
+        raise InvalidParameters("a comparison needs a positive alpha for its Student band")
+    return {"score_value": MEAN, "score_value_robust": MEDIAN, "score_value_Student": Estimator("mean", alpha)}
+
+
 def total_scores(detail: DataFrame, entity: str = "assignee_id") -> DataFrame:
     """One figure per entity: the unweighted mean of its scores."""
     return summarise(detail, [entity], score_value="avg(score_value)")

@@ -12,7 +12,7 @@ from deskload.functions.dates import age_in_days, bucket_of
 from deskload.functions.labels import load_label
 from deskload.functions.literals import all_present, listed, literal, quoted
 from deskload.functions.series import mean, median, total
-from deskload.operators.counting import Calendar, count_series, count_tickets
+from deskload.operators.counting import Calendar, count_tickets
 from deskload.operators.frames import derive, require_columns
 from deskload.operators.scorer import MARGIN, Scorer
 
@@ -40,9 +40,6 @@ class SparseScorer(Scorer):
         days = period.lookback_days + (anchors - 1) * period.interval_days
         return Calendar(period.anchor - timedelta(days=days - 1), period.anchor, period.interval_days)
 
-    def series(self, extract: DataFrame, anchors: int = 1) -> DataFrame:
-        return count_series(extract, self.keys, self.calendar(anchors))
-
     def split(self, series: DataFrame) -> DataFrame:
         history = "array_compact(slice(counts, 2, size(counts) - 1))"
         return derive(series, count_last_period="counts[0]", history=history)

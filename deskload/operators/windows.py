@@ -18,7 +18,6 @@ from deskload.config import MEAN, Estimator, Period, require_positive
 from deskload.functions.dates import bucket_of, closed_buckets_of, within
 from deskload.functions.literals import all_present, literal
 from deskload.operators.counting import Calendar, fold_series
-from deskload.operators.dense import DenseScorer
 from deskload.operators.frames import derive, require_columns, summarise
 from deskload.operators.scorer import Scorer
 
@@ -56,9 +55,7 @@ def score_each_day(extract: DataFrame, scorer: Scorer, days: int, estimator: Est
 def _series_per_calendar(extract: DataFrame, scorer: Scorer, calendars: Sequence[Calendar]) -> DataFrame:
     """The scorer's series under each calendar, which ``calendar_no`` indexes."""
     keys = scorer.keys
-    days = _ticket_days(extract, keys, calendars)
-    if isinstance(scorer, DenseScorer):
-        days = days.unionByName(scorer.grid(extract), allowMissingColumns=True)
+    days = scorer.with_idle_groups(_ticket_days(extract, keys, calendars), extract)
     shapes = [
         {"calendar_no": no, "last_day": c.last_day, "oldest_age": c.oldest_age, "width": c.width, "buckets": c.size}
         for no, c in enumerate(calendars)

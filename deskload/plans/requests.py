@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from datetime import date
+from dataclasses import replace
 from functools import reduce
 from itertools import batched
 from typing import NamedTuple
@@ -17,13 +17,13 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from deskload.config import MEAN, Estimator, InvalidParameters, Period
+from deskload.config import Estimator, InvalidParameters, Period
 from deskload.operators.frames import require_columns
 from deskload.operators.scorer import Scorer
 from deskload.operators.windows import sweep
 from deskload.plans.runs import PUBLISHED, Locations, Run, execute, load_extract
 from deskload.sources.commits import CommitLog
-from deskload.sources.tables import local_table
+from deskload.sources.tables import is_path, local_table
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def run_requests(requests: DataFrame, locations: Locations, reviews: str, at_onc
     """Carry out every valid request, ``at_once`` at a time, and report on each request.
 
     An invalid request is rejected without holding up the others. Runs that publish nothing leave their results under
-    ``reviews``. Each run is stored under its request's id, so working through the table again publishes nothing twice.
+    ``reviews``. A destination folder takes each request once, so the table can safely be worked through again.
     """
     require_columns(requests, PARAMETER_COLUMNS + MODE_COLUMNS)
     spark = requests.sparkSession
@@ -83,12 +83,13 @@ def run_requests(requests: DataFrame, locations: Locations, reviews: str, at_onc
     return local_table(spark, reports, REPORT_SCHEMA)
 
 
-def sweep_requests(requests: DataFrame, extract: DataFrame, scorer_type: type[Scorer]) -> DataFrame:
-    """One scorer's detail under the parameters of every request that it can use, whatever the request's switches."""
+def sweep_requests(requests: DataFrame, extract: DataFrame, scorer: Scorer) -> DataFrame:
+    """The scorer's detail under the period and estimator of every request that it can use, whatever the switches."""
     require_columns(requests, PARAMETER_COLUMNS)
-    scorer = scorer_type(Period(date.max))
-    passes = [sweep(extract, scorer, dict(runs)) for runs in batched(_usable(requests, scorer_type), RUNS_PER_PASS)]
-    return reduce(DataFrame.union, passes or [sweep(extract.where("false"), scorer, {0: (scorer.period, MEAN)})])
+    passes = [sweep(extract, scorer, dict(runs)) for runs in batched(_usable(requests, scorer), RUNS_PER_PASS)]
+    if not passes:
+        return scorer.score(extract.where("false")).selectExpr("CAST(NULL AS BIGINT) AS run_id", "*")
+    return reduce(DataFrame.union, passes)
 
 
 def _parameters(request: Row) -> tuple[Period, Estimator]:
@@ -96,12 +97,12 @@ def _parameters(request: Row) -> tuple[Period, Estimator]:
     return period, Estimator("median" if request.use_median else "mean", request.alpha)
 
 
-def _usable(requests: DataFrame, scorer_type: type[Scorer]) -> Iterator[tuple[int, tuple[Period, Estimator]]]:
+def _usable(requests: DataFrame, scorer: Scorer) -> Iterator[tuple[int, tuple[Period, Estimator]]]:
     # Sorting brings requests with the same period into the same pass, where they share their counts.
     for request in requests.select(*PARAMETER_COLUMNS).sortWithinPartitions(*PARAMETER_COLUMNS).toLocalIterator():
         try:
             period, estimator = _parameters(request)
-            scorer_type(period).check(estimator)
+            replace(scorer, period=period).check(estimator)
         except InvalidParameters as error:
             log.info("request %s is left out of the sweep: %s", request.run_id, error)
         else:
@@ -110,7 +111,7 @@ def _usable(requests: DataFrame, scorer_type: type[Scorer]) -> Iterator[tuple[in
 
 def _carry_out(spark: SparkSession, run_id: int, run: Run, locations: Locations, reviews: str) -> RunReport:
     name = f"request{run_id}"
-    scores = execute(spark, run, locations, name)
+    scores = execute(spark, run, locations, name if is_path(locations.destination or "") else None)
     if run.mode == PUBLISHED:
         return RunReport(run_id, PUBLISHED, run.detail_table, scores.detail.count(), scores.totals.count())
     CommitLog(spark, f"{reviews}/{name}").commit(run.mode, scores.main.write.parquet)

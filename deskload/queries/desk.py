@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskload.config import Period
 from deskload.operators.dense import DenseScorer
-from deskload.operators.extract import CHANNEL_FIELDS, SOURCE_COLUMNS, STATUS_FIELDS, extract_tickets
+from deskload.operators.extract import CHANNEL_FIELDS, STATUS_FIELDS, extract_tickets
 from deskload.operators.sparse import SparseScorer
 from deskload.sources import schemas
-from deskload.sources.tables import read_table, read_tickets
+from deskload.sources.tables import read_table, read_tickets, read_updates
 
 ANCHOR = date(2018, 4, 1)
 PERIOD = Period(ANCHOR, lookback_days=63, interval_days=7)
@@ -21,9 +21,6 @@ WEEKS_PER_QUARTER = 13
 BY_STATUS = DenseScorer(PERIOD)
 BY_CHANNEL = SparseScorer(PERIOD)
 
-TICKET_COLUMNS = (*SOURCE_COLUMNS, "assignee_id", "channel")
-FEED_COLUMNS = ("update_id", "received_at", *TICKET_COLUMNS)
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table."""
@@ -52,7 +49,7 @@ def channel_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of later ticket states."""
-    return read_table(spark, table_path(data_dir, "ticket_updates"), schemas.TICKET_UPDATES, FEED_COLUMNS)
+    return read_updates(spark, table_path(data_dir, "ticket_updates"))
 
 
 def agents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,9 +96,9 @@ def score_local_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status scores under the parameters of every usable request."""
-    return sweep_requests(desk.requests(spark, data_dir), desk.status_extract(spark, data_dir), DenseScorer)
+    return sweep_requests(desk.requests(spark, data_dir), desk.status_extract(spark, data_dir), BY_STATUS)
 
 
 def channel_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel scores under the parameters of every usable request."""
-    return sweep_requests(desk.requests(spark, data_dir), desk.channel_extract(spark, data_dir), SparseScorer)
+    return sweep_requests(desk.requests(spark, data_dir), desk.channel_extract(spark, data_dir), BY_CHANNEL)

@@ -159,8 +159,7 @@ def result_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel totals of three separate scorings, joined side by side."""
     series = BY_CHANNEL.series(desk.channel_extract(spark, data_dir))
-    rivals = {"score_value": MEAN, "score_value_robust": MEDIAN, "score_value_Student": STUDENT}
-    scores = {name: BY_CHANNEL.evaluate(series, [estimator]) for name, estimator in rivals.items()}
+    scores = {name: BY_CHANNEL.evaluate(series, [rival]) for name, rival in scorer.rival_estimators().items()}
     return scorer.merge_totals({name: scorer.total_scores(detail) for name, detail in scores.items()})
 
 

@@ -12,10 +12,11 @@ from deskload.operators.sparse import SparseScorer
 from deskload.plans.incremental import MaintainedTable, TicketStates, WeekCounts, WeeklyExtract
 from deskload.plans.restatement import RestatedScores
 from deskload.queries import desk
-from deskload.queries.desk import ANCHOR, BY_CHANNEL, BY_STATUS, FEED_COLUMNS, TICKET_COLUMNS
+from deskload.queries.desk import ANCHOR, BY_CHANNEL, BY_STATUS
 from deskload.sources.schemas import TICKET_UPDATES, TICKETS
 from deskload.sources.storage import work_folder
-from deskload.streaming.feeds import read_feed, replay_table
+from deskload.sources.tables import FEED_COLUMNS
+from deskload.streaming.feeds import after_stored_tickets, replay_table
 from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
 from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets
 
@@ -49,38 +50,38 @@ def upsert_restated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ticket_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract that grows from the streamed feed, each entry once."""
-    return LiveExtract(spark, work_folder(spark, "live-extract")).catch_up(_feed(spark, data_dir))
+    return LiveExtract(spark, work_folder(spark, "live-extract")).run(_feed(spark, data_dir))
 
 
 def stream_status_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status scores after all tickets have been streamed in."""
     tickets = desk.tickets(spark, data_dir, "assignee_id").select(*SOURCE_COLUMNS, "assignee_id")
     stream = replay_table(tickets, work_folder(spark, "feed"), TICKETS)
-    return LiveStatusScores(spark, work_folder(spark, "live-status"), BY_STATUS).catch_up(stream)
+    return LiveStatusScores(spark, work_folder(spark, "live-status"), BY_STATUS).run(stream)
 
 
 def stream_channel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel scores of the reporting day and the four Sundays after it, from stored tickets and the feed."""
     scorer = SparseScorer(Period(ANCHOR + timedelta(weeks=LIVE_WEEKS)))
     job = LiveChannelScores(spark, work_folder(spark, "live-channel"), scorer, anchors=LIVE_WEEKS + 1)
-    return job.catch_up(_tickets_then_feed(spark, data_dir))
+    return job.run(_tickets_then_feed(spark, data_dir))
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's finished tickets per day in the streamed feed, and how many were reported late."""
-    return LiveDailyCounts(spark, work_folder(spark, "live-days")).catch_up(_feed(spark, data_dir))
+    return LiveDailyCounts(spark, work_folder(spark, "live-days")).run(_feed(spark, data_dir))
 
 
 def stream_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's unfinished tickets after the feed's finishes, reopenings and handovers."""
-    return LiveOpenTickets(spark, work_folder(spark, "live-open")).catch_up(_tickets_then_feed(spark, data_dir))
+    return LiveOpenTickets(spark, work_folder(spark, "live-open")).run(_tickets_then_feed(spark, data_dir))
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as running weekly counts in the feed pass their stored upper borders."""
     job = OverloadAlerts(spark, work_folder(spark, "alerts"), first_week=ANCHOR + timedelta(days=1))
     job.set_baseline(desk.tickets(spark, data_dir, *CHANNEL_FIELDS))
-    return job.catch_up(_feed(spark, data_dir))
+    return job.run(_feed(spark, data_dir))
 
 
 def _catch_up(spark: SparkSession, data_dir: str, table: MaintainedTable) -> DataFrame:
@@ -93,6 +94,4 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _tickets_then_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored tickets all fall into the first batch, and a restart does not read them again."""
-    stored = read_feed(spark, desk.table_path(data_dir, "tickets"), TICKETS).select(*TICKET_COLUMNS)
-    return _feed(spark, data_dir).unionByName(stored, allowMissingColumns=True)
+    return after_stored_tickets(_feed(spark, data_dir), desk.table_path(data_dir, "tickets"))

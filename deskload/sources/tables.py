@@ -12,7 +12,9 @@ from pyspark.sql.types import StructType
 from deskload.operators.extract import SOURCE_COLUMNS
 from deskload.operators.frames import SchemaMismatch, require_columns
 from deskload.sources.csv_files import read_csv
-from deskload.sources.schemas import TICKETS
+from deskload.sources.schemas import TICKET_UPDATES, TICKETS
+
+FEED_COLUMNS = ("update_id", "received_at", *SOURCE_COLUMNS, "assignee_id", "channel")
 
 # Stored types that are accepted in place of a declared one.
 COMPATIBLE_TYPES = {
@@ -55,6 +57,11 @@ def read_tickets(
     return read_table(spark, source, TICKETS, [*SOURCE_COLUMNS, *fields], file_format)
 
 
+def read_updates(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+    """Read a stored update feed."""
+    return read_table(spark, source, TICKET_UPDATES, FEED_COLUMNS, file_format)
+
+
 def check_schema(rows: DataFrame, schema: StructType, required: Iterable[str]) -> None:
     """Refuse a frame unless it has each ``required`` column, in a type that fits the one in ``schema``."""
     required = list(required)

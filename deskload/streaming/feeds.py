@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deskload.sources.schemas import TICKETS
 from deskload.sources.storage import Folder
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
@@ -23,6 +24,12 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
     return reader.parquet(f"{parent}/{{{name}}}" if Folder(spark, parent).is_file(name) else path)
 
 
+def after_stored_tickets(feed: DataFrame, path: str) -> DataFrame:
+    """The feed on top of the tickets stored at ``path``, which fall into the first batch and are not read again."""
+    stored = read_feed(feed.sparkSession, path, TICKETS)
+    return feed.unionByName(stored, allowMissingColumns=True).select(*feed.columns)
+
+
 def replay_table(rows: DataFrame, path: str, schema: StructType, batches: int = 3) -> DataFrame:
     """Stream a stored table in at least ``batches`` batches, by way of a copy in the new folder ``path``.
 

@@ -11,6 +11,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from deskload.sources.storage import is_single_machine
 from deskload.sources.stored import KeyedTable
 
 # No row is too late, so there is no watermark and state grows with the tickets. RocksDB keeps it off the heap.
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+MIN_CLUSTER_PARTITIONS = 200
 _SETTINGS_LOCK = Lock()
 
 
@@ -44,9 +46,9 @@ class StreamJob(ABC):
         with _state_settings(self.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, rows: DataFrame) -> DataFrame:
-        """Process what has arrived since the last run, and return the output."""
-        query = self.start(rows)
+    def run(self, rows: DataFrame, every: str | None = None) -> DataFrame:
+        """Start the job, wait for it to end, and return its output."""
+        query = self.start(rows, every)
         try:
             query.awaitTermination()
         finally:
@@ -96,10 +98,14 @@ class TableJob(StreamJob):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Supply the settings that the session leaves open. A query copies them as it starts."""
+    # Each partition is a state store that commits with every batch, and their number is fixed at the first start.
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_single_machine(spark) else max(cores, MIN_CLUSTER_PARTITIONS)
+    wanted = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
     with _SETTINGS_LOCK:
-        supplied = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        supplied = [name for name in wanted if spark.conf.get(name, None) is None]
         for name in supplied:
-            spark.conf.set(name, STATE_SETTINGS[name])
+            spark.conf.set(name, wanted[name])
         try:
             yield
         finally:

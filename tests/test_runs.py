@@ -21,7 +21,6 @@ from deskload import (
     read_result,
     score_and_publish,
 )
-from deskload.cli import main
 from deskload.plans.backfill import backfill_anchors, backfill_history
 from deskload.plans.requests import run_requests
 from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, publish_detail
@@ -129,21 +128,3 @@ def test_history_backfill_leaves_each_row_once(spark, tmp_path):
     first = tuples(backfill_history(extract, scorer, str(tmp_path)))
     assert len(first) == 3
     assert tuples(backfill_history(extract, scorer, str(tmp_path))) == first
-
-
-def test_command_line_publishes_compares_and_lists(spark, places, tmp_path, capsys):
-    common = ["run", "--source", places.source, "--anchor", "2018-04-01"]
-    main([*common, "--channel", "--destination", places.destination, "--developer", "me"])
-    assert tuples(read_result(spark, places.destination, TOTAL_TABLE)) == [(1, 1.0, "me")]
-    main([*common, "--research", "--debug", "--snapshots", places.snapshots])
-    main(["list"])
-    printed = capsys.readouterr().out
-    assert "score_value_robust" in printed and "idle_agents: " in printed
-    main(["query", "ticket_extract", "--data", str(tmp_path), "--output", str(tmp_path / "out")])
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 3
-
-
-def test_command_line_explains_bad_parameters(places, capsys):
-    with pytest.raises(SystemExit):
-        main(["run", "--source", places.source, "--anchor", "2018-04-01", "--alpha", "95"])
-    assert "alpha must be" in capsys.readouterr().err

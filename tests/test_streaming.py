@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from deskload import Period, SparseScorer
 from deskload.queries import desk, scores_sql, updates, updates_sql
 from deskload.sources.schemas import TICKET_UPDATES, TICKETS
-from deskload.streaming.feeds import read_feed, replay_table
+from deskload.streaming.feeds import after_stored_tickets, read_feed, replay_table
 from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
 from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets
 from tests.support import assert_same_rows, frame, run_sql, stop_at_call, ticket, tuples, write_table
@@ -26,9 +26,9 @@ def stop_and_resume(make_job, stream):
     """Kill the job once its second batch is stored but not yet acknowledged, then let a new one finish."""
     job = make_job()
     with stop_at_call(job, "follow_up", 2), pytest.raises(StreamingQueryException):
-        job.catch_up(stream)
+        job.run(stream)
     job = make_job()
-    job.catch_up(stream)
+    job.run(stream)
     return job
 
 
@@ -42,9 +42,8 @@ def feed(spark, awkward_dir, tmp_path):
 
 
 @pytest.fixture
-def tickets_and_feed(spark, awkward_dir, feed):
-    stored = read_feed(spark, desk.table_path(awkward_dir, "tickets"), TICKETS)
-    return feed.unionByName(stored, allowMissingColumns=True)
+def tickets_and_feed(awkward_dir, feed):
+    return after_stored_tickets(feed, desk.table_path(awkward_dir, "tickets"))
 
 
 def test_status_scores_resume(spark, awkward_dir, tmp_path):
@@ -76,7 +75,7 @@ def test_an_entry_delivered_again_after_a_restart_is_not_extracted_again(spark,
     for name, delivery in {"a": [first, first], "b": [first, second]}.items():
         write_table(tmp_path / "feed" / name, delivery, TICKET_UPDATES)
         stream = read_feed(spark, str(tmp_path / "feed"), TICKET_UPDATES)
-        extract = LiveExtract(spark, str(tmp_path / "job")).catch_up(stream)
+        extract = LiveExtract(spark, str(tmp_path / "job")).run(stream)
     assert tuples(extract.select("update_id", "id")) == [(1, 1), (2, 1)]
 
 
@@ -95,7 +94,7 @@ def test_an_agent_whose_last_ticket_is_handed_over_disappears(spark, tmp_path):
     for name, delivery in {"a": [opened], "b": [handed_over]}.items():
         write_table(tmp_path / "feed" / name, delivery, TICKET_UPDATES)
         stream = read_feed(spark, str(tmp_path / "feed"), TICKET_UPDATES)
-        seen.append(tuples(LiveOpenTickets(spark, str(tmp_path / "job")).catch_up(stream).drop("oldest_update")))
+        seen.append(tuples(LiveOpenTickets(spark, str(tmp_path / "job")).run(stream).drop("oldest_update")))
     assert seen == [[(1, 1)], [(None, 1)]]
 
 
@@ -114,8 +113,8 @@ def test_alert_is_raised_once_by_the_batch_that_crosses_the_border(spark, tmp_pa
         stream = read_feed(spark, str(tmp_path / "feed"), TICKET_UPDATES)
         if no == 1:
             with stop_at_call(job, "follow_up", 1), pytest.raises(StreamingQueryException):
-                job.catch_up(stream)
-        seen.append(tuples(job.catch_up(stream)))
+                job.run(stream)
+        seen.append(tuples(job.run(stream)))
     alert = (1, "closed", "email", MONDAY, 2.0, 3)
     assert seen == [[], [alert], [alert]]
 
