@@ -16,10 +16,12 @@ from deskload.operators.frames import SchemaMismatch
 from deskload.operators.sparse import SparseScorer
 from deskload.plans.backfill import backfill_anchors
 from deskload.plans.incremental import TicketStates, WeekCounts, WeeklyExtract
+from deskload.plans.replay import load_saved_lines
 from deskload.plans.requests import run_requests
-from deskload.plans.runs import PUBLISHED, Locations, Run, execute, load_extract
+from deskload.plans.runs import PUBLISHED, Locations, Run, execute, load_extract, score_extract
 from deskload.queries.catalog import standard_queries
 from deskload.session import build_session
+from deskload.sources.saved_extracts import read_text_lines
 from deskload.sources.schemas import RUN_REQUESTS, TICKET_UPDATES
 from deskload.sources.tables import read_table, read_tickets, read_updates
 from deskload.streaming.feeds import after_stored_tickets, read_feed
@@ -57,6 +59,13 @@ def _run(options: Namespace) -> DataFrame:
     return execute(build_session(), run, _locations(options), options.run_id).main
 
 
+def _replay(options: Namespace) -> DataFrame:
+    """score CSV extracts that start with a row index, setting bad lines aside"""
+    run = Run(*_parameters(options), by_channel=options.channel, research=options.research)
+    lines = read_text_lines(build_session(), options.saved)
+    return score_extract(load_saved_lines(lines, options.load, run.scorer.keys, options.strict).extract, run).main
+
+
 def _requests(options: Namespace) -> DataFrame:
     """carry out a table of requested runs"""
     requests = read_table(build_session(), options.requests, RUN_REQUESTS, RUN_REQUESTS.names)
@@ -145,6 +154,12 @@ def _parser() -> ArgumentParser:
     run.add_argument("--research", action="store_true", help="compare three estimators and publish nothing")
     run.add_argument("--debug", action="store_true", help="read a saved extract and publish nothing")
 
+    replay = add("replay", _replay, _scoring_options, _output_option)
+    replay.add_argument("--saved", required=True, help="a CSV file, or a folder of them")
+    replay.add_argument("--load", required=True, help="a new folder for the typed rows and the quarantined lines")
+    replay.add_argument("--research", action="store_true", help="compare three estimators")
+    replay.add_argument("--strict", action="store_true", help="fail on a malformed date")
+
     requests = add("requests", _requests, _source_options, _publishing_options, _output_option)
     requests.add_argument("--requests", required=True, help="the table of requests: a path or a catalog name")
     requests.add_argument("--reviews", required=True, help="the folder for the results of unpublished runs")

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from deskload.config import require_positive
 from deskload.functions.literals import all_present, literal, quoted
 from deskload.operators.counting import Calendar, credit_tickets, keep_days
-from deskload.operators.frames import derive, require_columns, summarise
+from deskload.operators.extract import require_extract
+from deskload.operators.frames import derive, summarise
 from deskload.sources.storage import materialize
 
 MAIN_CHANNELS = ("email", "chat", "other")
@@ -23,7 +24,7 @@ SEEDS = (1, 2, 3)
 
 def channel_shares(extract: DataFrame, calendar: Calendar, channels: Sequence[str] = MAIN_CHANNELS) -> DataFrame:
     """Each active agent's share of distinct tickets in each of ``channels``, and in the rest together."""
-    require_columns(extract, ["id", "updated", "assignee_id", "channel"])
+    require_extract(extract, ["assignee_id", "channel"])
     rows = keep_days(extract, calendar).where(all_present(["id", "assignee_id"]))
     branches = " ".join(f"WHEN {literal(channel)} THEN {no}" for no, channel in enumerate(channels))
     classed = derive(rows, class_no=f"CASE channel {branches} ELSE {len(channels)} END")

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from deskload.functions.dates import age_in_days, bucket_of, closed_buckets_of, week_start, within
 from deskload.functions.literals import all_present
 from deskload.functions.series import let
-from deskload.operators.frames import derive, require_columns, summarise
+from deskload.operators.extract import require_extract
+from deskload.operators.frames import derive, summarise
 
 # Up to this many buckets, one aggregate per bucket is cheaper than a further shuffle.
 MAX_PIVOT_BUCKETS = 48
@@ -57,7 +58,7 @@ def keep_days(extract: DataFrame, calendar: Calendar) -> DataFrame:
 
 def assign_buckets(extract: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
     """Each row once per ``bucket`` that holds it. Rows with a null key belong to no group and drop out."""
-    require_columns(extract, ["id", "updated", *keys])
+    require_extract(extract, keys)
     age = age_in_days("updated", calendar.last_day)
     if calendar.overlapping:
         bucket = f"explode({closed_buckets_of(age, calendar.width, calendar.size)})"
@@ -68,7 +69,7 @@ def assign_buckets(extract: DataFrame, keys: Sequence[str], calendar: Calendar)
 
 def assign_weeks(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every dated row that has all its keys, with the Monday of its week as ``week_start``."""
-    require_columns(extract, ["id", "updated", *keys])
+    require_extract(extract, keys)
     return derive(extract.where(all_present([*keys, "updated"])), week_start=week_start("updated"))
 
 

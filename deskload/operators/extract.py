@@ -39,3 +39,10 @@ def project_fields(tickets: DataFrame, fields: Sequence[str | Column] | None = N
     if len(set(extract.columns)) < len(extract.columns):
         raise SchemaMismatch(f"the fields repeat a column: {extract.columns}")
     return extract
+
+
+def require_extract(extract: DataFrame, keys: Sequence[str]) -> None:
+    """Refuse a frame that cannot be counted by ``keys``. A time in ``updated`` would cut the last day short."""
+    require_columns(extract, ["id", "updated", *keys])
+    if (found := dict(extract.dtypes)["updated"]) != "date":
+        raise SchemaMismatch(f"column updated must be date, found {found}")

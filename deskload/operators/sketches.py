@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from deskload.functions.dates import age_in_days, within
 from deskload.functions.literals import all_present, literal
 from deskload.operators.counting import Calendar, assign_buckets, fold_series
-from deskload.operators.frames import derive, require_columns, summarise
+from deskload.operators.extract import require_extract
+from deskload.operators.frames import derive, summarise
 
 # HyperLogLog with 2^13 registers: at most 8 KB and about 1.2% standard error. Small sets are kept nearly exactly.
 SKETCH_BITS = 13
@@ -26,9 +27,9 @@ def estimate_series(extract: DataFrame, keys: Sequence[str], calendar: Calendar)
 
 def daily_sketches(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One ``sketch`` of the ticket ids per group and ``updated`` day."""
-    needed = [*keys, "updated", "id"]
-    require_columns(extract, needed)
-    return summarise(extract.where(all_present(needed)), [*keys, "updated"], sketch=SKETCH)
+    require_extract(extract, keys)
+    day = [*keys, "updated"]
+    return summarise(extract.where(all_present([*day, "id"])), day, sketch=SKETCH)
 
 
 def estimate_windows(sketches: DataFrame, keys: Sequence[str], anchor: date, window_days: Sequence[int]) -> DataFrame:

@@ -13,7 +13,8 @@ from deskload.functions.labels import load_label
 from deskload.functions.literals import all_present, listed, literal, quoted
 from deskload.functions.series import mean, median, total
 from deskload.operators.counting import Calendar, count_tickets
-from deskload.operators.frames import derive, require_columns
+from deskload.operators.extract import require_extract
+from deskload.operators.frames import derive
 from deskload.operators.scorer import MARGIN, Scorer
 
 # Whether any bucket but the current one has rows.
@@ -94,7 +95,7 @@ class SparseScorer(Scorer):
 
     def assign_all_buckets(self, extract: DataFrame) -> DataFrame:
         """Give every dated row that has all its keys a ``bucket``, however far it is from the anchor."""
-        require_columns(extract, ["id", "updated", *self.keys])
+        require_extract(extract, self.keys)
         bucket = bucket_of(age_in_days("updated", self.period.anchor), self.period.interval_days)
         return derive(extract.where(all_present([*self.keys, "updated"])), bucket=bucket)
 

@@ -18,7 +18,8 @@ from deskload.config import MEAN, Estimator, Period, require_positive
 from deskload.functions.dates import bucket_of, closed_buckets_of, within
 from deskload.functions.literals import all_present, literal
 from deskload.operators.counting import Calendar, fold_series
-from deskload.operators.frames import derive, require_columns, summarise
+from deskload.operators.extract import require_extract
+from deskload.operators.frames import derive, summarise
 from deskload.operators.scorer import Scorer
 
 
@@ -76,7 +77,7 @@ def _series_per_calendar(extract: DataFrame, scorer: Scorer, calendars: Sequence
 
 def _ticket_days(extract: DataFrame, keys: Sequence[str], calendars: Sequence[Calendar]) -> DataFrame:
     """Distinct tickets per group, ``day`` and the ``previous_day`` on which the same ticket was in the same group."""
-    require_columns(extract, ["id", "updated", *keys])
+    require_extract(extract, keys)
     needed = " OR ".join(within("updated", c.first_day, c.last_day) for c in calendars)
     rows = extract.where(all_present(keys)).where(needed)
     tickets = summarise(rows, [*keys, "id"], days="sort_array(collect_set(updated))")

@@ -110,8 +110,12 @@ def execute(spark: SparkSession, run: Run, locations: Locations, run_id: str | N
         # The totals come from the stored detail, so the two agree even if the source changes before a restart.
         totals = append_result(total_scores(detail), locations.destination, TOTAL_TABLE, run.developer, run_id)
         return Scores(detail, totals)
-    extract = load_extract(spark, run, locations)
-    if run.mode == COMPARED:
+    return score_extract(load_extract(spark, run, locations), run)
+
+
+def score_extract(extract: DataFrame, run: Run) -> Scores:
+    """The run's scores, or its comparison, for an extract that is already at hand. Nothing is written."""
+    if run.research:
         return Scores(None, run.scorer.compare(extract, run.estimator.alpha or DEFAULT_ALPHA))
     detail = run.scorer.score(extract, run.estimator)
     return Scores(detail, total_scores(detail))

@@ -21,6 +21,8 @@ QUOTED_TEXT = r'[^"]*+(?:""[^"]*+)*+'
 CSV_FIELD = rf'(?:"{QUOTED_TEXT}"|[^",\r\n]*+)'
 # An id, perhaps with the ".0" it gets from tools that load a column with gaps as floats.
 SAVED_ID = r"\A[0-9]{1,18}(?:\.0)?\z"
+# The character that Spark's from_csv takes for the end of the line.
+PARSER_STOP = "\uffff"
 
 
 def snapshot_extract(
@@ -46,6 +48,11 @@ def parse_saved_dates(rows: DataFrame) -> DataFrame:
     return derive(marked, malformed="malformed AND updated IS NULL")
 
 
+def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of saved CSV files, each with a ``line_id`` of its own."""
+    return spark.read.text(path).selectExpr("monotonically_increasing_id() AS line_id", "value AS line")
+
+
 def parse_saved_lines(lines: DataFrame, fields: Sequence[str] = CHANNEL_FIELDS, strict: bool = False) -> DataFrame:
     """Give each raw ``line`` a ``verdict`` and, if that is 'ok', the typed columns of the extract.
 
@@ -79,11 +86,11 @@ def _record(line: str, names: Sequence[str]) -> str:
     """The fields of ``line`` as a struct of text; null unless it is a well-formed record of exactly these fields.
 
     Spark's CSV parser forgives stray quotes and missing fields, so the shape is checked first. It also stops at an
-    unquoted U+FFFF, so the rare line that holds one has all its fields quoted.
+    unquoted ``PARSER_STOP``, so the rare line that holds one has all its fields quoted.
     """
     shape = rf"\A{CSV_FIELD}(?:,{CSV_FIELD}){{{len(names) - 1}}}\z"
-    all_quoted = f"""regexp_replace({line}, {literal(f'"({QUOTED_TEXT})"|([^",]+)')}, '"$1$2"')"""
-    text = f"IF(contains({line}, {literal('\uffff')}), {all_quoted}, {line})"
+    field_text, in_quotes = literal(f'"({QUOTED_TEXT})"|([^",]+)'), literal('"$1$2"')
+    text = f"IF(contains({line}, {literal(PARSER_STOP)}), regexp_replace({line}, {field_text}, {in_quotes}), {line})"
     schema = literal(", ".join(f"{name} STRING" for name in names))
     dialect = ", ".join(f"{literal(name)}, {literal(value)}" for name, value in CSV_DIALECT.items())
     return f"IF({line} RLIKE {literal(shape)}, from_csv({text}, {schema}, map({dialect})), NULL)"

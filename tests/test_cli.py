@@ -73,6 +73,15 @@ def test_run_publishes_and_shows_its_detail(spark, run, tmp_path, capsys):
     assert "count_last_period" in capsys.readouterr().out
 
 
+def test_replay_scores_a_file_saved_with_a_row_index(spark, run, tmp_path):
+    # Made-up lines; the last one is cut short on purpose.
+    lines = [",id,created,updated,assignee_id,status", "0,5,2018-03-30,2018-03-31,7.0,closed", "1,6,2018-03-30"]
+    (tmp_path / "saved.csv").write_text("\r\n".join(lines))
+    run("replay --saved @/saved.csv --anchor 2018-04-01 --load @/load --output @/out")
+    assert tuples(spark.read.parquet(str(tmp_path / "out"))) == [(7, "closed", 1, 0.0, 0.0, 2)]
+    assert spark.read.parquet(str(tmp_path / "load" / "fate=quarantine")).first().line == lines[-1]
+
+
 def test_list_describes_the_queries(run, capsys):
     run("list")
     assert "idle_agents: Employed agents" in capsys.readouterr().out
