@@ -34,13 +34,22 @@ def project_fields(tickets: DataFrame, fields: Sequence[str | Column] | None = N
     """The id, the dates of creation and last update, and ``fields`` (by default the assignee and the status)."""
     fields = fields or STATUS_FIELDS
     require_columns(tickets, ["id", "created_at", "updated_at", *(name for name in fields if isinstance(name, str))])
-    created, updated = F.expr(f"{day_of('created_at')} AS created"), F.expr(f"{day_of('updated_at')} AS updated")
+    created, updated = F.expr(f"{day_of('created_at')} AS created"), F.expr(f"{update_day(tickets)} AS updated")
     extract = tickets.select("id", created, updated, *fields)
     if len(set(extract.columns)) < len(extract.columns):
         raise SchemaMismatch(f"the fields repeat a column: {extract.columns}")
     return extract
 
 
+def update_day(tickets: DataFrame) -> str:
+    """The day of each row's last update: the table's own date column ``updated`` if it has one.
+
+    A table partitioned by that column is then read for the scored days only. Spark cannot skip Parquet data by a
+    zone-less timestamp.
+    """
+    return "updated" if ("updated", "date") in tickets.dtypes else day_of("updated_at")
+
+
 def require_extract(extract: DataFrame, keys: Sequence[str]) -> None:
     """Refuse a frame that cannot be counted by ``keys``. A time in ``updated`` would cut the last day short."""
     require_columns(extract, ["id", "updated", *keys])

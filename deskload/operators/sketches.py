@@ -32,6 +32,11 @@ def daily_sketches(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
     return summarise(extract.where(all_present([*day, "id"])), day, sketch=SKETCH)
 
 
+def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Reduce several daily sketches of the same group and day to one."""
+    return summarise(sketches, [*keys, "updated"], sketch="hll_union_agg(sketch)")
+
+
 def estimate_windows(sketches: DataFrame, keys: Sequence[str], anchor: date, window_days: Sequence[int]) -> DataFrame:
     """Estimate each group's distinct tickets in the last ``window_days`` days up to ``anchor``, from daily sketches."""
     recent = sketches.where(within("updated", anchor - timedelta(days=max(window_days) - 1), anchor))

@@ -10,7 +10,14 @@ from deskload.config import FINISHED, UNFINISHED
 from deskload.functions.dates import day_of
 from deskload.functions.literals import literal, one_of
 from deskload.operators.counting import Calendar
-from deskload.operators.extract import CHANNEL_FIELDS, SOURCE_COLUMNS, extract_tickets, keep_statuses, project_fields
+from deskload.operators.extract import (
+    CHANNEL_FIELDS,
+    SOURCE_COLUMNS,
+    extract_tickets,
+    keep_statuses,
+    project_fields,
+    update_day,
+)
 from deskload.operators.frames import derive, require_columns, summarise
 from deskload.operators.joins import look_up
 from deskload.operators.states import latest_states
@@ -37,7 +44,7 @@ def extract_latest_states(tickets: DataFrame, since: date) -> DataFrame:
 
     An older row can never outrank one from ``since`` on, so older rows are dropped before the shuffle.
     """
-    recent = tickets.where(f"{day_of('updated_at')} >= {literal(since)}")
+    recent = tickets.where(f"{update_day(tickets)} >= {literal(since)}")
     return derive(keep_statuses(latest_states(recent)), updated=day_of("updated_at"))
 
 
@@ -47,11 +54,10 @@ def extract_local_days(tickets: DataFrame, agents: DataFrame, calendar: Calendar
     offsets = agents.where("utc_offset_minutes != 0").select("assignee_id", "utc_offset_minutes")
     roster = summarise(offsets, [], size="count(*)", widest="max(abs(CAST(utc_offset_minutes AS BIGINT)))").first()
     slack = (roster.widest or 0) // MINUTES_PER_DAY + 1
-    finished = keep_statuses(tickets).select(*SOURCE_COLUMNS, "assignee_id", "channel")
-    nearby = finished.where(
-        f"{day_of('updated_at')} >= date_sub({literal(calendar.first_day)}, {slack}) "
-        f"AND {day_of('updated_at')} <= date_add({literal(calendar.last_day)}, {slack})"
-    )
+    first = f"date_sub({literal(calendar.first_day)}, {slack})"
+    last = f"date_add({literal(calendar.last_day)}, {slack})"
+    in_reach = f"{update_day(tickets)} >= {first} AND {update_day(tickets)} <= {last}"
+    nearby = keep_statuses(tickets).where(in_reach).select(*SOURCE_COLUMNS, "assignee_id", "channel")
     local = "updated_at + make_dt_interval(0, 0, coalesce(utc_offset_minutes, 0))"
     shifted = derive(look_up(nearby, offsets, "assignee_id", roster.size), updated_at=local)
     return project_fields(shifted, CHANNEL_FIELDS)

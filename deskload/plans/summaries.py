@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.operators.sketches import daily_sketches, estimate_windows
+from deskload.operators.sketches import daily_sketches, estimate_windows, merge_sketches
 from deskload.sources.stored import KeyedTable
 
 
@@ -16,11 +17,12 @@ class DailySummaries:
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ("assignee_id",)) -> None:
         self._keys = keys
-        self._table = KeyedTable(spark, path, [*keys, "updated"])
+        self._table = KeyedTable(spark, path, [*keys, "updated"], combine=partial(merge_sketches, keys=keys))
 
-    def build(self, extract: DataFrame) -> None:
-        """Summarise every day of the extract. Files are sorted by day, so a short look-back skips most of each."""
-        self._table.replace(daily_sketches(extract, self._keys).sortWithinPartitions("updated"))
+    def add(self, extract: DataFrame) -> None:
+        """Take in an extract's tickets. Ones that have been added before change nothing."""
+        # Sorted by day, so that a short look-back skips most of each file.
+        self._table.upsert(daily_sketches(extract, self._keys).sortWithinPartitions("updated"))
 
     def estimate(self, anchor: date, window_days: Sequence[int]) -> DataFrame:
         """Estimated distinct tickets per group and window, from the stored sketches alone."""

@@ -32,7 +32,7 @@ def approx_channel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's estimated tickets in the last 7, 28 and 63 days, answered from stored daily sketches."""
     summaries = DailySummaries(spark, work_folder(spark, "summaries"))
-    summaries.build(desk.status_extract(spark, data_dir))
+    summaries.add(desk.status_extract(spark, data_dir))
     return summaries.estimate(ANCHOR, WINDOW_DAYS)
 
 

@@ -55,8 +55,7 @@ def stream_ticket_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_status_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status scores after all tickets have been streamed in."""
-    tickets = desk.tickets(spark, data_dir, "assignee_id").select(*SOURCE_COLUMNS, "assignee_id")
-    stream = replay_table(tickets, work_folder(spark, "feed"), TICKETS)
+    stream = replay_table(spark, desk.table_path(data_dir, "tickets"), TICKETS, [*SOURCE_COLUMNS, "assignee_id"])
     return LiveStatusScores(spark, work_folder(spark, "live-status"), BY_STATUS).run(stream)
 
 
@@ -89,8 +88,7 @@ def _catch_up(spark: SparkSession, data_dir: str, table: MaintainedTable) -> Dat
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = desk.updates(spark, data_dir).select(*FEED_COLUMNS)
-    return replay_table(entries, work_folder(spark, "feed"), TICKET_UPDATES).select(*FEED_COLUMNS)
+    return replay_table(spark, desk.table_path(data_dir, "ticket_updates"), TICKET_UPDATES, FEED_COLUMNS)
 
 
 def _tickets_then_feed(spark: SparkSession, data_dir: str) -> DataFrame:

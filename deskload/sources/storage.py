@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,8 +26,11 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order; none if the folder does not exist."""
         depth = pattern.count("/") + 1
-        matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in self._matches(pattern))
+
+    def count(self, pattern: str) -> int:
+        """How many names match a glob pattern."""
+        return len(self._matches(pattern))
 
     def is_file(self, name: str) -> bool:
         """Whether ``name`` exists and is not a folder."""
@@ -43,6 +47,9 @@ class Folder:
         if not self._files.rename(self._hadoop_path(source), target):
             raise OSError(f"could not move {source} to {self / name}")
 
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._hadoop_path(self / pattern)) or []
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the folder that the cluster names in ``spark.checkpoint.dir``."""

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deskload.sources.schemas import TICKETS
-from deskload.sources.storage import Folder
+from deskload.sources.storage import Folder, work_folder
+from deskload.sources.tables import read_table
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 ANY_AGE = "36500d"
+DATA_FILES = "*.parquet"
 
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -30,12 +33,16 @@ def after_stored_tickets(feed: DataFrame, path: str) -> DataFrame:
     return feed.unionByName(stored, allowMissingColumns=True).select(*feed.columns)
 
 
-def replay_table(rows: DataFrame, path: str, schema: StructType, batches: int = 3) -> DataFrame:
-    """Stream a stored table in at least ``batches`` batches, by way of a copy in the new folder ``path``.
+def replay_table(
+    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], batches: int = 3
+) -> DataFrame:
+    """Stream ``columns`` of the Parquet table stored at ``path``, in about ``batches`` batches.
 
-    A batch takes whole files, so a table that is stored as one file has to be cut up first.
+    A batch takes whole files, so a table of fewer files than that is first copied into several.
     """
-    spark = rows.sparkSession
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-    files = len(Folder(spark, path).find("part-*"))
-    return read_feed(spark, path, schema, max(files // batches, 1))
+    rows = read_table(spark, path, schema, columns).select(*columns)
+    if Folder(spark, path).count(DATA_FILES) < batches:
+        path = work_folder(spark, "feed")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
+    files = Folder(spark, path).count(DATA_FILES)
+    return read_feed(spark, path, schema, max(files // batches, 1)).select(*columns)

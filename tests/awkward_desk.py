@@ -14,6 +14,7 @@ from tests.support import write_desk
 ANCHOR = datetime(2018, 4, 1)
 SHARED_ACCOUNT = 2**40
 AGENT_IDS = [-3, *range(1, 13)]
+NEW_HIRE = {"assignee_id": 200, "hired_on": date(2018, 4, 1), "target_low": 10.0, "target_high": 20.0}
 
 STATUSES = ["closed"] * 9 + ["solved"] * 5 + ["new", "open", "open", "pending", "hold", "deleted"]
 ODD_STATUSES = ["Closed", " solved ", "closed\t", "", None]
@@ -23,6 +24,7 @@ TEXTS = [
     *(None, "", " ", "null", "NA", '"', '""', "\\", '\\"', "ends with \\", " outer ", "\t", "#comment"),
     *("a\nb", "a\r\nb", "lone\rreturn", "\r", "\n", "a,b", '",\n"', "日本語 \U0001f64f", "log line\r\n" * 9000),
 ]
+ODD_TIMES = [None, ANCHOR, datetime(1970, 1, 1), datetime(2030, 1, 1), datetime(999, 6, 6), datetime(9999, 6, 6)]
 ODD_DATES = [
     *("09.03.2018", "2018-02-30", "2018-3-9", "2018-03"),
     *("NaT", " 2018-03-09", "2018-03-09 00:00:00", "0000-01-01"),
@@ -94,7 +96,7 @@ def write_awkward_desk(folder, seed: int = 7) -> str:
         ticket_updates=_with_repeats(rng, entries),
         saved_status_rows=_with_repeats(rng, [_saved_row(rng, no) for no in range(600)]),
         saved_channel_lines=[{"line_id": no, "line": line} for no, line in enumerate(_saved_lines(rng))],
-        agents=[_agent(rng, assignee_id) for assignee_id in [*AGENT_IDS[:-2], *range(100, 110)]],
+        agents=[NEW_HIRE, *(_agent(rng, assignee_id) for assignee_id in [*AGENT_IDS[:-2], *range(100, 110)])],
         run_requests=[{"run_id": no - 2, **dict(zip(request_columns, row))} for no, row in enumerate(REQUESTS)],
     )
 
@@ -115,7 +117,7 @@ def _ticket(rng, oldest, newest):
     return {
         "id": _mostly(rng, 2**33 + rng.randrange(2200), [None, 0, -1]),
         "created_at": _mostly(rng, updated - timedelta(minutes=rng.randrange(-600, 30_000)), [None, updated]),
-        "updated_at": _mostly(rng, updated, [None, datetime(1970, 1, 1), datetime(2030, 1, 1), ANCHOR]),
+        "updated_at": _mostly(rng, updated, ODD_TIMES),
         "assignee_id": SHARED_ACCOUNT if rng.random() < 1 / 3 else _mostly(rng, rng.choice(AGENT_IDS), [None]),
         "status": _mostly(rng, rng.choice(STATUSES), ODD_STATUSES),
         "channel": _mostly(rng, rng.choice(CHANNELS), ODD_CHANNELS),

@@ -15,6 +15,7 @@ from deskload.models.forecast import forecast_counts
 from deskload.models.risk import predict_overload
 from deskload.operators.counting import Calendar
 from deskload.operators.sketches import daily_sketches, estimate_series, estimate_windows
+from deskload.plans.summaries import DailySummaries
 from deskload.queries import desk, estimates, scores_sql
 from deskload.queries.desk import ANCHOR, BY_CHANNEL
 from deskload.queries.desk_sql import GROUP, finished, present, sparse
@@ -56,6 +57,12 @@ def test_sketches_of_a_large_group_are_close_and_bounded(spark):
     assert series[2:] == [None]
 
 
+def test_summaries_grow_without_counting_a_ticket_twice(spark, tmp_path):
+    for ids in ([1, 2], [2, 3]):
+        DailySummaries(spark, str(tmp_path)).add(extract_tickets(frame(spark, [ticket(no, ANCHOR) for no in ids])))
+    assert tuples(DailySummaries(spark, str(tmp_path)).estimate(ANCHOR, [1])) == [(1, 1, 3)]
+
+
 @pytest.mark.parametrize("folder", ["awkward_dir", "large_sample_dir"])
 def test_quantiles_lie_within_half_a_percent_of_their_rank(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 
 from deskload.queries import analysis, extracts, runs, scores
-from tests.support import plan_of
+from tests.support import frame, plan_of, ticket, tuples
 
 
 def shuffle_keys(plan):
@@ -26,6 +27,16 @@ def test_status_and_date_filters_reach_the_scan(spark, sample_dir, query):
     assert any(all(condition in filters for condition in wanted) for filters in pushed)
 
 
+def test_a_source_partitioned_by_day_is_read_for_the_scored_days_only(spark, tmp_path):
+    rows = frame(spark, [ticket(1, date(2018, 4, 1)), ticket(2, date(2017, 1, 1)), ticket(3, None)])
+    by_day = rows.selectExpr("*", "DATE(updated_at) AS updated")
+    by_day.write.partitionBy("updated").parquet(str(tmp_path / "tickets.parquet"))
+    for query in (scores.score_by_status_channel, scores.score_latest_state):
+        detail = query(spark, str(tmp_path))
+        assert re.search(r"PartitionFilters: .*>= 2018-01-29", plan_of(detail))
+        assert tuples(detail) == [(1, "closed", "email", 1, 0.0, 0.0, 2)]
+
+
 def test_channel_scores_take_one_narrow_scan_and_two_shuffles(spark, sample_dir):
     plan = plan_of(scores.score_by_status_channel_median_student(spark, sample_dir))
     group = {"assignee_id", "status", "channel"}

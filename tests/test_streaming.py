@@ -37,8 +37,8 @@ def entry(update_id, day, ticket_id=None, **others):
 
 
 @pytest.fixture
-def feed(spark, awkward_dir, tmp_path):
-    return replay_table(desk.updates(spark, awkward_dir), str(tmp_path / "feed"), TICKET_UPDATES)
+def feed(spark, awkward_dir):
+    return replay_table(spark, desk.table_path(awkward_dir, "ticket_updates"), TICKET_UPDATES, TICKET_UPDATES.names)
 
 
 @pytest.fixture
@@ -47,7 +47,8 @@ def tickets_and_feed(awkward_dir, feed):
 
 
 def test_status_scores_resume(spark, awkward_dir, tmp_path):
-    stream = replay_table(desk.tickets(spark, awkward_dir), str(tmp_path / "feed"), TICKETS)
+    desk.tickets(spark, awkward_dir).repartition(6).write.parquet(str(tmp_path / "parts"))
+    stream = replay_table(spark, str(tmp_path / "parts"), TICKETS, TICKETS.names)
     job = stop_and_resume(partial(LiveStatusScores, spark, str(tmp_path / "job"), desk.BY_STATUS), stream)
     assert job.totals.has("batch0") and job.totals.has("batch2")
     assert_same_rows(job.read(), run_sql(awkward_dir, scores_sql.SCORE_BY_STATUS))
