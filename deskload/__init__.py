@@ -1,9 +1,9 @@
 """Tell whether each support agent's latest ticket volume is low, normal or high compared with their own history."""
 
 from deskload.config import MEAN, MEDIAN, MEDIAN_STUDENT, STUDENT, Estimator, InvalidParameters, Period
+from deskload.frames import SchemaMismatch
 from deskload.operators.dense import DenseScorer
 from deskload.operators.extract import extract_tickets
-from deskload.operators.frames import SchemaMismatch
 from deskload.operators.scorer import total_scores
 from deskload.operators.sparse import SparseScorer
 from deskload.plans.runs import Locations, Run, execute, score_and_publish

@@ -9,10 +9,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from deskload.config import CENTRES, Estimator, InvalidParameters, Period
+from deskload.config import CENTRES, CHANNEL_FIELDS, Estimator, InvalidParameters, Period
+from deskload.frames import SchemaMismatch
 from deskload.operators.dense import DenseScorer
-from deskload.operators.extract import CHANNEL_FIELDS
-from deskload.operators.frames import SchemaMismatch
 from deskload.operators.sparse import SparseScorer
 from deskload.plans.backfill import backfill_anchors
 from deskload.plans.incremental import TicketStates, WeekCounts, WeeklyExtract

@@ -9,6 +9,14 @@ from datetime import date, datetime
 FINISHED = ("closed", "solved")
 UNFINISHED = ("new", "open", "pending", "hold")
 
+# The columns that a ticket table and the update feed must hold.
+SOURCE_COLUMNS = ("id", "created_at", "updated_at", "status")
+FEED_COLUMNS = ("update_id", "received_at", *SOURCE_COLUMNS, "assignee_id", "channel")
+
+# The fields of the two scorers' extracts.
+STATUS_FIELDS = ("assignee_id", "status")
+CHANNEL_FIELDS = ("assignee_id", "status", "channel")
+
 CENTRES = ("mean", "median")
 DEFAULT_ALPHA = 0.05
 

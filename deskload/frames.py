@@ -37,3 +37,8 @@ def summarise(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataF
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to be multiplied. Left to itself, Spark would size the tasks by their input."""
+    return rows.repartition(shuffle_tasks(rows), *keys)

@@ -29,6 +29,11 @@ def within(day: str, first: date, last: date) -> str:
     return f"({day} >= {literal(first)} AND {day} <= {literal(last)})"
 
 
+def spans(first: str, last: str, day: date) -> str:
+    """Whether ``day`` lies in ``first..last``, where a null end sets no limit."""
+    return f"(coalesce({first} <= {literal(day)}, true) AND coalesce({last} >= {literal(day)}, true))"
+
+
 def age_in_days(day: str, anchor: date) -> str:
     """Days from ``day`` to ``anchor``; negative for later days."""
     return f"datediff({literal(anchor)}, {day})"

@@ -10,11 +10,12 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, RegexTokenizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from deskload.frames import derive, require_columns, summarise
 from deskload.functions.dates import day_of, hours_between
 from deskload.functions.literals import literal
 from deskload.operators.extract import keep_statuses
-from deskload.operators.frames import derive, require_columns, summarise
 from deskload.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -35,17 +36,18 @@ class Effort(NamedTuple):
 
 
 def finished_durations(tickets: DataFrame) -> DataFrame:
-    """One row per finished ticket: the day of its first finish, its ``actual_hours``, and what it said at that time."""
-    require_columns(tickets, ["id", "created_at", "updated_at", *CATEGORIES, *TEXTS])
+    """One row per finished ticket: when and by whom it was first finished, its ``actual_hours`` and its content."""
+    require_columns(tickets, ["id", "created_at", "updated_at", "assignee_id", *CATEGORIES, *TEXTS])
     inputs = ", ".join(CATEGORIES + TEXTS)
     firsts = summarise(
         keep_statuses(tickets).where("id IS NOT NULL"),
         ["id"],
         opened="min(created_at)",
-        finish=f"min(IF(updated_at IS NULL, NULL, struct(updated_at, {inputs})))",
+        finish=f"min(IF(updated_at IS NULL, NULL, struct(updated_at, assignee_id, {inputs})))",
     )
     return firsts.where("finish.updated_at >= opened").selectExpr(
         "id",
+        "finish.assignee_id",
         f"{day_of('finish.updated_at')} AS finished",
         f"{hours_between('opened', 'finish.updated_at')} AS actual_hours",
         *(f"finish.{name}" for name in CATEGORIES),
@@ -69,7 +71,8 @@ def predict_effort(tickets: DataFrame, first_day: date, last_day: date) -> Effor
         within_seen = f"least(greatest(prediction, 0D), {literal(seen.longest)})"
         predicted = derive(model.transform(encoder.transform(held_out)), prediction=within_seen)
 
-    result = materialize(predicted.selectExpr("id", "actual_hours", "expm1(prediction) AS predicted_hours"), "effort")
+    hours = predicted.selectExpr("id", "assignee_id", "actual_hours", "expm1(prediction) AS predicted_hours")
+    result = materialize(hours, "effort")
     errors = summarise(
         result,
         [],
@@ -80,6 +83,17 @@ def predict_effort(tickets: DataFrame, first_day: date, last_day: date) -> Effor
     return Effort(result, errors.model, errors.median)
 
 
+def weigh_by_effort(predicted: DataFrame) -> DataFrame:
+    """Each agent's tickets, their predicted hours, and how many average tickets those hours amount to.
+
+    Predicted rather than actual hours are used, so that an agent is not credited for being slow.
+    """
+    assigned = predicted.where("assignee_id IS NOT NULL")
+    agents = summarise(assigned, ["assignee_id"], ticket_count="count(*)", effort_hours="sum(predicted_hours)")
+    average = summarise(assigned, [], hours="avg(predicted_hours)").scalar()
+    return agents.withColumn("weighted_count", F.try_divide("effort_hours", average))
+
+
 def _encoder() -> PipelineModel:
     """Stateless features. Word vectors have unit length, so that a pasted log weighs no more than a short note."""
     return PipelineModel(

@@ -9,11 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from deskload.config import require_positive
+from deskload.frames import derive, summarise
 from deskload.functions.literals import literal
 from deskload.functions.series import mean, median, zero_filled
 from deskload.models.linear import fit_linear_predictor
 from deskload.operators.counting import Calendar, count_series
-from deskload.operators.frames import derive, summarise
 from deskload.operators.grid import distinct_values
 from deskload.sources.storage import materialize
 

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
 from deskload.config import require_positive
+from deskload.frames import derive, summarise
+from deskload.functions.labels import load_label
 from deskload.functions.literals import all_present, literal, quoted
-from deskload.operators.counting import Calendar, credit_tickets, keep_days
+from deskload.operators.counting import Calendar, count_tickets, credit_tickets, keep_days
 from deskload.operators.extract import require_extract
-from deskload.operators.frames import derive, summarise
+from deskload.operators.joins import look_up
 from deskload.sources.storage import materialize
 
 MAIN_CHANNELS = ("email", "chat", "other")
@@ -45,6 +49,26 @@ def assign_profiles(shares: DataFrame, profiles: int = 4) -> DataFrame:
     return derive(agents, profile=f"array_min(array({choices})).profile")
 
 
+def compare_with_peers(extract: DataFrame, calendar: Calendar, profiles: int = 4) -> DataFrame:
+    """Label each agent's latest interval against the middle half of the agents with the same profile."""
+    latest = replace(calendar, first_day=calendar.last_day - timedelta(days=calendar.width - 1))
+    counts = count_tickets(keep_days(extract, latest), ["assignee_id"])
+    peers = assign_profiles(channel_shares(extract, calendar), profiles).join(counts, "assignee_id", "left")
+    agents = peers.selectExpr("assignee_id", "profile", "coalesce(ticket_count, 0L) AS count_last_period")
+    # The exact percentile keeps one entry per distinct count, not per agent.
+    bands = summarise(
+        agents,
+        ["profile"],
+        left_border="percentile(count_last_period, 0.25)",
+        right_border="percentile(count_last_period, 0.75)",
+    )
+    labelled = derive(
+        look_up(agents, bands, "profile", table_rows=profiles),
+        score_value=load_label("count_last_period", "left_border", "right_border"),
+    )
+    return labelled.select(*agents.columns, "left_border", "right_border", "score_value")
+
+
 def _fit_centres(agents: DataFrame, columns: list[str], profiles: int) -> list[list[float]]:
     """Cluster weighted lattice cells instead of agents, so that the iterations cost the same for any size of desk."""
     cell = "array(" + ", ".join(f"floor({quoted(name)} * {LATTICE_STEPS})" for name in columns) + ")"

@@ -8,9 +8,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from deskload.config import MEAN, require_positive
+from deskload.frames import derive, summarise
 from deskload.functions.literals import listed, literal, quoted
 from deskload.models.linear import fit_linear_predictor
-from deskload.operators.frames import derive, summarise
 from deskload.operators.sparse import SparseScorer
 from deskload.sources.storage import materialize
 

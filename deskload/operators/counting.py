@@ -13,11 +13,11 @@ from datetime import date, timedelta
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from deskload.frames import derive, summarise
 from deskload.functions.dates import age_in_days, bucket_of, closed_buckets_of, week_start, within
 from deskload.functions.literals import all_present
 from deskload.functions.series import let
 from deskload.operators.extract import require_extract
-from deskload.operators.frames import derive, summarise
 
 # Up to this many buckets, one aggregate per bucket is cheaper than a further shuffle.
 MAX_PIVOT_BUCKETS = 48

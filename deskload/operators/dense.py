@@ -8,12 +8,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from deskload.config import Estimator, InvalidParameters
+from deskload.frames import derive
 from deskload.functions.labels import load_label
 from deskload.functions.literals import literal
 from deskload.functions.rounding import round_exact, round_scaled, truncate
 from deskload.functions.series import mean, median, total, zero_filled
 from deskload.operators.counting import Calendar, bucket_credits, fold_series
-from deskload.operators.frames import derive
 from deskload.operators.grid import key_grid
 from deskload.operators.scorer import MARGIN, Scorer
 

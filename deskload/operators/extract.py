@@ -7,14 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskload.config import FINISHED
+from deskload.config import FINISHED, STATUS_FIELDS
+from deskload.frames import SchemaMismatch, require_columns
 from deskload.functions.dates import day_of
 from deskload.functions.literals import one_of
-from deskload.operators.frames import SchemaMismatch, require_columns
-
-SOURCE_COLUMNS = ("id", "created_at", "updated_at", "status")
-STATUS_FIELDS = ("assignee_id", "status")
-CHANNEL_FIELDS = ("assignee_id", "status", "channel")
 
 
 def extract_tickets(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from deskload.frames import derive, fan_out, require_columns, shuffle_tasks
 from deskload.functions.literals import all_present
-from deskload.operators.frames import derive, require_columns, shuffle_tasks
 
 # The most dimension values that are put into the plan as a constant.
 MAX_INLINE_VALUES = 256
@@ -43,10 +43,9 @@ def key_grid(
 
 def _tiled_grid(entities: DataFrame, values: DataFrame) -> DataFrame:
     """Hash both sides into stripes and join on the tile where two meet, so that tasks share the output evenly."""
-    tasks = shuffle_tasks(entities)
-    stripes = 2 * math.isqrt(tasks)
+    stripes = 2 * math.isqrt(shuffle_tasks(entities))
     own, every = f"pmod(hash(*), {stripes})", f"explode(sequence(0, {stripes - 1}))"
     tile = ["entity_stripe", "value_stripe"]
-    left = derive(entities, entity_stripe=own, value_stripe=every).repartition(tasks, *tile)
-    right = derive(values, value_stripe=own, entity_stripe=every).repartition(tasks, *tile)
+    left = fan_out(derive(entities, entity_stripe=own, value_stripe=every), *tile)
+    right = fan_out(derive(values, value_stripe=own, entity_stripe=every), *tile)
     return left.join(right, tile).drop(*tile)

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from deskload.operators.frames import summarise
+from deskload.frames import summarise
 from deskload.operators.joins import look_up
 from deskload.sources.storage import materialize
 

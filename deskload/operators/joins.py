@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskload.frames import derive, shuffle_tasks
 from deskload.functions.literals import listed, one_of, quoted
-from deskload.operators.frames import derive, shuffle_tasks
 
 # The most rows of a few fixed-width columns that are broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000

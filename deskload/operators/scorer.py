@@ -11,10 +11,10 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 
 from deskload.config import DEFAULT_ALPHA, MEAN, MEDIAN, Estimator, InvalidParameters, Period, require_positive
+from deskload.frames import derive, summarise
 from deskload.functions.literals import literal, quoted
 from deskload.functions.student import critical_value, student_margin
 from deskload.operators.counting import Calendar, bucket_credits, fold_series
-from deskload.operators.frames import derive, summarise
 
 # Half the width of the band: the Student interval if the settings carry critical values, else one standard error.
 MARGIN = (

@@ -7,11 +7,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
+from deskload.frames import derive, summarise
 from deskload.functions.dates import age_in_days, within
 from deskload.functions.literals import all_present, literal
 from deskload.operators.counting import Calendar, assign_buckets, fold_series
 from deskload.operators.extract import require_extract
-from deskload.operators.frames import derive, summarise
 
 # HyperLogLog with 2^13 registers: at most 8 KB and about 1.2% standard error. Small sets are kept nearly exactly.
 SKETCH_BITS = 13

@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from deskload.config import CENTRES, MEAN, Estimator, InvalidParameters
+from deskload.frames import derive
 from deskload.functions.dates import age_in_days, bucket_of
 from deskload.functions.labels import load_label
 from deskload.functions.literals import all_present, listed, literal, quoted
 from deskload.functions.series import mean, median, total
 from deskload.operators.counting import Calendar, count_tickets
 from deskload.operators.extract import require_extract
-from deskload.operators.frames import derive
 from deskload.operators.scorer import MARGIN, Scorer
 
 # Whether any bucket but the current one has rows.

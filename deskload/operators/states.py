@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from deskload.frames import require_columns, summarise
 from deskload.functions.literals import all_present, quoted
-from deskload.operators.frames import require_columns, summarise
 
 STATE_COLUMNS = ("status", "assignee_id", "channel")
 

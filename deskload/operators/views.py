@@ -6,19 +6,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from deskload.config import FINISHED, UNFINISHED
+from deskload.config import CHANNEL_FIELDS, FINISHED, SOURCE_COLUMNS, UNFINISHED
+from deskload.frames import derive, require_columns, summarise
 from deskload.functions.dates import day_of
 from deskload.functions.literals import literal, one_of
 from deskload.operators.counting import Calendar
-from deskload.operators.extract import (
-    CHANNEL_FIELDS,
-    SOURCE_COLUMNS,
-    extract_tickets,
-    keep_statuses,
-    project_fields,
-    update_day,
-)
-from deskload.operators.frames import derive, require_columns, summarise
+from deskload.operators.extract import extract_tickets, keep_statuses, project_fields, update_day
 from deskload.operators.joins import look_up
 from deskload.operators.states import latest_states
 

@@ -15,11 +15,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from deskload.config import MEAN, Estimator, Period, require_positive
+from deskload.frames import derive, fan_out, summarise
 from deskload.functions.dates import bucket_of, closed_buckets_of, within
 from deskload.functions.literals import all_present, literal
 from deskload.operators.counting import Calendar, fold_series
 from deskload.operators.extract import require_extract
-from deskload.operators.frames import derive, summarise
 from deskload.operators.scorer import Scorer
 
 
@@ -61,7 +61,7 @@ def _series_per_calendar(extract: DataFrame, scorer: Scorer, calendars: Sequence
         {"calendar_no": no, "last_day": c.last_day, "oldest_age": c.oldest_age, "width": c.width, "buckets": c.size}
         for no, c in enumerate(calendars)
     ]
-    spread = days.repartition(*keys).selectExpr("*", f"inline({literal(shapes)})")
+    spread = fan_out(days, *keys).selectExpr("*", f"inline({literal(shapes)})")
     aged = derive(spread, age="datediff(last_day, day)").where("day IS NULL OR (age >= 0 AND age <= oldest_age)")
     if calendars[0].overlapping:
         bucket = f"explode_outer(IF(day IS NULL, NULL, {closed_buckets_of('age', 'width', 'buckets')}))"
@@ -80,6 +80,7 @@ def _ticket_days(extract: DataFrame, keys: Sequence[str], calendars: Sequence[Ca
     require_extract(extract, keys)
     needed = " OR ".join(within("updated", c.first_day, c.last_day) for c in calendars)
     rows = extract.where(all_present(keys)).where(needed)
-    tickets = summarise(rows, [*keys, "id"], days="sort_array(collect_set(updated))")
+    # Collecting sets makes Spark sort, which is fastest when the leading key tells most rows apart.
+    tickets = summarise(rows, ["id", *keys], days="sort_array(collect_set(updated))")
     visits = derive(tickets.selectExpr("*", "posexplode(days) AS (place, day)"), previous_day="get(days, place - 1)")
     return summarise(visits, [*keys, "day", "previous_day"], ticket_count="count(id)")

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.operators.extract import STATUS_FIELDS, extract_tickets
+from deskload.config import STATUS_FIELDS
+from deskload.operators.extract import extract_tickets
 from deskload.sources.sorted_table import SortedTable
 from deskload.sources.tables import is_path, read_tickets
 

@@ -12,11 +12,12 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from deskload.config import CHANNEL_FIELDS
+from deskload.frames import derive, summarise
 from deskload.functions.dates import day_of, week_start, within
 from deskload.functions.literals import one_of
 from deskload.operators.counting import assign_weeks
-from deskload.operators.extract import CHANNEL_FIELDS, extract_tickets
-from deskload.operators.frames import derive, summarise
+from deskload.operators.extract import extract_tickets
 from deskload.operators.joins import new_rows
 from deskload.operators.states import latest_states
 from deskload.sources.commits import CommitLog

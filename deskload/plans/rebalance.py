@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from deskload.config import MEAN, UNFINISHED, Period
+from deskload.frames import derive, fan_out, require_columns, summarise
+from deskload.functions.dates import spans
 from deskload.operators.extract import extract_tickets, keep_statuses
-from deskload.operators.frames import derive, require_columns, shuffle_tasks, summarise
 from deskload.operators.sparse import SparseScorer
 from deskload.operators.states import latest_states
-from deskload.reports.roster import employed_on
 from deskload.sources.sorted_table import SortedTable
 from deskload.sources.storage import work_folder
 
@@ -40,7 +40,7 @@ def capacity_bands(tickets: DataFrame, agents: DataFrame, period: Period) -> Dat
         planned_low=f"ceil(least(greatest(target_low, 0), {UNLIMITED}))",
         planned_high=f"floor(least(target_high, {UNLIMITED}))",
         has_plan="NOT isnan(target_high) AND target_low <= target_high AND planned_low <= planned_high",
-        employed=employed_on(period.anchor),
+        employed=spans("hired_on", "left_on", period.anchor),
         band_low="CASE WHEN NOT employed THEN 0L WHEN has_plan THEN planned_low ELSE floor(left_border) END",
         band_high="CASE WHEN NOT employed THEN 0L WHEN has_plan THEN planned_high ELSE ceil(right_border) END",
     )
@@ -113,4 +113,4 @@ def _each_move(lines: DataFrame, moves: int) -> DataFrame:
     used = derive(lines.where(f"first_move <= {moves}L"), last_move=f"least(last_move, {moves}L)")
     blocks = derive(used, block=f"explode(sequence(first_move, last_move, {MOVES_PER_BLOCK}L))")
     in_block = f"explode(sequence(block, least(block + {MOVES_PER_BLOCK - 1}, last_move)))"
-    return derive(blocks.repartition(shuffle_tasks(lines), "block"), move_no=in_block)
+    return derive(fan_out(blocks, "block"), move_no=in_block)

@@ -8,9 +8,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from deskload.config import CHANNEL_FIELDS, STATUS_FIELDS
+from deskload.frames import derive, require_columns
 from deskload.functions.literals import literal, one_of
-from deskload.operators.extract import CHANNEL_FIELDS, STATUS_FIELDS
-from deskload.operators.frames import derive, require_columns
 from deskload.sources.saved_extracts import HEADER, OK, parse_saved_dates, parse_saved_lines
 
 log = logging.getLogger(__name__)

@@ -18,7 +18,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from deskload.config import Estimator, InvalidParameters, Period
-from deskload.operators.frames import require_columns
+from deskload.frames import require_columns
 from deskload.operators.scorer import Scorer
 from deskload.operators.windows import sweep
 from deskload.plans.runs import PUBLISHED, Locations, Run, execute, load_extract

@@ -7,11 +7,10 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from deskload.config import FINISHED, Period
+from deskload.config import CHANNEL_FIELDS, FINISHED, Period
+from deskload.frames import derive, summarise
 from deskload.functions.dates import day_of
 from deskload.functions.literals import literal, one_of
-from deskload.operators.extract import CHANNEL_FIELDS
-from deskload.operators.frames import derive, summarise
 from deskload.sources.schemas import TICKETS
 from deskload.sources.tables import check_schema
 

@@ -6,9 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.config import Period
+from deskload.config import CHANNEL_FIELDS, STATUS_FIELDS, Period
 from deskload.operators.dense import DenseScorer
-from deskload.operators.extract import CHANNEL_FIELDS, STATUS_FIELDS, extract_tickets
+from deskload.operators.extract import extract_tickets
 from deskload.operators.sparse import SparseScorer
 from deskload.sources import schemas
 from deskload.sources.tables import read_table, read_tickets, read_updates

@@ -6,11 +6,11 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.models.effort import predict_effort
+from deskload.config import CHANNEL_FIELDS
+from deskload.models.effort import predict_effort, weigh_by_effort
 from deskload.models.forecast import forecast_counts
-from deskload.models.profiles import assign_profiles, channel_shares
+from deskload.models.profiles import assign_profiles, channel_shares, compare_with_peers
 from deskload.models.risk import predict_overload
-from deskload.operators.extract import CHANNEL_FIELDS
 from deskload.operators.sketches import estimate_series
 from deskload.plans.rebalance import capacity_bands, propose_handovers, unfinished_tickets
 from deskload.plans.summaries import DailySummaries
@@ -57,12 +57,26 @@ def agent_load_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_profiles(channel_shares(desk.channel_extract(spark, data_dir), BY_CHANNEL.calendar()))
 
 
+def peer_load_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's latest week labelled against peers with the same channel mix instead of their own history."""
+    return compare_with_peers(desk.channel_extract(spark, data_dir), BY_CHANNEL.calendar())
+
+
 def ticket_effort_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted hours of the tickets finished in the latest week."""
-    return predict_effort(desk.tickets(spark, data_dir), ANCHOR - timedelta(days=6), ANCHOR).tickets
+    return _latest_efforts(spark, data_dir).drop("assignee_id")
+
+
+def effort_weighted_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's latest week with tickets weighted by their predicted hours instead of counted."""
+    return weigh_by_effort(_latest_efforts(spark, data_dir))
 
 
 def rebalance_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Handovers of unfinished tickets that bring as many agents as possible inside their bands."""
     tickets = desk.tickets(spark, data_dir, *CHANNEL_FIELDS)
     return propose_handovers(unfinished_tickets(tickets), capacity_bands(tickets, desk.agents(spark, data_dir), PERIOD))
+
+
+def _latest_efforts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return predict_effort(desk.tickets(spark, data_dir), ANCHOR - timedelta(days=6), ANCHOR).tickets

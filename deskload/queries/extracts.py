@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.operators.extract import CHANNEL_FIELDS, STATUS_FIELDS, extract_tickets, keep_statuses, project_fields
+from deskload.config import CHANNEL_FIELDS, STATUS_FIELDS
+from deskload.operators.extract import extract_tickets, keep_statuses, project_fields
 from deskload.operators.scorer import total_scores
 from deskload.plans.delivery import deliver_extract, deliver_scores
 from deskload.plans.replay import load_saved_lines

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.operators.frames import summarise
+from deskload.frames import summarise
 from deskload.plans import backfill, runs
 from deskload.plans.replay import load_saved_lines, load_saved_rows
 from deskload.plans.requests import run_requests

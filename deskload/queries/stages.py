@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskload.config import ALL_ESTIMATORS, MEAN, MEDIAN, STUDENT, Estimator
+from deskload.frames import derive, summarise
 from deskload.functions.dates import age_in_days
 from deskload.operators import scorer
 from deskload.operators.counting import assign_buckets, count_tickets, keep_days
-from deskload.operators.frames import derive, summarise
 from deskload.operators.grid import distinct_values
 from deskload.queries import desk
 from deskload.queries.desk import ANCHOR, BY_CHANNEL, BY_STATUS

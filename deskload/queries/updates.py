@@ -6,8 +6,8 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.config import Period
-from deskload.operators.extract import CHANNEL_FIELDS, SOURCE_COLUMNS, extract_tickets
+from deskload.config import CHANNEL_FIELDS, FEED_COLUMNS, SOURCE_COLUMNS, Period
+from deskload.operators.extract import extract_tickets
 from deskload.operators.sparse import SparseScorer
 from deskload.plans.incremental import MaintainedTable, TicketStates, WeekCounts, WeeklyExtract
 from deskload.plans.restatement import RestatedScores
@@ -15,7 +15,6 @@ from deskload.queries import desk
 from deskload.queries.desk import ANCHOR, BY_CHANNEL, BY_STATUS
 from deskload.sources.schemas import TICKET_UPDATES, TICKETS
 from deskload.sources.storage import work_folder
-from deskload.sources.tables import FEED_COLUMNS
 from deskload.streaming.feeds import after_stored_tickets, replay_table
 from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
 from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets

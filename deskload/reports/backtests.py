@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from deskload.config import ALL_ESTIMATORS, MEAN, MEDIAN, STUDENT
+from deskload.frames import derive, require_columns, summarise
 from deskload.functions.labels import HIGH
 from deskload.functions.literals import listed, literal
 from deskload.operators.dense import DenseScorer
-from deskload.operators.frames import derive, require_columns, summarise
 from deskload.operators.scorer import Scorer, merge_totals, total_scores
 from deskload.operators.sparse import SparseScorer
 from deskload.operators.windows import score_each_day

@@ -12,21 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskload.config import Period, require_positive
-from deskload.functions.dates import age_in_days, within
+from deskload.frames import derive, require_columns, summarise
+from deskload.functions.dates import age_in_days, spans, within
 from deskload.functions.labels import HIGH, NORMAL, load_label
 from deskload.functions.literals import literal
 from deskload.operators.counting import count_tickets
-from deskload.operators.frames import derive, require_columns, summarise
 from deskload.operators.hierarchy import unit_sums
 
 AGENT = ["assignee_id"]
 
 
-def employed_on(day: date) -> str:
-    """Whether a roster row is employed on ``day``. An unknown first or last day sets no limit."""
-    return f"(coalesce(hired_on <= {literal(day)}, true) AND coalesce(left_on >= {literal(day)}, true))"
-
-
 def label_against_plan(extract: DataFrame, agents: DataFrame, period: Period) -> DataFrame:
     """Label every listed agent's latest interval against their planned range instead of their history."""
     require_columns(agents, ["assignee_id", "target_low", "target_high"])
@@ -49,7 +44,7 @@ def find_idle_agents(extract: DataFrame, agents: DataFrame, period: Period) -> D
         last_finished="max(updated)",
         history_tickets=f"count(DISTINCT IF({in_history}, id, NULL))",
     )
-    staff = agents.where(employed_on(period.anchor)).join(activity, AGENT, "left")
+    staff = agents.where(spans("hired_on", "left_on", period.anchor)).join(activity, AGENT, "left")
     return staff.where(f"last_finished IS NULL OR last_finished < {literal(_latest_start(period))}").selectExpr(
         "assignee_id",
         "team",

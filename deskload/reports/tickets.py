@@ -8,12 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from deskload.config import FINISHED, UNFINISHED, Period
+from deskload.frames import derive, fan_out, require_columns, summarise
 from deskload.functions.dates import age_in_days, day_of, hours_between
 from deskload.functions.literals import all_present, literal, one_of
 from deskload.operators.counting import Calendar, assign_buckets
 from deskload.operators.dense import DenseScorer
 from deskload.operators.extract import keep_statuses
-from deskload.operators.frames import derive, require_columns, summarise
 from deskload.operators.states import latest_states
 
 BITS_PER_MASK = 64
@@ -82,7 +82,7 @@ def daily_backlog(tickets: DataFrame, calendar: Calendar) -> DataFrame:
         tickets="count(*)",
         created="min(created)",
     )
-    days = derive(spans.repartition("assignee_id"), backlog_date="explode(sequence(first_day, last_day))")
+    days = derive(fan_out(spans, "assignee_id"), backlog_date="explode(sequence(first_day, last_day))")
     return summarise(
         days,
         ["assignee_id", "backlog_date"],

@@ -11,10 +11,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from deskload.config import InvalidParameters
+from deskload.frames import derive
 from deskload.functions.literals import literal
 from deskload.functions.series import let, mean, median, total, zero_filled
 from deskload.operators.counting import Calendar, count_series
-from deskload.operators.frames import derive
 
 
 def weekly_history(extract: DataFrame, last_day: date, weeks: int) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
 from deskload.config import InvalidParameters
+from deskload.frames import SchemaMismatch, derive
 from deskload.functions.literals import literal, quoted
-from deskload.operators.frames import SchemaMismatch, derive
 from deskload.sources.commits import CommitLog, require_safe_name
 from deskload.sources.storage import Folder, materialize
 from deskload.sources.tables import is_path

@@ -6,10 +6,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskload.config import CHANNEL_FIELDS
+from deskload.frames import derive, require_columns
 from deskload.functions.dates import iso_date
 from deskload.functions.literals import literal
-from deskload.operators.extract import CHANNEL_FIELDS
-from deskload.operators.frames import derive, require_columns
 from deskload.sources.commits import CommitLog
 from deskload.sources.csv_files import CSV_DIALECT, read_csv, write_csv
 from deskload.sources.schemas import BIGINT, DATE, extract_schema

@@ -17,7 +17,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from deskload.operators.frames import SchemaMismatch
+from deskload.frames import SchemaMismatch
 
 BIGINT, INT, DOUBLE, TEXT = LongType(), IntegerType(), DoubleType(), StringType()
 BOOLEAN, DATE, TIMESTAMP = BooleanType(), DateType(), TimestampNTZType()

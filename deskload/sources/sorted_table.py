@@ -9,8 +9,8 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from deskload.frames import derive, shuffle_tasks, summarise
 from deskload.functions.literals import listed, quoted
-from deskload.operators.frames import derive, shuffle_tasks, summarise
 from deskload.sources.tables import local_table
 
 # Spark numbers its files with five digits, so beyond this their names would no longer sort in their order.

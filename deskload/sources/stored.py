@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from deskload.frames import derive
 from deskload.functions.literals import listed, quoted
-from deskload.operators.frames import derive
 from deskload.sources.commits import Commit, CommitLog
 from deskload.sources.storage import Folder
 

@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from deskload.operators.extract import SOURCE_COLUMNS
-from deskload.operators.frames import SchemaMismatch, require_columns
+from deskload.config import FEED_COLUMNS, SOURCE_COLUMNS
+from deskload.frames import SchemaMismatch, require_columns
 from deskload.sources.csv_files import read_csv
 from deskload.sources.schemas import TICKET_UPDATES, TICKETS
 
-FEED_COLUMNS = ("update_id", "received_at", *SOURCE_COLUMNS, "assignee_id", "channel")
-
 # Stored types that are accepted in place of a declared one.
 COMPATIBLE_TYPES = {
     "bigint": ("tinyint", "smallint", "int"),

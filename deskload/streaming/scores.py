@@ -6,11 +6,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.config import MEAN, Estimator, InvalidParameters, Period
+from deskload.config import CHANNEL_FIELDS, MEAN, Estimator, InvalidParameters, Period
 from deskload.functions.literals import literal
 from deskload.operators.counting import assign_weeks, count_tickets
 from deskload.operators.dense import DenseScorer
-from deskload.operators.extract import CHANNEL_FIELDS, extract_tickets
+from deskload.operators.extract import extract_tickets
 from deskload.operators.joins import missing_from
 from deskload.operators.scorer import total_scores
 from deskload.operators.sparse import SparseScorer

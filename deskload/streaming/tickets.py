@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from deskload.config import UNFINISHED
+from deskload.config import CHANNEL_FIELDS, UNFINISHED
+from deskload.frames import derive, summarise
 from deskload.functions.dates import day_of
 from deskload.functions.literals import all_present
 from deskload.operators.counting import credit_tickets, thin_copies
-from deskload.operators.extract import CHANNEL_FIELDS, extract_tickets, keep_statuses
-from deskload.operators.frames import derive, summarise
+from deskload.operators.extract import extract_tickets, keep_statuses
 from deskload.operators.joins import missing_from
 from deskload.operators.states import latest_states
 from deskload.sources.schemas import TICKET_UPDATES, extract_schema

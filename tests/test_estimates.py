@@ -12,6 +12,7 @@ import pytest
 from deskload import extract_tickets
 from deskload.models.effort import predict_effort
 from deskload.models.forecast import forecast_counts
+from deskload.models.profiles import compare_with_peers
 from deskload.models.risk import predict_overload
 from deskload.operators.counting import Calendar
 from deskload.operators.sketches import daily_sketches, estimate_series, estimate_windows
@@ -153,6 +154,30 @@ def test_profile_shares_are_exact(spark, awkward_dir):
     assert_same_rows(estimates.agent_load_profiles(spark, awkward_dir).drop("profile"), run_sql(awkward_dir, exact))
 
 
+def test_agents_are_compared_within_their_own_profile(spark):
+    counts = {"email": [1, 2, 3, 4, 5], "chat": [10, 20, 30, 40, 50]}
+    rows = [ticket(no, ANCHOR, n, channel=name) for name, sizes in counts.items() for n in sizes for no in range(n)]
+    odd = [rows[0], ticket(None, ANCHOR, 1), ticket(99, ANCHOR, None), ticket(98, None, 1)]
+    extract = extract_tickets(frame(spark, rows + odd), BY_CHANNEL.keys)
+    labelled = compare_with_peers(extract, BY_CHANNEL.calendar(), profiles=2).drop("profile")
+    labels = [0, 1, 1, 1, 2]
+    expected = [(n, n, sizes[1], sizes[3], label) for sizes in counts.values() for n, label in zip(sizes, labels)]
+    assert tuples(labelled) == expected
+
+
+def test_slow_kinds_of_ticket_weigh_more(spark, tmp_path):
+    def finished_after(hours, no, day, agent, channel):
+        return ticket(no, day, agent, channel=channel, created_at=day - timedelta(hours=hours))
+
+    earlier, latest = datetime(2018, 3, 1), datetime(2018, 3, 28)
+    rows = [finished_after(30, no, earlier, 9, "email") for no in range(50)]
+    rows += [finished_after(10, no, earlier, 9, "chat") for no in range(50, 100)]
+    rows += [finished_after(1, 100, latest, 1, "email")] * 2
+    rows += [finished_after(99, 101, latest, 2, "chat"), finished_after(1, 102, latest, None, "email")]
+    found = tuples(estimates.effort_weighted_load(spark, write_desk(tmp_path, tickets=rows)))
+    assert found == [pytest.approx((1, 1, 30, 1.5), rel=0.02), pytest.approx((2, 1, 10, 0.5), rel=0.02)]
+
+
 def test_effort_model_beats_the_median(spark, sample_dir):
     effort = predict_effort(desk.tickets(spark, sample_dir), LAST_MONDAY, ANCHOR)
     hours = np.log1p(effort.tickets.toArrow().to_pandas())

@@ -24,9 +24,10 @@ from deskload import (
 from deskload.plans.backfill import backfill_anchors, backfill_history
 from deskload.plans.requests import run_requests
 from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, publish_detail
+from deskload.queries import scores, scores_sql
 from deskload.sources.schemas import RUN_REQUESTS
 from deskload.sources.storage import Folder
-from tests.support import Stop, files_under, frame, stop_at_call, ticket, tuples, write_table
+from tests.support import Stop, assert_same_rows, files_under, frame, run_sql, stop_at_call, ticket, tuples, write_table
 
 ANCHOR = date(2018, 4, 1)
 PERIOD = Period(ANCHOR)
@@ -113,6 +114,12 @@ def test_requests_share_snapshots_tag_their_rows_and_publish_once(spark, places,
     assert "score_value_Student" in spark.read.parquet(str(tmp_path / "reviews" / "request4" / "*")).columns
 
 
+def test_a_sweep_of_more_runs_than_one_pass_holds_loses_none(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("deskload.plans.requests.RUNS_PER_PASS", 3)
+    expected = run_sql(awkward_dir, scores_sql.CHANNEL_PARAMETER_SWEEP)
+    assert_same_rows(scores.channel_parameter_sweep(spark, awkward_dir), expected)
+
+
 def test_backfill_rerun_replaces_its_own_anchors_only(spark, tmp_path):
     week_before = ANCHOR - timedelta(weeks=1)
     backfill_anchors(extract_tickets(frame(spark, [ticket(1, ANCHOR)])), DenseScorer(PERIOD), 3, str(tmp_path))

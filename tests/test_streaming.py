@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from functools import partial
@@ -80,6 +81,24 @@ def test_an_entry_delivered_again_after_a_restart_is_not_extracted_again(spark,
     assert tuples(extract.select("update_id", "id")) == [(1, 1), (2, 1)]
 
 
+def test_a_running_job_takes_in_files_of_any_age_and_leaves_the_session_as_it_was(spark, tmp_path):
+    settings = spark.conf.getAll
+    write_table(tmp_path / "feed" / "new", [entry(1, MONDAY)], TICKET_UPDATES)
+    job = LiveDailyCounts(spark, str(tmp_path / "job"))
+    query = job.start(read_feed(spark, str(tmp_path / "feed"), TICKET_UPDATES), every="200 milliseconds")
+    try:
+        query.processAllAvailable()
+        os.utime(write_table(tmp_path / "old", [entry(2, MONDAY)], TICKET_UPDATES), (10**9, 10**9))
+        (tmp_path / "old").rename(tmp_path / "feed" / "old")
+        # The first wait may end on a poll that began before the file arrived.
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(job.read().select("ticket_count", "late_count")) == [(2, 2)]
+    assert spark.conf.getAll == settings
+
+
 def test_copies_are_thinned_before_the_shuffle(spark, tmp_path):
     write_table(tmp_path / "feed" / "a", [entry(1, MONDAY), entry(2, None, channel=None)] * 20_000, TICKET_UPDATES)
     job = LiveExtract(spark, str(tmp_path / "job"))
