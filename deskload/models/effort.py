@@ -43,7 +43,7 @@ def finished_durations(tickets: DataFrame) -> DataFrame:
         keep_statuses(tickets).where("id IS NOT NULL"),
         ["id"],
         opened="min(created_at)",
-        finish=f"min(IF(updated_at IS NULL, NULL, struct(updated_at, assignee_id, {inputs})))",
+        finish=f"min(IF(updated_at IS NULL, NULL, struct(updated_at, {inputs}, assignee_id)))",
     )
     return firsts.where("finish.updated_at >= opened").selectExpr(
         "id",

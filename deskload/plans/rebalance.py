@@ -72,7 +72,8 @@ def propose_handovers(unfinished: DataFrame, bands: DataFrame) -> DataFrame:
     takers = _each_move(lines.where("NOT gives"), moves).selectExpr(
         "move_no", "assignee_id AS to_assignee_id", "load AS to_load", "band_low AS to_band_low"
     )
-    handovers = givers.join(takers, "move_no").join(queue, "sort_position")
+    # Spark sizes exploded rows by the few offers that they come from, and would broadcast them.
+    handovers = givers.join(takers.hint("merge"), "move_no").join(queue.hint("merge"), "sort_position")
     reasons = ("from_load", "from_band_high", "to_load", "to_band_low")
     return handovers.selectExpr("id", "status", "assignee_id AS from_assignee_id", "to_assignee_id", *reasons)
 

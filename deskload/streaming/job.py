@@ -5,13 +5,15 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from hashlib import sha256
 from threading import Lock
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from deskload.sources.storage import is_single_machine
+from deskload.config import InvalidParameters
+from deskload.sources.storage import Folder, is_single_machine
 from deskload.sources.stored import KeyedTable
 
 # No row is too late, so there is no watermark and state grows with the tickets. RocksDB keeps it off the heap.
@@ -40,9 +42,14 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The job's output as it stands."""
 
+    def parameters(self) -> tuple:
+        """The values on which the job's state depends. A folder can be resumed only with the same ones."""
+        return ()
+
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: with a batch ``every`` so often ('1 minute'), or else until it has caught up."""
         writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/checkpoint")
+        self._claim_folder()
         with _state_settings(self.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
@@ -55,6 +62,15 @@ class StreamJob(ABC):
             query.stop()
         return self.read()
 
+    def _claim_folder(self) -> None:
+        folder = Folder(self.spark, self.folder)
+        claim = "_job-" + sha256(repr((type(self).__name__, self.parameters())).encode()).hexdigest()
+        earlier = folder.find("_job-*")
+        if not earlier:
+            folder.touch(claim)
+        elif earlier != [claim]:
+            raise InvalidParameters(f"{self.folder} holds the state of another job or of other parameters")
+
 
 class TableJob(StreamJob):
     """A job that aggregates by ``key`` in Spark's state store and saves each batch's output in ``table``.

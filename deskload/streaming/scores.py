@@ -35,6 +35,9 @@ class LiveStatusScores(TableJob):
         self.detail = KeyedTable(spark, f"{folder}/detail", scorer.keys)
         self.totals = KeyedTable(spark, f"{folder}/totals", [scorer.entity])
 
+    def parameters(self) -> tuple:
+        return self.scorer, self.estimator
+
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return self.scorer.observed_series(extract_tickets(rows, self.scorer.keys))
 
@@ -62,6 +65,9 @@ class LiveChannelScores(TableJob):
         scorer.check(estimator)
         self.scorer, self.anchors, self.estimator = scorer, anchors, estimator
 
+    def parameters(self) -> tuple:
+        return self.scorer, self.anchors, self.estimator
+
     def aggregate(self, rows: DataFrame) -> DataFrame:
         scorer = self.scorer
         scores = scorer.backtest(extract_tickets(rows, scorer.keys), self.anchors, [self.estimator])
@@ -82,6 +88,9 @@ class OverloadAlerts(TableJob):
         self.borders = KeyedTable(spark, f"{folder}/borders", CHANNEL_FIELDS)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", self.WEEK)
 
+    def parameters(self) -> tuple:
+        return (self.first_week,)
+
     def set_baseline(self, tickets: DataFrame, history_weeks: int = 8) -> None:
         """Store each group's upper border from the weeks before ``first_week``. A restart keeps the stored ones."""
         scorer = SparseScorer(Period(self.first_week + timedelta(days=6), 7 * (history_weeks + 1), 7))

@@ -7,7 +7,7 @@ from datetime import date
 
 import pytest
 
-from deskload.queries import analysis, extracts, runs, scores
+from deskload.queries import analysis, estimates, extracts, runs, scores
 from tests.support import frame, plan_of, ticket, tuples
 
 
@@ -64,3 +64,8 @@ def test_numbering_never_gathers_rows_in_one_task(spark, sample_dir, query):
 
 def test_top_agents_are_limited_before_the_shuffle(spark, sample_dir):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(analysis.top_overloaded_per_team(spark, sample_dir)))
+
+
+def test_exploded_moves_are_never_broadcast(spark, sample_dir):
+    plan = plan_of(estimates.rebalance_open_tickets(spark, sample_dir))
+    assert len(re.findall(r"\) SortMergeJoin", plan)) == 2

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from deskload import Period, SparseScorer
+from deskload import InvalidParameters, Period, SparseScorer
 from deskload.queries import desk, scores_sql, updates, updates_sql
 from deskload.sources.schemas import TICKET_UPDATES, TICKETS
 from deskload.streaming.feeds import after_stored_tickets, read_feed, replay_table
@@ -99,6 +99,13 @@ def test_a_running_job_takes_in_files_of_any_age_and_leaves_the_session_as_it_wa
     assert spark.conf.getAll == settings
 
 
+def test_a_folder_is_not_resumed_with_another_anchor(spark, tmp_path):
+    stream = read_feed(spark, write_table(tmp_path / "feed", [entry(1, MONDAY)], TICKET_UPDATES), TICKET_UPDATES)
+    LiveChannelScores(spark, str(tmp_path / "job"), SparseScorer(Period(date(2018, 4, 8))), 1).run(stream)
+    with pytest.raises(InvalidParameters, match="other parameters"):
+        LiveChannelScores(spark, str(tmp_path / "job"), SparseScorer(Period(date(2018, 4, 15))), 1).run(stream)
+
+
 def test_copies_are_thinned_before_the_shuffle(spark, tmp_path):
     write_table(tmp_path / "feed" / "a", [entry(1, MONDAY), entry(2, None, channel=None)] * 20_000, TICKET_UPDATES)
     job = LiveExtract(spark, str(tmp_path / "job"))
