@@ -9,15 +9,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from deskload.config import CENTRES, CHANNEL_FIELDS, Estimator, InvalidParameters, Period
+from deskload.config import CENTRES, CHANNEL_FIELDS, FINISHED, Estimator, InvalidParameters, Period
 from deskload.frames import SchemaMismatch
-from deskload.operators.dense import DenseScorer
-from deskload.operators.sparse import SparseScorer
 from deskload.plans.backfill import backfill_anchors
 from deskload.plans.incremental import TicketStates, WeekCounts, WeeklyExtract
 from deskload.plans.replay import load_saved_lines
 from deskload.plans.requests import run_requests
-from deskload.plans.runs import PUBLISHED, Locations, Run, execute, load_extract, score_extract
+from deskload.plans.runs import PUBLISHED, Locations, Run, choose_scorer, execute, load_extract, score_extract
 from deskload.queries.catalog import standard_queries
 from deskload.session import build_session
 from deskload.sources.saved_extracts import read_text_lines
@@ -52,7 +50,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(options: Namespace) -> DataFrame:
     """score one period and publish the scores"""
-    run = Run(*_parameters(options), options.developer, options.channel, options.research, options.debug)
+    modes = {"by_channel": options.channel, "research": options.research, "debug": options.debug}
+    run = Run(*_parameters(options), developer=options.developer, **modes)
     if run.mode == PUBLISHED and not run.developer:
         raise InvalidParameters("a publishing run needs a developer tag")
     return execute(build_session(), run, _locations(options), options.run_id).main
@@ -60,9 +59,11 @@ def _run(options: Namespace) -> DataFrame:
 
 def _replay(options: Namespace) -> DataFrame:
     """score CSV extracts that start with a row index, setting bad lines aside"""
-    run = Run(*_parameters(options), by_channel=options.channel, research=options.research)
+    period, estimator = _parameters(options)
+    scorer = choose_scorer(period, options.channel)
     lines = read_text_lines(build_session(), options.saved)
-    return score_extract(load_saved_lines(lines, options.load, run.scorer.keys, options.strict).extract, run).main
+    loaded = load_saved_lines(lines, options.load, scorer.keys, options.strict)
+    return score_extract(loaded.extract, scorer, estimator, options.research).main
 
 
 def _requests(options: Namespace) -> DataFrame:
@@ -93,10 +94,11 @@ def _live_tickets(options: Namespace) -> DataFrame:
 def _live_scores(options: Namespace) -> DataFrame:
     """keep scores current as the feed comes in"""
     spark, (period, estimator) = build_session(), _parameters(options)
+    scorer = choose_scorer(period, options.channel, FINISHED)
     if options.channel:
-        job = LiveChannelScores(spark, options.folder, SparseScorer(period), options.anchors, estimator)
+        job = LiveChannelScores(spark, options.folder, scorer, options.anchors, estimator)
     else:
-        job = LiveStatusScores(spark, options.folder, DenseScorer(period), estimator)
+        job = LiveStatusScores(spark, options.folder, scorer, estimator)
     return _follow(job, options, options.stored)
 
 

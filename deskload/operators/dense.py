@@ -14,7 +14,7 @@ from deskload.functions.literals import literal
 from deskload.functions.rounding import round_exact, round_scaled, truncate
 from deskload.functions.series import mean, median, total, zero_filled
 from deskload.operators.counting import Calendar, bucket_credits, fold_series
-from deskload.operators.grid import key_grid
+from deskload.operators.grid import key_grid, known_grid
 from deskload.operators.scorer import MARGIN, Scorer
 
 
@@ -25,12 +25,20 @@ class DenseScorer(Scorer):
     Intervals step forward from the start of the look-back and include both their ends, so a boundary day counts twice
     and the days left over after the last whole interval are ignored. Statistics are rounded to hundredths at each step
     and borders are truncated to whole tickets.
+
+    If the extract was filtered to some values of its one dimension, giving them as ``possible_values`` saves a scan.
     """
 
     dimensions: tuple[str, ...] = ("status",)
+    possible_values: tuple[str, ...] = ()
 
     reported_centre = "history_mean"
 
+    def __post_init__(self) -> None:
+        super().__post_init__()
+        if self.possible_values and len(self.dimensions) != 1:
+            raise InvalidParameters("possible_values needs exactly one dimension")
+
     def check(self, estimator: Estimator) -> None:
         super().check(estimator)
         if estimator.alpha and self.period.intervals < 3:
@@ -44,6 +52,8 @@ class DenseScorer(Scorer):
 
     def grid(self, extract: DataFrame) -> DataFrame:
         """The scored groups. They come from rows of any date, or long-idle agents would disappear."""
+        if self.possible_values:
+            return known_grid(extract, self.entity, *self.dimensions, sorted(set(self.possible_values)))
         return key_grid(extract, self.entity, self.dimensions)
 
     def with_idle_groups(self, rows: DataFrame, extract: DataFrame) -> DataFrame:

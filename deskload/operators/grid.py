@@ -7,10 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from deskload.frames import derive, fan_out, require_columns, shuffle_tasks
-from deskload.functions.literals import all_present
+from deskload.functions.literals import all_present, one_of, quoted
 
 # The most dimension values that are put into the plan as a constant.
 MAX_INLINE_VALUES = 256
@@ -22,9 +22,7 @@ def distinct_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.where(all_present(columns)).select(*columns).distinct()
 
 
-def key_grid(
-    rows: DataFrame, entity: str, dimensions: Sequence[str], max_inline: int = MAX_INLINE_VALUES
-) -> DataFrame:
+def key_grid(rows: DataFrame, entity: str, dimensions: Sequence[str], max_inline: int = MAX_INLINE_VALUES) -> DataFrame:
     """Pair every entity in ``rows`` with every combination of ``dimensions`` in ``rows``.
 
     Dimensions such as the status have a handful of values. One narrow scan fetches them, and each entity is then
@@ -34,11 +32,20 @@ def key_grid(
     if not dimensions:
         return entities
     values = distinct_values(rows, dimensions)
-    found = values.limit(max_inline + 1).collect()
-    if len(found) > max_inline:
-        return _tiled_grid(entities, values)
-    constant = F.array(*(F.struct(*map(F.lit, row)) for row in found)).cast(ArrayType(values.schema))
-    return entities.select(entity, F.inline(constant))
+    found = values.take(max_inline + 1)
+    return _tiled_grid(entities, values) if len(found) > max_inline else _inline_grid(entities, found, values.schema)
+
+
+def known_grid(rows: DataFrame, entity: str, dimension: str, possible_values: Sequence[str]) -> DataFrame:
+    """``key_grid`` for one dimension with a few known values. The search for each ends at its first occurrence."""
+    values = rows.select(dimension)
+    found = [(value,) for value in possible_values if not values.where(one_of(quoted(dimension), [value])).isEmpty()]
+    return _inline_grid(distinct_values(rows, [entity]), found, values.schema)
+
+
+def _inline_grid(entities: DataFrame, values: Sequence[tuple], schema: StructType) -> DataFrame:
+    constant = F.array(*(F.struct(*map(F.lit, row)) for row in values)).cast(ArrayType(schema))
+    return entities.select("*", F.inline(constant))
 
 
 def _tiled_grid(entities: DataFrame, values: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.config import DEFAULT_ALPHA, MEAN, STUDENT, Estimator, InvalidParameters, Period
+from deskload.config import DEFAULT_ALPHA, FINISHED, MEAN, STUDENT, Estimator, InvalidParameters, Period
 from deskload.operators.dense import DenseScorer
 from deskload.operators.extract import extract_tickets
 from deskload.operators.scorer import Scorer, total_scores
@@ -25,6 +25,11 @@ TOTAL_TABLE = "score_result_total"
 PUBLISHED, SCORED, COMPARED = "published", "scored", "compared"
 
 
+def choose_scorer(period: Period, by_channel: bool, statuses: tuple[str, ...] = ()) -> Scorer:
+    """The scorer by status or by status and channel, for an extract limited to ``statuses`` if any are given."""
+    return SparseScorer(period) if by_channel else DenseScorer(period, possible_values=statuses)
+
+
 @dataclass(frozen=True)
 class Run:
     """What to score and what to do with the scores. An invalid run cannot be constructed.
@@ -49,8 +54,8 @@ class Run:
 
     @property
     def scorer(self) -> Scorer:
-        """The scorer of this run."""
-        return SparseScorer(self.period) if self.by_channel else DenseScorer(self.period)
+        """The scorer of this run's extract."""
+        return choose_scorer(self.period, self.by_channel, FINISHED)
 
     @property
     def detail_table(self) -> str:
@@ -110,14 +115,14 @@ def execute(spark: SparkSession, run: Run, locations: Locations, run_id: str | N
         # The totals come from the stored detail, so the two agree even if the source changes before a restart.
         totals = append_result(total_scores(detail), locations.destination, TOTAL_TABLE, run.developer, run_id)
         return Scores(detail, totals)
-    return score_extract(load_extract(spark, run, locations), run)
+    return score_extract(load_extract(spark, run, locations), run.scorer, run.estimator, run.research)
 
 
-def score_extract(extract: DataFrame, run: Run) -> Scores:
-    """The run's scores, or its comparison, for an extract that is already at hand. Nothing is written."""
-    if run.research:
-        return Scores(None, run.scorer.compare(extract, run.estimator.alpha or DEFAULT_ALPHA))
-    detail = run.scorer.score(extract, run.estimator)
+def score_extract(extract: DataFrame, scorer: Scorer, estimator: Estimator, research: bool) -> Scores:
+    """The scores of an extract or, for ``research``, the comparison of estimators. Nothing is written."""
+    if research:
+        return Scores(None, scorer.compare(extract, estimator.alpha or DEFAULT_ALPHA))
+    detail = scorer.score(extract, estimator)
     return Scores(detail, total_scores(detail))
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.config import CHANNEL_FIELDS, STATUS_FIELDS, Period
+from deskload.config import CHANNEL_FIELDS, FINISHED, STATUS_FIELDS, Period
 from deskload.operators.dense import DenseScorer
 from deskload.operators.extract import extract_tickets
 from deskload.operators.sparse import SparseScorer
@@ -18,7 +18,7 @@ PERIOD = Period(ANCHOR, lookback_days=63, interval_days=7)
 DEVELOPER = "nightly"
 WEEKS_PER_QUARTER = 13
 
-BY_STATUS = DenseScorer(PERIOD)
+BY_STATUS = DenseScorer(PERIOD, possible_values=FINISHED)
 BY_CHANNEL = SparseScorer(PERIOD)
 
 

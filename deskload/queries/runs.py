@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskload.frames import summarise
+from deskload.operators.dense import DenseScorer
 from deskload.plans import backfill, runs
 from deskload.plans.replay import load_saved_lines, load_saved_rows
 from deskload.plans.requests import run_requests
@@ -14,6 +15,9 @@ from deskload.queries.desk import BY_CHANNEL, BY_STATUS, DEVELOPER, PERIOD, WEEK
 from deskload.sources.results import read_result
 from deskload.sources.storage import work_folder
 
+# Saved extracts are scored under whatever statuses they hold.
+BY_SAVED_STATUS = DenseScorer(PERIOD)
+
 
 def score_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default run, into a new destination. Returns the stored status detail."""
@@ -71,7 +75,7 @@ def snapshot_and_score_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_saved_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status scores of an extract that was saved earlier, with its dates as text."""
-    return BY_STATUS.score(load_saved_rows(desk.saved_rows(spark, data_dir)).extract)
+    return BY_SAVED_STATUS.score(load_saved_rows(desk.saved_rows(spark, data_dir)).extract)
 
 
 def replay_saved_extract_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +85,7 @@ def replay_saved_extract_channel(spark: SparkSession, data_dir: str) -> DataFram
 
 def replay_estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three estimators' status totals on an extract that was saved earlier."""
-    return BY_STATUS.compare(load_saved_rows(desk.saved_rows(spark, data_dir)).extract)
+    return BY_SAVED_STATUS.compare(load_saved_rows(desk.saved_rows(spark, data_dir)).extract)
 
 
 def run_requested_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

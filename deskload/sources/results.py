@@ -69,7 +69,7 @@ def _append_files(rows: DataFrame, destination: Folder, table: str, run_id: str)
     a plain Parquet folder, and separate runs can append to it at the same time.
     """
     spark = rows.sparkSession
-    if earlier := destination.find(f"{table}/*part-00000-*"):
+    if earlier := destination.find(f"{table}/*part-00000-*.parquet"):
         _check_same_columns(rows, spark.read.parquet(destination / earlier[0]), table)
     receipts = CommitLog(spark, destination / f"{RECEIPTS}/{run_id}")
     staged = Folder(spark, receipts.commit(table, rows.write.parquet))
