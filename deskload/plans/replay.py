@@ -33,12 +33,18 @@ class LoadedLines(NamedTuple):
     quarantine: DataFrame
 
 
-def load_saved_rows(saved: DataFrame, fields: Sequence[str] = STATUS_FIELDS) -> LoadedRows:
-    """Parse the dates of a saved extract. A row with a malformed date stays, undated: its agent is still scored."""
+def load_saved_rows(saved: DataFrame, fields: Sequence[str] = STATUS_FIELDS, strict: bool = False) -> LoadedRows:
+    """Parse the dates of a saved extract.
+
+    A row with a malformed date stays, undated, so that its agent is still scored. With ``strict`` it fails the load.
+    """
     require_columns(saved, ["id", "updated", *fields])
     parsed = parse_saved_dates(saved)
     malformed = parsed.where("malformed").count()
-    log.log(logging.WARNING if malformed else logging.INFO, "%d saved rows have a malformed updated date", malformed)
+    finding = f"{malformed} saved rows have a malformed updated date"
+    if strict and malformed:
+        raise ValueError(finding)
+    log.log(logging.WARNING if malformed else logging.INFO, finding)
     return LoadedRows(parsed.select("id", "updated", *fields), malformed)
 
 

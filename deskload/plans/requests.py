@@ -113,6 +113,6 @@ def _carry_out(spark: SparkSession, run_id: int, run: Run, locations: Locations,
     name = f"request{run_id}"
     scores = execute(spark, run, locations, name if is_path(locations.destination or "") else None)
     if run.mode == PUBLISHED:
-        return RunReport(run_id, PUBLISHED, run.detail_table, scores.detail.count(), scores.totals.count())
+        return RunReport(run_id, PUBLISHED, locations.detail_table(run), scores.detail.count(), scores.totals.count())
     CommitLog(spark, f"{reviews}/{name}").commit(run.mode, scores.main.write.parquet)
     return RunReport(run_id, run.mode)

@@ -17,7 +17,7 @@ from deskload.sources.results import append_result, check_destination
 from deskload.sources.saved_extracts import snapshot_extract
 from deskload.sources.tables import read_tickets
 
-# The result tables: one detail table per scorer, and the totals that both share.
+# The usual result tables: one detail table per scorer, and the totals that both share.
 STATUS_TABLE = "score_result_status"
 CHANNEL_TABLE = "score_result_status_channel"
 TOTAL_TABLE = "score_result_total"
@@ -57,11 +57,6 @@ class Run:
         """The scorer of this run's extract."""
         return choose_scorer(self.period, self.by_channel, FINISHED)
 
-    @property
-    def detail_table(self) -> str:
-        """The table that takes this run's detail."""
-        return CHANNEL_TABLE if self.by_channel else STATUS_TABLE
-
     @property
     def mode(self) -> str:
         """What becomes of the scores. Research takes precedence over debugging."""
@@ -76,6 +71,13 @@ class Locations:
     destination: str | None = None
     snapshots: str | None = None
     source_format: str = "parquet"
+    status_table: str = STATUS_TABLE
+    channel_table: str = CHANNEL_TABLE
+    total_table: str = TOTAL_TABLE
+
+    def detail_table(self, run: Run) -> str:
+        """The table that takes a run's detail."""
+        return self.channel_table if run.by_channel else self.status_table
 
 
 class Scores(NamedTuple):
@@ -113,8 +115,9 @@ def execute(spark: SparkSession, run: Run, locations: Locations, run_id: str | N
     if run.mode == PUBLISHED:
         detail = publish_detail(spark, run, locations, run_id)
         # The totals come from the stored detail, so the two agree even if the source changes before a restart.
-        totals = append_result(total_scores(detail), locations.destination, TOTAL_TABLE, run.developer, run_id)
-        return Scores(detail, totals)
+        totals = total_scores(detail)
+        stored = append_result(totals, locations.destination, locations.total_table, run.developer, run_id)
+        return Scores(detail, stored)
     return score_extract(load_extract(spark, run, locations), run.scorer, run.estimator, run.research)
 
 
@@ -128,9 +131,10 @@ def score_extract(extract: DataFrame, scorer: Scorer, estimator: Estimator, rese
 
 def publish_detail(spark: SparkSession, run: Run, locations: Locations, run_id: str | None = None) -> DataFrame:
     """The first of a publishing run's two writes. Returns the detail as stored."""
-    check_destination(locations.destination, run.detail_table, run_id)
+    for table in (locations.detail_table(run), locations.total_table):
+        check_destination(locations.destination, table, run_id)
     detail = run.scorer.score(load_extract(spark, run, locations), run.estimator)
-    return append_result(detail, locations.destination, run.detail_table, run.developer, run_id)
+    return append_result(detail, locations.destination, locations.detail_table(run), run.developer, run_id)
 
 
 def load_extract(spark: SparkSession, run: Run, locations: Locations) -> DataFrame:

@@ -86,7 +86,7 @@ pairs AS (
     FROM (SELECT DISTINCT {entity} FROM source WHERE {present(entity)})),
 cells AS (
     SELECT g.*, count(DISTINCT s.id) AS ticket_count
-    FROM (SELECT * FROM pairs, intervals) g
+    FROM (SELECT *, unnest((SELECT list(intervals) FROM intervals), recursive := true) FROM pairs) g
     LEFT JOIN source s ON s.{entity} = g.{entity} AND s.{dimension} = g.{dimension}
                       AND s.updated BETWEEN g.interval_start AND g.interval_end
     GROUP BY ALL),

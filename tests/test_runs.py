@@ -49,6 +49,13 @@ def test_each_publishing_run_appends_detail_and_totals(spark, places):
     assert tuples(totals) == [(1, 1.0, "first"), (1, 1.0, "second"), (2, 0.0, "first"), (2, 0.0, "second")]
 
 
+def test_result_tables_can_be_named_and_live_in_the_catalog(spark, places):
+    named = Locations(places.source, "default", status_table="own_detail", total_table="own_totals")
+    execute(spark, Run(PERIOD, developer="me"), named)
+    assert spark.table("own_detail").count() == 4
+    assert tuples(spark.table("own_totals")) == [(1, 1.0, "me"), (2, 0.0, "me")]
+
+
 def test_nothing_is_written_for_bad_parameters_or_columns(spark, places, tmp_path):
     with pytest.raises(InvalidParameters):
         score_and_publish(spark, places.source, places.destination, ANCHOR, 63, 0, "me")

@@ -109,6 +109,8 @@ def test_malformed_saved_dates_are_counted(spark, caplog):
     loaded = load_saved_rows(frame(spark, rows, SAVED_ROWS))
     assert (loaded.malformed_rows, loaded.extract.count()) == (2, 4)
     assert "2 saved rows" in caplog.text
+    with pytest.raises(ValueError, match="2 saved rows"):
+        load_saved_rows(frame(spark, rows, SAVED_ROWS), strict=True)
 
 
 def test_validation_quarantines_whole_defective_rows(spark, tmp_path):
