@@ -49,6 +49,8 @@ class Scorer(ABC):
     reported_centre: ClassVar[str]
 
     def __post_init__(self) -> None:
+        if not isinstance(self.period, Period):
+            raise InvalidParameters(f"expected a Period, got {self.period!r}")
         if isinstance(self.dimensions, str) or len(set(self.keys)) < len(self.keys):
             raise InvalidParameters(f"dimensions must be distinct column names, got {self.dimensions!r}")
         if clashes := [key for key in self.keys if key.lower() in WORKING_COLUMNS]:

@@ -115,9 +115,7 @@ def execute(spark: SparkSession, run: Run, locations: Locations, run_id: str | N
     if run.mode == PUBLISHED:
         detail = publish_detail(spark, run, locations, run_id)
         # The totals come from the stored detail, so the two agree even if the source changes before a restart.
-        totals = total_scores(detail)
-        stored = append_result(totals, locations.destination, locations.total_table, run.developer, run_id)
-        return Scores(detail, stored)
+        return Scores(detail, _append(total_scores(detail), locations.total_table, run, locations, run_id))
     return score_extract(load_extract(spark, run, locations), run.scorer, run.estimator, run.research)
 
 
@@ -134,7 +132,7 @@ def publish_detail(spark: SparkSession, run: Run, locations: Locations, run_id:
     for table in (locations.detail_table(run), locations.total_table):
         check_destination(locations.destination, table, run_id)
     detail = run.scorer.score(load_extract(spark, run, locations), run.estimator)
-    return append_result(detail, locations.destination, locations.detail_table(run), run.developer, run_id)
+    return _append(detail, locations.detail_table(run), run, locations, run_id)
 
 
 def load_extract(spark: SparkSession, run: Run, locations: Locations) -> DataFrame:
@@ -149,3 +147,9 @@ def load_extract(spark: SparkSession, run: Run, locations: Locations) -> DataFra
     if not locations.snapshots:
         raise InvalidParameters("a debug run needs a snapshot folder")
     return snapshot_extract(spark, locations.snapshots, fields, from_source)
+
+
+def _append(result: DataFrame, table: str, run: Run, locations: Locations, run_id: str | None) -> DataFrame:
+    """The two scorers share their totals table, so the same run id stands for a separate run of each."""
+    own_id = run_id and f"{run_id}.{'channel' if run.by_channel else 'status'}"
+    return append_result(result, locations.destination, table, run.developer, own_id)

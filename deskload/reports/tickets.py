@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -35,16 +36,9 @@ def find_double_counted(extract: DataFrame, period: Period, statuses: Sequence[s
     """
     scorer = DenseScorer(period)
     calendar = scorer.calendar()
-    words = range((calendar.size - 1) // BITS_PER_MASK + 1)
-    masks = [[f"mask_{no}_{word}" for word in words] for no in range(len(statuses))]
-    credits = {
-        masks[no][word]: (
-            f"bit_or(IF(status = {literal(status)} AND bucket DIV {BITS_PER_MASK} = {word}, "
-            f"shiftleft(1L, bucket % {BITS_PER_MASK}), 0L))"
-        )
-        for no, status in enumerate(statuses)
-        for word in words
-    }
+    parts = range(math.ceil(calendar.size / BITS_PER_MASK))
+    masks = [[f"mask_{no}_{part}" for part in parts] for no in range(len(statuses))]
+    credits = {masks[no][part]: _credit_mask(status, part) for no, status in enumerate(statuses) for part in parts}
     rows = assign_buckets(keep_statuses(extract, statuses).where("id IS NOT NULL"), scorer.keys, calendar)
     tickets = summarise(
         summarise(rows, ["id", "assignee_id"], **credits),
@@ -53,7 +47,7 @@ def find_double_counted(extract: DataFrame, period: Period, statuses: Sequence[s
         assignee_count="count(*)",
         **{mask: f"bit_or({mask})" for mask in credits},
     )
-    intervals = ["(" + " | ".join(same_word) + ")" for same_word in zip(*masks)]
+    intervals = ["(" + " | ".join(same_part) + ")" for same_part in zip(*masks)]
     return derive(
         tickets.where("credit_count > 1"),
         status_count=" + ".join(f"IF(({' | '.join(same_status)}) = 0, 0L, 1L)" for same_status in masks),
@@ -103,3 +97,9 @@ def resolution_quantiles(tickets: DataFrame, percents: Sequence[int] = (50, 90,
     )
     quantiles = (f"hours[{place}] AS p{percent}_hours" for place, percent in enumerate(percents))
     return summary.selectExpr(*group, "ticket_count", *quantiles)
+
+
+def _credit_mask(status: str, part: int) -> str:
+    """An aggregate with a bit for each bucket that has a row of ``status``, within one ``part`` of the calendar."""
+    applies = f"status = {literal(status)} AND bucket DIV {BITS_PER_MASK} = {part}"
+    return f"bit_or(IF({applies}, shiftleft(1L, bucket - {part * BITS_PER_MASK}), 0L))"

@@ -32,9 +32,9 @@ class Folder:
         """How many names match a glob pattern."""
         return len(self._matches(pattern))
 
-    def is_file(self, name: str) -> bool:
-        """Whether ``name`` exists and is not a folder."""
-        return self._files.isFile(self._hadoop_path(self / name))
+    def is_file(self) -> bool:
+        """Whether the path turns out to name a single file."""
+        return self._files.isFile(self._hadoop_path(self.path))
 
     def touch(self, name: str) -> None:
         """Create an empty file, failing if it exists."""

@@ -22,9 +22,11 @@ def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batc
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # Spark streams a single file only when it is named by a pattern.
-    return reader.parquet(f"{parent}/{{{name}}}" if Folder(spark, parent).is_file(name) else path)
+    if Folder(spark, path).is_file():
+        # Spark streams a single file only when it is named by a pattern.
+        parent, slash, name = path.rpartition("/")
+        path = parent + slash + "{" + name + "}"
+    return reader.parquet(path)
 
 
 def after_stored_tickets(feed: DataFrame, path: str) -> DataFrame:

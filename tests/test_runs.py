@@ -83,6 +83,13 @@ def test_restart_completes_a_run_from_its_stored_detail(spark, places, tmp_path)
     assert tuples(read_result(spark, places.destination, TOTAL_TABLE)) == [(1, 1.0, "me")] * 2
 
 
+def test_both_scorers_can_publish_under_the_same_run_id(spark, places):
+    execute(spark, Run(PERIOD, developer="status"), places, "night1")
+    execute(spark, Run(PERIOD, developer="channel", by_channel=True), places, "night1")
+    totals = read_result(spark, places.destination, TOTAL_TABLE)
+    assert tuples(totals) == [(1, 1.0, "channel"), (1, 1.0, "status"), (2, 0.0, "status")]
+
+
 def test_debug_run_reuses_a_whole_snapshot_without_the_source(spark, places):
     run = Run(PERIOD, debug=True)
     with stop_at_call(Folder, "touch", 1), pytest.raises(Stop):
