@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import date, timedelta
 from random import Random
 
+import numpy as np
 import pytest
 
 from deskload import Period
@@ -26,21 +27,22 @@ def random_desk(seed, most_load, most_low):
 
 def best_possible(desk):
     """The most agents brought inside and the fewest moves for that, by trying every number of moves per agent."""
-    sides = []
-    for sign in (-1, 1):
-        best = {0: 0}
-        for load, low, high in desk:
-            if load > high if sign < 0 else load < low:
-                most = load - low if sign < 0 else high - load
-                options = [(n, low <= load + sign * n <= high) for n in range(most + 1)]
-                reached = Counter()
-                for moves, inside in best.items():
-                    for n, fixed in options:
-                        reached[moves + n] = max(reached[moves + n], inside + fixed)
-                best = reached
-        sides.append(best)
-    inside, fewest = max((sides[0][moves] + sides[1][moves], -moves) for moves in sides[0].keys() & sides[1].keys())
-    return inside, -fewest
+    givers = [(load - high, load - low) for load, low, high in desk if load > high]
+    takers = [(low - load, high - load) for load, low, high in desk if load < low]
+    inside = [given + taken for given, taken in zip(most_inside(givers), most_inside(takers))]
+    return max(inside), inside.index(max(inside))
+
+
+def most_inside(agents):
+    """For each total of moves, the most agents who can get between their ``least`` and their ``most``."""
+    best = np.zeros(1, dtype=int)
+    for least, most in agents:
+        reached = np.zeros(len(best) + most, dtype=int)
+        for moves in range(most + 1):
+            totals = slice(moves, moves + len(best))
+            reached[totals] = np.maximum(reached[totals], best + (moves >= least))
+        best = reached
+    return best
 
 
 @pytest.mark.parametrize(
