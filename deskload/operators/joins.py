@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskload.frames import derive, shuffle_tasks
+from deskload.frames import derive, shuffle_tasks, summarise
 from deskload.functions.literals import listed, one_of, quoted
 
 # The most rows of a few fixed-width columns that are broadcast: some tens of megabytes.
@@ -34,19 +34,18 @@ def look_up(
     return dealt.join(copied, [key, "salt"], "left").drop("salt")
 
 
-def new_rows(
-    batch: DataFrame, stored: DataFrame, batch_rows: int, max_broadcast: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """The distinct rows of a ``batch`` of ``batch_rows`` rows that the large table ``stored`` does not hold.
+def new_rows(batch: DataFrame, stored: DataFrame, sieve_words: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """The distinct rows of a ``batch`` that the large table ``stored`` does not hold.
 
-    A batch within ``max_broadcast`` rows sends one 64-bit hash per row to the scan of the large table, so that only
-    the likely matches are shuffled for the exact comparison. For a larger batch the whole table is.
+    The batch is folded into a Bloom filter of at most ``sieve_words`` rows, which is broadcast to the scan of the large
+    table. Only the rows that pass it are shuffled for the exact comparison. A larger batch merely lets more pass.
     """
-    if batch_rows <= max_broadcast:
-        fingerprint = f"xxhash64({listed(batch.columns)})"
-        wanted = F.broadcast(batch.selectExpr(f"{fingerprint} AS wanted_fingerprint"))
-        stored = stored.join(wanted, F.expr(f"{fingerprint} = wanted_fingerprint"), "left_semi")
-    return missing_from(batch.distinct(), stored, batch.columns)
+    fingerprint = f"xxhash64({listed(batch.columns)})"
+    word = f"pmod({fingerprint}, {sieve_words})"
+    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({fingerprint}, {at}) & 63 AS INT))" for at in (40, 46, 52))
+    sieve = summarise(derive(batch, sieve_word=word), ["sieve_word"], sieve_bits=f"bit_or({bits})")
+    passes = F.expr(f"{word} = sieve_word AND (({bits}) & ~sieve_bits) = 0")
+    return missing_from(batch.distinct(), stored.join(F.broadcast(sieve), passes, "left_semi"), batch.columns)
 
 
 def missing_from(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:

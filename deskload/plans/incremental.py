@@ -104,11 +104,11 @@ class WeeklyExtract(MaintainedTable):
 
     def _unseen(self, extract: DataFrame) -> DataFrame:
         stored_weeks = set(self._folder.find("week_start=*"))
-        sizes = _rows_per_week(extract) if stored_weeks else {}
-        touched = sorted(stored_weeks & {f"week_start={week or NULL_PARTITION}" for week in sizes})
+        weeks = _rows_per_week(extract) if stored_weeks else {}
+        touched = sorted(stored_weeks & {f"week_start={week or NULL_PARTITION}" for week in weeks})
         if not touched:
             return extract.distinct()
-        return new_rows(extract, self._read(*(self._folder / name for name in touched)), sum(sizes.values()))
+        return new_rows(extract, self._read(*(self._folder / name for name in touched)))
 
     def _read(self, *paths: str) -> DataFrame:
         reader = self._spark.read.schema(self.SCHEMA).option("basePath", self._folder.path)
@@ -146,10 +146,10 @@ class WeekCounts(MaintainedTable):
     def _record(self, credits: DataFrame, path: str) -> None:
         """Write the credits that the ledger lacks, sorted by week so that later batches can skip untouched weeks."""
         entries = [commit.path for commit in self._ledger.commits()]
-        sizes = _rows_per_week(credits) if entries else {}
-        if sizes:
-            known = self._spark.read.schema(credits.schema).parquet(*entries).where(one_of("week_start", sizes))
-            new = new_rows(credits, known, sum(sizes.values()))
+        weeks = _rows_per_week(credits) if entries else {}
+        if weeks:
+            known = self._spark.read.schema(credits.schema).parquet(*entries).where(one_of("week_start", weeks))
+            new = new_rows(credits, known)
         else:
             new = credits.distinct()
         new.sortWithinPartitions("week_start").write.parquet(path)

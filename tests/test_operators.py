@@ -62,14 +62,19 @@ def test_look_up_is_the_same_broadcast_and_salted(spark, configure, max_broadcas
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 3000 or max_broadcast
 
 
-@pytest.mark.parametrize("max_broadcast", [100, 0])
-def test_new_rows_are_distinct_and_null_equals_null(spark, max_broadcast):
+def test_new_rows_are_distinct_and_null_equals_null(spark):
     rows = [(1, "a"), (1, "a"), (1, None), (None, None), (2, "")]
     stored = local_table(spark, [(1, None), (None, None), (2, None)], "x BIGINT, y STRING")
-    new = new_rows(local_table(spark, rows, "x BIGINT, y STRING"), stored, len(rows), max_broadcast)
+    new = new_rows(local_table(spark, rows, "x BIGINT, y STRING"), stored)
     assert tuples(new) == [(1, "a"), (2, "")]
 
 
+@pytest.mark.parametrize("sieve_words", [1, 100, 100_000])
+def test_new_rows_are_exact_however_full_the_sieve_is(spark, sieve_words):
+    new = new_rows(spark.range(0, 6000, 2), spark.range(0, 9000, 3), sieve_words)
+    assert tuples(new) == [(no,) for no in range(0, 6000, 2) if no % 3]
+
+
 def test_latest_state_settles_each_kind_of_tie(spark):
     noon = datetime(2018, 3, 28, 12)
     rivals = [
