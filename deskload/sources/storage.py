@@ -6,6 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The full address of the folder, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order; none if the folder does not exist."""
         depth = pattern.count("/") + 1
@@ -36,9 +42,11 @@ class Folder:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._hadoop_path(self.path))
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, failing if it exists."""
-        self._files.create(self._hadoop_path(self / name), False).close()
+    def touch(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, failing if it exists."""
+        with closing(self._files.create(self._hadoop_path(self / name), False)) as file:
+            if content:
+                file.write(content)
 
     def move(self, source: str, name: str) -> None:
         """Move the file at the path ``source`` to ``name``, creating the folders on the way."""
