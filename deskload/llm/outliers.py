@@ -38,7 +38,7 @@ class OutlierRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     support: float = 0.75
-    false_alarms: float = 1e-4
+    false_alarms: float = 1e-6
     min_cohort: int = 30
 
     def __post_init__(self) -> None:
