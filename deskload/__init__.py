@@ -7,6 +7,7 @@ from deskload.operators.extract import extract_tickets
 from deskload.operators.scorer import total_scores
 from deskload.operators.sparse import SparseScorer
 from deskload.plans.runs import Locations, Run, execute, score_and_publish
+from deskload.sources.connectors import Connector
 from deskload.sources.results import append_result, read_result
 from deskload.sources.tables import read_tickets
 
@@ -15,6 +16,7 @@ __all__ = [
     "MEDIAN",
     "MEDIAN_STUDENT",
     "STUDENT",
+    "Connector",
     "DenseScorer",
     "Estimator",
     "InvalidParameters",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
@@ -12,21 +12,22 @@ from pyspark.sql import DataFrame
 from deskload.config import CENTRES, CHANNEL_FIELDS, FINISHED, Estimator, InvalidParameters, Period
 from deskload.frames import SchemaMismatch
 from deskload.plans.backfill import backfill_anchors
-from deskload.plans.incremental import TicketStates, WeekCounts, WeeklyExtract
+from deskload.plans.incremental import TicketHistory, TicketStates, WeekCounts, WeeklyExtract
 from deskload.plans.replay import load_saved_lines
 from deskload.plans.requests import run_requests
 from deskload.plans.runs import PUBLISHED, Locations, Run, choose_scorer, execute, load_extract, score_extract
 from deskload.queries.catalog import standard_queries
 from deskload.session import build_session
+from deskload.sources.connectors import Connector
 from deskload.sources.saved_extracts import read_text_lines
 from deskload.sources.schemas import RUN_REQUESTS, TICKET_UPDATES
-from deskload.sources.tables import read_table, read_tickets, read_updates
+from deskload.sources.tables import Location, read_table, read_tickets, read_updates
 from deskload.streaming.feeds import after_stored_tickets, read_feed
 from deskload.streaming.job import StreamJob
 from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
 from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets
 
-MAINTAINED_TABLES = {"states": TicketStates, "extract": WeeklyExtract, "counts": WeekCounts}
+MAINTAINED_TABLES = {"states": TicketStates, "history": TicketHistory, "extract": WeeklyExtract, "counts": WeekCounts}
 TICKET_STREAMS = {"extract": LiveExtract, "daily-counts": LiveDailyCounts, "open-tickets": LiveOpenTickets}
 
 
@@ -75,14 +76,15 @@ def _requests(options: Namespace) -> DataFrame:
 def _backfill(options: Namespace) -> DataFrame:
     """store the scores of many past anchors"""
     run = Run(*_parameters(options), by_channel=options.channel)
-    extract = load_extract(build_session(), run, Locations(options.source, source_format=options.source_format))
+    source = Locations(_source(options), source_format=options.source_format, day_column=options.day_column)
+    extract = load_extract(build_session(), run, source)
     return backfill_anchors(extract, run.scorer, options.anchors, options.folder, run.estimator)
 
 
 def _update(options: Namespace) -> DataFrame:
     """bring a stored table up to date with the feed"""
     spark = build_session()
-    table = MAINTAINED_TABLES[options.table](spark, options.folder)
+    table = MAINTAINED_TABLES[options.table](spark, options.folder, options.buckets)
     return table.catch_up(_tickets(options), read_updates(spark, options.updates, options.source_format))
 
 
@@ -131,11 +133,36 @@ def _parameters(options: Namespace) -> tuple[Period, Estimator]:
 
 
 def _locations(options: Namespace) -> Locations:
-    return Locations(options.source, options.destination, options.snapshots, options.source_format)
+    destination = options.destination
+    if options.destination_format or options.destination_option:
+        tables = destination and f"{destination}/{{table}}"
+        destination = _connector(options.destination_format, options.destination_option, tables)
+    return Locations(
+        _source(options), destination, options.snapshots, options.source_format, day_column=options.day_column
+    )
+
+
+def _source(options: Namespace) -> Location:
+    if options.source_option:
+        return _connector(options.source_format, options.source_option, options.source)
+    if not options.source:
+        raise InvalidParameters("name the ticket table with --source or --source-option")
+    return options.source
+
+
+def _connector(file_format: str, settings: list[tuple[str, str]], path: str | None) -> Connector:
+    return Connector(file_format, dict(settings) | ({"path": path} if path else {}))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return name, value
 
 
 def _tickets(options: Namespace) -> DataFrame:
-    return read_tickets(build_session(), options.source, CHANNEL_FIELDS, options.source_format)
+    return read_tickets(build_session(), _source(options), CHANNEL_FIELDS, options.source_format)
 
 
 def _parser() -> ArgumentParser:
@@ -171,6 +198,7 @@ def _parser() -> ArgumentParser:
     update = add("update", _update, _source_options, _folder_option, _output_option)
     update.add_argument("table", choices=MAINTAINED_TABLES)
     update.add_argument("--updates", required=True, help="the stored feed: a path or a catalog name")
+    update.add_argument("--buckets", type=int, help="for a new table, into how many buckets to store it")
 
     live = (_feed_options, _folder_option, _output_option)
     tickets = add("live-tickets", _live_tickets, _stored_option, *live)
@@ -191,8 +219,14 @@ def _parser() -> ArgumentParser:
 
 
 def _source_options(command: ArgumentParser) -> None:
-    command.add_argument("--source", required=True, help="the ticket table: a path or a catalog name")
+    command.add_argument("--source", help="the ticket table: a path or a catalog name")
     command.add_argument("--source-format", default=Locations.source_format)
+    _settings_option(command, "--source-option", "an option of the source's format")
+    command.add_argument("--day-column", help="the column by which the source is partitioned into days of updated_at")
+
+
+def _settings_option(command: ArgumentParser, name: str, meaning: str) -> None:
+    command.add_argument(name, type=_setting, action="append", default=[], metavar="NAME=VALUE", help=meaning)
 
 
 def _scoring_options(command: ArgumentParser) -> None:
@@ -206,6 +240,8 @@ def _scoring_options(command: ArgumentParser) -> None:
 
 def _publishing_options(command: ArgumentParser) -> None:
     command.add_argument("--destination", help="the result tables' folder or catalog namespace")
+    command.add_argument("--destination-format", help="append through this Spark data source")
+    _settings_option(command, "--destination-option", "an option of that format; {table} stands for each table's name")
     command.add_argument("--snapshots", help="the folder of saved extracts for debug runs")
 
 

@@ -40,8 +40,6 @@ class Period:
             require_positive(name, getattr(self, name))
         if self.intervals < 2:
             raise InvalidParameters("the look-back must hold the current interval and at least one of history")
-        if self.lookback_days >= self.anchor.toordinal():
-            raise InvalidParameters("the look-back reaches beyond the start of the calendar")
 
     @property
     def intervals(self) -> int:

@@ -24,6 +24,11 @@ def week_start(day: str) -> str:
     return f"trunc({day}, 'week')"
 
 
+def days_before(day: date, days: int) -> date:
+    """The date so many ``days`` earlier, or the first date there is."""
+    return date.fromordinal(max(day.toordinal() - days, 1))
+
+
 def within(day: str, first: date, last: date) -> str:
     """Whether ``day`` lies in ``first..last``. Constant bounds let Spark push the test to the source."""
     return f"({day} >= {literal(first)} AND {day} <= {literal(last)})"

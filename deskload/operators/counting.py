@@ -8,16 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskload.frames import derive, summarise
-from deskload.functions.dates import age_in_days, bucket_of, closed_buckets_of, week_start, within
+from deskload.functions.dates import age_in_days, bucket_of, closed_buckets_of, days_before, week_start, within
 from deskload.functions.literals import all_present
 from deskload.functions.series import let
-from deskload.operators.extract import require_extract
+from deskload.operators.extract import partition_day, require_extract
 
 # Up to this many buckets, one aggregate per bucket is cheaper than a further shuffle.
 MAX_PIVOT_BUCKETS = 48
@@ -25,25 +25,36 @@ MAX_PIVOT_BUCKETS = 48
 
 @dataclass(frozen=True)
 class Calendar:
-    """The days ``first_day..last_day``, cut into buckets of ``width`` days from the end. Bucket 0 is the newest.
+    """The days of age ``0..oldest_age``, cut into buckets of ``width`` days. Bucket 0 is the newest.
 
+    Age 0 is ``lag`` days before the ``anchor``. Ages are integers, so a calendar may reach back further than dates do.
     Overlapping buckets also include the day before their first, so that a boundary day lies in two of them.
     """
 
-    first_day: date
-    last_day: date
+    anchor: date
+    oldest_age: int
     width: int
     overlapping: bool = False
+    lag: int = 0
 
     @classmethod
     def weeks(cls, last_day: date, count: int) -> Calendar:
         """``count`` separate weeks, the newest ending on ``last_day``."""
-        return cls(last_day - timedelta(days=7 * count - 1), last_day, 7)
+        return cls(last_day, 7 * count - 1, 7)
 
     @property
-    def oldest_age(self) -> int:
-        """Days from the first day to the last."""
-        return (self.last_day - self.first_day).days
+    def first_day(self) -> date:
+        """The oldest day, as far as dates go."""
+        return days_before(self.anchor, self.lag + self.oldest_age)
+
+    @property
+    def last_day(self) -> date:
+        """The newest day, as far as dates go."""
+        return days_before(self.anchor, self.lag)
+
+    def holds(self, day: str) -> str:
+        """Whether ``day`` is one of the calendar's days."""
+        return within(day, self.first_day, self.last_day) if self.lag < self.anchor.toordinal() else "false"
 
     @property
     def size(self) -> int:
@@ -51,9 +62,11 @@ class Calendar:
         return (self.oldest_age - self.overlapping) // self.width + 1
 
 
-def keep_days(extract: DataFrame, calendar: Calendar) -> DataFrame:
-    """The rows last updated on one of the calendar's days."""
-    return extract.where(within("updated", calendar.first_day, calendar.last_day))
+def keep_days(extract: DataFrame, *calendars: Calendar) -> DataFrame:
+    """The rows last updated on a day of one of the calendars."""
+    for day in ["updated", *partition_day(extract)]:
+        extract = extract.where(" OR ".join(calendar.holds(day) for calendar in calendars))
+    return extract
 
 
 def assign_buckets(extract: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -45,10 +44,9 @@ class DenseScorer(Scorer):
             raise InvalidParameters("a Student band needs a look-back of at least three intervals")
 
     def calendar(self, anchors: int = 1) -> Calendar:
-        period = self.period
-        first_day = period.anchor - timedelta(days=period.lookback_days + (anchors - 1) * period.interval_days)
-        last_day = period.anchor - timedelta(days=period.lookback_days % period.interval_days)
-        return Calendar(first_day, last_day, period.interval_days, overlapping=True)
+        period, width = self.period, self.period.interval_days
+        oldest_age = (period.intervals + anchors - 1) * width
+        return Calendar(period.anchor, oldest_age, width, overlapping=True, lag=period.lookback_days % width)
 
     def grid(self, extract: DataFrame) -> DataFrame:
         """The scored groups. They come from rows of any date, or long-idle agents would disappear."""
@@ -66,10 +64,10 @@ class DenseScorer(Scorer):
         observed = credits.unionByName(extract.select(*self.keys), allowMissingColumns=True)
         return fold_series(observed, self.keys, self.calendar().size)
 
-    def complete(self, observed: DataFrame) -> DataFrame:
-        """Extend ``observed_series`` to the whole grid."""
+    def complete(self, observed: DataFrame, spanning: DataFrame) -> DataFrame:
+        """Extend ``observed_series`` to the whole grid of the entities and dimension values in ``spanning``."""
         empty = f"array_repeat(CAST(NULL AS BIGINT), {self.calendar().size})"
-        return derive(self.grid(observed).join(observed, list(self.keys), "left"), counts=f"coalesce(counts, {empty})")
+        return derive(self.grid(spanning).join(observed, list(self.keys), "left"), counts=f"coalesce(counts, {empty})")
 
     def name_intervals(self, rows: DataFrame) -> DataFrame:
         """Describe each row's ``bucket`` as an interval, numbered from the oldest."""

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from deskload.config import FINISHED, STATUS_FIELDS
 from deskload.frames import SchemaMismatch, require_columns
 from deskload.functions.dates import day_of
-from deskload.functions.literals import one_of
+from deskload.functions.literals import one_of, quoted
+
+PARTITION_DAY = "_partition_day"
 
 
 def extract_tickets(
@@ -30,20 +32,28 @@ def project_fields(tickets: DataFrame, fields: Sequence[str | Column] | None = N
     """The id, the dates of creation and last update, and ``fields`` (by default the assignee and the status)."""
     fields = fields or STATUS_FIELDS
     require_columns(tickets, ["id", "created_at", "updated_at", *(name for name in fields if isinstance(name, str))])
-    created, updated = F.expr(f"{day_of('created_at')} AS created"), F.expr(f"{update_day(tickets)} AS updated")
-    extract = tickets.select("id", created, updated, *fields)
+    days = (F.expr(f"{day_of(f'{name}_at')} AS {name}") for name in ("created", "updated"))
+    extract = tickets.select("id", *days, *fields, *partition_day(tickets))
     if len(set(extract.columns)) < len(extract.columns):
         raise SchemaMismatch(f"the fields repeat a column: {extract.columns}")
     return extract
 
 
-def update_day(tickets: DataFrame) -> str:
-    """The day of each row's last update: the table's own date column ``updated`` if it has one.
+def partitioned_by_day(tickets: DataFrame, column: str) -> DataFrame:
+    """Declare that the table is partitioned by ``column``, the date of ``updated_at``.
 
-    A table partitioned by that column is then read for the scored days only. Spark cannot skip Parquet data by a
-    zone-less timestamp.
+    Filters on days then skip whole folders, which Spark cannot do by a zone-less timestamp. The column is used for
+    nothing else: the day on which a row counts always comes from ``updated_at``.
     """
-    return "updated" if ("updated", "date") in tickets.dtypes else day_of("updated_at")
+    require_columns(tickets, [column])
+    if (found := dict(tickets.dtypes)[column]) != "date":
+        raise SchemaMismatch(f"column {column} must be date, found {found}")
+    return tickets.withColumn(PARTITION_DAY, F.col(quoted(column)))
+
+
+def partition_day(rows: DataFrame) -> list[str]:
+    """The column that ``partitioned_by_day`` added, if it was called."""
+    return [PARTITION_DAY] if PARTITION_DAY in rows.columns else []
 
 
 def require_extract(extract: DataFrame, keys: Sequence[str]) -> None:

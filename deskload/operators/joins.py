@@ -7,13 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskload.frames import derive, shuffle_tasks, summarise
+from deskload.frames import derive, shuffle_tasks
 from deskload.functions.literals import listed, one_of, quoted
 
 # The most rows of a few fixed-width columns that are broadcast: some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 # How many of the most frequent keys are salted. Any other key holds less than one such share of the rows.
 SALTED_KEYS = 1_000
+ROW_HASH = "row_hash"
 
 
 def look_up(
@@ -34,21 +35,33 @@ def look_up(
     return dealt.join(copied, [key, "salt"], "left").drop("salt")
 
 
-def new_rows(batch: DataFrame, stored: DataFrame, sieve_words: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The distinct rows of a ``batch`` that the large table ``stored`` does not hold.
+def hashed(rows: DataFrame) -> DataFrame:
+    """The rows with a hash of all their columns, by which distinct rows spread evenly whatever values they share."""
+    return derive(rows, **{ROW_HASH: f"xxhash64({listed(rows.columns)})"})
 
-    The batch is folded into a Bloom filter of at most ``sieve_words`` rows, which is broadcast to the scan of the large
-    table. Only the rows that pass it are shuffled for the exact comparison. A larger batch merely lets more pass.
+
+def new_rows(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of a ``hashed`` batch that the large table ``stored`` does not hold.
+
+    If that is bucketed by the hash, it streams past the batch where it lies, neither shuffled nor sorted.
     """
-    fingerprint = f"xxhash64({listed(batch.columns)})"
-    word = f"pmod({fingerprint}, {sieve_words})"
-    bits = " | ".join(f"shiftleft(1L, CAST(shiftright({fingerprint}, {at}) & 63 AS INT))" for at in (40, 46, 52))
-    sieve = summarise(derive(batch, sieve_word=word), ["sieve_word"], sieve_bits=f"bit_or({bits})")
-    passes = F.expr(f"{word} = sieve_word AND (({bits}) & ~sieve_bits) = 0")
-    return missing_from(batch.distinct(), stored.join(F.broadcast(sieve), passes, "left_semi"), batch.columns)
+    these, those = (f"struct({', '.join(f'{side}.{quoted(c)}' for c in batch.columns)})" for side in ("these", "those"))
+    # An equality of the whole rows would become a second join key, which the buckets do not have.
+    same = F.expr(f"these.{ROW_HASH} = those.{ROW_HASH} AND {these} >= {those} AND {these} <= {those}")
+    known = stored.alias("these").join(batch.hint("shuffle_hash").alias("those"), same, "left_semi")
+    return batch.alias("these").join(known.hint("shuffle_hash").alias("those"), same, "left_anti")
 
 
 def missing_from(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``rows`` that equal no row of ``others`` in ``columns``."""
+    return _compare(rows, others, columns, "left_anti")
+
+
+def present_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``rows`` that equal some row of ``others`` in ``columns``."""
+    return _compare(rows, others.select(*columns).distinct(), columns, "left_semi")
+
+
+def _compare(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
     equal = " AND ".join(f"these.{name} <=> those.{name}" for name in map(quoted, columns))
-    return rows.alias("these").join(others.select(*columns).alias("those"), F.expr(equal), "left_anti")
+    return rows.alias("these").join(others.select(*columns).alias("those"), F.expr(equal), how)

@@ -123,11 +123,15 @@ class Scorer(ABC):
         rivals = rival_estimators(alpha)
         for estimator in rivals.values():
             self.check(estimator)
+        return self.side_by_side(self.evaluate(self.series(extract), list(rivals.values())), alpha)
+
+    def side_by_side(self, scores: DataFrame, alpha: float = DEFAULT_ALPHA) -> DataFrame:
+        """The comparison of ``compare``, from scores that name their ``estimator``."""
         totals = {
             column: f"avg(score_value) FILTER (WHERE estimator = {literal(estimator.name)})"
-            for column, estimator in rivals.items()
+            for column, estimator in rival_estimators(alpha).items()
         }
-        return summarise(self.evaluate(self.series(extract), list(rivals.values())), [self.entity], **totals)
+        return summarise(scores, [self.entity], **totals)
 
     def slide(self, series: DataFrame, anchors: int) -> DataFrame:
         """Cut a series over ``calendar(anchors)`` into the series of each ``anchor_date``."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
@@ -39,7 +38,7 @@ class SparseScorer(Scorer):
         if anchors > 1:
             self._require_whole_intervals()
         days = period.lookback_days + (anchors - 1) * period.interval_days
-        return Calendar(period.anchor - timedelta(days=days - 1), period.anchor, period.interval_days)
+        return Calendar(period.anchor, days - 1, period.interval_days)
 
     def split(self, series: DataFrame) -> DataFrame:
         history = "array_compact(slice(counts, 2, size(counts) - 1))"

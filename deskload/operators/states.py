@@ -1,4 +1,4 @@
-"""Each ticket's latest state, chosen by a total order so that repeats, batching and arrival order cannot change it."""
+"""The states of tickets, chosen by a total order so that repeats, batching and arrival order cannot change them."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from deskload.frames import require_columns, summarise
-from deskload.functions.literals import all_present, quoted
+from deskload.frames import derive, require_columns, summarise
+from deskload.functions.literals import all_present, listed, quoted
 
 STATE_COLUMNS = ("status", "assignee_id", "channel")
 
@@ -32,9 +32,29 @@ def latest_states(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> Da
     Rows without an id or a time are ignored. This is an aggregate rather than a window, so a ticket with very many rows
     is reduced to one per task before the shuffle.
     """
+    return _winners(rows, ["id"], columns)
+
+
+def states_over_time(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) -> DataFrame:
+    """Like ``latest_states``, but with one row for each moment at which a ticket was updated."""
+    return _winners(rows, ["id", "updated_at"], columns)
+
+
+def mark_periods(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mark each of the ``states_over_time`` that ``starts_period`` of equal ``columns``, and give it its ``valid_to``."""
+    state, next_start = f"struct({listed(columns)})", "lead(IF(starts_period, updated_at, NULL)) IGNORE NULLS"
+    in_order = "OVER (PARTITION BY id ORDER BY updated_at)"
+    return derive(
+        moments,
+        starts_period=f"NOT (lag({state}) {in_order} <=> {state})",
+        valid_to=f"IF(starts_period, {next_start} {in_order}, NULL)",
+    )
+
+
+def _winners(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     require_columns(rows, ["id", "updated_at", *columns])
     from_feed = "update_id" in rows.columns
     kept = ["updated_at", *columns, *(["update_id"] if from_feed else [])]
     usable = rows.where(all_present(["id", "updated_at"]))
-    winners = summarise(usable, ["id"], state=f"min({precedence(columns, from_feed)})")
+    winners = summarise(usable, keys, state=f"min({precedence(columns, from_feed)})")
     return winners.selectExpr("id", *(f"state.{quoted(name)}" for name in kept))

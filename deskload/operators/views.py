@@ -11,7 +11,7 @@ from deskload.frames import derive, require_columns, summarise
 from deskload.functions.dates import day_of
 from deskload.functions.literals import literal, one_of
 from deskload.operators.counting import Calendar
-from deskload.operators.extract import extract_tickets, keep_statuses, project_fields, update_day
+from deskload.operators.extract import extract_tickets, keep_statuses, partition_day, project_fields
 from deskload.operators.joins import look_up
 from deskload.operators.states import latest_states
 
@@ -37,7 +37,7 @@ def extract_latest_states(tickets: DataFrame, since: date) -> DataFrame:
 
     An older row can never outrank one from ``since`` on, so older rows are dropped before the shuffle.
     """
-    recent = tickets.where(f"{update_day(tickets)} >= {literal(since)}")
+    recent = tickets.where(" AND ".join(f"{day} >= {literal(since)}" for day in _update_days(tickets)))
     return derive(keep_statuses(latest_states(recent)), updated=day_of("updated_at"))
 
 
@@ -49,8 +49,12 @@ def extract_local_days(tickets: DataFrame, agents: DataFrame, calendar: Calendar
     slack = (roster.widest or 0) // MINUTES_PER_DAY + 1
     first = f"date_sub({literal(calendar.first_day)}, {slack})"
     last = f"date_add({literal(calendar.last_day)}, {slack})"
-    in_reach = f"{update_day(tickets)} >= {first} AND {update_day(tickets)} <= {last}"
+    in_reach = " AND ".join(f"{day} >= {first} AND {day} <= {last}" for day in _update_days(tickets))
     nearby = keep_statuses(tickets).where(in_reach).select(*SOURCE_COLUMNS, "assignee_id", "channel")
     local = "updated_at + make_dt_interval(0, 0, coalesce(utc_offset_minutes, 0))"
     shifted = derive(look_up(nearby, offsets, "assignee_id", roster.size), updated_at=local)
     return project_fields(shifted, CHANNEL_FIELDS)
+
+
+def _update_days(tickets: DataFrame) -> list[str]:
+    return [day_of("updated_at"), *partition_day(tickets)]

@@ -8,7 +8,7 @@ serves any number of periods on the spot.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from datetime import timedelta
 
@@ -16,22 +16,27 @@ from pyspark.sql import DataFrame
 
 from deskload.config import MEAN, Estimator, Period, require_positive
 from deskload.frames import derive, fan_out, summarise
-from deskload.functions.dates import bucket_of, closed_buckets_of, within
+from deskload.functions.dates import bucket_of, closed_buckets_of
 from deskload.functions.literals import all_present, literal
-from deskload.operators.counting import Calendar, fold_series
+from deskload.operators.counting import Calendar, fold_series, keep_days
 from deskload.operators.extract import require_extract
 from deskload.operators.scorer import Scorer
 
 
 def sweep(extract: DataFrame, scorer: Scorer, runs: Mapping[int, tuple[Period, Estimator]]) -> DataFrame:
     """The score detail of each run, under its ``run_id``. ``scorer`` supplies the kind of scoring and the keys."""
+    return score_variants(extract, scorer, ((run_id, *run) for run_id, run in runs.items())).drop("estimator")
+
+
+def score_variants(extract: DataFrame, scorer: Scorer, variants: Iterable[tuple[int, Period, Estimator]]) -> DataFrame:
+    """Like ``sweep``, but a run may come under several estimators, so the detail also names its ``estimator``."""
     settings: dict[Calendar, list[dict[str, object]]] = {}
-    for run_id, (period, estimator) in runs.items():
+    for run_id, period, estimator in variants:
         own = replace(scorer, period=period)
         settings.setdefault(own.calendar(), []).append({"run_id": run_id, **own.settings(estimator)})
     series = _series_per_calendar(extract, scorer, list(settings))
     bands = scorer.bands(series, f"{literal(list(settings.values()))}[calendar_no]")
-    return scorer.detail(derive(bands, run_id="CAST(run_id AS BIGINT)"), "run_id")
+    return scorer.detail(derive(bands, run_id="CAST(run_id AS BIGINT)"), "run_id", "estimator")
 
 
 def score_each_day(extract: DataFrame, scorer: Scorer, days: int, estimator: Estimator = MEAN) -> DataFrame:
@@ -65,10 +70,10 @@ def _series_per_calendar(extract: DataFrame, scorer: Scorer, calendars: Sequence
     aged = derive(spread, age="datediff(last_day, day)").where("day IS NULL OR (age >= 0 AND age <= oldest_age)")
     if calendars[0].overlapping:
         bucket = f"explode_outer(IF(day IS NULL, NULL, {closed_buckets_of('age', 'width', 'buckets')}))"
-        bucket_age = "(bucket + 1) * width"
+        bucket_age = "(bucket + 1L) * width"
     else:
         bucket = bucket_of("age", "width")
-        bucket_age = "least((bucket + 1) * width - 1, oldest_age)"
+        bucket_age = "least((bucket + 1L) * width - 1, oldest_age)"
     counted_before = f"datediff(last_day, previous_day) <= {bucket_age}"
     credits = derive(aged, bucket=bucket, ticket_count=f"IF({counted_before}, 0L, ticket_count)")
     series = fold_series(credits, [*keys, "calendar_no", "buckets"], max(c.size for c in calendars))
@@ -78,8 +83,7 @@ def _series_per_calendar(extract: DataFrame, scorer: Scorer, calendars: Sequence
 def _ticket_days(extract: DataFrame, keys: Sequence[str], calendars: Sequence[Calendar]) -> DataFrame:
     """Distinct tickets per group, ``day`` and the ``previous_day`` on which the same ticket was in the same group."""
     require_extract(extract, keys)
-    needed = " OR ".join(within("updated", c.first_day, c.last_day) for c in calendars)
-    rows = extract.where(all_present(keys)).where(needed)
+    rows = keep_days(extract.where(all_present(keys)), *calendars)
     # Collecting sets makes Spark sort, which is fastest when the leading key tells most rows apart.
     tickets = summarise(rows, ["id", *keys], days="sort_array(collect_set(updated))")
     visits = derive(tickets.selectExpr("*", "posexplode(days) AS (place, day)"), previous_day="get(days, place - 1)")

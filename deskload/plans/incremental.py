@@ -1,28 +1,30 @@
 """Tables that are built once from the stored tickets and then kept up to date from the feed, a batch at a time.
 
 For all of them the order of the batches is irrelevant, and applying a batch again, whole or in part, changes nothing.
+What they store is bucketed, so a batch shuffles only its own rows.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from deskload.config import CHANNEL_FIELDS
-from deskload.frames import derive, summarise
-from deskload.functions.dates import day_of, week_start, within
-from deskload.functions.literals import one_of
+from deskload.config import CHANNEL_FIELDS, FEED_COLUMNS
+from deskload.frames import derive, require_columns, summarise
+from deskload.functions.dates import day_of, week_start
+from deskload.functions.literals import listed, literal, one_of
 from deskload.operators.counting import assign_weeks
 from deskload.operators.extract import extract_tickets
-from deskload.operators.joins import new_rows
-from deskload.operators.states import latest_states
+from deskload.operators.joins import ROW_HASH, hashed, new_rows
+from deskload.operators.states import latest_states, mark_periods, states_over_time
+from deskload.sources.buckets import Buckets
 from deskload.sources.commits import CommitLog
 from deskload.sources.schemas import DATE, extract_schema
-from deskload.sources.storage import Folder
+from deskload.sources.storage import Folder, work_folder
 from deskload.sources.stored import KeyedTable
 
 FIRST_LOAD = "load"
@@ -31,20 +33,27 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def weekly_batches(updates: DataFrame) -> Iterator[tuple[str, DataFrame]]:
-    """The feed as one labelled batch per week of ``received_at``, oldest first.
+    """The feed as one labelled batch per week of ``received_at``, oldest first. The feed itself is read once.
 
-    The label holds the number of rows, so a week that has grown since it was last applied is a new batch.
+    A label holds a checksum of the week's rows, so a week with any other content is a new batch. It is a sum rather
+    than an exclusive or, in which repeated deliveries would cancel.
     """
-    received = day_of("received_at")
-    sizes = _rows_per_week(derive(updates, week_start=week_start(received)))
-    if None in sizes:
-        raise ValueError(f"{sizes[None]} feed entries have no received_at")
-    for monday, rows in sorted(sizes.items()):
-        yield f"{monday}_{rows}", updates.where(within(received, monday, monday + timedelta(days=6)))
+    require_columns(updates, FEED_COLUMNS)
+    spark = updates.sparkSession
+    entries = derive(updates.select(*FEED_COLUMNS), received_week=week_start(day_of("received_at")))
+    path = work_folder(spark, "feed-by-week")
+    entries.write.partitionBy("received_week").parquet(path)
+    staged = spark.read.schema(entries.schema).parquet(path)
+    checksum = f"sum(CAST(xxhash64(to_json(struct({listed(FEED_COLUMNS)})), updated_at) AS DECIMAL(38, 0)))"
+    checksums = dict(summarise(staged, ["received_week"], checksum=checksum).collect())
+    if None in checksums:
+        raise ValueError("some feed entries have no received_at")
+    for monday, total in sorted(checksums.items()):
+        yield f"{monday}_{total}", staged.where(f"received_week = {literal(monday)}").drop("received_week")
 
 
 class MaintainedTable(ABC):
-    """A stored table derived from ticket rows."""
+    """A stored table derived from ticket rows. Its number of ``buckets`` is fixed by the first write."""
 
     @abstractmethod
     def apply(self, rows: DataFrame, label: str) -> None:
@@ -65,96 +74,122 @@ class MaintainedTable(ABC):
 class TicketStates(MaintainedTable):
     """Each ticket's latest state. A state replaces the stored one only if it outranks it, so stale ones do no harm."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = KeyedTable(spark, path, ["id"], combine=latest_states)
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        self._table = KeyedTable(spark, path, ["id"], latest_states, buckets=Buckets(spark, path, "id", buckets))
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        if "update_id" not in rows.columns:
-            rows = derive(rows, update_id="CAST(NULL AS BIGINT)")
-        self._table.upsert(latest_states(rows), label)
+        self._table.upsert(latest_states(_as_feed(rows)), label)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
 
+class TicketHistory(MaintainedTable):
+    """Who held each ticket in which status, as periods from ``valid_from`` until ``valid_to`` (null for the last).
+
+    The winning row of every moment is stored, not just those that begin a period: a late row that splits a period needs
+    to know when the old state was next confirmed. A batch writes only the moments that it adds or whose period changes.
+    """
+
+    STATE = ("status", "assignee_id")
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
+        self._moments = KeyedTable(spark, path, ["id", "updated_at"], buckets=Buckets(spark, path, "id", buckets))
+
+    def apply(self, rows: DataFrame, label: str) -> None:
+        moments = states_over_time(_as_feed(rows), self.STATE)
+        if not self._moments.exists():
+            self._moments.upsert(mark_periods(moments, self.STATE), label)
+        elif not self._moments.has(label):
+            stored = self._moments.matching(moments.select("id"))
+            revised = states_over_time(moments.unionByName(stored.select(*moments.columns)), self.STATE)
+            self._moments.upsert(mark_periods(revised, self.STATE).subtract(stored), label)
+
+    def read(self) -> DataFrame:
+        starts = self._moments.read().where("starts_period")
+        return starts.selectExpr("id", "updated_at AS valid_from", "valid_to", *self.STATE)
+
+
 class WeeklyExtract(MaintainedTable):
     """The distinct rows of the extract, as plain Parquet with one folder per week.
 
-    A batch reads only the weeks it touches and adds the rows that they lack as new files.
+    A batch reads only the weeks it touches and appends the rows that they lack. After a stop, they lack fewer.
     """
 
     SCHEMA = StructType([StructField("week_start", DATE), *extract_schema(CHANNEL_FIELDS)])
+    FILE_SCHEMA = StructType([*extract_schema(CHANNEL_FIELDS), StructField(ROW_HASH, LongType())])
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self._spark, self._folder = spark, Folder(spark, path)
+        self._buckets = Buckets(spark, path, ROW_HASH, buckets)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        extract = derive(extract_tickets(rows, CHANNEL_FIELDS), week_start=week_start("updated"))
-        CommitLog(self._spark, self._folder / "_batches").commit(label, lambda staging: self._add(extract, staging))
-
-    def read(self) -> DataFrame:
-        return self._read(self._folder.path)
+        def append(receipt: str) -> None:
+            unseen = derive(self.unseen(rows), week_start=week_start("updated"))
+            self._buckets.append(unseen, self._folder.path, partition="week_start")
 
-    def _add(self, extract: DataFrame, staging: str) -> None:
-        """Write the missing rows aside and move them in. After a stop halfway, fewer rows are missing."""
-        self._unseen(extract).hint("rebalance", "week_start").write.partitionBy("week_start").parquet(staging)
-        staged = Folder(self._spark, staging)
-        for name in staged.find("week_start=*/part-*"):
-            self._folder.move(staged / name, name)
+        CommitLog(self._spark, self._folder / "_batches").commit(label, append)
 
-    def _unseen(self, extract: DataFrame) -> DataFrame:
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """What the extract of ``rows`` would add."""
+        extract = extract_tickets(rows, CHANNEL_FIELDS)
         stored_weeks = set(self._folder.find("week_start=*"))
-        weeks = _rows_per_week(extract) if stored_weeks else {}
+        weeks = _weeks(derive(extract, week_start=week_start("updated"))) if stored_weeks else []
         touched = sorted(stored_weeks & {f"week_start={week or NULL_PARTITION}" for week in weeks})
-        if not touched:
-            return extract.distinct()
-        return new_rows(extract, self._read(*(self._folder / name for name in touched)))
+        batch = self._buckets.deal(hashed(extract.distinct()))
+        return new_rows(batch, self._buckets.read(touched, self.FILE_SCHEMA)) if touched else batch
 
-    def _read(self, *paths: str) -> DataFrame:
-        reader = self._spark.read.schema(self.SCHEMA).option("basePath", self._folder.path)
-        return reader.parquet(*paths).select(*self.SCHEMA.names)
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self.SCHEMA).parquet(self._folder.path).select(*self.SCHEMA.names)
 
 
 class WeekCounts(MaintainedTable):
     """Distinct finished tickets per agent, status, channel and week.
 
-    A ledger of the tickets credited so far keeps the counts exact: a batch adds only its credits that are new.
+    A ledger of the tickets credited so far keeps the counts exact: a batch adds only its credits that are new, and
+    every entry of the ledger is added to the counts exactly once, if need be by the run after a stop.
     """
 
     CELL = (*CHANNEL_FIELDS, "week_start")
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
         self._spark = spark
         self._ledger = CommitLog(spark, f"{path}/ledger")
+        self._buckets = Buckets(spark, f"{path}/ledger", ROW_HASH, buckets)
         self._counts = KeyedTable(spark, f"{path}/counts", self.CELL, combine=self._add_up)
 
     def apply(self, rows: DataFrame, label: str) -> None:
-        if self._counts.has(label):
-            return
-        credits = assign_weeks(extract_tickets(rows, CHANNEL_FIELDS), CHANNEL_FIELDS).select(*self.CELL, "id")
-        # After a stop between the two writes, the ledger already says which credits this batch brought.
-        entry = self._ledger.commit(label, lambda path: self._record(credits, path))
-        added = self._spark.read.schema(credits.schema).parquet(entry)
-        self._counts.upsert(summarise(added, self.CELL, ticket_count="count(id)"), label)
+        # Sorted by week, so that later batches can skip the weeks that they do not touch.
+        self._ledger.commit(label, lambda path: self._buckets.append(self.unseen(rows), path, order=["week_start"]))
+        counted = self._counts.labels()
+        for entry in self._ledger.commits():
+            if entry.label not in counted:
+                added = self._spark.read.schema(self._credits(rows).schema).parquet(entry.path)
+                self._counts.upsert(summarise(added, self.CELL, ticket_count="count(id)"), entry.label)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """The credits of ``rows`` that the ledger lacks."""
+        credits = self._credits(rows)
+        batch = self._buckets.deal(hashed(credits.distinct()))
+        entries = [commit.path for commit in self._ledger.commits()]
+        if weeks := _weeks(credits) if entries else []:
+            return new_rows(batch, self._buckets.read(entries, batch.schema).where(one_of("week_start", weeks)))
+        return batch
 
     def read(self) -> DataFrame:
         return self._counts.read()
 
+    def _credits(self, rows: DataFrame) -> DataFrame:
+        return assign_weeks(extract_tickets(rows, CHANNEL_FIELDS), CHANNEL_FIELDS).select(*self.CELL, "id")
+
     def _add_up(self, counts: DataFrame) -> DataFrame:
         return summarise(counts, self.CELL, ticket_count="sum(ticket_count)")
 
-    def _record(self, credits: DataFrame, path: str) -> None:
-        """Write the credits that the ledger lacks, sorted by week so that later batches can skip untouched weeks."""
-        entries = [commit.path for commit in self._ledger.commits()]
-        weeks = _rows_per_week(credits) if entries else {}
-        if weeks:
-            known = self._spark.read.schema(credits.schema).parquet(*entries).where(one_of("week_start", weeks))
-            new = new_rows(credits, known)
-        else:
-            new = credits.distinct()
-        new.sortWithinPartitions("week_start").write.parquet(path)
+
+def _as_feed(rows: DataFrame) -> DataFrame:
+    return rows if "update_id" in rows.columns else derive(rows, update_id="CAST(NULL AS BIGINT)")
 
 
-def _rows_per_week(rows: DataFrame) -> dict[date | None, int]:
+def _weeks(rows: DataFrame) -> list[date | None]:
     """One entry per calendar week that occurs, however many rows there are."""
-    return dict(summarise(rows, ["week_start"], size="count(*)").collect())
+    return [row.week_start for row in rows.select("week_start").distinct().collect()]

@@ -1,4 +1,4 @@
-"""Working through a table of requested runs, one job each or all in one sweep.
+"""Working through a table of requested runs: carrying each out, or scoring them all into one table.
 
 Requests are job parameters rather than data: they are fetched a partition at a time and checked by the same code that
 checks a single run.
@@ -7,27 +7,29 @@ checks a single run.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
-from functools import reduce
-from itertools import batched
+from functools import partial, reduce
+from itertools import batched, chain
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from deskload.config import Estimator, InvalidParameters, Period
+from deskload.config import DEFAULT_ALPHA, Estimator, InvalidParameters, Period
 from deskload.frames import require_columns
-from deskload.operators.scorer import Scorer
-from deskload.operators.windows import sweep
-from deskload.plans.runs import PUBLISHED, Locations, Run, execute, load_extract
+from deskload.operators.scorer import Scorer, rival_estimators
+from deskload.operators.windows import score_variants, sweep
+from deskload.plans.runs import PUBLISHED, Locations, Run, append_detail, check_locations, load_extract, publish_totals
 from deskload.sources.commits import CommitLog
+from deskload.sources.storage import work_folder
 from deskload.sources.tables import is_path, local_table
 
 log = logging.getLogger(__name__)
 
-REJECTED = "rejected"
+REJECTED, FAILED = "rejected", "failed"
 PARAMETER_COLUMNS = ("anchor_date", "lookback_days", "interval_days", "use_median", "alpha", "run_id")
 MODE_COLUMNS = ("developer", "channel_flag", "research_flag", "debug_flag")
 REPORT_SCHEMA = "run_id BIGINT, outcome STRING, detail_table STRING, detail_rows BIGINT, total_rows BIGINT"
@@ -45,6 +47,24 @@ class RunReport(NamedTuple):
     total_rows: int = 0
 
 
+class Job(NamedTuple):
+    """A valid request and, once they have been computed, its scores under each of its estimators."""
+
+    run_id: int
+    run: Run
+    scores: DataFrame | None = None
+
+    @property
+    def alpha(self) -> float:
+        """The significance level of the Student band in a comparison."""
+        return self.run.estimator.alpha or DEFAULT_ALPHA
+
+    def variants(self) -> list[tuple[int, Period, Estimator]]:
+        """What has to be scored for this job."""
+        estimators = rival_estimators(self.alpha).values() if self.run.research else [self.run.estimator]
+        return [(self.run_id, self.run.period, estimator) for estimator in estimators]
+
+
 def requested_run(request: Row) -> Run:
     """The run that a request asks for. A switch is on whenever it holds any text, even '0'."""
     return Run(
@@ -59,27 +79,29 @@ def requested_run(request: Row) -> Run:
 def run_requests(requests: DataFrame, locations: Locations, reviews: str, at_once: int = 4) -> DataFrame:
     """Carry out every valid request, ``at_once`` at a time, and report on each request.
 
-    An invalid request is rejected without holding up the others. Runs that publish nothing leave their results under
+    Runs on the same extract are counted together, in one pass over it. An invalid request is rejected, and a run that
+    breaks is reported as failed, without holding up the others. Runs that publish nothing leave their results under
     ``reviews``. A destination folder takes each request once, so the table can safely be worked through again.
     """
     require_columns(requests, PARAMETER_COLUMNS + MODE_COLUMNS)
     spark = requests.sparkSession
     reports: list[RunReport] = []
-    started: list[Future[RunReport]] = []
+    by_extract: dict[tuple[bool, bool], list[Job]] = defaultdict(list)
+    for request in requests.toLocalIterator():
+        try:
+            run = requested_run(request)
+        except InvalidParameters as error:
+            log.warning("request %s is rejected: %s", request.run_id, error)
+            reports.append(RunReport(request.run_id, REJECTED))
+        else:
+            check_locations(run, locations)
+            by_extract[run.by_channel, run.debug].append(Job(request.run_id, run))
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(at_once) as pool:
-        for request in requests.toLocalIterator():
-            try:
-                run = requested_run(request)
-            except InvalidParameters as error:
-                log.warning("request %s is rejected: %s", request.run_id, error)
-                reports.append(RunReport(request.run_id, REJECTED))
-                continue
-            if run.debug:
-                # Snapshots are saved from this thread alone, so that two runs never save the same one.
-                load_extract(spark, run, locations)
-            carry_out = inheritable_thread_target(spark)(_carry_out)
-            started.append(pool.submit(carry_out, spark, request.run_id, run, locations, reviews))
-    reports.extend(future.result() for future in started)
+        jobs = chain.from_iterable(pool.map(in_session(partial(_score, spark, locations)), by_extract.values()))
+        # Other stores may not take two appends to one table at a time.
+        each = pool.map if is_path(locations.destination) else map
+        reports += each(in_session(partial(_deliver, spark, locations, reviews)), jobs)
     return local_table(spark, reports, REPORT_SCHEMA)
 
 
@@ -109,10 +131,40 @@ def _usable(requests: DataFrame, scorer: Scorer) -> Iterator[tuple[int, tuple[Pe
             yield request.run_id, (period, estimator)
 
 
-def _carry_out(spark: SparkSession, run_id: int, run: Run, locations: Locations, reviews: str) -> RunReport:
-    name = f"request{run_id}"
-    scores = execute(spark, run, locations, name if is_path(locations.destination or "") else None)
-    if run.mode == PUBLISHED:
-        return RunReport(run_id, PUBLISHED, locations.detail_table(run), scores.detail.count(), scores.totals.count())
-    CommitLog(spark, f"{reviews}/{name}").commit(run.mode, scores.main.write.parquet)
-    return RunReport(run_id, run.mode)
+def _score(spark: SparkSession, locations: Locations, jobs: Sequence[Job]) -> list[Job]:
+    """Score jobs that share an extract, as many to a pass as it holds."""
+    return [job for some in batched(jobs, RUNS_PER_PASS) for job in _score_in_one_pass(spark, locations, some)]
+
+
+def _score_in_one_pass(spark: SparkSession, locations: Locations, jobs: Sequence[Job]) -> list[Job]:
+    """If the pass breaks, each half is tried by itself, until the jobs to blame are left without scores."""
+    try:
+        run, path = jobs[0].run, work_folder(spark, "requested")
+        variants = chain.from_iterable(map(Job.variants, jobs))
+        scores = score_variants(load_extract(spark, run, locations), run.scorer, variants)
+        scores.hint("rebalance", "run_id").write.partitionBy("run_id").parquet(path)
+    except Exception:
+        log.exception("requests %s could not be scored", [job.run_id for job in jobs])
+        if len(jobs) == 1:
+            return list(jobs)
+        halves = (jobs[: len(jobs) // 2], jobs[len(jobs) // 2 :])
+        return [job for half in halves for job in _score_in_one_pass(spark, locations, half)]
+    stored = spark.read.schema(scores.schema).parquet(path)
+    return [job._replace(scores=stored.where(f"run_id = {job.run_id}").drop("run_id")) for job in jobs]
+
+
+def _deliver(spark: SparkSession, locations: Locations, reviews: str, job: Job) -> RunReport:
+    if job.scores is None:
+        return RunReport(job.run_id, FAILED)
+    run, name, detail = job.run, f"request{job.run_id}", job.scores.drop("estimator")
+    try:
+        if run.mode != PUBLISHED:
+            result = run.scorer.side_by_side(job.scores, job.alpha) if run.research else detail
+            CommitLog(spark, f"{reviews}/{name}").commit(run.mode, result.write.parquet)
+            return RunReport(job.run_id, run.mode)
+        once = name if is_path(locations.destination) else None
+        stored = publish_totals(append_detail(detail, run, locations, once), run, locations, once)
+        return RunReport(job.run_id, PUBLISHED, locations.detail_table(run), stored.detail.count(), stored.totals.count())
+    except Exception:
+        log.exception("the scores of request %s could not be stored", job.run_id)
+        return RunReport(job.run_id, FAILED)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deskload.config import DEFAULT_ALPHA, FINISHED, MEAN, STUDENT, Estimator, InvalidParameters, Period
 from deskload.operators.dense import DenseScorer
-from deskload.operators.extract import extract_tickets
+from deskload.operators.extract import extract_tickets, partitioned_by_day
 from deskload.operators.scorer import Scorer, total_scores
 from deskload.operators.sparse import SparseScorer
 from deskload.sources.results import append_result, check_destination
 from deskload.sources.saved_extracts import snapshot_extract
-from deskload.sources.tables import read_tickets
+from deskload.sources.tables import Location, read_tickets
 
 # The usual result tables: one detail table per scorer, and the totals that both share.
 STATUS_TABLE = "score_result_status"
@@ -65,15 +65,19 @@ class Run:
 
 @dataclass(frozen=True)
 class Locations:
-    """Where runs read and write. ``source`` and ``destination`` are paths or catalog names."""
+    """Where runs read and write. ``source`` and ``destination`` are paths, catalog names or connectors.
 
-    source: str
-    destination: str | None = None
+    If the source is partitioned by the date of ``updated_at``, naming that ``day_column`` lets runs skip folders.
+    """
+
+    source: Location
+    destination: Location | None = None
     snapshots: str | None = None
     source_format: str = "parquet"
     status_table: str = STATUS_TABLE
     channel_table: str = CHANNEL_TABLE
     total_table: str = TOTAL_TABLE
+    day_column: str | None = None
 
     def detail_table(self, run: Run) -> str:
         """The table that takes a run's detail."""
@@ -94,8 +98,8 @@ class Scores(NamedTuple):
 
 def score_and_publish(
     spark: SparkSession,
-    source: str,
-    destination: str,
+    source: Location,
+    destination: Location,
     anchor: date,
     lookback_days: int,
     interval_days: int,
@@ -113,9 +117,7 @@ def score_and_publish(
 def execute(spark: SparkSession, run: Run, locations: Locations, run_id: str | None = None) -> Scores:
     """Carry out a run. Repeating a publishing run with the same ``run_id`` writes only what is still missing."""
     if run.mode == PUBLISHED:
-        detail = publish_detail(spark, run, locations, run_id)
-        # The totals come from the stored detail, so the two agree even if the source changes before a restart.
-        return Scores(detail, _append(total_scores(detail), locations.total_table, run, locations, run_id))
+        return publish_totals(publish_detail(spark, run, locations, run_id), run, locations, run_id)
     return score_extract(load_extract(spark, run, locations), run.scorer, run.estimator, run.research)
 
 
@@ -129,23 +131,40 @@ def score_extract(extract: DataFrame, scorer: Scorer, estimator: Estimator, rese
 
 def publish_detail(spark: SparkSession, run: Run, locations: Locations, run_id: str | None = None) -> DataFrame:
     """The first of a publishing run's two writes. Returns the detail as stored."""
-    for table in (locations.detail_table(run), locations.total_table):
-        check_destination(locations.destination, table, run_id)
-    detail = run.scorer.score(load_extract(spark, run, locations), run.estimator)
+    check_locations(run, locations, run_id)
+    return append_detail(run.scorer.score(load_extract(spark, run, locations), run.estimator), run, locations, run_id)
+
+
+def append_detail(detail: DataFrame, run: Run, locations: Locations, run_id: str | None) -> DataFrame:
+    """Append a run's detail to its table, and return it as stored."""
     return _append(detail, locations.detail_table(run), run, locations, run_id)
 
 
+def publish_totals(detail: DataFrame, run: Run, locations: Locations, run_id: str | None) -> Scores:
+    """The second write. It works from the stored detail, so the two agree even if the source changes before a restart."""
+    return Scores(detail, _append(total_scores(detail), locations.total_table, run, locations, run_id))
+
+
+def check_locations(run: Run, locations: Locations, run_id: str | None = None) -> None:
+    """Refuse locations that lack what the run needs."""
+    if run.debug and not locations.snapshots:
+        raise InvalidParameters("a debug run needs a snapshot folder")
+    if run.mode == PUBLISHED:
+        for table in (locations.detail_table(run), locations.total_table):
+            check_destination(locations.destination, table, run_id)
+
+
 def load_extract(spark: SparkSession, run: Run, locations: Locations) -> DataFrame:
     """The finished tickets with the fields that the run's scorer needs, through a snapshot for a debug run."""
     fields = run.scorer.keys
 
-    def from_source() -> DataFrame:
-        return extract_tickets(read_tickets(spark, locations.source, fields, locations.source_format), fields)
+    def from_source(day_column: str | None = None) -> DataFrame:
+        tickets = read_tickets(spark, locations.source, fields, locations.source_format)
+        return extract_tickets(partitioned_by_day(tickets, day_column) if day_column else tickets, fields)
 
     if not run.debug:
-        return from_source()
-    if not locations.snapshots:
-        raise InvalidParameters("a debug run needs a snapshot folder")
+        return from_source(locations.day_column)
+    check_locations(run, locations)
     return snapshot_extract(spark, locations.snapshots, fields, from_source)
 
 

@@ -166,3 +166,15 @@ halving AS (
            stride / 2, step + 1
     FROM halving WHERE step < 64)
 SELECT assignee_id, history_median, clip_width, centre AS huber_centre FROM halving WHERE step = 64"""
+
+AGENT_WORK_SHIFTS = f"""
+WITH paused AS (
+    SELECT *, epoch_us(updated_at) - lag(epoch_us(updated_at)) OVER (PARTITION BY assignee_id ORDER BY updated_at) AS gap
+    FROM tickets WHERE assignee_id IS NOT NULL AND updated_at IS NOT NULL),
+numbered AS (
+    SELECT *, count(*) FILTER (WHERE gap > 8 * 3.6e9) OVER (PARTITION BY assignee_id ORDER BY updated_at) AS shift
+    FROM paused)
+SELECT assignee_id, min(updated_at) AS shift_start, max(updated_at) AS shift_end, count(DISTINCT id) AS touched_count,
+       count(DISTINCT id) FILTER (WHERE {IS_FINISHED}) AS finished_count,
+       max(gap) FILTER (WHERE gap > 8 * 3.6e9) / 3.6e9 AS rest_hours
+FROM numbered GROUP BY assignee_id, shift"""

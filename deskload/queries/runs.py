@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskload.frames import summarise
@@ -12,11 +14,14 @@ from deskload.plans.requests import run_requests
 from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, Locations, Run
 from deskload.queries import desk
 from deskload.queries.desk import BY_CHANNEL, BY_STATUS, DEVELOPER, PERIOD, WEEKS_PER_QUARTER
+from deskload.sources.connectors import Connector
+from deskload.sources.csv_files import READ_OPTIONS
 from deskload.sources.results import read_result
 from deskload.sources.storage import work_folder
 
 # Saved extracts are scored under whatever statuses they hold.
 BY_SAVED_STATUS = DenseScorer(PERIOD)
+JSON_EXPORT = {"timestampNTZFormat": "dd.MM.yyyy HH:mm:ss.SSSSSS", "ignoreNullFields": "false", "mode": "FAILFAST"}
 
 
 def score_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +58,22 @@ def publish_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_result(spark, places.destination, TOTAL_TABLE).join(sizes, "assignee_id", "left")
 
 
+def publish_through_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two channel runs from a JSON export into semicolon-separated tables. Returns each detail row with its total."""
+    folder = work_folder(spark, "outside")
+    source = Connector("json", {**JSON_EXPORT, "path": f"{folder}/tickets"})
+    source.append(desk.tickets(spark, data_dir))
+    # CSV reads empty text as null, unless null has a spelling of its own that no text shares.
+    dialect = {**READ_OPTIONS, "sep": ";", "nullValue": f"null-{uuid.uuid4().hex}"}
+    places = Locations(source, Connector("csv", {**dialect, "path": f"{folder}/results/{{table}}"}))
+    for developer in ("first", "second"):
+        stored = runs.execute(spark, Run(PERIOD, developer=developer, by_channel=True), places)
+    detail = read_result(spark, places.destination, CHANNEL_TABLE, stored.detail.schema)
+    totals = read_result(spark, places.destination, TOTAL_TABLE, stored.totals.schema)
+    both = detail.join(totals.withColumnRenamed("score_value", "total_score"), ["assignee_id", "developer"])
+    return both.select(*detail.columns[:-1], "total_score", "developer")
+
+
 def estimator_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The research run: each agent's status total under the mean, the median and a 95% Student band."""
     return runs.execute(spark, Run(PERIOD, research=True), _source(data_dir)).totals

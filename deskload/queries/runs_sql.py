@@ -24,6 +24,10 @@ PUBLISH_SHARED_TOTALS = f"""
 SELECT *, unnest(['by_status', 'by_status']) AS developer FROM ({ASSIGNEE_TOTAL})
 UNION ALL SELECT *, 'by_channel' FROM ({ASSIGNEE_TOTAL_CHANNEL})"""
 
+PUBLISH_THROUGH_CONNECTORS = f"""
+SELECT *, avg(score_value) OVER (PARTITION BY assignee_id) AS total_score, unnest(['first', 'second']) AS developer
+FROM ({SCORE_BY_STATUS_CHANNEL})"""
+
 PUBLISH_RESUME = f"""{sparse()}
 SELECT assignee_id, avg(score_value) AS score_value, 'nightly' AS developer, count(*) AS detail_rows
 FROM scores GROUP BY assignee_id"""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskload.config import CHANNEL_FIELDS, FEED_COLUMNS, SOURCE_COLUMNS, Period
 from deskload.operators.extract import extract_tickets
 from deskload.operators.sparse import SparseScorer
-from deskload.plans.incremental import MaintainedTable, TicketStates, WeekCounts, WeeklyExtract
+from deskload.plans.incremental import MaintainedTable, TicketHistory, TicketStates, WeekCounts, WeeklyExtract
 from deskload.plans.restatement import RestatedScores
 from deskload.queries import desk
 from deskload.queries.desk import ANCHOR, BY_CHANNEL, BY_STATUS
@@ -28,6 +28,11 @@ def merge_ticket_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _catch_up(spark, data_dir, TicketStates(spark, work_folder(spark, "states")))
 
 
+def ticket_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who held each ticket in which status and when, after the feed's late rows have corrected the periods."""
+    return _catch_up(spark, data_dir, TicketHistory(spark, work_folder(spark, "history")))
+
+
 def refresh_extract_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract stored by week, after merging the feed into the weeks that it touches."""
     return _catch_up(spark, data_dir, WeeklyExtract(spark, work_folder(spark, "weekly-extract")))

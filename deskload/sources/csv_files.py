@@ -23,6 +23,8 @@ FILE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+READ_OPTIONS = {**FILE_OPTIONS, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"}
+
 # A file with line breaks in its values cannot be split between tasks, so each is kept to a modest size.
 ROWS_PER_FILE = 1_000_000
 
@@ -34,5 +36,4 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Load CSV files. A header that contradicts ``schema``, or a value that does not fit it, is an error."""
-    reader = spark.read.schema(schema).options(**FILE_OPTIONS, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path)
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)

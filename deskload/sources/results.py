@@ -5,16 +5,15 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
+from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
 
 from deskload.config import InvalidParameters
 from deskload.frames import SchemaMismatch, derive
 from deskload.functions.literals import literal, quoted
-from deskload.sources.commits import CommitLog, require_safe_name
+from deskload.sources.commits import CommitLog, finished_below, require_safe_name
+from deskload.sources.connectors import Connector
 from deskload.sources.storage import Folder, materialize
-from deskload.sources.tables import is_path
-
-RECEIPTS = "_runs"
+from deskload.sources.tables import Location, is_path
 
 
 def normalize_types(result: DataFrame) -> DataFrame:
@@ -29,11 +28,13 @@ def stamp_developer(result: DataFrame, developer: str | None) -> DataFrame:
     return derive(result.drop("developer"), developer=f"CAST({literal(developer)} AS STRING)")
 
 
-def check_destination(destination: str, table: str, run_id: str | None = None) -> None:
+def check_destination(destination: Location | None, table: str, run_id: str | None = None) -> None:
     """Refuse names that ``append_result`` could not write to."""
     require_safe_name(table)
     if not destination:
         raise InvalidParameters("a destination is required")
+    if isinstance(destination, Connector):
+        destination.table(table)
     if run_id is not None:
         require_safe_name(run_id)
         if not is_path(destination):
@@ -41,53 +42,54 @@ def check_destination(destination: str, table: str, run_id: str | None = None) -
 
 
 def append_result(
-    result: DataFrame, destination: str, table: str, developer: str | None, run_id: str | None = None
+    result: DataFrame, destination: Location, table: str, developer: str | None, run_id: str | None = None
 ) -> DataFrame:
     """Append ``result`` to ``table``, creating the table if needed, and return the rows as they were stored.
 
-    ``destination`` is a folder of Parquet tables or a catalog namespace. Earlier rows always stay, so running twice
-    appends twice. With a ``run_id``, a table takes that run's rows exactly once however often the call is repeated.
+    ``destination`` is a folder of Parquet tables, a catalog namespace or a connector. Earlier rows always stay, so
+    running twice appends twice. With a ``run_id``, a table in a folder takes that run's rows exactly once however often
+    the call is repeated.
     """
     check_destination(destination, table, run_id)
     rows = stamp_developer(normalize_types(result), developer)
     if is_path(destination):
-        return _append_files(rows, Folder(rows.sparkSession, destination), table, run_id or uuid.uuid4().hex)
-    return _append_to_catalog(rows, f"{destination}.{quoted(table)}")
+        return _append_files(rows, Folder(rows.sparkSession, f"{destination}/{table}"), run_id or uuid.uuid4().hex)
+    # Elsewhere the rows are fixed first, since they cannot be told apart later.
+    stored = materialize(rows, "result")
+    if isinstance(destination, Connector):
+        destination.table(table).append(stored)
+    else:
+        _append_to_catalog(stored, f"{destination}.{quoted(table)}")
+    return stored
 
 
-def read_result(spark: SparkSession, destination: str, table: str) -> DataFrame:
-    """Everything that has been appended to ``table``."""
-    if is_path(destination):
-        return spark.read.parquet(f"{destination}/{table}")
-    return spark.table(f"{destination}.{quoted(table)}")
+def read_result(spark: SparkSession, destination: Location, table: str, schema: StructType | None = None) -> DataFrame:
+    """Everything that has been appended to ``table``. A connector whose format stores no types needs a ``schema``."""
+    if isinstance(destination, Connector):
+        return destination.table(table).read(spark, schema)
+    if not is_path(destination):
+        return spark.table(f"{destination}.{quoted(table)}")
+    if runs := finished_below(Folder(spark, f"{destination}/{table}")):
+        return spark.read.parquet(*runs)
+    raise FileNotFoundError(f"nothing has been appended to {destination}/{table}")
 
 
-def _append_files(rows: DataFrame, destination: Folder, table: str, run_id: str) -> DataFrame:
-    """Write the rows beside the table, then move the files in.
-
-    The emptied staging folder stays as the run's receipt: a restart finds it and moves only what is left. The table is
-    a plain Parquet folder, and separate runs can append to it at the same time.
-    """
+def _append_files(rows: DataFrame, table: Folder, run_id: str) -> DataFrame:
+    """Write the rows once, into their run's own folder. One marker makes them visible, so no file is ever moved."""
     spark = rows.sparkSession
-    if earlier := destination.find(f"{table}/*part-00000-*.parquet"):
-        _check_same_columns(rows, spark.read.parquet(destination / earlier[0]), table)
-    receipts = CommitLog(spark, destination / f"{RECEIPTS}/{run_id}")
-    staged = Folder(spark, receipts.commit(table, rows.write.parquet))
-    for name in staged.find("part-*"):
-        destination.move(staged / name, f"{table}/{run_id}+{name}")
-    return spark.read.schema(rows.schema).option("pathGlobFilter", f"{run_id}+*").parquet(destination / table)
+    if earlier := finished_below(table):
+        _check_same_columns(rows, spark.read.parquet(earlier[0]), table.path)
+    return spark.read.schema(rows.schema).parquet(CommitLog(spark, table / run_id).commit("rows", rows.write.parquet))
 
 
-def _append_to_catalog(rows: DataFrame, name: str) -> DataFrame:
-    """Insert into the table, whatever its format. The rows are fixed first, since they cannot be told apart later."""
+def _append_to_catalog(rows: DataFrame, name: str) -> None:
+    """Insert into the table, whatever its format."""
     spark = rows.sparkSession
-    stored = materialize(rows, "result")
     if spark.catalog.tableExists(name):
         _check_same_columns(rows, spark.table(name), name)
-        stored.select(*map(quoted, spark.table(name).columns)).write.insertInto(name)
+        rows.select(*map(quoted, spark.table(name).columns)).write.insertInto(name)
     else:
-        stored.write.saveAsTable(name, mode="append")
-    return stored
+        rows.write.saveAsTable(name, mode="append")
 
 
 def _check_same_columns(rows: DataFrame, earlier: DataFrame, table: str) -> None:

@@ -24,10 +24,15 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def full_path(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toString()
+
     @property
     def uri(self) -> str:
-        """The full address of the folder, which means the same on every machine."""
-        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+        """The full path with its special characters escaped, for libraries other than Spark."""
+        return self._hadoop_path(self.full_path).toUri().toASCIIString()
 
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order; none if the folder does not exist."""
@@ -48,12 +53,9 @@ class Folder:
             if content:
                 file.write(content)
 
-    def move(self, source: str, name: str) -> None:
-        """Move the file at the path ``source`` to ``name``, creating the folders on the way."""
-        target = self._hadoop_path(self / name)
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._hadoop_path(source), target):
-            raise OSError(f"could not move {source} to {self / name}")
+    def size(self) -> int:
+        """The bytes of all the files below the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._hadoop_path(self / pattern)) or []

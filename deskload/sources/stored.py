@@ -8,26 +8,31 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deskload.frames import derive
 from deskload.functions.literals import listed, quoted
+from deskload.operators.joins import present_in
+from deskload.sources.buckets import Buckets
 from deskload.sources.commits import Commit, CommitLog
 from deskload.sources.storage import Folder
 
 WHOLE, CHANGES = "whole", "changes"
 # After this many upserts the table is written whole again, which bounds the work of reading it.
 MAX_PENDING_CHANGES = 16
+# The number of the commit that a row was read from.
+LAYER = "CAST(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1) AS BIGINT)"
 
 
 class KeyedTable:
     """A table with one row per key. An upsert writes only its own rows, and reading merges them with the older ones.
 
     Of two rows with the same key the later one wins, unless ``combine`` is given to reduce them to one in another way.
-    A write that repeats the ``label`` of an earlier one is skipped.
+    A write that repeats the ``label`` of an earlier one is skipped. With ``buckets`` on a key column, merging takes no
+    shuffle. A key is removed by upserting a row that fails the condition ``live``.
     """
 
     def __init__(
@@ -37,9 +42,11 @@ class KeyedTable:
         key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame] | None = None,
         max_pending: int = MAX_PENDING_CHANGES,
+        buckets: Buckets | None = None,
+        live: str = "true",
     ) -> None:
         self._spark, self._path, self._key = spark, path, key
-        self._combine, self._max_pending = combine, max_pending
+        self._combine, self._max_pending, self._buckets, self._live = combine, max_pending, buckets, live
         self._log = CommitLog(spark, path)
         self._schema: StructType | None = None
 
@@ -51,6 +58,10 @@ class KeyedTable:
         """Whether a write with this label has been completed."""
         return self._commit_of(label) is not None
 
+    def labels(self) -> set[str]:
+        """The labels of all completed writes."""
+        return {commit.label.rpartition(".")[0] for commit in self._log.commits()}
+
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._write(rows, label, WHOLE)
@@ -64,30 +75,62 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows. A key occurs once per write at most, so merging cannot be skewed."""
-        paths = [commit.path for commit in self._live_commits()]
-        if not paths:
-            raise FileNotFoundError(f"nothing has been stored in {self._path}")
-        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
-        reader = self._spark.read.schema(self._schema)
-        if len(paths) == 1:
-            return reader.parquet(*paths)
-        if self._combine:
-            return self._combine(reader.parquet(*paths))
-        layers = reduce(DataFrame.union, (derive(reader.parquet(path), layer=str(no)) for no, path in enumerate(paths)))
-        newest_first = f"PARTITION BY {listed(self._key)} ORDER BY layer DESC"
-        return derive(layers, layer=f"row_number() OVER ({newest_first})").where("layer = 1").drop("layer")
+        commits = self._live_commits()
+        return self._merged(self._versions(commits), len(commits))
+
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted`` in its columns. Only their keys are merged."""
+        commits, columns = self._live_commits(), wanted.columns
+        versions = self._versions(commits)
+        hits = present_in(versions, wanted, columns)
+        if set(columns) <= set(self._key):
+            return self._merged(hits, len(commits))
+        return present_in(self._merged(present_in(versions, hits, self._key), len(commits)), wanted, columns)
+
+    def written(self, label: str) -> DataFrame:
+        """The rows of one completed write."""
+        return self._versions([self._commit_of(label)]).drop("layer")
 
     def superseded(self) -> list[str]:
         """Patterns of the data files that are no longer read, for a retention policy to clear."""
         live = self._live_commits()
         return [f"{commit.path}/part-*" for commit in self._log.commits() if commit not in live]
 
+    def _versions(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
+            raise FileNotFoundError(f"nothing has been stored in {self._path}")
+        paths = [commit.path for commit in commits]
+        self._schema = self._schema or self._spark.read.parquet(self._sample_in(paths[0])).schema
+        files = self._buckets.read(paths, self._schema) if self._buckets else self._read_plain(paths)
+        return derive(files, layer=LAYER)
+
+    def _read_plain(self, paths: Sequence[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def _merged(self, versions: DataFrame, layers: int) -> DataFrame:
+        if layers > 1 and self._combine:
+            versions = self._combine(versions.drop("layer"))
+        elif layers > 1:
+            newest_first = f"PARTITION BY {listed(self._key)} ORDER BY layer DESC"
+            versions = derive(versions, layer=f"row_number() OVER ({newest_first})").where("layer = 1")
+        return versions.drop("layer").where(self._live)
+
     def _write(self, rows: DataFrame, label: str | None, kind: str) -> None:
         if label is None or not self.has(label):
-            self._log.commit(f"{label or uuid.uuid4().hex}.{kind}", rows.write.parquet)
+            write = partial(self._write_bucketed, rows) if self._buckets else rows.write.parquet
+            self._log.commit(f"{label or uuid.uuid4().hex}.{kind}", write)
             if kind == WHOLE:
                 self._schema = rows.schema
 
+    def _write_bucketed(self, rows: DataFrame, path: str) -> None:
+        self._buckets.append(rows, path)
+        if not Folder(self._spark, path).count("part-*"):
+            rows.where("false").write.parquet(f"{path}/_empty/schema")
+
+    def _sample_in(self, path: str) -> str:
+        """Where a commit's schema can be read. A bucketed write of no rows leaves no file of its own."""
+        return path if Folder(self._spark, path).count("part-*") else f"{path}/_empty/schema"
+
     def _commit_of(self, label: str) -> Commit | None:
         return next((commit for commit in self._log.commits() if commit.label.rpartition(".")[0] == label), None)
 

@@ -1,4 +1,4 @@
-"""Reading input tables from files or from the catalog, under a declared schema."""
+"""Reading input tables from files, the catalog or any connector, under a declared schema."""
 
 from __future__ import annotations
 
@@ -11,7 +11,9 @@ from pyspark.sql.types import StructType
 
 from deskload.config import FEED_COLUMNS, SOURCE_COLUMNS
 from deskload.frames import SchemaMismatch, require_columns
-from deskload.sources.csv_files import read_csv
+from deskload.functions.literals import all_present
+from deskload.sources.connectors import Connector
+from deskload.sources.csv_files import READ_OPTIONS
 from deskload.sources.schemas import TICKET_UPDATES, TICKETS
 
 # Stored types that are accepted in place of a declared one.
@@ -21,41 +23,43 @@ COMPATIBLE_TYPES = {
     "double": ("float",),
     "timestamp_ntz": ("timestamp",),
 }
+# The formats that store no types, with the options for reading a plain path of each.
+TEXT_FORMATS = {"csv": READ_OPTIONS, "json": {"mode": "FAILFAST"}}
 
+type Location = str | Connector
 
-def is_path(location: str) -> bool:
-    """Locations with a slash are paths or URIs; all others are names in the catalog."""
-    return "/" in location
+
+def is_path(location: Location | None) -> bool:
+    """Texts with a slash are paths or URIs; all others are names in the catalog."""
+    return isinstance(location, str) and "/" in location
 
 
 def read_table(
-    spark: SparkSession, source: str, schema: StructType, required: Iterable[str], file_format: str = "parquet"
+    spark: SparkSession, source: Location, schema: StructType, required: Iterable[str], file_format: str = "parquet"
 ) -> DataFrame:
     """Read ``source`` with the types of ``schema``, failing at once if a ``required`` column is absent or mistyped.
 
-    Reading under a declared schema would fill an absent column with nulls and score nobody, so the stored schema is
-    checked first. CSV and JSON have none to check. Columns that are not declared keep their stored type.
+    Reading under a declared schema would fill an absent column with nulls and score nobody, so the stored columns are
+    checked first. Where the format stores types, columns that are not declared keep theirs. A path is in ``file_format``.
     """
-    if is_path(source) and file_format == "csv":
-        return read_csv(spark, source, schema)
-    if is_path(source) and file_format == "json":
-        return spark.read.schema(schema).json(source, mode="FAILFAST")
-    stored = spark.read.load(source, file_format) if is_path(source) else spark.table(source)
+    if is_path(source):
+        source = Connector(file_format, {**TEXT_FORMATS.get(file_format, {}), "path": source})
+    if isinstance(source, Connector) and source.format.lower() in TEXT_FORMATS:
+        return _read_text(spark, source, schema, required)
+    stored = source.read(spark) if isinstance(source, Connector) else spark.table(source)
     check_schema(stored, schema, required)
     declared = StructType([schema[f.name] if _fits(stored, schema, f.name) else f for f in stored.schema])
-    if is_path(source) and declared.simpleString() == stored.schema.simpleString():
-        return spark.read.load(source, file_format, schema=declared)
-    return stored.to(declared)
+    return stored if declared == stored.schema else stored.to(declared)
 
 
 def read_tickets(
-    spark: SparkSession, source: str, fields: Sequence[str] = (), file_format: str = "parquet"
+    spark: SparkSession, source: Location, fields: Sequence[str] = (), file_format: str = "parquet"
 ) -> DataFrame:
     """Read a ticket table that must hold the id, both times, the status and ``fields``."""
     return read_table(spark, source, TICKETS, [*SOURCE_COLUMNS, *fields], file_format)
 
 
-def read_updates(spark: SparkSession, source: str, file_format: str = "parquet") -> DataFrame:
+def read_updates(spark: SparkSession, source: Location, file_format: str = "parquet") -> DataFrame:
     """Read a stored update feed."""
     return read_table(spark, source, TICKET_UPDATES, FEED_COLUMNS, file_format)
 
@@ -77,6 +81,18 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
     return spark.createDataFrame(table, struct)
 
 
+def _read_text(spark: SparkSession, source: Connector, schema: StructType, required: Iterable[str]) -> DataFrame:
+    """One complete row shows that the columns are there. Only if there is none are the stored names looked up."""
+    rows, required = source.read(spark, schema), list(required)
+    require_columns(rows, required)
+    if required and rows.where(all_present(required)).isEmpty() and not rows.isEmpty():
+        stored = source.read(spark)
+        # Spark numbers the columns of a CSV file that has no header.
+        if stored.columns[:1] != ["_c0"]:
+            require_columns(stored, required)
+    return rows
+
+
 def _fits(rows: DataFrame, schema: StructType, name: str) -> bool:
     if name not in schema.names:
         return False

@@ -14,14 +14,21 @@ from deskload.sources.tables import read_table
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 ANY_AGE = "36500d"
-DATA_FILES = "*.parquet"
+# A stored table is replayed in batches of at most this much per core, however large it is.
+BATCH_BYTES_PER_CORE = 512 << 20
 
 
-def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
+) -> DataFrame:
     """Stream the files in the folder ``path``, or the one file at ``path``, with a declared schema."""
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxBytesPerTrigger": bytes_per_batch}
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.options(**{name: limit for name, limit in limits.items() if limit})
     if Folder(spark, path).is_file():
         # Spark streams a single file only when it is named by a pattern.
         parent, slash, name = path.rpartition("/")
@@ -38,13 +45,16 @@ def after_stored_tickets(feed: DataFrame, path: str) -> DataFrame:
 def replay_table(
     spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], batches: int = 3
 ) -> DataFrame:
-    """Stream ``columns`` of the Parquet table stored at ``path``, in about ``batches`` batches.
+    """Stream ``columns`` of the Parquet table at ``path``, partitioned or not, in about ``batches`` batches or more.
 
-    A batch takes whole files, so a table of fewer files than that is first copied into several.
+    The table is read where it lies. But a batch takes whole files, so a table that fits into one batch and has fewer
+    files than ``batches`` is first cut into that many.
     """
     rows = read_table(spark, path, schema, columns).select(*columns)
-    if Folder(spark, path).count(DATA_FILES) < batches:
-        path = work_folder(spark, "feed")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-    files = Folder(spark, path).count(DATA_FILES)
-    return read_feed(spark, path, schema, max(files // batches, 1)).select(*columns)
+    largest_batch = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    size = Folder(spark, path).size()
+    if size > largest_batch or len(rows.inputFiles()) >= batches:
+        return read_feed(spark, path, schema, bytes_per_batch=min(size // batches, largest_batch)).select(*columns)
+    pieces = Folder(spark, work_folder(spark, "feed"))
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces.path)
+    return read_feed(spark, pieces.path, schema, max(pieces.count("part-*") // batches, 1)).select(*columns)

@@ -7,7 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from deskload.config import CHANNEL_FIELDS, MEAN, Estimator, InvalidParameters, Period
-from deskload.functions.literals import literal
+from deskload.frames import derive
+from deskload.functions.literals import literal, quoted
 from deskload.operators.counting import assign_weeks, count_tickets
 from deskload.operators.dense import DenseScorer
 from deskload.operators.extract import extract_tickets
@@ -21,19 +22,18 @@ from deskload.streaming.job import TableJob
 class LiveStatusScores(TableJob):
     """The dense scorer's detail and totals, brought up to date after each batch.
 
-    A status seen for the first time adds a group to every agent, so each batch stores the whole tables. They hold one
-    row per group, however many tickets there are.
+    A batch rescores and writes only the agents in it. The exception is a status seen for the first time, which adds a
+    group to every agent.
     """
 
-    output_mode = "complete"
-    accumulates = False
-
     def __init__(self, spark: SparkSession, folder: str, scorer: DenseScorer, estimator: Estimator = MEAN) -> None:
         super().__init__(spark, folder, "series", scorer.keys)
         scorer.check(estimator)
         self.scorer, self.estimator = scorer, estimator
         self.detail = KeyedTable(spark, f"{folder}/detail", scorer.keys)
         self.totals = KeyedTable(spark, f"{folder}/totals", [scorer.entity])
+        # The dimension values seen so far, as groups without an entity.
+        self._values = KeyedTable(spark, f"{folder}/values", scorer.keys)
 
     def parameters(self) -> tuple:
         return self.scorer, self.estimator
@@ -42,10 +42,19 @@ class LiveStatusScores(TableJob):
         return self.scorer.observed_series(extract_tickets(rows, self.scorer.keys))
 
     def follow_up(self, label: str) -> None:
-        scorer = self.scorer
-        series = scorer.complete(self.table.read())
-        self.detail.replace(scorer.detail(scorer.evaluate(series, [self.estimator])), label)
-        self.totals.replace(total_scores(self.detail.read(), scorer.entity), label)
+        scorer, entity = self.scorer, quoted(self.scorer.entity)
+        changed = self.table.written(label).select(*scorer.keys)
+        values = fresh = derive(changed, **{scorer.entity: f"IF(false, {entity}, NULL)"}).distinct()
+        if self._values.exists():
+            fresh, values = missing_from(values, self._values.read(), scorer.keys), self._values.read()
+        if grown := not fresh.isEmpty():
+            changed, values = self.table.read().select(*scorer.keys), values.union(fresh).distinct()
+        series = scorer.complete(self.table.matching(changed.select(entity)), values.union(changed))
+        self.detail.upsert(scorer.detail(scorer.evaluate(series, [self.estimator])), label)
+        self.totals.upsert(total_scores(self.detail.written(label), scorer.entity), label)
+        if grown:
+            # Stored last, so that a replayed batch still finds its values new.
+            self._values.replace(values, label)
 
     def read(self) -> DataFrame:
         return self.detail.read()

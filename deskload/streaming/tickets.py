@@ -9,12 +9,13 @@ from pyspark.sql.types import StructType
 from deskload.config import CHANNEL_FIELDS, UNFINISHED
 from deskload.frames import derive, summarise
 from deskload.functions.dates import day_of
-from deskload.functions.literals import all_present
+from deskload.functions.literals import all_present, one_of
 from deskload.operators.counting import credit_tickets, thin_copies
-from deskload.operators.extract import extract_tickets, keep_statuses
-from deskload.operators.joins import missing_from
+from deskload.operators.extract import extract_tickets
 from deskload.operators.states import latest_states
+from deskload.sources.buckets import Buckets
 from deskload.sources.schemas import TICKET_UPDATES, extract_schema
+from deskload.sources.storage import materialize
 from deskload.sources.stored import KeyedTable
 from deskload.streaming.job import StreamJob, TableJob
 
@@ -63,30 +64,45 @@ class LiveDailyCounts(TableJob):
 class LiveOpenTickets(TableJob):
     """Each agent's unfinished tickets. Give it the stored tickets and the feed as one stream.
 
-    The counts are taken afresh from a table of just the open tickets, since the oldest update of an agent cannot be
-    adjusted when a ticket leaves them. A batch therefore costs its own size plus the backlog, not the whole history.
+    A batch writes only the tickets that it opens, changes or finishes, and the counts of the agents who had or have
+    one of them. Those are recounted from the open tickets, since an oldest update cannot be adjusted when it leaves.
     """
 
     accumulates = False
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder, "states", ["id"])
-        self.open_tickets = KeyedTable(spark, f"{folder}/open", ["id"])
-        self.counts = KeyedTable(spark, f"{folder}/counts", ["assignee_id"])
+        by_id = Buckets(spark, f"{folder}/open", "id")
+        self.open_tickets = KeyedTable(spark, f"{folder}/open", ["id"], buckets=by_id, live="is_open")
+        self.counts = KeyedTable(spark, f"{folder}/counts", ["assignee_id"], live="open_count > 0")
 
     def aggregate(self, rows: DataFrame) -> DataFrame:
         return latest_states(rows, ["status", "assignee_id"])
 
     def follow_up(self, label: str) -> None:
-        changed = self.table.read()
-        still_open = keep_statuses(changed, UNFINISHED).select("id", "assignee_id", "updated_at")
+        if self.open_tickets.has(label):
+            return
+        is_open = f"coalesce({one_of('status', UNFINISHED)}, false) AS is_open"
+        states = self.table.read().selectExpr("id", "assignee_id", "updated_at", is_open)
+        changes = recounted = states.where("is_open")
         if self.open_tickets.exists():
-            still_open = missing_from(self.open_tickets.read(), changed, ["id"]).unionByName(still_open)
-        self.open_tickets.replace(still_open, label)
-        counts = summarise(
-            self.open_tickets.read(), ["assignee_id"], open_count="count(*)", oldest_update="min(updated_at)"
-        )
-        self.counts.replace(counts, label)
+            changes, recounted = self._changes(states)
+        measures = {"open_count": "count_if(is_open)", "oldest_update": "min(updated_at) FILTER (WHERE is_open)"}
+        self.counts.upsert(summarise(recounted, ["assignee_id"], **measures), label)
+        # Stored last, so that a replayed batch still sees who held its tickets before.
+        self.open_tickets.upsert(changes, label)
+
+    def _changes(self, states: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The states that alter the backlog; and all tickets of their agents, with those that were lost as not open."""
+        ticket = "struct(assignee_id, updated_at)"
+        before = self.open_tickets.matching(states.select("id")).selectExpr("id", f"{ticket} AS before")
+        moves = states.join(before, "id", "left").where(f"NOT (IF(is_open, {ticket}, NULL) <=> before)")
+        moves = materialize(moves, "moves")
+        lost = moves.where("before IS NOT NULL").selectExpr("id", "before.*", "false AS is_open")
+        changes = moves.drop("before")
+        touched = changes.where("is_open").union(lost)
+        unchanged = self.open_tickets.matching(touched.select("assignee_id")).join(changes, "id", "left_anti")
+        return changes, touched.unionByName(unchanged)
 
     def read(self) -> DataFrame:
         return self.counts.read()

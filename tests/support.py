@@ -95,6 +95,19 @@ def plan_of(result) -> str:
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
+def scans_behind_shuffles(result) -> list[str]:
+    """The locations of the file scans whose rows reach an exchange in the plan of a DataFrame."""
+
+    def below(node, shuffled):
+        if node.nodeName().startswith("Scan parquet"):
+            return [node.relation().location().rootPaths().toString()] if shuffled else []
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        return [scan for child in children for scan in below(child, shuffled or "Exchange" in node.nodeName())]
+
+    plan = result._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan, False)
+
+
 def files_under(folder) -> dict[str, int]:
     """Every file below ``folder`` with its time of last change."""
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

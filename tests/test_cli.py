@@ -73,6 +73,13 @@ def test_run_publishes_and_shows_its_detail(spark, run, tmp_path, capsys):
     assert "count_last_period" in capsys.readouterr().out
 
 
+def test_run_reads_and_writes_through_formats_with_options(run, tmp_path):
+    source = "--source-option path=@/tickets.parquet"
+    destination = "--destination @/to --destination-format csv --destination-option sep=;"
+    run(f"run {source} {destination} --anchor 2018-04-01 --channel --developer me")
+    assert [part.read_text() for part in (tmp_path / "to" / TOTAL_TABLE).glob("part-*")] == ["1;1.0;me\n"]
+
+
 def test_replay_scores_a_file_saved_with_a_row_index(spark, run, tmp_path):
     # Made-up lines; the last one is cut short on purpose.
     lines = [",id,created,updated,assignee_id,status", "0,5,2018-03-30,2018-03-31,7.0,closed", "1,6,2018-03-30"]

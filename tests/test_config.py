@@ -25,7 +25,6 @@ ANCHOR = date(2018, 4, 1)
         (ANCHOR, 63.0, 7),
         (ANCHOR, 63, True),
         (ANCHOR, 13, 7),
-        (ANCHOR, 2**31 - 1, 7),
     ],
 )
 def test_invalid_period_is_refused(arguments):

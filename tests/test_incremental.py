@@ -8,21 +8,39 @@ from pathlib import Path
 import pytest
 
 from deskload import Period, SparseScorer, extract_tickets
-from deskload.plans.incremental import TicketStates, WeekCounts, WeeklyExtract, weekly_batches
+from deskload.plans.incremental import TicketHistory, TicketStates, WeekCounts, WeeklyExtract, weekly_batches
 from deskload.plans.restatement import RestatedScores
 from deskload.queries import desk, updates_sql
 from deskload.sources.schemas import TICKET_UPDATES
 from deskload.sources.storage import Folder
-from tests.support import Stop, assert_same_rows, files_under, frame, run_sql, stop_at_call, ticket, tuples
+from deskload.sources.stored import KeyedTable
+from tests.support import (
+    Stop,
+    assert_same_rows,
+    files_under,
+    frame,
+    run_sql,
+    scans_behind_shuffles,
+    stop_at_call,
+    ticket,
+    tuples,
+)
 
 ANCHOR = date(2018, 4, 1)
 
 
+def feed(spark, *ids):
+    """One entry per id, all received in the same week."""
+    entries = [ticket(no, ANCHOR, update_id=no, received_at=datetime(2018, 4, 2 + no)) for no in ids]
+    return frame(spark, entries, TICKET_UPDATES)
+
+
 @pytest.mark.parametrize(
     ("kind", "stop", "statement"),
     [
         pytest.param(TicketStates, ("touch", 1), updates_sql.MERGE_TICKET_UPDATES, id="states"),
-        pytest.param(WeeklyExtract, ("move", 2), updates_sql.REFRESH_EXTRACT_WEEKS, id="extract"),
+        pytest.param(TicketHistory, ("touch", 1), updates_sql.TICKET_STATE_HISTORY, id="history"),
+        pytest.param(WeeklyExtract, ("touch", 1), updates_sql.REFRESH_EXTRACT_WEEKS, id="extract"),
         pytest.param(WeekCounts, ("touch", 2), updates_sql.INCREMENTAL_WEEK_COUNTS, id="counts"),
     ],
 )
@@ -51,6 +69,54 @@ def test_a_week_that_has_grown_is_applied_again(spark, tmp_path):
     assert table.catch_up(frame(spark, []), frame(spark, entries, TICKET_UPDATES)).count() == 2
 
 
+@pytest.mark.parametrize("kind", [TicketStates, TicketHistory, WeeklyExtract, WeekCounts])
+def test_two_deliveries_of_one_week_and_size_both_land(spark, tmp_path, kind):
+    for delivery in (feed(spark, 2, 2), feed(spark, 3, 3)):
+        table = kind(spark, str(tmp_path), buckets=2).catch_up(frame(spark, []), delivery)
+    assert sum(getattr(row, "ticket_count", 1) for row in table.collect()) == 2
+
+
+def test_credits_recorded_before_a_stop_are_counted_though_the_feed_has_grown(spark, tmp_path):
+    with stop_at_call(KeyedTable, "upsert", 2), pytest.raises(Stop):
+        WeekCounts(spark, str(tmp_path)).catch_up(frame(spark, []), feed(spark, 1, 2, 3))
+    counts = WeekCounts(spark, str(tmp_path)).catch_up(frame(spark, []), feed(spark, 1, 2, 3, 4))
+    assert tuples(counts.select("ticket_count")) == [(4,)]
+
+
+def test_no_batch_reads_the_raw_feed(spark, awkward_dir):
+    batches = [batch for _, batch in weekly_batches(desk.updates(spark, awkward_dir))]
+    assert len(batches) > 1
+    assert not [file for batch in batches for file in batch.inputFiles() if awkward_dir in file]
+
+
+@pytest.mark.parametrize("kind", [TicketStates, TicketHistory, WeeklyExtract, WeekCounts])
+def test_what_is_stored_is_never_shuffled(spark, tmp_path, configure, kind):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    folder, tables = str(tmp_path / "stored here"), spark.catalog.listTables()
+    for no in (1, 2):
+        table = kind(spark, folder, buckets=2 + no)
+        table.apply(feed(spark, no), f"batch{no}")
+    step = table.unseen(feed(spark, 2, 3)) if hasattr(table, "unseen") else table.read()
+    assert any("stored" in file for file in step.inputFiles())
+    assert scans_behind_shuffles(step) == [] != scans_behind_shuffles(step.repartition(5))
+    assert step.count() == (1 if hasattr(table, "unseen") else 2)
+    assert spark.catalog.listTables() == tables
+
+
+def test_late_rows_split_move_and_join_periods(spark, tmp_path):
+    def state(day, status, update_id=None):
+        return ticket(1, datetime(2018, 3, day), status=status, update_id=update_id)
+
+    def periods_after(*rows):
+        history.apply(frame(spark, list(rows), TICKET_UPDATES), str(rows[0]["update_id"]))
+        return [(start.day, end and end.day, status) for _, start, end, status, _ in tuples(history.read())]
+
+    history = TicketHistory(spark, str(tmp_path), buckets=2)
+    assert periods_after(state(2, "open"), state(6, "open"), state(8, None)) == [(2, 8, "open"), (8, None, None)]
+    assert periods_after(state(4, "hold", 1)) == [(2, 4, "open"), (4, 6, "hold"), (6, 8, "open"), (8, None, None)]
+    assert periods_after(state(4, "open", 2), state(7, None, 3)) == [(2, 7, "open"), (7, None, None)]
+
+
 def test_only_weeks_with_new_rows_are_written(spark, tmp_path):
     stored = [ticket(1, date(2018, 3, 14)), ticket(2, date(2018, 3, 21)), ticket(3, ANCHOR), ticket(4, None)]
     table = WeeklyExtract(spark, str(tmp_path))

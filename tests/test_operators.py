@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from deskload import SchemaMismatch, extract_tickets
 from deskload.operators.grid import key_grid
 from deskload.operators.hierarchy import unit_sums
-from deskload.operators.joins import look_up, new_rows
+from deskload.operators.joins import hashed, look_up, new_rows
 from deskload.operators.states import latest_states
 from deskload.sources.schemas import TICKET_UPDATES
 from deskload.sources.tables import local_table
@@ -65,14 +65,14 @@ def test_look_up_is_the_same_broadcast_and_salted(spark, configure, max_broadcas
 def test_new_rows_are_distinct_and_null_equals_null(spark):
     rows = [(1, "a"), (1, "a"), (1, None), (None, None), (2, "")]
     stored = local_table(spark, [(1, None), (None, None), (2, None)], "x BIGINT, y STRING")
-    new = new_rows(local_table(spark, rows, "x BIGINT, y STRING"), stored)
-    assert tuples(new) == [(1, "a"), (2, "")]
+    new = new_rows(hashed(local_table(spark, rows, "x BIGINT, y STRING").distinct()), hashed(stored))
+    assert tuples(new.select("x", "y")) == [(1, "a"), (2, "")]
 
 
-@pytest.mark.parametrize("sieve_words", [1, 100, 100_000])
-def test_new_rows_are_exact_however_full_the_sieve_is(spark, sieve_words):
-    new = new_rows(spark.range(0, 6000, 2), spark.range(0, 9000, 3), sieve_words)
-    assert tuples(new) == [(no,) for no in range(0, 6000, 2) if no % 3]
+@pytest.mark.parametrize("hashes", [1, 100, 100_000])
+def test_new_rows_are_exact_however_many_hashes_collide(spark, hashes):
+    batch, stored = (spark.range(0, 3000 * step, step).selectExpr("id", f"id % {hashes} AS row_hash") for step in (2, 3))
+    assert tuples(new_rows(batch, stored).select("id")) == [(no,) for no in range(0, 6000, 2) if no % 3]
 
 
 def test_latest_state_settles_each_kind_of_tie(spark):

@@ -7,7 +7,12 @@ from datetime import date
 
 import pytest
 
-from deskload.queries import analysis, estimates, extracts, runs, scores
+from deskload import Locations, Run
+from deskload.models.effort import finished_durations
+from deskload.operators.extract import partitioned_by_day
+from deskload.operators.views import extract_latest_states
+from deskload.plans.runs import load_extract
+from deskload.queries import analysis, desk, estimates, extracts, runs, scores
 from tests.support import frame, plan_of, ticket, tuples
 
 
@@ -31,12 +36,29 @@ def test_a_source_partitioned_by_day_is_read_for_the_scored_days_only(spark, tmp
     rows = frame(spark, [ticket(1, date(2018, 4, 1)), ticket(2, date(2017, 1, 1)), ticket(3, None)])
     by_day = rows.selectExpr("*", "DATE(updated_at) AS updated")
     by_day.write.partitionBy("updated").parquet(str(tmp_path / "tickets.parquet"))
-    for query in (scores.score_by_status_channel, scores.score_latest_state):
-        detail = query(spark, str(tmp_path))
+    source = Locations(str(tmp_path / "tickets.parquet"), day_column="updated")
+    latest = extract_latest_states(partitioned_by_day(desk.tickets(spark, str(tmp_path)), "updated"), date(2018, 1, 29))
+    plain = desk.BY_CHANNEL.score(load_extract(spark, Run(desk.PERIOD, by_channel=True), source))
+    for detail in (plain, desk.BY_CHANNEL.score(latest)):
         assert re.search(r"PartitionFilters: .*>= 2018-01-29", plan_of(detail))
         assert tuples(detail) == [(1, "closed", "email", 1, 0.0, 0.0, 2)]
 
 
+def test_an_undeclared_column_named_updated_changes_nothing(spark, tmp_path):
+    rows = frame(spark, [ticket(1, date(2018, 3, 28))]).selectExpr("*", "DATE'2020-01-01' AS updated")
+    rows.write.parquet(str(tmp_path / "tickets.parquet"))
+    assert extracts.ticket_extract(spark, str(tmp_path)).first().updated == date(2018, 3, 28)
+    for query in (scores.score_by_status_channel, scores.score_latest_state):
+        assert tuples(query(spark, str(tmp_path))) == [(1, "closed", "email", 1, 0.0, 0.0, 2)]
+
+
+def test_no_text_enters_the_shuffle_of_the_effort_model(spark, sample_dir):
+    plan = plan_of(finished_durations(desk.tickets(spark, sample_dir)))
+    heavy_steps = re.findall(r"^\(\d+\) (?:Exchange|Sort|SortAggregate)\n(?:.+\n)+", plan, re.MULTILINE)
+    assert "description" in plan and heavy_steps
+    assert not [step for step in heavy_steps if "description" in step or "subject" in step]
+
+
 def test_channel_scores_take_one_narrow_scan_and_two_shuffles(spark, sample_dir):
     plan = plan_of(scores.score_by_status_channel_median_student(spark, sample_dir))
     group = {"assignee_id", "status", "channel"}

@@ -5,10 +5,12 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from deskload import (
+    MEDIAN_STUDENT,
     DenseScorer,
     InvalidParameters,
     Locations,
@@ -22,9 +24,9 @@ from deskload import (
     score_and_publish,
 )
 from deskload.plans.backfill import backfill_anchors, backfill_history
-from deskload.plans.requests import run_requests
-from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, publish_detail
-from deskload.queries import scores, scores_sql
+from deskload.plans.requests import run_requests, sweep_requests
+from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, load_extract, publish_detail
+from deskload.queries import desk, scores, scores_sql
 from deskload.sources.schemas import RUN_REQUESTS
 from deskload.sources.storage import Folder
 from tests.support import Stop, assert_same_rows, files_under, frame, run_sql, stop_at_call, ticket, tuples, write_table
@@ -128,6 +130,43 @@ def test_requests_share_snapshots_tag_their_rows_and_publish_once(spark, places,
     assert "score_value_Student" in spark.read.parquet(str(tmp_path / "reviews" / "request4" / "*")).columns
 
 
+def test_requests_on_one_extract_share_a_pass_and_equal_single_runs(spark, awkward_dir, tmp_path):
+    places = Locations(desk.table_path(awkward_dir, "tickets"), str(tmp_path / "results"))
+    usual = {"anchor_date": ANCHOR, "lookback_days": 63, "interval_days": 7}
+    other = {"run_id": 2, "developer": "other", "lookback_days": 30, "use_median": True, "alpha": 0.05}
+    rows = [usual | {"run_id": 1}, usual | other, usual | {"run_id": 3, "research_flag": "1"}]
+    with patch("deskload.plans.requests.load_extract", side_effect=load_extract) as loads:
+        run_requests(frame(spark, rows, RUN_REQUESTS), places, str(tmp_path / "reviews"))
+    assert loads.call_count == 1
+    extract = desk.status_extract(spark, awkward_dir)
+    published = read_result(spark, places.destination, STATUS_TABLE).where("developer = 'other'").drop("developer")
+    assert_same_rows(published, DenseScorer(Period(ANCHOR, 30)).score(extract, MEDIAN_STUDENT))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "reviews/request3/*")), DenseScorer(PERIOD).compare(extract))
+
+
+def test_runs_that_break_leave_the_others_and_their_report(spark, tmp_path):
+    frame(spark, TICKETS).drop("channel").write.parquet(str(tmp_path / "narrow"))
+    (tmp_path / "reviews").write_text("a file where a folder should be")
+    usual = {"anchor_date": ANCHOR, "lookback_days": 63, "interval_days": 7}
+    switches = [{"channel_flag": "1"}, {"channel_flag": "1"}, {"research_flag": "1"}, {}]
+    requests = frame(spark, [usual | own | {"run_id": no} for no, own in enumerate(switches)], RUN_REQUESTS)
+    places = Locations(str(tmp_path / "narrow"), str(tmp_path / "results"))
+    report = tuples(run_requests(requests, places, str(tmp_path / "reviews")))
+    assert report == [*((no, "failed", None, 0, 0) for no in range(3)), (3, "published", STATUS_TABLE, 4, 2)]
+
+
+def test_a_look_back_may_reach_before_the_first_date(spark):
+    # The status scorer ignores the days left over, so that in the last two its intervals end before any ticket.
+    periods = [(900_000, 100_000), (999_999, 100_000), (2**31 - 1, 1_000_000_000)]
+    usual = [{"run_id": no, "anchor_date": ANCHOR} for no in range(3)]
+    rows = [own | {"lookback_days": days, "interval_days": width} for own, (days, width) in zip(usual, periods)]
+    extract = extract_tickets(frame(spark, TICKETS[:2]), SparseScorer(PERIOD).keys)
+    for kind, counts in ((SparseScorer, [2, 2, 2]), (DenseScorer, [2, 0, 0])):
+        swept = sweep_requests(frame(spark, rows, RUN_REQUESTS), extract, kind(PERIOD))
+        assert tuples(swept.select("run_id", "count_last_period")) == list(enumerate(counts))
+        assert [kind(Period(ANCHOR, *period)).score(extract).first().count_last_period for period in periods] == counts
+
+
 def test_a_sweep_of_more_runs_than_one_pass_holds_loses_none(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr("deskload.plans.requests.RUNS_PER_PASS", 3)
     expected = run_sql(awkward_dir, scores_sql.CHANNEL_PARAMETER_SWEEP)

@@ -14,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from deskload import InvalidParameters, Period, SchemaMismatch, append_result, read_result, read_tickets
+from deskload import Connector, InvalidParameters, Period, SchemaMismatch, append_result, read_result, read_tickets
 from deskload.plans.replay import load_saved_lines, load_saved_rows
 from deskload.plans.validation import validate_tickets
 from deskload.sources.commits import CommitLog
@@ -25,7 +25,7 @@ from deskload.sources.sorted_table import SortedTable
 from deskload.sources.storage import Folder, work_folder
 from deskload.sources.stored import DatedTable, KeyedTable
 from deskload.sources.tables import local_table
-from tests.support import Stop, frame, stop_at_call, ticket, tuples
+from tests.support import Stop, files_under, frame, stop_at_call, ticket, tuples
 
 DAY = date(2018, 3, 28)
 PAIRS = "k BIGINT, v STRING"
@@ -147,12 +147,38 @@ def test_append_refuses_other_columns_and_unsafe_names(spark, tmp_path):
     assert read_result(spark, str(tmp_path), "t").count() == 2
 
 
-def test_append_stopped_between_two_files_is_completed_once(spark, tmp_path):
+@pytest.mark.parametrize("run_id", [None, "r1"])
+def test_a_stopped_append_shows_no_row_and_is_completed_once(spark, tmp_path, run_id):
     rows = spark.range(0, 100, 1, 4)
-    with stop_at_call(Folder, "move", 3), pytest.raises(Stop):
-        append_result(rows, str(tmp_path), "t", "me", run_id="r1")
-    append_result(rows, str(tmp_path), "t", "me", run_id="r1")
-    assert tuples(read_result(spark, str(tmp_path), "t")) == [(no, "me") for no in range(100)]
+    append_result(spark.range(100, 101), str(tmp_path), "t", "me")
+    with stop_at_call(Folder, "touch", 1), pytest.raises(Stop):
+        append_result(rows, str(tmp_path), "t", "me", run_id)
+    assert tuples(read_result(spark, str(tmp_path), "t")) == [(100, "me")]
+    written = files_under(tmp_path)
+    append_result(rows, str(tmp_path), "t", "me", run_id)
+    assert tuples(read_result(spark, str(tmp_path), "t")) == [(no, "me") for no in range(101)]
+    assert written.items() <= files_under(tmp_path).items()
+
+
+@pytest.mark.parametrize("options", [("json", {}), ("csv", {"header": "true", "sep": "|"}), ("orc", {})])
+def test_a_connector_passes_its_options_and_a_missing_column_is_noticed(spark, tmp_path, options):
+    file_format, options = options
+    stores = Connector(file_format, {**options, "timestampNTZFormat": "HH'h' dd.MM.yyyy", "path": f"{tmp_path}/{{table}}"})
+    tickets = frame(spark, [ticket(1, DAY)])
+    stores.table("whole").append(tickets)
+    assert tuples(read_tickets(spark, stores.table("whole"), ["channel"])) == tuples(tickets)
+    stores.table("narrow").append(tickets.select(*TICKETS.names[: TICKETS.names.index("channel")]))
+    with pytest.raises(SchemaMismatch, match="channel"):
+        read_tickets(spark, stores.table("narrow"), ["channel"])
+
+
+def test_a_destination_names_its_tables_by_any_option_and_hides_the_others():
+    # The password is made up for the test.
+    database = Connector("jdbc", {"dbtable": "scores.{table}", "password": "made-up"})
+    assert database.table("totals").options == {"dbtable": "scores.totals", "password": "made-up"}
+    assert "made-up" not in repr(database)
+    with pytest.raises(InvalidParameters):
+        Connector("csv", {"path": "/one/folder"}).table("totals")
 
 
 def test_half_written_commit_is_ignored_and_left_alone(spark, tmp_path):

@@ -7,6 +7,7 @@ import os
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -37,6 +38,13 @@ def entry(update_id, day, ticket_id=None, **others):
     return ticket(ticket_id or update_id, day, update_id=update_id, received_at=datetime(2018, 4, 20), **others)
 
 
+def in_order(spark, folder, deliveries):
+    """A stream with one batch per delivery."""
+    for no, delivery in enumerate(deliveries):
+        os.utime(write_table(folder / str(no), delivery, TICKET_UPDATES), (10**9 + no, 10**9 + no))
+    return read_feed(spark, str(folder), TICKET_UPDATES, files_per_batch=1)
+
+
 @pytest.fixture
 def feed(spark, awkward_dir):
     return replay_table(spark, desk.table_path(awkward_dir, "ticket_updates"), TICKET_UPDATES, TICKET_UPDATES.names)
@@ -56,6 +64,38 @@ def test_status_scores_resume(spark, awkward_dir, tmp_path):
     assert_same_rows(job.totals.read(), run_sql(awkward_dir, scores_sql.ASSIGNEE_TOTAL))
 
 
+def test_a_partitioned_table_is_streamed_where_it_lies(spark, tmp_path):
+    rows = frame(spark, [ticket(no, date(2018, 3, 26 + no)) for no in range(3)])
+    rows.selectExpr("*", "DATE(updated_at) AS day").write.partitionBy("day").parquet(str(tmp_path / "days"))
+    with patch("deskload.streaming.feeds.work_folder", side_effect=AssertionError("the table was copied")):
+        stream = replay_table(spark, str(tmp_path / "days"), TICKETS, TICKETS.names)
+    job = LiveStatusScores(spark, str(tmp_path / "job"), desk.BY_STATUS)
+    assert tuples(job.run(stream)) == [(1, "closed", 3, 0.0, 0.0, 2)]
+    assert job.totals.has("batch1")
+
+
+def test_a_batch_rescores_only_its_own_agents_unless_it_brings_a_new_status(spark, tmp_path):
+    day = date(2018, 3, 28)
+    deliveries = [[ticket(no, day, no) for no in (1, 2, 3)], [ticket(4, day, 2)], [ticket(5, day, 4, "solved")]]
+    job = LiveStatusScores(spark, str(tmp_path / "job"), desk.BY_STATUS)
+    job.run(in_order(spark, tmp_path / "feed", deliveries))
+    written = [tuples(job.detail.written(f"batch{no}").select("assignee_id", "count_last_period")) for no in (1, 2)]
+    assert written == [[(2, 2)], [(1, 0), (1, 1), (2, 0), (2, 2), (3, 0), (3, 1), (4, 0), (4, 1)]]
+    assert tuples(job.totals.written("batch1")) == [(2, 2.0)]
+
+
+def test_a_batch_writes_only_the_open_tickets_and_agents_that_it_changes(spark, tmp_path):
+    backlog = [entry(no, date(2018, 4, no), status="open", assignee_id=no % 3) for no in range(1, 7)]
+    later = [entry(7, date(2018, 4, 9), 1), entry(8, MONDAY, 99), entry(9, date(2018, 1, 1), 2)]
+    stream = in_order(spark, tmp_path / "feed", [backlog, later])
+    job = LiveOpenTickets(spark, str(tmp_path / "job"))
+    with stop_at_call(job.open_tickets, "upsert", 2), pytest.raises(StreamingQueryException):
+        job.run(stream)
+    assert tuples(job.run(stream).drop("oldest_update")) == [(0, 2), (1, 1), (2, 2)]
+    assert tuples(job.open_tickets.written("batch1").select("id", "is_open")) == [(1, False)]
+    assert tuples(job.counts.written("batch1")) == [(1, 1, datetime(2018, 4, 4, 12))]
+
+
 def test_channel_scores_resume(spark, awkward_dir, tmp_path, tickets_and_feed):
     scorer = SparseScorer(Period(date(2018, 4, 29)))
     job = stop_and_resume(partial(LiveChannelScores, spark, str(tmp_path / "job"), scorer, 5), tickets_and_feed)
