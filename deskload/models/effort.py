@@ -7,7 +7,7 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import FeatureHasher, HashingTF, Normalizer, RegexTokenizer, VectorAssembler
+from pyspark.ml.feature import CountVectorizerModel, FeatureHasher, Normalizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ TEXTS = ("subject", "description")
 # Hashing gives null and unseen values a place, and keeps the model narrow enough to be solved in one pass.
 CATEGORY_SLOTS, WORD_SLOTS = 512, 256
 RIDGE = 0.02
+# The slots that the words of a ticket's whole text fall into.
+WORDS = rf"regexp_extract_all(lower(concat_ws(' ', {', '.join(TEXTS)})), r'\p{{L}}+', 0)"
+USED_SLOTS = f"sort_array(array_distinct(transform({WORDS}, word -> SMALLINT(pmod(hash(word), {WORD_SLOTS})))))"
 
 
 class Effort(NamedTuple):
@@ -36,11 +39,14 @@ class Effort(NamedTuple):
 
 
 def finished_durations(tickets: DataFrame) -> DataFrame:
-    """One row per finished ticket: when and by whom it was first finished, its ``actual_hours`` and its content."""
+    """One row per finished ticket: when and by whom it was first finished, its ``actual_hours`` and its content.
+
+    Texts are reduced to their ``word_slots`` as they are read, so none is shuffled or stored.
+    """
     require_columns(tickets, ["id", "created_at", "updated_at", "assignee_id", *CATEGORIES, *TEXTS])
-    inputs = ", ".join(CATEGORIES + TEXTS)
+    inputs = ", ".join([*CATEGORIES, "word_slots"])
     firsts = summarise(
-        keep_statuses(tickets).where("id IS NOT NULL"),
+        derive(keep_statuses(tickets).where("id IS NOT NULL"), word_slots=USED_SLOTS),
         ["id"],
         opened="min(created_at)",
         finish=f"min(IF(updated_at IS NULL, NULL, struct(updated_at, {inputs}, assignee_id)))",
@@ -51,7 +57,7 @@ def finished_durations(tickets: DataFrame) -> DataFrame:
         f"{day_of('finish.updated_at')} AS finished",
         f"{hours_between('opened', 'finish.updated_at')} AS actual_hours",
         *(f"finish.{name}" for name in CATEGORIES),
-        f"concat_ws(' ', {', '.join(f'finish.{name}' for name in TEXTS)}) AS text",
+        "finish.word_slots",
     )
 
 
@@ -59,6 +65,7 @@ def predict_effort(tickets: DataFrame, first_day: date, last_day: date) -> Effor
     """Predict the hours of the tickets finished in ``first_day..last_day`` by a model of all that finished earlier."""
     durations = finished_durations(tickets).where(f"finished <= {literal(last_day)}")
     examples = derive(materialize(durations, "durations"), label="log1p(actual_hours)")
+    examples = derive(examples, words="CAST(word_slots AS ARRAY<STRING>)")
     earlier = examples.where(f"finished < {literal(first_day)}")
     held_out = examples.where(f"finished >= {literal(first_day)}")
 
@@ -99,9 +106,8 @@ def _encoder() -> PipelineModel:
     return PipelineModel(
         [
             FeatureHasher(inputCols=list(CATEGORIES), outputCol="topics", numFeatures=CATEGORY_SLOTS),
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-            HashingTF(inputCol="words", outputCol="word_slots", numFeatures=WORD_SLOTS, binary=True),
-            Normalizer(inputCol="word_slots", outputCol="wording"),
+            CountVectorizerModel.from_vocabulary(list(map(str, range(WORD_SLOTS))), "words", "used_slots"),
+            Normalizer(inputCol="used_slots", outputCol="wording"),
             VectorAssembler(inputCols=["topics", "wording"], outputCol="features"),
         ]
     )

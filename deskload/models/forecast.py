@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 
 from deskload.config import require_positive
 from deskload.frames import derive, summarise
+from deskload.functions.dates import age_in_days, bucket_of
 from deskload.functions.literals import literal
 from deskload.functions.series import mean, median, zero_filled
 from deskload.models.linear import fit_linear_predictor
-from deskload.operators.counting import Calendar, count_series
-from deskload.operators.grid import distinct_values
+from deskload.operators.counting import count_tickets, fold_series
+from deskload.operators.extract import require_extract
 from deskload.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -37,28 +38,27 @@ class Forecast(NamedTuple):
     baseline_error: float | None
 
 
-def forecast_counts(
-    extract: DataFrame, first_week: date, weeks: int, history_weeks: int = 8, training_weeks: int = 8
-) -> Forecast:
+def forecast_counts(extract: DataFrame, first_week: date, weeks: int, history_weeks: int = 8) -> Forecast:
     """Forecast each of ``weeks`` weeks from ``first_week`` on, for every agent with a row before that day.
 
     One model for all agents learns a correction to the mean of the ``history_weeks`` before a week. It is trained on
-    the ``training_weeks`` before ``first_week``. The variance of a count grows with its level, so examples are weighted
-    by the inverse of theirs; otherwise one shared account would decide the fit.
+    all weeks before ``first_week``, each weighted by the inverse of the plain mean's error in it. That turns squared
+    errors into absolute ones, so that neither a shared account nor the desk's opening weeks decide the fit. No forecast
+    exceeds the best of the weeks that it is made from.
     """
-    for name, value in (("weeks", weeks), ("history_weeks", history_weeks), ("training_weeks", training_weeks)):
-        require_positive(name, value)
-    examples = materialize(_examples(extract, first_week, weeks, history_weeks, training_weeks), "forecast")
+    require_positive("weeks", weeks)
+    require_positive("history_weeks", history_weeks)
+    examples = materialize(_examples(extract, first_week, weeks, history_weeks), "forecast")
     correction = fit_linear_predictor(
         examples.where(f"week_start < {literal(first_week)} AND baseline_count > 0"),
         list(FEATURES),
         label="actual_count - baseline_count",
         family="gaussian",
-        weight="1 / (baseline_count + 1)",
+        weight="1 / (abs(actual_count - baseline_count) + 1)",
     )
     held_out = examples.where(f"week_start >= {literal(first_week)}").selectExpr(
         *("assignee_id", "week_start", "actual_count", "baseline_count"),
-        f"IF(baseline_count = 0, 0D, greatest(baseline_count + {correction}, 0D)) AS forecast_count",
+        f"least(greatest(baseline_count + {correction}, 0D), best_count) AS forecast_count",
     )
     errors = summarise(
         held_out,
@@ -70,18 +70,28 @@ def forecast_counts(
     return Forecast(held_out, errors.forecast, errors.baseline)
 
 
-def _examples(extract: DataFrame, first_week: date, weeks: int, history_weeks: int, training_weeks: int) -> DataFrame:
-    """One row per agent and training or held-out week, with features of the weeks before it only."""
+def _examples(extract: DataFrame, first_week: date, weeks: int, history_weeks: int) -> DataFrame:
+    """One row per agent and week that is held out or has a history, with features of the weeks before it only.
+
+    Each weekly count is handed to the weeks that look back on it, so idle years cost nothing.
+    """
+    require_extract(extract, ["assignee_id"])
     last_week = first_week + timedelta(weeks=weeks - 1)
-    calendar = Calendar.weeks(last_week + timedelta(days=6), weeks + training_weeks + history_weeks)
-    known = distinct_values(extract.where(f"updated < {literal(first_week)}"), ["assignee_id"])
+    last_day = last_week + timedelta(days=6)
+    rows = extract.where(f"assignee_id IS NOT NULL AND updated <= {literal(last_day)}")
+    aged = derive(rows, weeks_back=bucket_of(age_in_days("updated", last_day), 7))
+    counts = materialize(count_tickets(aged, ["assignee_id", "weeks_back"]), "weekly-counts")
+    known = counts.where(f"weeks_back >= {weeks}").select("assignee_id").distinct()
+    handed_on = derive(counts, bucket=f"explode(sequence(0, {history_weeks}))", steps_back="weeks_back - bucket")
+    held_out = derive(known, steps_back=f"explode(sequence(0, {weeks - 1}))")
+    credits = handed_on.where("steps_back >= 0").unionByName(held_out, allowMissingColumns=True)
     return derive(
-        known.join(count_series(extract, ["assignee_id"], calendar), "assignee_id", "left"),
-        counts=f"coalesce({zero_filled('counts')}, array_repeat(0L, {calendar.size}))",
-        steps_back=f"explode(sequence(0, {weeks + training_weeks - 1}))",
+        fold_series(credits, ["assignee_id", "steps_back"], history_weeks + 1).join(known, "assignee_id", "left_semi"),
+        counts=zero_filled("counts"),
         week_start=f"date_sub({literal(last_week)}, 7 * steps_back)",
-        actual_count="counts[steps_back]",
-        history=f"slice(counts, steps_back + 2, {history_weeks})",
+        actual_count="counts[0]",
+        history=f"slice(counts, 2, {history_weeks})",
         baseline_count=mean("history"),
+        best_count="array_max(history)",
         **FEATURES,
     ).drop("counts", "steps_back", "history")

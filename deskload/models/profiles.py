@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -20,8 +19,6 @@ from deskload.operators.joins import look_up
 from deskload.sources.storage import materialize
 
 MAIN_CHANNELS = ("email", "chat", "other")
-# Agents whose shares agree to one part in this many are pooled for training.
-LATTICE_STEPS = 50
 # k-means can settle in a poor optimum, so the best of several starts is taken.
 SEEDS = (1, 2, 3)
 
@@ -51,7 +48,7 @@ def assign_profiles(shares: DataFrame, profiles: int = 4) -> DataFrame:
 
 def compare_with_peers(extract: DataFrame, calendar: Calendar, profiles: int = 4) -> DataFrame:
     """Label each agent's latest interval against the middle half of the agents with the same profile."""
-    latest = replace(calendar, first_day=calendar.last_day - timedelta(days=calendar.width - 1))
+    latest = replace(calendar, oldest_age=calendar.width - 1)
     counts = count_tickets(keep_days(extract, latest), ["assignee_id"])
     peers = assign_profiles(channel_shares(extract, calendar), profiles).join(counts, "assignee_id", "left")
     agents = peers.selectExpr("assignee_id", "profile", "coalesce(ticket_count, 0L) AS count_last_period")
@@ -70,16 +67,15 @@ def compare_with_peers(extract: DataFrame, calendar: Calendar, profiles: int = 4
 
 
 def _fit_centres(agents: DataFrame, columns: list[str], profiles: int) -> list[list[float]]:
-    """Cluster weighted lattice cells instead of agents, so that the iterations cost the same for any size of desk."""
-    cell = "array(" + ", ".join(f"floor({quoted(name)} * {LATTICE_STEPS})" for name in columns) + ")"
-    means = {name: f"avg({quoted(name)})" for name in columns}
-    cells = summarise(derive(agents, cell=cell), ["cell"], weight="count(*)", **means).orderBy("cell")
-    points = VectorAssembler(inputCols=columns, outputCol="features").transform(materialize(cells, "profile-cells"))
+    """Cluster the agents' own shares, with equal ones pooled into one weighted point."""
+    distinct = summarise(agents, columns, weight="count(*)").orderBy(*columns)
+    points = VectorAssembler(inputCols=columns, outputCol="features").transform(materialize(distinct, "shares"))
+    few = points.select(*columns).take(profiles + 1)
+    if len(few) <= profiles or profiles == 1:
+        return sorted(map(list, few[:profiles]), reverse=True) or [[0.0] * len(columns)]
     points.persist()
     try:
-        if min(profiles, points.count()) < 2:
-            return [[0.0] * len(columns)]
-        fits = [KMeans(k=profiles, seed=seed, weightCol="weight", maxIter=50, tol=1e-3).fit(points) for seed in SEEDS]
+        fits = [KMeans(k=profiles, seed=seed, weightCol="weight", maxIter=100, tol=1e-9).fit(points) for seed in SEEDS]
         best = min(fits, key=lambda model: model.summary.trainingCost)
     finally:
         points.unpersist()

@@ -12,7 +12,8 @@ from deskload.frames import derive, summarise
 from deskload.functions.literals import listed, literal, quoted
 from deskload.models.linear import fit_linear_predictor
 from deskload.operators.sparse import SparseScorer
-from deskload.sources.storage import materialize
+from deskload.sources.sorted_table import SortedTable
+from deskload.sources.storage import materialize, work_folder
 
 log = logging.getLogger(__name__)
 
@@ -29,8 +30,6 @@ FEATURES = {
 
 # In the recent rate, each interval weighs this much of the one after it.
 DECAY = 0.65
-# Risks are compared in this many steps when the area under the curve is measured.
-RISK_STEPS = 10_000
 
 
 class Risk(NamedTuple):
@@ -58,13 +57,10 @@ def predict_overload(extract: DataFrame, scorer: SparseScorer, training_anchors:
 
 def area_under_curve(groups: DataFrame) -> float | None:
     """The chance that an overloaded group has a higher risk than another one, ties counting half."""
-    steps = derive(groups, step=f"floor(risk * {RISK_STEPS})")
-    histogram = summarise(steps, ["step"], hits="count_if(overloaded)", misses="count_if(NOT overloaded)")
-    wins = all_hits = all_misses = 0
-    for _, hits, misses in sorted(histogram.collect()):
-        wins += hits * (all_misses + misses / 2)
-        all_hits, all_misses = all_hits + hits, all_misses + misses
-    return wins / (all_hits * all_misses) if all_hits and all_misses else None
+    levels = summarise(groups, ["risk"], hits="count_if(overloaded)", misses="count_if(NOT overloaded)")
+    ranked = SortedTable.write(levels, ["risk"], work_folder(groups.sparkSession, "risks")).running_total("misses")
+    wins = "sum(hits * (running_total - misses / 2))"
+    return summarise(ranked, [], area=f"try_divide({wins}, double(sum(hits)) * sum(misses))").first().area
 
 
 def _examples(extract: DataFrame, scorer: SparseScorer, anchors: int) -> DataFrame:

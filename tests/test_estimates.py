@@ -12,7 +12,7 @@ import pytest
 from deskload import extract_tickets
 from deskload.models.effort import predict_effort
 from deskload.models.forecast import forecast_counts
-from deskload.models.profiles import compare_with_peers
+from deskload.models.profiles import assign_profiles, compare_with_peers
 from deskload.models.risk import predict_overload
 from deskload.operators.counting import Calendar
 from deskload.operators.sketches import daily_sketches, estimate_series, estimate_windows
@@ -20,6 +20,7 @@ from deskload.plans.summaries import DailySummaries
 from deskload.queries import desk, estimates, scores_sql
 from deskload.queries.desk import ANCHOR, BY_CHANNEL
 from deskload.queries.desk_sql import GROUP, finished, present, sparse
+from deskload.sources.tables import local_table
 from tests.support import assert_same_rows, frame, run_sql, ticket, tuples, write_desk
 
 FIRST_FORECAST = date(2018, 3, 5)
@@ -112,13 +113,23 @@ def test_forecast_does_not_see_its_own_week(spark, awkward_dir):
     assert_same_rows(real.drop("actual_count"), other.drop("actual_count"))
 
 
+def test_forecast_learns_from_weeks_however_old(spark):
+    recent = [ticket(no, FIRST_FORECAST - timedelta(weeks=1 + no % 5)) for no in range(12)]
+    plain, with_old_week = (
+        tuples(forecast_counts(extract_tickets(frame(spark, rows)), FIRST_FORECAST, 1).weeks)[0]
+        for rows in (recent, recent + [ticket(no, date(1970, 1, 1)) for no in range(20)])
+    )
+    assert plain[:-1] == with_old_week[:-1]
+    assert plain[-1] != pytest.approx(with_old_week[-1])
+
+
 def test_risk_ranks_overloaded_groups_higher(spark, large_sample_dir):
     risk = predict_overload(desk.channel_extract(spark, large_sample_dir), BY_CHANNEL)
     groups = risk.groups.toArrow().to_pandas()
     hits, misses = groups.overloaded.sum(), (~groups.overloaded).sum()
     area = (groups.risk.rank()[groups.overloaded].sum() - hits * (hits + 1) / 2) / (hits * misses)
     assert groups.risk.between(0, 1).all()
-    assert risk.area_under_curve == pytest.approx(area, abs=1e-3)
+    assert risk.area_under_curve == pytest.approx(area, abs=1e-12)
     assert area > 0.7
 
 
@@ -144,6 +155,15 @@ def test_profiles_are_tight_clusters(spark, large_sample_dir):
     assert distances[np.arange(len(agents)), agents.profile].sum() <= overall / 3
 
 
+@pytest.mark.parametrize("sizes", [[99], [99, 100, 101]])
+def test_profiles_tell_close_shares_apart(spark, sizes):
+    counts = [[sizes[no % len(sizes)] + 4 * (no % 4 == place) for place in range(4)] for no in range(120)]
+    rows = [(no, *(count / sum(own) for count in own)) for no, own in enumerate(counts)]
+    shares = local_table(spark, rows, "assignee_id BIGINT, " + ", ".join(f"{name}_share DOUBLE" for name in "abcd"))
+    pairs = {(row.assignee_id % 4, row.profile) for row in assign_profiles(shares).collect()}
+    assert len(pairs) == len({profile for _, profile in pairs}) == 4
+
+
 def test_profile_shares_are_exact(spark, awkward_dir):
     classes = ["channel = 'email'", "channel = 'chat'", "channel = 'other'"]
     classes.append(f"({' OR '.join(classes)}) IS NOT TRUE")
