@@ -23,15 +23,16 @@ from pyspark.sql import DataFrame
 from deskload.config import InvalidParameters
 from deskload.frames import require_columns
 from deskload.functions.literals import quoted
-from deskload.llm.workers import Columns, bounds_of, broadcast_file, lists, map_batches, map_texts
+from deskload.llm.workers import Columns, bounds_of, broadcast_file, lists, make_room, map_batches, map_texts
 
 # The usual split of a text into the pieces that byte-level vocabularies were trained on.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # What ``encode_texts`` can return: the ids, the same as little-endian 32-bit integers, and the bytes they decode to.
 OUTPUT_TYPES = {"ids": "ARRAY<INT>", "packed_ids": "BINARY", "decoded": "BINARY"}
 
-# Each worker remembers the encodings of this many pieces of up to this length.
-REMEMBERED_PIECES = 500_000
+# Each worker remembers the encodings of this many pieces, and of this many halves and seams, of up to this length.
+REMEMBERED_PIECES = 600_000
+REMEMBERED_PARTS = 60_000
 REMEMBERED_LENGTH = 64
 DECODING_LEAF = 1_024
 
@@ -98,7 +99,8 @@ class Codec:
         self._spellings[list(ranks.values())] = np.array(list(ranks), object)
         self._is_id = np.not_equal(self._spellings, None)
         self._known: dict[str, bytes] = {}
-        self._reduce_short = lru_cache(REMEMBERED_PIECES // 8)(self.reduce)
+        self._reduce_short = lru_cache(REMEMBERED_PARTS)(self.reduce)
+        self._merge_short = lru_cache(REMEMBERED_PARTS)(self._merge)
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers. No merge crosses pieces, so their seams need no repair."""
@@ -125,7 +127,8 @@ class Codec:
         reach = 1
         while left and right:
             before, after = left[:-reach], right[reach:]
-            window = self._merge(b"".join(left[-reach:] + right[:reach]))
+            seam = b"".join(left[-reach:] + right[:reach])
+            window = self._merge_short(seam) if len(seam) <= REMEMBERED_LENGTH else self._merge(seam)
             if (not before or window[0] == left[-reach]) and (not after or window[-1] == right[reach - 1]):
                 return before + window + after
             reach *= 2
@@ -137,8 +140,7 @@ class Codec:
         tokens = (data,) if data in self._ranks else self.reduce(data)
         packed = struct.pack(f"<{len(tokens)}I", *map(self._ranks.__getitem__, tokens))
         if len(data) <= REMEMBERED_LENGTH:
-            if len(self._known) >= REMEMBERED_PIECES:
-                self._known.clear()
+            make_room(self._known, REMEMBERED_PIECES)
             self._known[piece] = packed
         return packed
 

@@ -84,6 +84,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def make_room(known: dict, limit: int) -> None:
+    """Forget the newest quarter of a full cache. Frequent words turn up early, so the oldest are worth the most."""
+    if len(known) >= limit:
+        while len(known) > 3 * limit // 4:
+            known.popitem()
+
+
 def broadcast_file(spark: SparkSession, path: str) -> Broadcast[bytes]:
     """Send a vocabulary file to the executors, which need not have it themselves."""
     if Path(path).stat().st_size > MAX_BROADCAST_BYTES:
