@@ -103,7 +103,7 @@ class Codec:
         self._merge_short = lru_cache(REMEMBERED_PARTS)(self._merge)
 
     def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian 32-bit integers. No merge crosses pieces, so their seams need no repair."""
+        """The ids of a text as little-endian 32-bit integers. No merge crosses pieces, so these join as they are."""
         known = self._known.get
         return b"".join([known(piece) or self._encode_piece(piece) for piece in self._pattern.findall(text)])
 

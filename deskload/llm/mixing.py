@@ -52,9 +52,7 @@ def plan_mix(
     words = f"CAST(coalesce(regexp_count(text, {WORD}), 0) AS BIGINT) AS size"
     sizes = save(documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "source", ORIGIN, words), "sizes")
     sources = _targets(sizes, weights, budget, max_copies)
-    rated = derive(
-        join_groups(sizes, sources, ["origin"], ["doc_id"]), rate="IF(size = 0, 0D, target / source_size)"
-    )
+    rated = derive(join_groups(sizes, sources, ["origin"], ["doc_id"]), rate="IF(size = 0, 0D, target / source_size)")
     undecided = rated.where("rate > floor(rate)").selectExpr(
         "origin",
         "ceil(log2(copies)) AS depth",
@@ -91,7 +89,8 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def _targets(sizes: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     """Each source's size, number of documents (``copies``) and target. Only sums leave the executors."""
     require_columns(weights, ["source", "weight"])
-    usable = weights.selectExpr(ORIGIN, "CAST(weight AS DOUBLE) AS weight").where("0 < weight AND weight < double('inf')")
+    usable = weights.selectExpr(ORIGIN, "CAST(weight AS DOUBLE) AS weight")
+    usable = usable.where("0 < weight AND weight < double('inf')")
     totals = summarise(sizes, ["origin"], source_size="sum(size)", copies="count(*)")
     weighted = totals.join(summarise(usable, ["origin"], weight="sum(weight)"), "origin", "left")
     sources = save(derive(weighted, weight="coalesce(weight, 0)", most=f"{max_copies} * source_size"), "sources")

@@ -82,7 +82,7 @@ def _projections(tables: HashTables, dimensions: int) -> tuple[np.ndarray, np.nd
 
 @lru_cache(maxsize=16)
 def _key_steps(tables: HashTables) -> np.ndarray:
-    """Per table, its own offset and then one step per projection. They are small enough to add up exactly as doubles."""
+    """Per table, an offset and then one step per projection, all small enough to add up exactly as doubles."""
     shape = (tables.tables, 1 + tables.projections)
     return np.random.default_rng(tables.seed).integers(1 << 46, size=shape).astype(float)
 

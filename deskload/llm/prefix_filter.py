@@ -38,10 +38,8 @@ def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
     nothing. The smaller set of a pair must hold the shingle even nearer to its front, which thins that side further.
     """
     shares = summarise(entries, ["shingle", "component_id"], members="count(*)")
-    lists = summarise(
-        shares, ["shingle"], copies="sum(members)", largest="max(struct(members, component_id)).component_id",
-        components="count(*)",
-    )
+    largest = "max(struct(members, component_id)).component_id"
+    lists = summarise(shares, ["shingle"], copies="sum(members)", largest=largest, components="count(*)")
     mixed = save(lists.where("components > 1"), "mixed-shingles")
     listed = save(join_groups(entries, mixed, ["shingle"], ["doc_id"]), "mixed-prefixes")
     smaller = listed.where(f"(100 + {percent}) * remaining >= 2 * {percent} * size").selectExpr(

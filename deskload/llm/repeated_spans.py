@@ -53,7 +53,7 @@ def compact_paths(occurrences: DataFrame) -> DataFrame:
 
     A node is named by the set of places at which an edge reaches or leaves it. Two edges meet in one only if every
     occurrence of either runs through the other, so a self-join finds the edges that begin and end a path. A path lies
-    unbroken in the document where it occurs first, so there its beginning and end follow each other, however long it is.
+    unbroken in the document where it occurs first, so there its two ends follow each other, however long it is.
     """
     edges = repeated_groups(
         occurrences,
@@ -66,7 +66,8 @@ def compact_paths(occurrences: DataFrame) -> DataFrame:
     leaving = edges.selectExpr("home.doc_id", "home.start AS place", "source AS node", "edge", "copies")
     reaching = edges.selectExpr("home.doc_id", "home.start + 1 AS place", "target AS node", "true AS reached")
     loose_ends = leaving.join(reaching, ["doc_id", "place", "node"], "full").where("edge IS NULL OR reached IS NULL")
-    paired = derive(loose_ends, edges="lead(place) OVER (PARTITION BY doc_id ORDER BY place, reached NULLS LAST) - place")
+    end = "lead(place) OVER (PARTITION BY doc_id ORDER BY place, reached NULLS LAST)"
+    paired = derive(loose_ends, edges=f"{end} - place")
     return save(paired.where("edge IS NOT NULL").select("edge", "edges", "copies"), "paths")
 
 

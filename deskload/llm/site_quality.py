@@ -55,8 +55,9 @@ def classify_quality(
     """One row per document: ``doc_id``, ``text_probability``, the ``with_site_priors``, ``quality`` and ``kept``.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1; anything else is ignored). The text classifier is fitted to at
-    most ``max_labels`` of them; site statistics cover all documents. A document's own verdict is left out of its priors,
-    so it counts once. It is kept if its posterior ``quality`` is at least ``threshold``; without any labels that is 0.5.
+    most ``max_labels`` of them; site statistics cover all documents. A document's own verdict is left out of its
+    prior, so it counts once. It is kept if its posterior ``quality`` is at least ``threshold``. Without any labels,
+    every quality is 0.5.
 
     A null or blank text is rejected with a quality of 0 and says nothing about its site. A null host or path is one
     like any other. Null ids are left out and repeated ids count once, in both tables.
@@ -72,7 +73,8 @@ def classify_quality(
     )
     described = save(text_features(placed), "features")
     worded = described.where("has_words")
-    known = one_per_id(labels.where("quality IN (0, 1)"), "doc_id", "quality").selectExpr("doc_id", "quality = 1 AS good")
+    known = one_per_id(labels.where("quality IN (0, 1)"), "doc_id", "quality")
+    known = known.selectExpr("doc_id", "quality = 1 AS good")
     model = TextClassifier.fit(save(worded.select("doc_id", "features").join(known, "doc_id"), "labelled"), max_labels)
 
     scored = derive(worded, log_odds=model.log_odds, text_probability="1 / (1 + exp(-log_odds))")
@@ -85,7 +87,9 @@ def classify_quality(
     return judged.unionByName(blank, allowMissingColumns=True)
 
 
-def drop_low_quality(documents: DataFrame, labels: DataFrame, site: Site = URL_SITE, threshold: float = 0.5) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, labels: DataFrame, site: Site = URL_SITE, threshold: float = 0.5
+) -> DataFrame:
     """The documents that ``classify_quality`` keeps, with all their columns."""
     documents = one_per_id(documents, "doc_id")
     return keep_only(documents, classify_quality(documents, labels, site, threshold))
@@ -110,10 +114,11 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
         "total",
         f"({host_strength} * {mean} + (votes - vote)) / ({host_strength} + (weights - weight)) AS host_mean",
     )
+    good_share = f"{mean} + (path_mean - {mean}) / {resolution}"
     return derive(
         join_groups(scored, save(sites, "sites"), ["host", "path"], ["doc_id"]),
         path_mean=f"({path_strength} * host_mean + (total - text_probability)) / ({path_strength} + (copies - 1))",
-        prior=f"least(greatest({mean} + (path_mean - {mean}) / {resolution}, {CERTAINTY_MARGIN}), 1 - {CERTAINTY_MARGIN})",
+        prior=f"least(greatest({good_share}, {CERTAINTY_MARGIN}), 1 - {CERTAINTY_MARGIN})",
     ).drop("copies", "total")
 
 

@@ -27,7 +27,7 @@ from deskload.sources.sorted_table import SortedTable
 from deskload.sources.storage import Folder, work_folder
 
 DOC_ID = struct.Struct("<q")
-LOCATION_SCHEMA = "doc_id BIGINT, shard STRING, offset BIGINT, length BIGINT, id_bytes INT, n_tokens BIGINT, start BIGINT"
+INDEX_SCHEMA = "doc_id BIGINT, shard STRING, offset BIGINT, length BIGINT, id_bytes INT, n_tokens BIGINT, start BIGINT"
 
 
 def write_token_records(
@@ -53,12 +53,12 @@ def write_token_records(
 
     texts = one_per_id(documents, "doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     texts = texts.selectExpr("doc_id", "make_valid_utf8(coalesce(text, '')) AS text")
-    _with_global_starts(save(map_partitions(texts, write, LOCATION_SCHEMA), "locations")).write.parquet(f"{path}/index")
+    _with_global_starts(save(map_partitions(texts, write, INDEX_SCHEMA), "locations")).write.parquet(f"{path}/index")
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """Where each document's record lies, with ``start``, the number of tokens in all records before it."""
-    return spark.read.schema(LOCATION_SCHEMA).parquet(f"{path}/index")
+    return spark.read.schema(INDEX_SCHEMA).parquet(f"{path}/index")
 
 
 def shuffled(index: DataFrame, seed: int) -> DataFrame:

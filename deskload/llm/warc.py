@@ -24,7 +24,7 @@ from deskload.llm.workers import SLICE_BYTES, Columns, map_partitions, slices
 RECORD_SCHEMA = """page_id BIGINT, url STRING, record_type STRING, record_id STRING, original_id STRING,
     captured_at STRING, payload_digest STRING, payload_bytes BIGINT, payload BINARY"""
 # SHA-1 collisions can be made on purpose, so payloads must also agree in length and in a second hash.
-PAYLOAD_KEY = ("sha1", "second_hash", "payload_bytes")
+PAYLOAD_KEY = ("sha1", "second_hash", "size")
 # Every response needs a target, so this stands in for an unknown one.
 UNKNOWN_URL = "about:unknown"
 GZIP_MAGIC = b"\x1f\x8b"
@@ -101,7 +101,7 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
 def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
     """The pages whose payload an earlier one has, with the id and url of that ``original``."""
     headers = captures.where(f"length(payload) >= {min_bytes}").selectExpr(
-        "page_id", "url", "sha1(payload) AS sha1", "xxhash64(payload) AS second_hash", "length(payload) AS payload_bytes"
+        "page_id", "url", "sha1(payload) AS sha1", "xxhash64(payload) AS second_hash", "length(payload) AS size"
     )
     headers = save(headers, "headers")
     originals = repeated_groups(headers, PAYLOAD_KEY, "originals", original="min(struct(page_id, url))")

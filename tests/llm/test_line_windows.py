@@ -24,7 +24,8 @@ def plain_line_dedup(texts, window=3):
 
 
 def test_later_windows_go_and_overlapping_ones_merge(spark):
-    texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb\nz\nc\nd", "\nb\n\nc\nd\n", "a\nb\nc\nd", "r\nr\nr\nr\nr", "A\nb\nc"]
+    texts = ["a\nb\nc\nd", "x\na\nb\nc\nd\ny", "a\nb\nz\nc\nd", "\nb\n\nc\nd\n", "a\nb\nc\nd"]
+    texts += ["r\nr\nr\nr\nr", "A\nb\nc"]
     assert by_id(remove_repeated_lines(documents(spark, texts)), "text", "n_chars") == {
         0: ("a\nb\nc\nd", 7),
         1: ("x\ny", 3),

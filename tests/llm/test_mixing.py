@@ -50,7 +50,8 @@ def test_what_a_small_source_cannot_give_is_shared_again_until_all_targets_fit(s
     sizes = {"tiny": 10, "small": 100, None: 840, "blank": 0, "unlisted": 50}
     names = list(sizes)
     corpus = documents(spark, ["w " * (sizes[name] // 10) for name in names * 10], source=lambda at: names[at % 5])
-    weights = [("tiny", 1.0), ("small", 1.0), (None, 1.5), (None, 0.5), ("blank", 1.0), ("absent", 9.0), ("small", None)]
+    weights = [("tiny", 1.0), ("small", 1.0), (None, 1.5), (None, 0.5), ("blank", 1.0)]
+    weights += [("absent", 9.0), ("small", None)]
     rows = plan_mix(corpus, local_table(spark, weights, WEIGHTS)).collect()
     targets = {"tiny": 30, "small": 300, None: 670, "blank": 0, "unlisted": 0}
     assert {row.source: row.target for row in rows} == pytest.approx(targets)

@@ -36,8 +36,9 @@ def test_recall_holds_on_queries_that_tuning_never_saw(spark, clustered):
         points[:1_000] = points[0] + 0.001 * random.normal(size=(1_000, 32))
     vectors, scores = local_table(spark, enumerate(points.tolist()), VECTORS), cosines(points)
     search = Search(tuning_queries=60, shard_rows=400)
-    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 5, search).orderBy("query_id", "rank").collect()
-    assert [(row.query_id, row.rank) for row in found] == [(q, rank) for q in range(0, 3_000, 5) for rank in range(1, 6)]
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 5 = 0"), 5, search)
+    found = found.orderBy("query_id", "rank").collect()
+    assert [row[:2] for row in found] == [(query, rank) for query in range(0, 3_000, 5) for rank in range(1, 6)]
     assert [row.score for row in found] == pytest.approx([scores[row.query_id, row.vec_id] for row in found], abs=1e-12)
     assert all(one.score >= other.score for one, other in zip(found, found[1:]) if other.rank > 1)
     assert recall(found, scores, 5) >= 0.9

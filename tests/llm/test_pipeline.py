@@ -54,7 +54,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     encode = library_encoder()
     for row in outputs[4]:
         text = mixed[row.doc_id]
-        assert (row.ids, row.n_tokens, row.decoded_sha256) == (encode(text), len(row.ids), sha256(text.encode()).hexdigest())
+        assert (row.ids, row.n_tokens) == (encode(text), len(row.ids))
+        assert row.decoded_sha256 == sha256(text.encode()).hexdigest()
 
 
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):

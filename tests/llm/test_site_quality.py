@@ -27,7 +27,8 @@ def test_held_out_documents_are_classified_from_a_bounded_sample_of_labels(spark
     texts = {doc_id: text if good[doc_id] else junk(text, doc_id) for doc_id, text in texts.items()}
     texts |= dict(enumerate([prose("long", 100_000), texts[399], *ODD_TEXTS], 400))
     labels = [(doc_id, int(good[doc_id])) for doc_id in range(200)] + [(200, None), (201, 7), (402, 1), (9_999, 0)]
-    corpus, labels = untidy(documents(spark, texts, None, lambda at: [None, "a"][at % 2])), local_table(spark, labels, LABELS)
+    corpus = untidy(documents(spark, texts, None, lambda at: [None, "a"][at % 2]))
+    labels = local_table(spark, labels, LABELS)
     judged = by_id(classify_quality(corpus, untidy(labels), SOURCE_SITE, max_labels=150), "kept", "quality")
     assert set(judged) == set(texts) and all(0 <= quality <= 1 for _, quality in judged.values())
     assert {doc_id: judged[doc_id][0] for doc_id in good} == good
@@ -46,7 +47,8 @@ def test_sites_decide_the_documents_whose_text_is_unclear(spark):
         # The only sign of junk, an exclamation mark, is wrong a quarter of the time.
         text = "plain words" + ("." if good[doc_id] == (draw.random() < 0.75) else "!")
         rows.append((doc_id, text, f"https://host{host}.example.org/{path}/{doc_id}"))
-    corpus = local_table(spark, [*rows, (-1, "x", None), (-2, "x", "not a url")], "doc_id BIGINT, text STRING, url STRING")
+    rows += [(-1, "x", None), (-2, "x", "not a url")]
+    corpus = local_table(spark, rows, "doc_id BIGINT, text STRING, url STRING")
     labels = local_table(spark, [(doc_id, int(good[doc_id])) for doc_id in range(400)], LABELS)
     judged = by_id(classify_quality(corpus, labels), "text_probability", "quality")
     text_error, posterior_error = np.mean([(np.array(judged[at]) - good[at]) ** 2 for at in range(400, 1_600)], axis=0)
@@ -55,10 +57,10 @@ def test_sites_decide_the_documents_whose_text_is_unclear(spark):
 
 
 def test_the_strength_of_each_level_is_recovered_from_simulated_sites(spark):
-    random_, rows = np.random.default_rng(2), []
-    for host, host_mean in enumerate(random_.normal(0.5, 0.04, 400)):
-        for path, path_mean in enumerate(random_.normal(host_mean, 0.03, random_.integers(1, 8))):
-            rows += [(0, str(host), str(path), p) for p in random_.normal(path_mean, 0.1, random_.integers(1, 30))]
+    generator, rows = np.random.default_rng(2), []
+    for host, host_mean in enumerate(generator.normal(0.5, 0.04, 400)):
+        for path, path_mean in enumerate(generator.normal(host_mean, 0.03, generator.integers(1, 8))):
+            rows += [(0, str(host), str(path), p) for p in generator.normal(path_mean, 0.1, generator.integers(1, 30))]
     sums = {"size": "count(*)", "total": "sum(text_probability)", "squares": "sum(pow(text_probability, 2))"}
     priors = estimate_priors(summarise(local_table(spark, rows, SCORES), ["host", "path"], **sums))
     assert priors[:3] == pytest.approx((0.5, (0.1 / 0.04) ** 2, (0.1 / 0.03) ** 2), rel=0.2)
@@ -77,7 +79,8 @@ def test_sparse_sites_are_shrunk_toward_the_level_above(spark):
 
 @pytest.mark.parametrize(("labels", "kept"), [([], True), ([(0, 1)], True), ([(0, 0)], False)])
 def test_without_both_kinds_of_label_their_share_decides(spark, labels, kept):
-    judged = classify_quality(documents(spark, ["some text", "other text"]), local_table(spark, labels, LABELS), SOURCE_SITE)
+    corpus = documents(spark, ["some text", "other text"])
+    judged = classify_quality(corpus, local_table(spark, labels, LABELS), SOURCE_SITE)
     assert by_id(judged, "kept") == {0: kept, 1: kept}
 
 
