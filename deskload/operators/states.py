@@ -41,7 +41,7 @@ def states_over_time(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) ->
 
 
 def mark_periods(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Mark each of the ``states_over_time`` that ``starts_period`` of equal ``columns``, and give it its ``valid_to``."""
+    """Add ``starts_period`` to ``states_over_time`` where ``columns`` change, and there the period's ``valid_to``."""
     state, next_start = f"struct({listed(columns)})", "lead(IF(starts_period, updated_at, NULL)) IGNORE NULLS"
     in_order = "OVER (PARTITION BY id ORDER BY updated_at)"
     return derive(

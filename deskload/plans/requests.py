@@ -163,8 +163,8 @@ def _deliver(spark: SparkSession, locations: Locations, reviews: str, job: Job)
             CommitLog(spark, f"{reviews}/{name}").commit(run.mode, result.write.parquet)
             return RunReport(job.run_id, run.mode)
         once = name if is_path(locations.destination) else None
-        stored = publish_totals(append_detail(detail, run, locations, once), run, locations, once)
-        return RunReport(job.run_id, PUBLISHED, locations.detail_table(run), stored.detail.count(), stored.totals.count())
+        detail, totals = publish_totals(append_detail(detail, run, locations, once), run, locations, once)
+        return RunReport(job.run_id, PUBLISHED, locations.detail_table(run), detail.count(), totals.count())
     except Exception:
         log.exception("the scores of request %s could not be stored", job.run_id)
         return RunReport(job.run_id, FAILED)

@@ -169,7 +169,8 @@ SELECT assignee_id, history_median, clip_width, centre AS huber_centre FROM halv
 
 AGENT_WORK_SHIFTS = f"""
 WITH paused AS (
-    SELECT *, epoch_us(updated_at) - lag(epoch_us(updated_at)) OVER (PARTITION BY assignee_id ORDER BY updated_at) AS gap
+    SELECT *,
+           epoch_us(updated_at) - lag(epoch_us(updated_at)) OVER (PARTITION BY assignee_id ORDER BY updated_at) AS gap
     FROM tickets WHERE assignee_id IS NOT NULL AND updated_at IS NOT NULL),
 numbered AS (
     SELECT *, count(*) FILTER (WHERE gap > 8 * 3.6e9) OVER (PARTITION BY assignee_id ORDER BY updated_at) AS shift

@@ -50,7 +50,8 @@ FROM {_STATES} WHERE {IS_UNFINISHED} GROUP BY assignee_id"""
 TICKET_STATE_HISTORY = f"""
 WITH winners AS (
     SELECT id, updated_at, status, assignee_id FROM {BOTH_SOURCES} WHERE {present("id, updated_at")}
-    QUALIFY row_number() OVER (PARTITION BY id, updated_at ORDER BY update_id DESC NULLS LAST, status, assignee_id) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY id, updated_at ORDER BY update_id DESC NULLS LAST, status, assignee_id) = 1),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY updated_at)
             - row_number() OVER (PARTITION BY id, status, assignee_id ORDER BY updated_at) AS run

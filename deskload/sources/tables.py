@@ -40,7 +40,7 @@ def read_table(
     """Read ``source`` with the types of ``schema``, failing at once if a ``required`` column is absent or mistyped.
 
     Reading under a declared schema would fill an absent column with nulls and score nobody, so the stored columns are
-    checked first. Where the format stores types, columns that are not declared keep theirs. A path is in ``file_format``.
+    checked first. Where the format stores types, undeclared columns keep theirs. A path is in ``file_format``.
     """
     if is_path(source):
         source = Connector(file_format, {**TEXT_FORMATS.get(file_format, {}), "path": source})

@@ -114,7 +114,8 @@ def test_forecast_does_not_see_its_own_week(spark, awkward_dir):
 
 
 def test_forecast_learns_from_weeks_however_old(spark):
-    recent = [ticket(no, FIRST_FORECAST - timedelta(weeks=1 + no % 5)) for no in range(12)]
+    recent = [ticket(no, FIRST_FORECAST - timedelta(weeks=1 + no * no % 23)) for no in range(90)]
+    recent += [ticket(100 + no, FIRST_FORECAST - timedelta(weeks=1 + no % 23)) for no in range(90)]
     plain, with_old_week = (
         tuples(forecast_counts(extract_tickets(frame(spark, rows)), FIRST_FORECAST, 1).weeks)[0]
         for rows in (recent, recent + [ticket(no, date(1970, 1, 1)) for no in range(20)])

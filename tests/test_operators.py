@@ -71,7 +71,8 @@ def test_new_rows_are_distinct_and_null_equals_null(spark):
 
 @pytest.mark.parametrize("hashes", [1, 100, 100_000])
 def test_new_rows_are_exact_however_many_hashes_collide(spark, hashes):
-    batch, stored = (spark.range(0, 3000 * step, step).selectExpr("id", f"id % {hashes} AS row_hash") for step in (2, 3))
+    columns = ("id", f"id % {hashes} AS row_hash")
+    batch, stored = (spark.range(0, 3000 * step, step).selectExpr(*columns) for step in (2, 3))
     assert tuples(new_rows(batch, stored).select("id")) == [(no,) for no in range(0, 6000, 2) if no % 3]
 
 

@@ -163,7 +163,8 @@ def test_a_stopped_append_shows_no_row_and_is_completed_once(spark, tmp_path, ru
 @pytest.mark.parametrize("options", [("json", {}), ("csv", {"header": "true", "sep": "|"}), ("orc", {})])
 def test_a_connector_passes_its_options_and_a_missing_column_is_noticed(spark, tmp_path, options):
     file_format, options = options
-    stores = Connector(file_format, {**options, "timestampNTZFormat": "HH'h' dd.MM.yyyy", "path": f"{tmp_path}/{{table}}"})
+    common = {"timestampNTZFormat": "HH'h' dd.MM.yyyy", "path": f"{tmp_path}/{{table}}"}
+    stores = Connector(file_format, options | common)
     tickets = frame(spark, [ticket(1, DAY)])
     stores.table("whole").append(tickets)
     assert tuples(read_tickets(spark, stores.table("whole"), ["channel"])) == tuples(tickets)

@@ -46,7 +46,8 @@ def test_plans_are_applied_as_they_stand(check):
 def test_idle_agents_are_employed_and_without_any_recent_finish(check):
     day = timedelta(days=1)
     agents = [{"assignee_id": 1, "team": "a"}, {"assignee_id": 2, "hired_on": ANCHOR, "left_on": ANCHOR}]
-    agents += [{"assignee_id": 3}, {"assignee_id": 4, "hired_on": ANCHOR + day}, {"assignee_id": 5, "left_on": ANCHOR - day}]
+    agents += [{"assignee_id": 3}, {"assignee_id": 4, "hired_on": ANCHOR + day}]
+    agents += [{"assignee_id": 5, "left_on": ANCHOR - day}]
     tickets = [ticket(1, date(2018, 3, 25)), ticket(1, date(2018, 3, 1)), ticket(2, date(2018, 1, 29))]
     tickets += [ticket(3, date(2018, 1, 28)), ticket(4, ANCHOR + day), ticket(5, ANCHOR, status="open")]
     tickets += [ticket(None, date(2018, 3, 26), 3)]
@@ -57,7 +58,8 @@ def test_a_teams_top_three_break_ties_by_count_and_then_by_id(check):
     latest = {1: 2, 2: 5, 3: 2, 4: 2, 5: 1, 6: 3}
     tickets = [row for agent, tickets in latest.items() for row in weekly(agent, [tickets])] + weekly(7, [9] * 9)
     agents = [{"assignee_id": agent, "team": "a"} for agent in (1, 2, 3, 4)] + [{"assignee_id": 5}, {"assignee_id": 7}]
-    expected = [("a", 1, 2, 2.0, 5), ("a", 2, 1, 2.0, 2), ("a", 3, 3, 2.0, 2), (None, 1, 6, 2.0, 3), (None, 2, 5, 2.0, 1)]
+    expected = [("a", 1, 2, 2.0, 5), ("a", 2, 1, 2.0, 2), ("a", 3, 3, 2.0, 2)]
+    expected += [(None, 1, 6, 2.0, 3), (None, 2, 5, 2.0, 1)]
     check("top_overloaded_per_team", expected, tickets=tickets, agents=agents)
 
 
