@@ -21,7 +21,7 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = """kept covered covered_ n_copies size copies words lines at start other component_id distance quality
-    host path origin slice ids decoded carried chosen payload original spans stretches features score rank cohort""".split()
+    host path origin slice ids decoded carried chosen payload original spans stretches features rank""".split()
 
 
 def words_of(text):

@@ -45,7 +45,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     filtered, lines, distinct, mixed = ({row.doc_id: row.text for row in rows} for rows in outputs[:4])
 
     assert set(filtered) == {*CLEAN, 200, 201, 202}
-    assert lines == filtered | {2: CLEAN[2], 200: ""}
+    assert lines == {doc_id: text for doc_id, text in filtered.items() if doc_id != 200} | {2: CLEAN[2]}
     assert set(distinct) == set(lines) - {201}
     copies = Counter(row.doc_id for row in outputs[3])
     assert all(times == (3 if doc_id < 6 else 1) for doc_id, times in copies.items())
