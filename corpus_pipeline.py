@@ -7,6 +7,8 @@ id. An empty table stays empty. Ties go to the smaller ``doc_id``, and no text i
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskload.llm.byte_bpe import encode_texts
@@ -16,6 +18,8 @@ from deskload.llm.near_duplicates import drop_near_duplicates
 from deskload.llm.queries import BYTE_RANKS, SOURCE_WEIGHTS, corpus_table, vocabulary_file
 from deskload.llm.rows import save
 from deskload.llm.site_quality import SOURCE_SITE, drop_low_quality
+from deskload.llm.words import WORD
+from deskload.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -24,8 +28,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove later occurrences of three-line windows. A document that loses every line stays, with an empty text."""
-    return remove_repeated_lines(docs)
+    """Remove later occurrences of three-line windows. Documents that have no word after that go."""
+    return remove_repeated_lines(docs).where(f"text RLIKE {WORD}")
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = save(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn a folder's documents into token ids.")
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
