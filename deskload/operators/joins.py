@@ -58,8 +58,10 @@ def missing_from(rows: DataFrame, others: DataFrame, columns: Sequence[str]) ->
 
 
 def present_in(rows: DataFrame, others: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``rows`` that equal some row of ``others`` in ``columns``."""
-    return _compare(rows, others.select(*columns).distinct(), columns, "left_semi")
+    """The ``rows`` that equal some row of ``others`` in a few narrow ``columns``, broadcast if few enough."""
+    others = others.select(*columns).distinct()
+    few = others.count() <= MAX_BROADCAST_ROWS
+    return _compare(rows, F.broadcast(others) if few else others, columns, "left_semi")
 
 
 def _compare(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:

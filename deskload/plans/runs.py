@@ -141,7 +141,7 @@ def append_detail(detail: DataFrame, run: Run, locations: Locations, run_id: str
 
 
 def publish_totals(detail: DataFrame, run: Run, locations: Locations, run_id: str | None) -> Scores:
-    """The second write, made from the stored detail so that the two agree even if the source changes before a restart."""
+    """The second write. It uses the stored detail, so the two agree even if the source changes before a restart."""
     return Scores(detail, _append(total_scores(detail), locations.total_table, run, locations, run_id))
 
 

@@ -27,7 +27,7 @@ class Buckets:
     """
 
     def __init__(self, spark: SparkSession, root: str, column: str, count: int | None = None) -> None:
-        self._spark, self._root, self._column = spark, Folder(spark, root), column
+        self._spark, self._root, self.column = spark, Folder(spark, root), column
         cores = spark.sparkContext.defaultParallelism
         self._wanted = max(cores, 1 if is_single_machine(spark) else MIN_CLUSTER_BUCKETS) if count is None else count
         require_positive("buckets", self._wanted)
@@ -47,7 +47,11 @@ class Buckets:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` as the stored ones are."""
-        return rows.repartition(self._count, quoted(self._column))
+        return rows.repartition(self._count, quoted(self.column))
+
+    def among(self, stored: DataFrame, values: DataFrame) -> DataFrame:
+        """The ``stored`` rows whose bucket column is among the non-null ``values``, which alone are shuffled."""
+        return stored.join(self.deal(values).distinct().hint("shuffle_hash"), self.column, "left_semi")
 
     @cached_property
     def _count(self) -> int:
@@ -62,7 +66,7 @@ class Buckets:
         self._spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet OPTIONS ({NO_SUCCESS_FILE}) "
             + (f"PARTITIONED BY ({quoted(partition)}) " if partition else "")
-            + f"CLUSTERED BY ({quoted(self._column)}) {layout} INTO {self._count} BUCKETS "
+            + f"CLUSTERED BY ({quoted(self.column)}) {layout} INTO {self._count} BUCKETS "
             + f"LOCATION {literal(Folder(self._spark, path).full_path)}"
         )
         try:

@@ -23,6 +23,7 @@ from deskload.sources.storage import Folder
 WHOLE, CHANGES = "whole", "changes"
 # After this many upserts the table is written whole again, which bounds the work of reading it.
 MAX_PENDING_CHANGES = 16
+EMPTY_SAMPLE = "_empty/schema"
 # The number of the commit that a row was read from.
 LAYER = "CAST(substring_index(substring_index(_metadata.file_path, '/', -2), '-', 1) AS BIGINT)"
 
@@ -31,8 +32,8 @@ class KeyedTable:
     """A table with one row per key. An upsert writes only its own rows, and reading merges them with the older ones.
 
     Of two rows with the same key the later one wins, unless ``combine`` is given to reduce them to one in another way.
-    A write that repeats the ``label`` of an earlier one is skipped. With ``buckets`` on a key column, merging takes no
-    shuffle. A key is removed by upserting a row that fails the condition ``live``.
+    A write that repeats the ``label`` of an earlier one is skipped. With ``buckets`` on a key column that is never
+    null, merging takes no shuffle. A key is removed by upserting a row that fails the condition ``live``.
     """
 
     def __init__(
@@ -82,10 +83,10 @@ class KeyedTable:
         """The current rows that equal a row of ``wanted`` in its columns. Only their keys are merged."""
         commits, columns = self._live_commits(), wanted.columns
         versions = self._versions(commits)
-        hits = present_in(versions, wanted, columns)
+        hits = self._among(versions, wanted)
         if set(columns) <= set(self._key):
             return self._merged(hits, len(commits))
-        return present_in(self._merged(present_in(versions, hits, self._key), len(commits)), wanted, columns)
+        return self._among(self._merged(self._among(versions, hits.select(*self._key)), len(commits)), wanted)
 
     def written(self, label: str) -> DataFrame:
         """The rows of one completed write."""
@@ -101,11 +102,14 @@ class KeyedTable:
             raise FileNotFoundError(f"nothing has been stored in {self._path}")
         paths = [commit.path for commit in commits]
         self._schema = self._schema or self._spark.read.parquet(self._sample_in(paths[0])).schema
-        files = self._buckets.read(paths, self._schema) if self._buckets else self._read_plain(paths)
-        return derive(files, layer=LAYER)
+        if self._buckets:
+            return derive(self._buckets.read(paths, self._schema), layer=LAYER)
+        return derive(self._spark.read.schema(self._schema).parquet(*paths), layer=LAYER)
 
-    def _read_plain(self, paths: Sequence[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _among(self, versions: DataFrame, wanted: DataFrame) -> DataFrame:
+        if self._buckets and wanted.columns == [self._buckets.column]:
+            return self._buckets.among(versions, wanted).select(*map(quoted, versions.columns))
+        return present_in(versions, wanted, wanted.columns)
 
     def _merged(self, versions: DataFrame, layers: int) -> DataFrame:
         if layers > 1 and self._combine:
@@ -125,11 +129,11 @@ class KeyedTable:
     def _write_bucketed(self, rows: DataFrame, path: str) -> None:
         self._buckets.append(rows, path)
         if not Folder(self._spark, path).count("part-*"):
-            rows.where("false").write.parquet(f"{path}/_empty/schema")
+            rows.where("false").write.parquet(f"{path}/{EMPTY_SAMPLE}")
 
     def _sample_in(self, path: str) -> str:
         """Where a commit's schema can be read. A bucketed write of no rows leaves no file of its own."""
-        return path if Folder(self._spark, path).count("part-*") else f"{path}/_empty/schema"
+        return path if Folder(self._spark, path).count("part-*") else f"{path}/{EMPTY_SAMPLE}"
 
     def _commit_of(self, label: str) -> Commit | None:
         return next((commit for commit in self._log.commits() if commit.label.rpartition(".")[0] == label), None)

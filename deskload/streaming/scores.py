@@ -32,7 +32,7 @@ class LiveStatusScores(TableJob):
         self.scorer, self.estimator = scorer, estimator
         self.detail = KeyedTable(spark, f"{folder}/detail", scorer.keys)
         self.totals = KeyedTable(spark, f"{folder}/totals", [scorer.entity])
-        # The dimension values seen so far, as groups without an entity.
+        # The dimension values seen so far, as groups without an entity. Only a batch that adds one writes here.
         self._values = KeyedTable(spark, f"{folder}/values", scorer.keys)
 
     def parameters(self) -> tuple:
@@ -44,17 +44,18 @@ class LiveStatusScores(TableJob):
     def follow_up(self, label: str) -> None:
         scorer, entity = self.scorer, quoted(self.scorer.entity)
         changed = self.table.written(label).select(*scorer.keys)
-        values = fresh = derive(changed, **{scorer.entity: f"IF(false, {entity}, NULL)"}).distinct()
-        if self._values.exists():
-            fresh, values = missing_from(values, self._values.read(), scorer.keys), self._values.read()
-        if grown := not fresh.isEmpty():
-            changed, values = self.table.read().select(*scorer.keys), values.union(fresh).distinct()
-        series = scorer.complete(self.table.matching(changed.select(entity)), values.union(changed))
+        values = derive(changed, **{scorer.entity: f"IF(false, {entity}, NULL)"}).distinct()
+        if not self._values.exists():
+            self._values.replace(values, label)
+        elif not missing_from(values, self._values.read(), scorer.keys).isEmpty():
+            self._values.replace(self._values.read().union(values).distinct(), label)
+        if self._values.has(label):
+            changed = observed = self.table.read()
+        else:
+            observed = self.table.matching(changed.select(entity))
+        series = scorer.complete(observed, self._values.read().union(changed.select(*scorer.keys)))
         self.detail.upsert(scorer.detail(scorer.evaluate(series, [self.estimator])), label)
         self.totals.upsert(total_scores(self.detail.written(label), scorer.entity), label)
-        if grown:
-            # Stored last, so that a replayed batch still finds its values new.
-            self._values.replace(values, label)
 
     def read(self) -> DataFrame:
         return self.detail.read()

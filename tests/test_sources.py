@@ -17,6 +17,7 @@ from pyspark.errors import PySparkException
 from deskload import Connector, InvalidParameters, Period, SchemaMismatch, append_result, read_result, read_tickets
 from deskload.plans.replay import load_saved_lines, load_saved_rows
 from deskload.plans.validation import validate_tickets
+from deskload.sources.buckets import Buckets
 from deskload.sources.commits import CommitLog
 from deskload.sources.csv_files import read_csv, write_csv
 from deskload.sources.saved_extracts import parse_saved_lines
@@ -25,7 +26,7 @@ from deskload.sources.sorted_table import SortedTable
 from deskload.sources.storage import Folder, work_folder
 from deskload.sources.stored import DatedTable, KeyedTable
 from deskload.sources.tables import local_table
-from tests.support import Stop, files_under, frame, stop_at_call, ticket, tuples
+from tests.support import Stop, files_under, frame, scans_behind_shuffles, stop_at_call, ticket, tuples
 
 DAY = date(2018, 3, 28)
 PAIRS = "k BIGINT, v STRING"
@@ -209,6 +210,18 @@ def test_keyed_table_follows_a_dict_through_upserts_and_compaction(spark, tmp_pa
     assert len(table.superseded()) == 6
 
 
+def test_keyed_table_finds_current_rows_by_any_column_and_by_bucket_without_a_shuffle(spark, tmp_path, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), ["k"], buckets=Buckets(spark, str(tmp_path), "k", 3), live="k != 4")
+    table.upsert(local_table(spark, [], PAIRS))
+    table.upsert(local_table(spark, [(1, None), (2, None), (3, "a"), (4, None)], PAIRS))
+    table.upsert(local_table(spark, [(2, "b"), (3, None)], PAIRS))
+    assert tuples(table.matching(local_table(spark, [(None,)], "v STRING"))) == [(1, None), (3, None)]
+    by_key = table.matching(local_table(spark, [(2,), (2,), (4,), (9,)], "k BIGINT"))
+    assert scans_behind_shuffles(by_key) == []
+    assert tuples(by_key) == [(2, "b")]
+
+
 def test_a_reader_sees_what_another_instance_writes_later(spark, tmp_path):
     writer, reader = (KeyedTable(spark, str(tmp_path), ["k"]) for _ in range(2))
     for value in ("first", "second"):
