@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import json
 from functools import lru_cache
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 from deskload.llm.words import Words
-from deskload.llm.workers import bounds_of, ranges
+from deskload.llm.workers import bounds_of, make_room, ranges
 
 # Steps of a tokenizer definition that treat each word alike wherever it stands, and first splits that drop white space.
 WORDWISE_NORMALIZERS = (
@@ -32,6 +33,9 @@ SPACE_DROPPING_SPLITS = (
 # Each worker remembers the ids of this many words of up to this length.
 REMEMBERED_WORDS = 600_000
 REMEMBERED_LENGTH = 64
+# New words go to the library this many to a text, with a control character as a word between them.
+WORDS_PER_CALL = 200
+SEPARATOR = " \x01 "
 
 
 class BatchTokenizer:
@@ -42,13 +46,14 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
+        self._separator = self._library_ids(SEPARATOR)
         self.is_wordwise = _is_wordwise(json.loads(definition))
         self.largest_id = max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between the texts."""
         if not self.is_wordwise:
-            return _end_to_end(self._packed_ids(texts.to_pylist()))
+            return _end_to_end([self._library_ids(text).tobytes() for text in texts.to_pylist()])
         words = Words(texts)
         distinct, codes = words.coded
         ids, bounds = _end_to_end(self._remembered(distinct.to_numpy(zero_copy_only=False).tolist()))
@@ -56,19 +61,28 @@ class BatchTokenizer:
         return ids[ranges(bounds[codes], lengths)], bounds_of(lengths)[words.bounds]
 
     def _remembered(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
+        make_room(self._known, REMEMBERED_WORDS)
         packed = list(map(self._known.get, words))
         missing = [at for at, ids in enumerate(packed) if ids is None]
-        for at, ids in zip(missing, self._packed_ids([words[at] for at in missing])):
+        groups = batched((words[at] for at in missing), WORDS_PER_CALL)
+        for at, ids in zip(missing, chain.from_iterable(map(self._encode_words, groups))):
             packed[at] = ids
             if len(words[at]) <= REMEMBERED_LENGTH:
                 self._known[words[at]] = ids
         return packed
 
-    def _packed_ids(self, texts: list[str]) -> list[bytes]:
-        # One call per text keeps the library on the task's own core.
-        return [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    def _encode_words(self, words: tuple[str, ...]) -> list[bytes]:
+        """Encode the words as one text and cut at the separators, unless their id is not theirs alone."""
+        ids = self._library_ids(SEPARATOR.join(words))
+        cuts = np.flatnonzero(ids == self._separator[0]).tolist() if len(self._separator) == 1 else []
+        if len(cuts) != len(words) - 1:
+            return [self._library_ids(word).tobytes() for word in words]
+        packed = ids.tobytes()
+        return [packed[4 * (before + 1) : 4 * after] for before, after in pairwise([-1, *cuts, len(ids)])]
+
+    def _library_ids(self, text: str) -> np.ndarray:
+        # The batch call is the one that tracks no offsets, and a batch of one stays on the task's own core.
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
 
 @lru_cache(maxsize=1)

@@ -1,4 +1,4 @@
-"""Token records against the tokenizers library, and their files against a reader written from the format's description."""
+"""Token records against the tokenizers library, and their files against an independent reader."""
 
 from __future__ import annotations
 
@@ -72,7 +72,7 @@ def test_a_record_has_masked_checksums_and_any_damage_is_noticed():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.text() | st.text("aΣİ's \t\ŕ  \x1c1.") | st.sampled_from(ODD_TEXTS[1:]), min_size=1))
+@given(st.lists(st.text() | st.text("aΣİ's \t\ŕ  \x1c\x011.") | st.sampled_from(ODD_TEXTS[1:]), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(tokenizers, texts):
     ours, theirs = tokenizers
     assert ours.is_wordwise
