@@ -41,13 +41,13 @@ def attach(documents: DataFrame, decisions: DataFrame, column: str) -> tuple[Dat
     name = column
     while name in taken:
         name += "_"
-    return documents.join(decisions.select("doc_id", F.col(column).alias(name)), "doc_id", "left"), name
+    return _join(documents, decisions.select("doc_id", F.col(column).alias(name)), "left"), name
 
 
 def keep_only(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with all their columns, but for those whose verdict is not ``kept``."""
     rejected = verdicts.where("NOT kept").select("doc_id")
-    return documents.join(rejected, "doc_id", "left_anti").select(*map(quoted, documents.columns))
+    return _join(documents, rejected, "left_anti").select(*map(quoted, documents.columns))
 
 
 def save(rows: DataFrame, purpose: str) -> DataFrame:
@@ -56,6 +56,11 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+def _join(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
+    """Decisions grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
+    return documents.join(decisions.hint("shuffle_hash"), "doc_id", how)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Without this, the shuffles of all the steps of a job pile up until the garbage collector happens to run."""
