@@ -2,21 +2,37 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskload.frames import summarise
 from deskload.llm.groups import join_groups
 from deskload.llm.rows import save
+from deskload.llm.workers import Columns, map_partitions
+
+LINKS_PER_TASK = 1_000_000
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each document in the saved ``links`` (``doc_id``, ``other``), the smallest one reachable: ``component_id``.
 
-    Each round makes a node's smallest neighbour its parent, moves the link to a parent up to the grandparent, and moves
-    any other link to the parents of its ends. Links never multiply and paths halve, until only stars are left.
+    In each round, every task first replaces its own links by stars that connect the same. Across tasks, a node's
+    smallest neighbour then becomes its parent, the link to a parent moves up to the grandparent, and any other link
+    moves to the parents of its ends. Links never multiply and paths halve, until the stars no longer touch.
     """
     edges = _ordered(links, "doc_id", "other")
     while True:
+        tasks = math.ceil(edges.count() / links_per_task)
+        # Ranges keep neighbours together, yet cut through the links of a hub.
+        dealt = edges.repartitionByRange(tasks, "low", "high") if tasks > 1 else edges.coalesce(1)
+        stars = save(map_partitions(dealt, _contract, "doc_id BIGINT, component_id BIGINT"), "stars")
+        if tasks <= 1:
+            return stars
+        edges = _ordered(stars, "doc_id", "component_id")
         ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
         nodes = save(summarise(ends, ["node"], parent="min(low)", furthest="max(low)", copies="count(*)"), "nodes")
         if nodes.where("parent != furthest").isEmpty():
@@ -29,3 +45,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _ordered(links: DataFrame, one: str, other: str) -> DataFrame:
     return links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high != low")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each node of one task's links, with the smallest that those links lead to."""
+    ends = np.hstack([np.zeros((2, 0), np.int64), *([end.to_numpy() for end in batch.columns] for batch in batches)])
+    nodes, ends = np.unique(ends, return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends[:, root[ends[0]] != root[ends[1]]]]
+    yield [nodes, nodes[root]]

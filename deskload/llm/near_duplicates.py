@@ -79,7 +79,7 @@ def _link(texts: DataFrame, sketches: DataFrame, similarity: Similarity, forest:
     entries = prefix_entries(sets.join(doubtful, "doc_id", "left_semi"), similarity.percent)
     for search in (hub_pairs, remaining_pairs):
         candidates = search(_labelled(entries, components), similarity.percent).distinct()
-        components = merged(components, _screened(candidates, sketches, similarity))
+        components = merged(components, _screened(candidates, sets, similarity))
     return components
 
 
@@ -101,9 +101,11 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def shingle(batch: pa.RecordBatch) -> Columns:
         sets = similarity.shingle_sets(batch["text"])
-        return [batch["doc_id"], lists(np.concatenate(sets), bounds_of(list(map(len, sets))))]
+        sizes = list(map(len, sets))
+        return [batch["doc_id"], sizes, list(map(parity_bits, sets)), lists(np.concatenate(sets), bounds_of(sizes))]
 
-    return save(map_texts(texts, shingle, "doc_id BIGINT, shingles ARRAY<BIGINT>"), "shingle-sets")
+    schema = "doc_id BIGINT, n_shingles BIGINT, parity BINARY, shingles ARRAY<BIGINT>"
+    return save(map_texts(texts, shingle, schema), "shingle-sets")
 
 
 def _screened(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
