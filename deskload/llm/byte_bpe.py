@@ -34,6 +34,7 @@ OUTPUT_TYPES = {"ids": "ARRAY<INT>", "packed_ids": "BINARY", "decoded": "BINARY"
 REMEMBERED_PIECES = 500_000
 REMEMBERED_PARTS = 60_000
 REMEMBERED_LENGTH = 64
+REMEMBERED_LONG_PARTS = 64
 DECODING_LEAF = 1_024
 
 type Tokens = tuple[bytes, ...]
@@ -100,6 +101,8 @@ class Codec:
         self._is_id = np.not_equal(self._spellings, None)
         self._known: dict[str, bytes] = {}
         self._reduce_short = lru_cache(REMEMBERED_PARTS)(self.reduce)
+        # In a long run of one character, the halves of each level are alike.
+        self._reduce_long = lru_cache(REMEMBERED_LONG_PARTS)(self.reduce)
         self._merge_short = lru_cache(REMEMBERED_PARTS)(self._merge)
 
     def encode(self, text: str) -> bytes:
@@ -119,7 +122,7 @@ class Codec:
         """The encoding of ``data`` from those of its halves."""
         if len(data) <= 1:
             return (data,) if data else ()
-        reduce = self._reduce_short if len(data) <= REMEMBERED_LENGTH else self.reduce
+        reduce = self._reduce_short if len(data) <= REMEMBERED_LENGTH else self._reduce_long
         return self.join(reduce(data[: len(data) // 2]), reduce(data[len(data) // 2 :]))
 
     def join(self, left: Tokens, right: Tokens) -> Tokens:
@@ -142,6 +145,8 @@ class Codec:
         if len(data) <= REMEMBERED_LENGTH:
             make_room(self._known, REMEMBERED_PIECES)
             self._known[piece] = packed
+        else:
+            self._reduce_long.cache_clear()
         return packed
 
     def _merge(self, window: bytes) -> Tokens:
