@@ -118,14 +118,18 @@ def count_tickets(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
     return summarise(credit_tickets(rows, cell), cell, ticket_count="count(id)")
 
 
-def fold_series(credits: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Add up ``ticket_count`` into one array ``counts`` per group, indexed by bucket. Empty buckets hold null."""
+def fold_series(credits: DataFrame, keys: Sequence[str], size: int, own_size: str | None = None) -> DataFrame:
+    """Add up ``ticket_count`` into one array ``counts`` per group, indexed by bucket. Empty buckets hold null.
+
+    The arrays have ``size`` buckets, or as few as the key column ``own_size`` says.
+    """
     if size <= MAX_PIVOT_BUCKETS:
         sums = ", ".join(f"sum(ticket_count) FILTER (WHERE bucket = {bucket})" for bucket in range(size))
-        return summarise(credits, keys, counts=f"array({sums})")
+        counts = f"slice(array({sums}), 1, {own_size})" if own_size else f"array({sums})"
+        return summarise(credits, keys, counts=counts)
     cells = summarise(credits, [*keys, "bucket"], ticket_count="sum(ticket_count)")
     entries = "collect_list(struct(bucket, ticket_count)) FILTER (WHERE bucket IS NOT NULL)"
-    in_order = f"transform(sequence(0, {size - 1}), place -> filled[place])"
+    in_order = f"transform(sequence(0, {own_size or size} - 1), place -> filled[place])"
     return summarise(cells, keys, counts=let("filled", f"map_from_entries({entries})", in_order))
 
 

@@ -76,8 +76,7 @@ def _series_per_calendar(extract: DataFrame, scorer: Scorer, calendars: Sequence
         bucket_age = "least((bucket + 1L) * width - 1, oldest_age)"
     counted_before = f"datediff(last_day, previous_day) <= {bucket_age}"
     credits = derive(aged, bucket=bucket, ticket_count=f"IF({counted_before}, 0L, ticket_count)")
-    series = fold_series(credits, [*keys, "calendar_no", "buckets"], max(c.size for c in calendars))
-    return derive(series, counts="slice(counts, 1, buckets)")
+    return fold_series(credits, [*keys, "calendar_no", "buckets"], max(c.size for c in calendars), own_size="buckets")
 
 
 def _ticket_days(extract: DataFrame, keys: Sequence[str], calendars: Sequence[Calendar]) -> DataFrame:
