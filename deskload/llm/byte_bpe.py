@@ -51,7 +51,8 @@ def encode_texts(
 
     ``ranks_path`` is a rank file in tiktoken's format, and the ids are those that tiktoken gives without special
     tokens. Each match of ``pattern`` is encoded on its own. A null text has no ids. Rows are independent, so every row
-    comes back, also repeated ones and those without an id. An output replaces a kept column of its name.
+    comes back, also repeated ones and those without an id. An output replaces a kept column of its name, other columns
+    are ignored, and an empty table gives no rows.
 
     What counts as a letter follows the Unicode tables of the ``regex`` package. Where those are newer than tiktoken's,
     the characters that were added in between are letters here and symbols there.

@@ -24,7 +24,8 @@ def remove_repeated_lines(documents: DataFrame, window: int = 3) -> DataFrame:
     by position, and is removed everywhere else, the same document included. All windows are judged on the input.
 
     A text with fewer lines, or a null one, is unchanged. One that loses all its lines becomes empty and keeps its row.
-    ``n_chars``, if present, follows the new text. Null ids are left out and repeated ids count once.
+    ``n_chars``, if present, follows the new text. Null ids are left out and repeated ids count once. Texts of any
+    length are read whole, other columns pass through whatever their names, and an empty table gives no rows.
     """
     require_positive("window", window)
     require_columns(documents, ["text"])

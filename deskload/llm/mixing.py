@@ -43,7 +43,8 @@ def plan_mix(
 
     The result depends on the rows and the ``seed`` only, not on their order or partitioning. Null is a source like any
     other. A source without a positive, finite weight gives nothing, the weights of one listed twice add up, and a
-    document without words is never taken. Null ids are left out and repeated ids count once.
+    document without words is never taken. Null ids are left out and repeated ids count once. Texts of any length are
+    read whole, other columns are ignored, and an empty table gives no rows.
     """
     require_positive("max_copies", max_copies)
     if not 0 <= budget < float("inf"):

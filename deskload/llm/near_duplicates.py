@@ -28,10 +28,11 @@ def find_near_duplicates(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    The component is named by the smallest id that links lead to, and that document is the one kept. No link is false.
-    A link is missed only if the two documents share no region in any tree, which ``forest.miss_rate`` bounds; regions
-    too crowded for their neighbours to cover are searched exactly. Documents with equal sets are searched as one. A
-    null or blank text has no shingles and is linked with nothing. Null ids are left out and repeated ids count once.
+    The component is named by the smallest id that links lead to, and that document is the one kept. No link is false. A
+    link is missed only if the two documents share no region in any tree, which ``forest.miss_rate`` bounds; regions too
+    crowded for their neighbours to cover are searched exactly. Documents with equal sets are searched as one. A null or
+    blank text has no shingles and is linked with nothing. Null ids are left out and repeated ids count once. Texts of
+    any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = one_per_id(documents, "doc_id", "text")
     sketches = save(_sketches(texts, similarity, forest), "sketches")

@@ -64,7 +64,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     Both tables have ``vec_id`` and ``embedding``. The score is the cosine in double precision, ties go to the smaller
     id, and a query never finds its own id. A query whose buckets hold fewer than ``k`` is searched exactly, so it gets
     ``k`` whenever there are that many. Vectors that are null, zero, or hold a null or non-finite number take no part,
-    and only those of one length are compared. Null ids are left out and repeated ids count once.
+    and only those of one length are compared. Null ids are left out and repeated ids count once. Other columns are
+    ignored, and if either table is empty there are no rows.
     """
     require_positive("k", k)
     vectors, queries = _usable(vectors), save(_usable(queries), "queries")

@@ -56,6 +56,7 @@ def judge_outliers(documents: DataFrame, rules: OutlierRules = OutlierRules()) -
     ``lang`` and ``source`` is within the chi-square cutoff. Null is a language or source like any other. Sources too
     small for an estimate are pooled within their language; if even that pool is too small, its documents are kept with
     a null distance. Equal texts of one cohort get equal verdicts. Null ids are left out and repeated ids count once.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     documents = one_per_id(documents, "doc_id", "text", "lang", "source")
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"

@@ -35,6 +35,7 @@ def remove_repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     another, so no occurrence of a repeated passage stays. All windows are judged on the input, with words compared
     exactly. The new text is the other words joined by single spaces. A text shorter than a window loses nothing, and a
     null one becomes empty. Null ids are left out and repeated ids count once, so a repeated row is no repeat of itself.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     require_positive("window", window)
     texts = one_per_id(documents, "doc_id", "text")

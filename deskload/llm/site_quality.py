@@ -60,7 +60,8 @@ def classify_quality(
     every quality is 0.5.
 
     A null or blank text is rejected with a quality of 0 and says nothing about its site. A null host or path is one
-    like any other. Null ids are left out and repeated ids count once, in both tables.
+    like any other. Null ids are left out and repeated ids count once, in both tables. Equal texts of one site get equal
+    results. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     require_positive("max_labels", max_labels)
     if not 0 < threshold < 1:

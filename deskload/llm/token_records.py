@@ -36,7 +36,8 @@ def write_token_records(
     """Encode each whole ``text`` with a ``tokenizers`` file, append ``end_id``, and store a new dataset at ``path``.
 
     No other special token is added. A null or empty text is a record of just the end id, and no record is split between
-    files. An empty table gives an empty index. Null ids are left out and repeated ids count once.
+    files. An empty table gives an empty index. Null ids are left out and repeated ids count once. Other columns are
+    ignored.
     """
     require_positive("shard_bytes", shard_bytes)
     if not 0 <= end_id < 1 << 31:

@@ -40,7 +40,8 @@ def write_archives(
     digest; payloads move by page, so copies never meet in one task. Characters that a header cannot hold are
     percent-encoded in the url. Null ids are left out and repeated ids count once.
 
-    Each record is its own gzip member. The Parquet table ``index``, written last, has its file, offset and length.
+    Each record is its own gzip member. The Parquet table ``index``, written last, has its file, offset and length. A
+    page of any length is one record, other columns are ignored, and an empty table gives just an empty index.
     """
     require_positive("shard_bytes", shard_bytes)
     folder = new_folder(pages.sparkSession, path)
