@@ -14,6 +14,7 @@ from deskload.llm.groups import join_groups
 from deskload.llm.robust_covariance import RobustCovariance
 from deskload.llm.rows import one_per_id, save
 from deskload.llm.text_statistics import text_statistics
+from deskload.operators.joins import look_up
 
 # Each feature's formula and the least spread that it is credited with. Logarithms of sizes and roots of shares are
 # much closer to normal than the raw counts. Most sound documents have no symbol and no repeated line at all.
@@ -32,7 +33,7 @@ class OutlierRules:
 
     ``support`` is the share of a cohort that the estimate rests on, so up to ``1 - support`` may be junk without moving
     it. ``false_alarms`` is the share of normally distributed vectors that would be rejected. ``min_cohort`` is the
-    fewest documents that an estimate is made from.
+    fewest documents for which a part of the corpus gets an estimate of its own.
     """
 
     min_words: int = 50
@@ -54,32 +55,51 @@ def judge_outliers(documents: DataFrame, rules: OutlierRules = OutlierRules()) -
     A document that is too short or too repetitive, as a null or empty one is, has ``base_failed`` and takes no part in
     the estimates. The others are kept if their squared Mahalanobis ``distance`` from the robust estimate of their
     ``lang`` and ``source`` is within the chi-square cutoff. Null is a language or source like any other. Sources too
-    small for an estimate are pooled within their language; if even that pool is too small, its documents are kept with
-    a null distance. Equal texts of one cohort get equal verdicts. Null ids are left out and repeated ids count once.
-    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
+    small for an estimate are pooled within their language. A pool that is too small is judged by the estimate of its
+    whole language, and a language that is too small by that of the whole corpus, whatever its size, so the distance is
+    null only with ``base_failed``. Equal texts of one cohort get equal verdicts. Null ids are left out and repeated ids
+    count once. Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     documents = one_per_id(documents, "doc_id", "text", "lang", "source")
     failed = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     counts = save(derive(text_statistics(documents, "doc_id", "lang", "source"), base_failed=failed), "statistics")
     vectors = save(_cohort_vectors(counts.where("NOT base_failed"), rules.min_cohort), "vectors")
     floors = {name: floor for name, (_, floor) in FEATURES.items()}
-    distances = RobustCovariance(vectors, floors, rules.support).distances().select("doc_id", "distance")
+    distances = RobustCovariance(vectors, floors, rules.support).distances().where("own").select("doc_id", "distance")
     cutoff = chi_square.quantile(1 - rules.false_alarms, len(FEATURES))
     judged = counts.drop("lang", "source").join(distances, "doc_id", "left")
-    return derive(judged, kept=f"NOT base_failed AND coalesce(distance <= {literal(cutoff)}, true)")
+    return derive(judged, kept=f"NOT base_failed AND distance <= {literal(cutoff)}")
 
 
 def _cohort_vectors(counts: DataFrame, min_cohort: int) -> DataFrame:
-    """The feature vectors of the documents that have a large enough cohort, with its name."""
+    """Each document's feature vector, once per ``cohort`` whose estimate it enters. Its ``own`` cohort judges it."""
     vectors = counts.selectExpr(
         "doc_id",
         "to_json(array(lang)) AS language",
         "to_json(array(lang, source)) AS origin",
         *(f"{formula} AS {name}" for name, (formula, _) in FEATURES.items()),
     )
-    sizes = summarise(vectors, ["language", "origin"], copies="count(*)")
-    origins = sizes.selectExpr("origin", "copies", f"IF(copies >= {min_cohort}, origin, language) AS cohort")
-    origins = save(origins, "origins")
-    cohorts = summarise(origins, ["cohort"], documents="sum(copies)").where(f"documents >= {min_cohort}")
-    usable = origins.join(save(cohorts, "cohorts"), "cohort", "left_semi")
-    return join_groups(vectors, usable, ["origin"], ["doc_id"], sizes=origins).select("doc_id", "cohort", *FEATURES)
+    origins = save(summarise(vectors, ["language", "origin"], copies="count(*)"), "origins")
+    placed = join_groups(vectors, _cohorts(origins, min_cohort), ["origin"], ["doc_id"], sizes=origins)
+    entered = derive(placed, cohort="explode(cohorts)", own="cohort = own_cohort")
+    return entered.select("doc_id", "cohort", "own", *FEATURES)
+
+
+def _cohorts(origins: DataFrame, min_cohort: int) -> DataFrame:
+    """For each of the saved ``origins``, the narrowest cohort that is large enough, and all ``cohorts`` that it is in.
+
+    A whole language, or the whole corpus, is a cohort only if some origin has to be judged by it.
+    """
+    pooled = f"sum(IF(copies < {min_cohort}, copies, 0))"
+    languages = save(summarise(origins, ["language"], documents="sum(copies)", pooled=pooled), "languages")
+    size, rare = languages.selectExpr("count(*)", f"count_if(documents < {min_cohort})").first()
+    narrowest = f"""CASE
+        WHEN copies >= {min_cohort} THEN origin
+        WHEN pooled >= {min_cohort} THEN concat('pool', language)
+        WHEN documents >= {min_cohort} THEN language
+        ELSE 'corpus' END"""
+    language = f"IF(pooled > 0 AND pooled < {min_cohort} AND documents >= {min_cohort}, language, own_cohort)"
+    corpus = "'corpus'" if rare else "own_cohort"
+    sized = look_up(origins, languages, "language", size)
+    placed = derive(sized, own_cohort=narrowest, cohorts=f"array_distinct(array(own_cohort, {language}, {corpus}))")
+    return placed.select("origin", "own_cohort", "cohorts")

@@ -93,10 +93,34 @@ def test_junk_is_rejected_by_the_standard_of_its_own_language_and_source(spark):
     assert {doc_id for doc_id, (failed, _, _) in judged.items() if failed} == {5, *range(200, 200 + len(ODD_TEXTS))}
     assert {doc_id for doc_id, (failed, kept, _) in judged.items() if not failed and not kept} == {3, 4, 130}
     assert judged[5] == (True, False, None)
-    assert judged[300] == (False, True, None)
+    assert judged[300][:2] == (False, True)
+    assert all((distance is None) == failed for failed, _, distance in judged.values())
     assert judged[6] == judged[7]
 
 
+def test_a_thin_source_is_judged_by_its_whole_language_and_a_thin_language_by_the_whole_corpus(spark):
+    origins = [("en", "web")] * 40 + [("en", "thin")] * 29 + [(None, "web")] * 30 + [("rare", "web")] * 3
+    texts = [prose(doc_id, 80 + 7 * (doc_id % 40)) for doc_id in range(len(origins))]
+    # Made-up junk: symbols after every word.
+    for doc_id in (40, 99):
+        texts[doc_id] = texts[doc_id].replace(" ", "### ")
+    corpus = documents(spark, texts, lambda doc_id: origins[doc_id][0], lambda doc_id: origins[doc_id][1])
+    judged = by_id(judge_outliers(corpus), "kept", "distance")
+    assert {doc_id for doc_id, (kept, _) in judged.items() if not kept} == {40, 99}
+    for start, end in ((0, 40), (40, 69), (99, 102)):
+        as_one_source = by_id(judge_outliers(documents(spark, texts[:end])), "distance")
+        for doc_id in range(start, end):
+            assert judged[doc_id][1] == pytest.approx(as_one_source[doc_id])
+
+
+def test_a_corpus_smaller_than_a_cohort_is_judged_by_itself(spark):
+    texts = [prose(doc_id, 80 + 20 * doc_id) for doc_id in range(12)]
+    # Made-up junk: symbols after every word.
+    texts[5] = texts[5].replace(" ", "### ")
+    assert by_id(judge_outliers(documents(spark, texts)), "kept") == {doc_id: doc_id != 5 for doc_id in range(12)}
+    assert by_id(judge_outliers(documents(spark, texts[:1])), "kept", "distance") == {0: (True, pytest.approx(0))}
+
+
 def test_a_cohort_of_equal_documents_is_kept(spark):
     judged = by_id(judge_outliers(documents(spark, [prose(0, 60)] * 40)), "kept", "distance")
     assert list(judged.values()) == [(True, pytest.approx(0))] * 40
