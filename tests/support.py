@@ -68,10 +68,10 @@ def write_desk(folder, **tables) -> str:
 
 
 def run_sql(data_dir, statement) -> pa.Table:
-    """Run DuckDB SQL over a data folder."""
+    """Run DuckDB SQL over all the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
         return pa.table(connection.sql(statement))
 
 
