@@ -29,10 +29,10 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         tasks = math.ceil(edges.count() / links_per_task)
         # Ranges keep neighbours together, yet cut through the links of a hub.
         dealt = edges.repartitionByRange(tasks, "low", "high") if tasks > 1 else edges.coalesce(1)
-        stars = save(map_partitions(dealt, _contract, "doc_id BIGINT, component_id BIGINT"), "stars")
+        contracted = save(map_partitions(dealt, _contract, "doc_id BIGINT, component_id BIGINT"), "stars")
         if tasks <= 1:
-            return stars
-        edges = _ordered(stars, "doc_id", "component_id")
+            return contracted
+        edges = _ordered(contracted, "doc_id", "component_id")
         ends = edges.selectExpr("explode(array(high, low)) AS node", "low")
         nodes = save(summarise(ends, ["node"], parent="min(low)", furthest="max(low)", copies="count(*)"), "nodes")
         if nodes.where("parent != furthest").isEmpty():
@@ -43,13 +43,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         edges = save(_ordered(edges, "IF(low = high_parent, high, high_parent)", "low_parent").distinct(), "edges")
 
 
-def _ordered(links: DataFrame, one: str, other: str) -> DataFrame:
-    return links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high != low")
-
-
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each node of one task's links, with the smallest that those links lead to."""
-    ends = np.hstack([np.zeros((2, 0), np.int64), *([end.to_numpy() for end in batch.columns] for batch in batches)])
+def stars(ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of some links (columns), and for each the smallest one that those links lead to."""
     nodes, ends = np.unique(ends, return_inverse=True)
     ends, root = ends.reshape(2, -1), np.arange(len(nodes))
     while ends.size:
@@ -57,4 +52,13 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         while (root != root[root]).any():
             root = root[root]
         ends = root[ends[:, root[ends[0]] != root[ends[1]]]]
-    yield [nodes, nodes[root]]
+    return nodes, nodes[root]
+
+
+def _ordered(links: DataFrame, one: str, other: str) -> DataFrame:
+    return links.selectExpr(f"greatest({one}, {other}) AS high", f"least({one}, {other}) AS low").where("high != low")
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    ends = ([end.to_numpy() for end in batch.columns] for batch in batches)
+    yield stars(np.hstack([np.zeros((2, 0), np.int64), *ends]))

@@ -14,8 +14,10 @@ from deskload.llm.mixing import cyclic_weights, plan_mix
 from deskload.llm.near_duplicates import find_near_duplicates
 from deskload.llm.neighbours import nearest_neighbours
 from deskload.llm.outliers import judge_outliers
+from deskload.llm.pigeonring import Ring
 from deskload.llm.repeated_spans import remove_repeated_spans
 from deskload.llm.shingles import Similarity
+from deskload.llm.simhash import find_simhash_duplicates
 from deskload.llm.site_quality import SOURCE_SITE, classify_quality
 from deskload.llm.token_records import read_index, read_token_records, write_token_records
 from deskload.llm.warc import read_archives, resolve_revisits, write_archives
@@ -109,3 +111,9 @@ def pivotal_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, with sources weighing 1, 2, 3 in turn."""
     documents = corpus_table(spark, data_dir, "documents")
     return plan_mix(documents, cyclic_weights(documents, SOURCE_WEIGHTS))
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash of three-word shingles, and its group of those linked by at most two differing bits."""
+    found = find_simhash_duplicates(corpus_table(spark, data_dir, "documents"), words=3, ring=Ring(distance=2))
+    return found.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id", "kept")

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 from deskload.config import InvalidParameters, require_positive
 from deskload.llm.words import Words
-from deskload.llm.workers import bounds_of, ranges
+from deskload.llm.workers import bounds_of
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,8 @@ class Similarity:
         A text with too few words is one shingle, and one without words has none.
         """
         words = Words(pc.ascii_lower(texts))
-        widths = np.minimum(words.counts, self.words)
-        counts = np.where(widths > 0, words.counts - widths + 1, 0)
-        hashes = words.hashes(ranges(words.bounds[:-1], counts), np.repeat(widths, counts)).view(np.int64)
+        counts, starts, widths = words.shingles(self.words)
+        hashes = words.hashes(starts, widths).view(np.int64)
         return [_distinct(hashes[start:end]) for start, end in pairwise(bounds_of(counts))]
 
     def links(self, one: np.ndarray, other: np.ndarray) -> bool:

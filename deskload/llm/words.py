@@ -50,6 +50,12 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return np.repeat(np.arange(len(counts)), counts), ranges(self.bounds[:-1], counts)
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many shingles each text has, and the start and width of each. A text with too few words is one."""
+        widths = np.minimum(self.counts, width)
+        counts = np.where(widths > 0, self.counts - widths + 1, 0)
+        return counts, ranges(self.bounds[:-1], counts), np.repeat(widths, counts)
+
     def hashes(self, starts: np.ndarray, widths: np.ndarray | int) -> np.ndarray:
         """A 64-bit hash of each run of words, in constant time whatever its width. Equal runs hash alike anywhere."""
         sums, inverse_powers = self._polynomial
