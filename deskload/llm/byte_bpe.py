@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from deskload.config import InvalidParameters
 from deskload.frames import require_columns
 from deskload.functions.literals import quoted
+from deskload.llm.unicode_classes import split
 from deskload.llm.workers import Columns, bounds_of, broadcast_file, lists, make_room, map_batches, map_texts
 
 # The usual split of a text into the pieces that byte-level vocabularies were trained on.
@@ -54,8 +55,7 @@ def encode_texts(
     comes back, also repeated ones and those without an id. An output replaces a kept column of its name, other columns
     are ignored, and an empty table gives no rows.
 
-    What counts as a letter follows the Unicode tables of the ``regex`` package. Where those are newer than tiktoken's,
-    the characters that were added in between are letters here and symbols there.
+    Letters and numbers are those of Unicode 16.0, so the ids do not change with the version of the ``regex`` package.
     """
     if unknown := set(outputs) - set(OUTPUT_TYPES):
         raise InvalidParameters(f"outputs must be among {list(OUTPUT_TYPES)}, got {sorted(unknown)}")
@@ -109,7 +109,7 @@ class Codec:
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers. No merge crosses pieces, so these join as they are."""
         known = self._known.get
-        return b"".join([known(piece) or self._encode_piece(piece) for piece in self._pattern.findall(text)])
+        return b"".join([known(piece) or self._encode_piece(piece) for piece in split(self._pattern, text)])
 
     def decode(self, ids: np.ndarray) -> bytes:
         """Spell out short runs of ids, and concatenate halves up the tree."""

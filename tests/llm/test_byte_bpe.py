@@ -18,8 +18,8 @@ from deskload.llm.queries import BYTE_RANKS, vocabulary_file
 from deskload.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, untidy
 
-# Libraries differ on code points that only their own version of Unicode assigns, and UTF-8 has no surrogates.
-UNASSIGNED = ("Cn", "Cs")
+# UTF-8 cannot hold them.
+SURROGATES = ("Cs",)
 
 
 def library_encoder(ranks=None, pattern=SPLIT_PATTERN):
@@ -42,18 +42,24 @@ def expected():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(exclude_categories=UNASSIGNED)) | st.text("ab 'st\n\t \x1c1é漢"))
+@given(st.text(st.characters(exclude_categories=SURROGATES)) | st.text("ab 'st\n\t \x1c1é漢"))
 def test_any_text_encodes_as_in_tiktoken_and_decodes_to_itself(codec, expected, text):
     assert ids_of(codec, text) == expected(text)
     assert codec.decode(np.array(expected(text), int)) == text.encode()
 
 
+@pytest.mark.parametrize("character", ["\U000323b0", "\U00011de0", "\u1c89", "\U00010d40", "\U0002ebf0"])
+def test_recent_letters_and_digits_are_those_of_one_unicode_version(codec, expected, character):
+    text = f"{character}'s a{character}1 {character * 2}!"
+    assert ids_of(codec, text) == expected(text)
+
+
 def test_every_character_is_split_as_in_tiktoken():
     # With these ranks the marker merges with the next byte exactly if both are in one piece.
     ranks = {bytes([byte]): byte for byte in range(256)}
     ranks |= {bytes([marker, byte]): 256 * (1 + at) + byte for at, marker in enumerate(b"a1!") for byte in range(256)}
     codec, expected = Codec(ranks), library_encoder(ranks)
-    letters = [char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in UNASSIGNED]
+    letters = [char for char in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(char) not in SURROGATES]
     for marker in "a1!":
         text = "\n".join(marker + letter for letter in letters)
         assert np.array_equal(ids_of(codec, text), expected(text))
