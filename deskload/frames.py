@@ -22,6 +22,13 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
         raise SchemaMismatch(f"missing columns {missing}; found {present}")
 
 
+def match_columns(rows: DataFrame, columns: Sequence[tuple[str, str]], table: str) -> DataFrame:
+    """The rows in the order of a ``table``'s ``columns``, which must be just their own by name and type."""
+    if sorted(columns) != sorted(rows.dtypes):
+        raise SchemaMismatch(f"table {table} has the columns {list(columns)}, not {rows.dtypes}")
+    return rows.selectExpr(*(quoted(name) for name, _ in columns))
+
+
 def derive(rows: DataFrame, /, **formulas: str) -> DataFrame:
     """Add or replace columns in turn, so that each formula may use the ones before it."""
     for name, formula in formulas.items():

@@ -13,7 +13,7 @@ from deskload.operators.dense import DenseScorer
 from deskload.operators.extract import extract_tickets, partitioned_by_day
 from deskload.operators.scorer import Scorer, total_scores
 from deskload.operators.sparse import SparseScorer
-from deskload.sources.results import append_result, check_destination
+from deskload.sources.results import append_result, check_destination, check_result
 from deskload.sources.saved_extracts import snapshot_extract
 from deskload.sources.tables import Location, read_tickets
 
@@ -136,7 +136,8 @@ def publish_detail(spark: SparkSession, run: Run, locations: Locations, run_id:
 
 
 def append_detail(detail: DataFrame, run: Run, locations: Locations, run_id: str | None) -> DataFrame:
-    """Append a run's detail to its table, and return it as stored."""
+    """Append a run's detail to its table, and return it as stored. A clash with either table refuses the whole run."""
+    check_result(total_scores(detail), locations.destination, locations.total_table)
     return _append(detail, locations.detail_table(run), run, locations, run_id)
 
 

@@ -64,11 +64,6 @@ class CommitLog:
         return Commit(int(number), label, self._folder / name)
 
 
-def finished_below(folder: Folder) -> list[str]:
-    """The paths of the finished writes of all the logs that lie directly in ``folder``."""
-    return [folder / marker.rpartition("/")[0] for marker in folder.find(f"*/[0-9]*-*/{MARKER}")]
-
-
 def require_safe_name(name: str) -> None:
     """Refuse a name that could not stand for exactly one visible file or folder."""
     if not isinstance(name, str) or not SAFE_NAME.fullmatch(name):

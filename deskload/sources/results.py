@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
 
 from deskload.config import InvalidParameters
-from deskload.frames import SchemaMismatch, derive
+from deskload.frames import derive, match_columns
 from deskload.functions.literals import literal, quoted
-from deskload.sources.commits import CommitLog, finished_below, require_safe_name
+from deskload.sources.commits import require_safe_name
 from deskload.sources.connectors import Connector
+from deskload.sources.plain_table import PlainTable
 from deskload.sources.storage import Folder, materialize
 from deskload.sources.tables import Location, is_path
 
@@ -41,60 +40,68 @@ def check_destination(destination: Location | None, table: str, run_id: str | No
             raise InvalidParameters("only runs into a folder can be restarted by their run id")
 
 
+def check_result(result: DataFrame, destination: Location, table: str) -> None:
+    """Refuse a ``result`` whose columns clash with those that ``table`` has already. Nothing is computed or written."""
+    rows = stamp_developer(normalize_types(result), None)
+    if is_path(destination):
+        PlainTable(rows.sparkSession, destination, table).check(rows)
+    else:
+        _fitted(rows, destination, table)
+
+
 def append_result(
     result: DataFrame, destination: Location, table: str, developer: str | None, run_id: str | None = None
 ) -> DataFrame:
     """Append ``result`` to ``table``, creating the table if needed, and return the rows as they were stored.
 
-    ``destination`` is a folder of Parquet tables, a catalog namespace or a connector. Earlier rows always stay, so
-    running twice appends twice. With a ``run_id``, a table in a folder takes that run's rows exactly once however often
-    the call is repeated.
+    ``destination`` is a folder of Parquet tables, a catalog namespace or a connector. The table may come from another
+    tool: its columns are matched by name, and other names or types are refused. Earlier rows always stay, so running
+    twice appends twice. With a ``run_id``, a table in a folder takes that run's rows exactly once however often the
+    call is repeated.
     """
     check_destination(destination, table, run_id)
-    rows = stamp_developer(normalize_types(result), developer)
+    spark, rows = result.sparkSession, stamp_developer(normalize_types(result), developer)
     if is_path(destination):
-        return _append_files(rows, Folder(rows.sparkSession, f"{destination}/{table}"), run_id or uuid.uuid4().hex)
+        return PlainTable(spark, destination, table).append(rows, run_id)
+    order = [quoted(name) for name in _fitted(rows, destination, table).columns]
     # Elsewhere the rows are fixed first, since they cannot be told apart later.
     stored = materialize(rows, "result")
     if isinstance(destination, Connector):
-        destination.table(table).append(stored)
+        destination.table(table).append(stored.select(*order))
+    elif spark.catalog.tableExists(name := f"{destination}.{quoted(table)}"):
+        stored.select(*order).write.insertInto(name)
     else:
-        _append_to_catalog(stored, f"{destination}.{quoted(table)}")
+        stored.write.saveAsTable(name, mode="append")
     return stored
 
 
 def read_result(spark: SparkSession, destination: Location, table: str, schema: StructType | None = None) -> DataFrame:
-    """Everything that has been appended to ``table``. A connector whose format stores no types needs a ``schema``."""
+    """Everything that ``table`` holds. A connector whose format stores no types needs a ``schema``."""
     if isinstance(destination, Connector):
         return destination.table(table).read(spark, schema)
-    if not is_path(destination):
-        return spark.table(f"{destination}.{quoted(table)}")
-    if runs := finished_below(Folder(spark, f"{destination}/{table}")):
-        return spark.read.parquet(*runs)
-    raise FileNotFoundError(f"nothing has been appended to {destination}/{table}")
-
+    if is_path(destination):
+        return PlainTable(spark, destination, table).read(schema)
+    return spark.table(f"{destination}.{quoted(table)}")
 
-def _append_files(rows: DataFrame, table: Folder, run_id: str) -> DataFrame:
-    """Write the rows once, into their run's own folder. One marker makes them visible, so no file is ever moved."""
-    spark = rows.sparkSession
-    if earlier := finished_below(table):
-        _check_same_columns(rows, spark.read.parquet(earlier[0]), table.path)
-    return spark.read.schema(rows.schema).parquet(CommitLog(spark, table / run_id).commit("rows", rows.write.parquet))
 
+def _fitted(rows: DataFrame, destination: Location, table: str) -> DataFrame:
+    """The rows with their columns in the order of a table in the catalog or behind a connector, if it exists.
 
-def _append_to_catalog(rows: DataFrame, name: str) -> None:
-    """Insert into the table, whatever its format."""
+    Databases match columns by name themselves, and so do readers of JSON. CSV has no types, and names only in a header.
+    """
     spark = rows.sparkSession
-    if spark.catalog.tableExists(name):
-        _check_same_columns(rows, spark.table(name), name)
-        rows.select(*map(quoted, spark.table(name).columns)).write.insertInto(name)
-    else:
-        rows.write.saveAsTable(name, mode="append")
-
-
-def _check_same_columns(rows: DataFrame, earlier: DataFrame, table: str) -> None:
-    if sorted(earlier.dtypes) != sorted(rows.dtypes):
-        raise SchemaMismatch(f"table {table} has the columns {earlier.dtypes}, not {rows.dtypes}")
+    if not isinstance(destination, Connector):
+        name = f"{destination}.{quoted(table)}"
+        return match_columns(rows, spark.table(name).dtypes, name) if spark.catalog.tableExists(name) else rows
+    store, file_format = destination.table(table), destination.format.lower()
+    if file_format == "json" or "path" not in store.options or not Folder(spark, store.options["path"]).first_file():
+        return rows
+    columns = store.read(spark).dtypes
+    if file_format != "csv":
+        return match_columns(rows, columns, table)
+    if [name for name, _ in columns] in ([], [f"_c{place}" for place in range(len(rows.columns))]):
+        return rows
+    return match_columns(rows, [(name, dict(rows.dtypes).get(name, kind)) for name, kind in columns], table)
 
 
 def _stored_type(kind: DataType) -> str:

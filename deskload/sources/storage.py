@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Sequence
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -43,6 +44,20 @@ class Folder:
         """How many names match a glob pattern."""
         return len(self._matches(pattern))
 
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._hadoop_path(self / name))
+
+    def first_file(self, below: str = "") -> str | None:
+        """The name of some data file at any depth, found without listing the others. Hidden names do not count."""
+        entries = self._files.listStatusIterator(self._hadoop_path(self / below)) if self.exists(below) else None
+        while entries is not None and entries.hasNext():
+            entry = entries.next()
+            if not (name := entry.getPath().getName()).startswith(("_", ".")):
+                if found := below + name if entry.isFile() else self.first_file(f"{below}{name}/"):
+                    return found
+        return None
+
     def is_file(self) -> bool:
         """Whether the path turns out to name a single file."""
         return self._files.isFile(self._hadoop_path(self.path))
@@ -53,9 +68,28 @@ class Folder:
             if content:
                 file.write(content)
 
-    def size(self) -> int:
-        """The bytes of all the files below the folder."""
-        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+    def content(self, name: str) -> bytes:
+        """What a small file holds."""
+        try:
+            with closing(self._files.open(self._hadoop_path(self / name))) as file:
+                return bytes(file.readAllBytes())
+        except Py4JJavaError as error:
+            if self.exists(name):
+                raise
+            raise FileNotFoundError(self / name) from error
+
+    def move(self, name: str, target: str) -> None:
+        """Rename a file to the path ``target``, unless this or another job has done so already."""
+        destination = self._hadoop_path(target)
+        if self._files.exists(destination):
+            return
+        self._files.mkdirs(destination.getParent())
+        try:
+            moved, cause = self._files.rename(self._hadoop_path(self / name), destination), None
+        except Py4JJavaError as error:
+            moved, cause = False, error
+        if not moved and not self._files.exists(destination):
+            raise OSError(f"{self / name} could not be renamed to {target}") from cause
 
     def _matches(self, pattern: str) -> Sequence:
         return self._files.globStatus(self._hadoop_path(self / pattern)) or []
@@ -73,6 +107,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are computed from, as Spark has listed them."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = (leaf for at in range(leaves.size()) if (leaf := leaves.apply(at)).nodeName() == "LogicalRelation")
+    sizes = (scan.relation().sizeInBytes() for scan in scans)
+    # A store that does not know its size reports the largest number there is.
+    return sum(size for size in sizes if size < 2**63 - 1)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether the session runs in local mode rather than on a cluster."""
     return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
