@@ -12,8 +12,6 @@ from functools import cache, lru_cache
 
 import numpy as np
 
-from deskload.llm.workers import ranges
-
 PROBES_PER_TABLE = 128
 
 
@@ -30,22 +28,22 @@ class HashTables:
         """The key of each unit vector's (row) bucket in each table (column)."""
         return self._keys(np.floor(self._positions(units)))
 
-    def probes(self, unit: np.ndarray, count: int) -> np.ndarray:
-        """The keys of up to ``count`` buckets of all tables, from the likeliest to hold a near vector on down.
+    def probes(self, units: np.ndarray, count: int) -> np.ndarray:
+        """For each unit vector (row), the keys of up to ``count`` buckets, from the likeliest to hold a near one down.
 
         A bucket's score is the sum of the squared distances to the borders crossed on the way to it, which is
-        proportional to the negative log of that likelihood.
+        proportional to the negative log of that likelihood. The buckets of all tables compete.
         """
-        positions = self._positions(unit[None])[0]
+        positions = self._positions(units)
         slots = np.floor(positions)
-        gaps = np.hstack([positions - slots, slots + 1 - positions])
-        nearest_first = gaps.argsort(axis=1)
+        gaps = np.concatenate([positions - slots, slots + 1 - positions], axis=2)
+        nearest_first = gaps.argsort(axis=2)
         steps = _key_steps(self)[:, 1:]
         crossings = _perturbations(self.projections)
-        scores = np.take_along_axis(gaps, nearest_first, 1) ** 2 @ crossings
-        moves = np.take_along_axis(np.hstack([-steps, steps]), nearest_first, 1) @ crossings
-        keys = self._keys(slots)[:, None] + moves.astype(np.int64)
-        return keys.ravel()[scores.ravel().argsort()[:count]]
+        scores = np.take_along_axis(gaps, nearest_first, 2) ** 2 @ crossings
+        moves = np.take_along_axis(np.hstack([-steps, steps])[None], nearest_first, 2) @ crossings
+        keys = (self._keys(slots)[:, :, None] + moves.astype(np.int64)).reshape(len(units), -1)
+        return np.take_along_axis(keys, scores.reshape(keys.shape).argsort(axis=1)[:, :count], 1)
 
     def _positions(self, units: np.ndarray) -> np.ndarray:
         directions, shifts = _projections(self, units.shape[1])
@@ -57,23 +55,6 @@ class HashTables:
         return steps[:, 0] + np.einsum("...tp,tp->...t", slots.astype(np.int64), steps[:, 1:])
 
 
-class BucketIndex:
-    """The buckets of some unit vectors in all tables, as one sorted list."""
-
-    def __init__(self, tables: HashTables, units: np.ndarray) -> None:
-        keys = np.concatenate([tables.buckets(units[at : at + 1024]) for at in range(0, len(units), 1024)]).ravel()
-        order = keys.argsort()
-        self._keys, self._rows, self._size = keys[order], order // tables.tables, len(units)
-
-    def candidates(self, probes: np.ndarray) -> np.ndarray:
-        """The vectors in any of these buckets, each once."""
-        probes = np.sort(probes)
-        starts = np.searchsorted(self._keys, probes)
-        found = np.zeros(self._size, bool)
-        found[self._rows[ranges(starts, np.searchsorted(self._keys, probes, "right") - starts)]] = True
-        return np.flatnonzero(found)
-
-
 @lru_cache(maxsize=16)
 def _projections(tables: HashTables, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     random, count = np.random.default_rng([tables.seed, dimensions]), tables.tables * tables.projections

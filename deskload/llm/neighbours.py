@@ -1,14 +1,16 @@
 """Approximate nearest neighbours by cosine, with multiprobe hashing and exact reranking.
 
-Vectors are dealt by id into shards of bounded size, and each shard has its own copy of the hash tables. A dense cluster
-is thus spread over all tasks, where a shuffle by bucket would pile it up in one, and a vector moves once rather than
-once per table. Queries come to the shards in blocks. Candidates never leave a task; only each shard's best few do.
+The hash buckets are the keys of a shuffle. A vector is hashed once and goes to its bucket in each of a few tables,
+however many queries there are; a query goes to the buckets that it probes and to no others. A crowded bucket is dealt
+by id into shards, all of which its queries visit. Each bucket hands on its best few, which are merged per query.
 """
 
 from __future__ import annotations
 
-import math
+import logging
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -16,30 +18,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from deskload.config import InvalidParameters, require_positive
-from deskload.frames import derive, fan_out
+from deskload.frames import derive, fan_out, summarise
 from deskload.functions.literals import literal
-from deskload.llm.multiprobe import BucketIndex, HashTables
+from deskload.llm.multiprobe import HashTables
+from deskload.llm.reranking import best_per_cell, by_length, unit_vectors
 from deskload.llm.rows import one_per_id, save
-from deskload.llm.workers import ship_package
+from deskload.llm.workers import Columns, lists, map_partitions
+from deskload.operators.joins import look_up
+
+log = logging.getLogger(__name__)
 
 # Slots are this many times as wide as far neighbours are apart, but no narrower than the least width.
 WIDTH_FACTOR, LEAST_WIDTH = 3.0, 0.05
 # The numbers of projections per table that tuning tries, from the most selective down.
-PROJECTION_CHOICES = (32, 26, 22, 19, 16, 14, 12, 10, 8, 6, 4, 2, 1)
-CELL = ("dimensions", "shard", "block")
+PROJECTION_CHOICES = (32, 26, 22, 19, 16, 14, 12, 11, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1)
+HASHED_AT_ONCE = 1_024
 
 
 @dataclass(frozen=True)
 class Search:
     """How to search. ``recall`` is the share of true neighbours to find, with at most ``max_probes`` buckets a query.
 
-    The tables are tuned to it on the true neighbours of at most ``tuning_queries`` random queries. A task holds about
-    ``shard_rows`` vectors and as many queries.
+    The tables are tuned to it on the true neighbours of at most ``tuning_queries`` random queries. Each vector is
+    shuffled once per table, and a task holds about ``shard_rows`` of them at a time.
     """
 
     recall: float = 0.96
-    tables: int = 32
-    max_probes: int = 1_024
+    tables: int = 3
+    max_probes: int = 128
     tuning_queries: int = 200
     shard_rows: int = 8_192
     seed: int = 0
@@ -62,117 +68,104 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, search: S
     """The ``k`` nearest ``vectors`` found for each of the ``queries``: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the cosine in double precision, ties go to the smaller
-    id, and a query never finds its own id. A query whose buckets hold fewer than ``k`` is searched exactly, so it gets
-    ``k`` whenever there are that many. Vectors that are null, zero, or hold a null or non-finite number take no part,
-    and only those of one length are compared. Null ids are left out and repeated ids count once. Other columns are
-    ignored, and if either table is empty there are no rows.
+    id, and a query never finds its own id. Queries whose buckets hold fewer than ``k`` get tables tuned for them, and
+    the last few an exact search, so each gets ``k`` whenever there are that many. Vectors that are null, zero, or hold
+    a null or non-finite number take no part, and only those of one length are compared. Null ids are left out and
+    repeated ids count once. Other columns are ignored, and if either table is empty there are no rows.
     """
     require_positive("k", k)
-    vectors, queries = _usable(vectors), save(_usable(queries), "queries")
-    shards = _Shards(vectors, search.shard_rows)
-    sample = derive(queries, draw=f"xxhash64({search.seed}, vec_id)").orderBy("draw").limit(search.tuning_queries)
-    sample = save(sample.drop("draw"), "tuning-queries")
-    truth = save(shards.nearest(sample, k), "true-neighbours")
-    found = save(shards.nearest(queries, k, _tune(truth, sample, vectors, search)), "neighbours")
-    served = found.where(f"rank = {k}").select("query_id")
-    starved = save(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "starved-queries")
-    if starved.isEmpty():
-        return found
-    return found.join(served, "query_id", "left_semi").union(shards.nearest(starved, k))
+    vectors, queries = save(_contenders(_usable(vectors), k), "vectors"), save(_usable(queries), "queries")
+    answers, asked = [], queries.count()
+    while True:
+        found = save(_search(vectors, queries, k, search.shard_rows, _tune(vectors, queries, k, search)), "neighbours")
+        served = found.where(f"rank = {k}").select("query_id")
+        if not (starved := asked - served.count()):
+            return reduce(DataFrame.union, answers, found)
+        answers.append(found.join(served, "query_id", "left_semi"))
+        queries = save(queries.join(served.toDF("vec_id"), "vec_id", "left_anti"), "starved-queries")
+        # Sending a few queries to every shard moves no more than the vectors themselves.
+        if starved <= search.shard_rows or starved == asked:
+            return reduce(DataFrame.union, answers, _search(vectors, queries, k, search.shard_rows))
+        asked = starved
 
 
 def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, shard_rows: int = Search.shard_rows) -> DataFrame:
     """What ``nearest_neighbours`` would return if it missed nothing, for measuring its recall on some queries."""
-    return _Shards(_usable(vectors), shard_rows).nearest(_usable(queries), k)
+    return _search(_usable(vectors), _usable(queries), k, shard_rows)
+
 
+def route(vectors: DataFrame, queries: DataFrame, shard_rows: int, probing: Probing | None) -> DataFrame:
+    """Each vector and each query (which ``asks``) with every ``cell``, a bucket or a shard of one, that it goes to.
 
-class _Shards:
-    """The vectors to search, dealt by the hash of their id."""
+    Without ``probing`` all vectors of one length share a bucket, which makes the search exact.
+    """
+    if probing:
+        vectors = save(_hashed(vectors, probing.tables.buckets), "index")
+        queries = _hashed(queries, partial(probing.tables.probes, count=probing.probes))
+    bucket = "explode(buckets)" if probing else "size(embedding)"
+    entries, visits = (derive(side, bucket=bucket).drop("buckets") for side in (vectors, queries))
+    sizes = summarise(entries, ["bucket"], shards=f"ceil(count(*) / {shard_rows})")
+    crowded = save(sizes.where("shards > 1"), "crowded-buckets")
+    crowds = crowded.count()
+
+    def placed(rows: DataFrame, shard: str, asks: bool) -> DataFrame:
+        sharded = derive(look_up(rows, crowded, "bucket", crowds), shards="coalesce(shards, 1)", shard=shard)
+        return sharded.selectExpr("xxhash64(bucket, shard) AS cell", f"{asks} AS asks", "vec_id", "embedding")
 
-    def __init__(self, vectors: DataFrame, rows: int) -> None:
-        self._vectors, self._rows = vectors, rows
-        self._shards = self._parts(vectors)
+    dealt = placed(entries, "pmod(xxhash64(vec_id), shards)", False)
+    return dealt.union(placed(visits, "explode(sequence(0L, shards - 1))", True))
 
-    def nearest(self, queries: DataFrame, k: int, probing: Probing | None = None) -> DataFrame:
-        """The best ``k`` of each query's candidates: those in the probed buckets or, without ``probing``, all."""
-        ship_package(queries.sparkSession)
-        blocks = self._parts(queries)
-        stored = _dealt(self._vectors, "shard", self._shards, "block", blocks)
-        asking = _dealt(queries, "block", blocks, "shard", self._shards)
-        best = stored.groupBy(*CELL).cogroup(asking.groupBy(*CELL)).applyInArrow(
-            lambda shard, block: _search_shard(shard, block, k, probing), "query_id BIGINT, vec_id BIGINT, score DOUBLE"
-        )
-        ranked = derive(best, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-        return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
 
-    def _parts(self, rows: DataFrame) -> int:
-        return max(1, math.ceil(rows.count() / self._rows))
+def _search(vectors: DataFrame, queries: DataFrame, k: int, rows: int, probing: Probing | None = None) -> DataFrame:
+    cells = fan_out(route(vectors, queries, rows, probing), "cell").sortWithinPartitions("cell", "asks")
+    best = map_partitions(cells, partial(best_per_cell, k), "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+    # A vector that several tables find has the same score each time, and so the same dense rank.
+    ranked = derive(best, rank="dense_rank() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
+    return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score").distinct()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = f"forall(embedding, x -> coalesce(abs(x) <= {literal(float(np.finfo(float).max))}, false))"
-    return one_per_id(vectors, "vec_id", "embedding").where(f"{finite} AND exists(embedding, x -> x != 0)")
-
-
-def _dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-    cells = rows.selectExpr(
-        "size(embedding) AS dimensions",
-        f"pmod(xxhash64(vec_id), {parts}) AS {own}",
-        f"explode(sequence(0L, {copies - 1})) AS {other}",
-        "CAST(vec_id AS BIGINT) AS id",
-        "embedding AS vector",
-    )
-    return fan_out(cells, *CELL)
-
-
-def _search_shard(shard: pa.Table, block: pa.Table, k: int, probing: Probing | None) -> pa.Table:
-    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    if len(shard) and len(block):
-        ids, (stored, lengths) = shard["id"].to_numpy(), _matrix(shard["vector"])
-        index = probing and BucketIndex(probing.tables, stored / lengths[:, None])
-        for query_id, query, length in zip(block["id"].to_numpy(), *_matrix(block["vector"])):
-            if probing:
-                rows = index.candidates(probing.tables.probes(query / length, probing.probes))
-            else:
-                rows = np.arange(len(ids))
-            rows = rows[ids[rows] != query_id]
-            # Unlike a matrix product, this sums every row in the same order, so equal vectors tie exactly.
-            scores = np.vecdot(stored[rows], query) / (lengths[rows] * length)
-            if len(rows) > k:
-                contenders = scores >= np.partition(scores, -k)[-k]
-                rows, scores = rows[contenders], scores[contenders]
-            best = np.lexsort((ids[rows], -scores))[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-
-def _matrix(vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors of one size as rows, and their lengths."""
-    return _scaled(vectors.combine_chunks().flatten().to_numpy().reshape(len(vectors), -1))
-
-
-def _scaled(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scaling by a power of two changes no cosine, and keeps the squares of extreme numbers in range."""
-    rows = np.ldexp(rows.astype(float), -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
-    return rows, np.sqrt(np.vecdot(rows, rows))
-
-
-def _tune(truth: DataFrame, queries: DataFrame, vectors: DataFrame, search: Search) -> Probing:
-    """The most selective tables that find the wanted share of the ``truth`` within the budget of probes."""
-    rows = truth.join(vectors, "vec_id").join(queries.toDF("query_id", "query"), "query_id")
-    rows = rows.select("query", "embedding").collect()
-    pairs = [both / lengths[:, None] for both, lengths in (_scaled(np.array(row)) for row in rows)]
+    usable = one_per_id(vectors, "vec_id", "embedding").where(f"{finite} AND exists(embedding, x -> x != 0)")
+    return derive(usable, vec_id="CAST(vec_id AS BIGINT)")
+
+
+def _contenders(vectors: DataFrame, k: int) -> DataFrame:
+    """Equal vectors tie, so only the ``k`` smallest ids among them, and one more in place of the query's, can win."""
+    numbered = derive(vectors, copy="row_number() OVER (PARTITION BY xxhash64(embedding), embedding ORDER BY vec_id)")
+    return numbered.where(f"copy <= {k + 1}").drop("copy")
+
+
+def _hashed(vectors: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        blocks = (batch.slice(at, HASHED_AT_ONCE) for batch in batches for at in range(0, len(batch), HASHED_AT_ONCE))
+        for rows in (rows for block in blocks for rows in by_length(block)):
+            keys = keys_of(unit_vectors(rows["embedding"]))
+            yield [*rows.columns, lists(keys.ravel(), keys.shape[1] * np.arange(len(rows) + 1))]
+
+    return map_partitions(vectors, with_buckets, f"{vectors.schema.toNullable().toDDL()}, buckets ARRAY<BIGINT>")
+
+
+def _tune(vectors: DataFrame, queries: DataFrame, k: int, search: Search) -> Probing:
+    """The most selective tables that find the wanted share of a sample's true neighbours within the probes allowed."""
+    sample = derive(queries, draw=f"xxhash64({search.seed}, vec_id)").orderBy("draw").limit(search.tuning_queries)
+    sample = save(sample.drop("draw"), "tuning-queries")
+    truth = _search(vectors, sample, k, search.shard_rows).join(sample.toDF("query_id", "query"), "query_id")
+    truth = vectors.join(save(truth, "true-neighbours"), "vec_id").select("query", "embedding").toArrow()
+    pairs = [list(map(unit_vectors, rows.columns)) for batch in truth.to_batches() for rows in by_length(batch)]
     if not pairs:
-        return Probing(HashTables(search.tables, 1, LEAST_WIDTH, search.seed), search.tables)
-    far = np.quantile([np.linalg.norm(query - neighbour) for query, neighbour in pairs], search.recall)
+        return Probing(HashTables(search.tables, PROJECTION_CHOICES[0], LEAST_WIDTH, search.seed), search.tables)
+    far = np.quantile(np.concatenate([np.linalg.norm(one - other, axis=1) for one, other in pairs]), search.recall)
     for projections in PROJECTION_CHOICES:
         tables = HashTables(search.tables, projections, max(WIDTH_FACTOR * float(far), LEAST_WIDTH), search.seed)
-        needed = np.quantile([_probes_to_find(tables, *pair, search) for pair in pairs], search.recall, method="higher")
-        if needed <= search.max_probes:
-            break
-    return Probing(tables, min(max(int(needed), search.tables), search.max_probes))
+        probes = np.concatenate([_probes_to_find(tables, *pair, search.max_probes) for pair in pairs])
+        if (needed := int(np.quantile(probes, search.recall, method="higher"))) <= search.max_probes:
+            return Probing(tables, min(max(needed, search.tables), search.max_probes))
+    reached = np.mean(probes <= search.max_probes)
+    log.warning("%d probes reach a recall of only %.2f instead of %.2f", search.max_probes, reached, search.recall)
+    return Probing(tables, search.max_probes)
 
 
-def _probes_to_find(tables: HashTables, query: np.ndarray, neighbour: np.ndarray, search: Search) -> int:
-    hits = (tables.probes(query, search.max_probes)[:, None] == tables.buckets(neighbour[None])).any(axis=1)
-    return int(hits.argmax()) + 1 if hits.any() else search.max_probes + 1
+def _probes_to_find(tables: HashTables, queries: np.ndarray, neighbours: np.ndarray, most: int) -> np.ndarray:
+    hits = (tables.probes(queries, most)[:, :, None] == tables.buckets(neighbours)[:, None]).any(axis=2)
+    return np.where(hits.any(axis=1), hits.argmax(axis=1) + 1, most + 1)

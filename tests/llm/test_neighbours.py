@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from deskload.llm.multiprobe import BucketIndex, HashTables
-from deskload.llm.neighbours import Search, exact_neighbours, nearest_neighbours
+from deskload.llm.multiprobe import HashTables
+from deskload.llm.neighbours import Probing, Search, exact_neighbours, nearest_neighbours, route
 from deskload.sources.tables import local_table
 from tests.llm.corpus import untidy
 
@@ -49,16 +49,53 @@ def test_early_probes_succeed_most_and_few_vectors_become_candidates():
     random, tables = np.random.default_rng(2), HashTables(tables=8, projections=14, width=1.5, seed=0)
     queries = units(random, 300)
     neighbours = units(random, 300, around=2 * queries)
-    probes = [tables.probes(query, 400) for query in queries]
+    probes = tables.probes(queries, 400)
     assert set(probes[0][:8]) == set(tables.buckets(queries)[0]) and len(set(probes[0])) == 400
     hits = np.sum([np.isin(own, buckets) for own, buckets in zip(probes, tables.buckets(neighbours))], axis=0)
     assert hits[:100].sum() > hits[100:200].sum() > hits[300:].sum() > 0
-    index = BucketIndex(tables, np.vstack([neighbours, units(random, 5_000)]))
-    candidates = list(map(index.candidates, probes))
+    index = tables.buckets(np.vstack([neighbours, units(random, 5_000)]))
+    candidates = [np.flatnonzero(np.isin(index, own).any(axis=1)) for own in probes]
     assert np.mean([at in own for at, own in enumerate(candidates)]) > 0.75
     assert np.mean(list(map(len, candidates))) < 100
 
 
+def test_a_vector_moves_once_per_table_and_a_query_only_to_the_buckets_that_it_probes(spark):
+    random = np.random.default_rng(4)
+    points = np.vstack([units(random, 1_000, around=1_000 * units(random, 1)), units(random, 2_000)])
+    vectors = local_table(spark, enumerate(points.tolist()), VECTORS)
+    routed = route(vectors, vectors, 100, Probing(HashTables(3, 14, 1.0, 0), 20)).drop("embedding").toPandas()
+    stored, asking = routed[~routed.asks], routed[routed.asks]
+    assert set(stored.vec_id.value_counts()) == {3}
+    sizes = stored.cell.value_counts()
+    assert sizes.max() < 150
+    met = asking.cell.map(sizes).groupby(asking.vec_id).sum()
+    assert met[:1_000].min() >= 1_000 and met[1_000:].mean() < 10
+
+
+def test_queries_stream_past_a_bucket_that_spans_several_batches(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
+    points = units(np.random.default_rng(5), 500)
+    vectors = local_table(spark, enumerate(points.tolist()), VECTORS)
+    found = exact_neighbours(vectors, vectors, 4, 200).collect()
+    assert len(found) == 2_000 and recall(found, cosines(points), 4) == 1
+
+
+def test_queries_far_from_every_cluster_get_tables_of_their_own(spark):
+    random = np.random.default_rng(6)
+    points = np.vstack([units(random, 900, around=500 * units(random, 30).repeat(30, axis=0)), units(random, 60)])
+    vectors = local_table(spark, enumerate(points.tolist()), VECTORS)
+    found = nearest_neighbours(vectors, vectors, 3, Search(recall=0.8, shard_rows=50)).collect()
+    assert sorted(row[:2] for row in found) == [(query, rank) for query in range(960) for rank in (1, 2, 3)]
+    # A few of them stumble on a cluster in the first tables, and so miss their true neighbours.
+    assert recall([row for row in found if row.query_id >= 900], cosines(points), 3) > 0.7
+
+
+def test_a_recall_that_the_probes_cannot_reach_is_reported(spark, caplog):
+    vectors = local_table(spark, enumerate(units(np.random.default_rng(7), 200).tolist()), VECTORS)
+    nearest_neighbours(vectors, vectors, 5, Search(recall=1, tables=1, max_probes=1))
+    assert "reach a recall of only" in caplog.text
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     rows = [(0, [1.0, 0.0]), (9, [2e200, 0.0]), (4, [1e-200, 0.0]), (5, [0.0, 3.0]), (6, [-1.0, 0.0]), (7, [1.0] * 3)]
     rows += enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]], 10)
