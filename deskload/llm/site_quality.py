@@ -17,7 +17,7 @@ from deskload.frames import derive, summarise
 from deskload.functions.literals import literal
 from deskload.llm.groups import join_groups
 from deskload.llm.rows import keep_only, one_per_id, save
-from deskload.llm.text_classifier import TextClassifier, text_features
+from deskload.llm.text_classifier import TextClassifier
 
 # A prior counts as this many documents at least and at most, and is never closer to certainty than the margin.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1e9
@@ -72,19 +72,15 @@ def classify_quality(
         f"to_json(array({site.path})) AS path",
         "make_valid_utf8(text) AS text",
     )
-    described = save(text_features(placed), "features")
-    worded = described.where("has_words")
     known = one_per_id(labels.where("quality IN (0, 1)"), "doc_id", "quality")
-    known = known.selectExpr("doc_id", "quality = 1 AS good")
-    model = TextClassifier.fit(save(worded.select("doc_id", "features").join(known, "doc_id"), "labelled"), max_labels)
-
-    scored = derive(worded, log_odds=model.log_odds, text_probability="1 / (1 + exp(-log_odds))")
+    model = TextClassifier.fit(placed, known.selectExpr("doc_id", "quality = 1 AS good"), max_labels)
+    scored = save(derive(model.score(placed), text_probability="1 / (1 + exp(-log_odds))"), "scores")
     judged = derive(
-        with_site_priors(save(scored.drop("features"), "scores")),
+        with_site_priors(scored.where("log_odds IS NOT NULL")),
         quality=f"1 / (1 + (1 - prior) / prior * exp({literal(model.base_log_odds)} - log_odds))",
         kept=f"quality >= {literal(threshold)}",
     ).select("doc_id", "text_probability", "host_mean", "path_mean", "prior", "quality", "kept")
-    blank = described.where("NOT has_words").selectExpr("doc_id", "0D AS quality", "false AS kept")
+    blank = scored.where("log_odds IS NULL").selectExpr("doc_id", "0D AS quality", "false AS kept")
     return judged.unionByName(blank, allowMissingColumns=True)
 
 
@@ -99,9 +95,10 @@ def drop_low_quality(
 def with_site_priors(scored: DataFrame) -> DataFrame:
     """Rows of ``doc_id``, ``host``, ``path`` and ``text_probability``, with what their site suggests of them.
 
-    The posterior ``host_mean`` comes from the host's other paths, and ``path_mean`` adds the path's other documents. A
-    path counts toward its host with a weight that levels off, so one huge directory does not speak for the rest. An
-    unsure classifier makes all sites look average; ``prior``, the site's share of good documents, corrects for that.
+    The posterior ``host_mean`` comes from the host's other paths, and ``path_mean`` adds the path's other documents,
+    which count the more the less is known of the host. A path counts toward its host with a weight that levels off, so
+    one huge directory does not speak for the rest. An unsure classifier makes all sites look average; ``prior``, the
+    site's share of good documents, corrects for that.
     """
     sums = {"total": "sum(text_probability)", "squares": "sum(text_probability * text_probability)"}
     paths = save(summarise(scored, ["host", "path"], size="count(*)", **sums), "paths")
@@ -114,13 +111,14 @@ def with_site_priors(scored: DataFrame) -> DataFrame:
         "size AS copies",
         "total",
         f"({host_strength} * {mean} + (votes - vote)) / ({host_strength} + (weights - weight)) AS host_mean",
+        f"1 / (1 / {path_strength} + 1 / ({host_strength} + (weights - weight))) AS strength",
     )
     good_share = f"{mean} + (path_mean - {mean}) / {resolution}"
     return derive(
         join_groups(scored, save(sites, "sites"), ["host", "path"], ["doc_id"]),
-        path_mean=f"({path_strength} * host_mean + (total - text_probability)) / ({path_strength} + (copies - 1))",
+        path_mean="(strength * host_mean + (total - text_probability)) / (strength + (copies - 1))",
         prior=f"least(greatest({good_share}, {CERTAINTY_MARGIN}), 1 - {CERTAINTY_MARGIN})",
-    ).drop("copies", "total")
+    ).drop("copies", "total", "strength")
 
 
 def estimate_priors(paths: DataFrame) -> Priors:

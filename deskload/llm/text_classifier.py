@@ -1,4 +1,4 @@
-"""A logistic classifier on the make-up of a text, which needs no vocabulary and so works in any language."""
+"""A logistic classifier on the make-up of a text and on the words that it uses, learned from labels in any language."""
 
 from __future__ import annotations
 
@@ -11,11 +11,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deskload.frames import derive
 from deskload.functions.literals import literal
-from deskload.llm.words import Words
+from deskload.llm.rows import save
+from deskload.llm.vocabulary import VOCABULARY_FEATURES, Vocabulary, terms_of
+from deskload.llm.words import WORD, Words
 from deskload.llm.workers import Columns, lists, map_texts
 
 # Characters are counted by the first of these prefixes that their Unicode category has, but line ends and ASCII
@@ -24,6 +28,7 @@ CATEGORIES = ("Lu", "L", "M", "N", "P", "S", "Z", "C")
 SINGLED_OUT = "\n" + string.punctuation
 CHARACTER_CLASSES = len(CATEGORIES) + len(SINGLED_OUT)
 WORD_FEATURES = 5
+FEATURES = CHARACTER_CLASSES + WORD_FEATURES + VOCABULARY_FEATURES
 
 RIDGE = 0.01
 NEWTON_STEPS = 50
@@ -33,52 +38,61 @@ NEWTON_STEPS = 50
 class TextClassifier:
     """Weights that give the log odds of good quality, and ``base_log_odds``, those of the labels they came from."""
 
+    vocabulary: Broadcast[Vocabulary]
     weights: tuple[float, ...]
     intercept: float
     base_log_odds: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, max_labels: int) -> TextClassifier:
-        """Fit to saved rows of ``doc_id``, ``features`` and ``good``, or to a random ``max_labels`` of them at most.
+    def fit(cls, texts: DataFrame, labels: DataFrame, max_labels: int) -> TextClassifier:
+        """Fit to the ``texts`` that have ``labels`` (``doc_id``, ``good``), or to a random ``max_labels`` at most.
 
         Without examples of both kinds there is nothing to learn, and every text gets the smoothed share of good labels.
         """
-        share = max_labels / max(labelled.count(), 1)
-        drawn = derive(labelled, draw="xxhash64(doc_id) / pow(2, 64) + 0.5").where(f"draw <= {literal(share)}")
-        sample = drawn.orderBy("draw").limit(max_labels).toArrow()
+        labels = save(labels.join(texts.select("doc_id"), "doc_id", "left_semi"), "labels")
+        share = max_labels / max(labels.count(), 1)
+        drawn = derive(labels, draw="xxhash64(doc_id) / pow(2, 64) + 0.5").where(f"draw <= {literal(share)}")
+        labelled = texts.join(F.broadcast(drawn.orderBy("draw").limit(max_labels)), "doc_id")
+        labelled = save(labelled.select("draw", "good", "text").where(f"text RLIKE {WORD}"), "labelled")
+        vocabulary = texts.sparkSession.sparkContext.broadcast(Vocabulary.count(labelled))
+
+        def describe(batch: pa.RecordBatch) -> Columns:
+            features = text_features(batch["text"], vocabulary.value)
+            return [batch["draw"], batch["good"], lists(features.ravel(), FEATURES * np.arange(len(batch) + 1))]
+
+        sample = map_texts(labelled, describe, "draw DOUBLE, good BOOLEAN, features ARRAY<FLOAT>").toArrow()
+        sample = sample.sort_by("draw")
         good = sample["good"].to_numpy().astype(float)
         base = float(np.log((good.sum() + 0.5) / (len(good) - good.sum() + 0.5)))
         if good.all() or not good.any():
-            return cls((0.0,) * (CHARACTER_CLASSES + WORD_FEATURES), base, base)
+            return cls(vocabulary, (0.0,) * FEATURES, base, base)
         features = sample["features"].combine_chunks().flatten().to_numpy().reshape(len(good), -1)
         *weights, intercept = _logistic_regression(np.column_stack([features, np.ones(len(good))]), good).tolist()
-        return cls(tuple(weights), intercept, base)
+        return cls(vocabulary, tuple(weights), intercept, base)
 
-    @property
-    def log_odds(self) -> str:
-        """The formula of a row's log odds from its ``features``."""
-        products = f"zip_with(features, {literal(self.weights)}, (feature, weight) -> feature * weight)"
-        return f"aggregate({products}, {literal(self.intercept)}, (total, term) -> total + term)"
+    def score(self, rows: DataFrame) -> DataFrame:
+        """The rows with ``text`` replaced by the ``log_odds`` of the whole text, or by null if it has no word."""
 
+        def judge(batch: pa.RecordBatch) -> Columns:
+            features = text_features(batch["text"], self.vocabulary.value)
+            log_odds = np.vecdot(features, self.weights) + self.intercept
+            return [*batch.drop_columns("text").columns, pa.array(log_odds, mask=~features.any(axis=1))]
 
-def text_features(rows: DataFrame) -> DataFrame:
-    """The rows with ``text`` replaced by ``features`` of the whole text, and by whether it ``has_words``."""
-    others = rows.drop("text").schema
+        return map_texts(rows, judge, f"{rows.drop('text').schema.toDDL()}, log_odds DOUBLE")
 
-    def describe(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"])
-        sequences = (words.coded[1][start:end] for start, end in pairwise(words.bounds))
-        features = np.array(list(map(_features, batch["text"].to_pylist(), sequences)), np.float32)
-        bounds = features.shape[1] * np.arange(len(batch) + 1)
-        return [*batch.drop_columns("text").columns, words.counts > 0, lists(features.ravel(), bounds)]
 
-    return map_texts(rows, describe, f"{others.toDDL()}, has_words BOOLEAN, features ARRAY<FLOAT>")
+def text_features(texts: pa.Array, vocabulary: Vocabulary) -> np.ndarray:
+    """One row of features per text; all zeros for one without words."""
+    words, features = Words(texts), np.zeros((len(texts), FEATURES), np.float32)
+    for row, text, terms, span in zip(features, texts.to_pylist(), terms_of(texts, words), pairwise(words.bounds)):
+        if len(codes := words.coded[1][slice(*span)]):
+            row[:-VOCABULARY_FEATURES] = _make_up(text, codes)
+            row[-VOCABULARY_FEATURES:] = list(vocabulary.features(terms))
+    return features
 
 
-def _features(text: str | None, words: np.ndarray) -> np.ndarray:
+def _make_up(text: str, words: np.ndarray) -> np.ndarray:
     """Roots of the shares of each class of character and of distinct, commonest and doubled words; and two sizes."""
-    if not len(words):
-        return np.zeros(CHARACTER_CLASSES + WORD_FEATURES)
     classes = _character_classes().take(np.frombuffer(text.encode("utf-32-le"), "<u4"))
     _, uses = np.unique(words, return_counts=True)
     repetition = np.array([len(uses), uses.max() - 1, np.count_nonzero(words[1:] == words[:-1])])

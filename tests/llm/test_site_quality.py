@@ -39,6 +39,23 @@ def test_held_out_documents_are_classified_from_a_bounded_sample_of_labels(spark
     assert set(by_id(kept, "text")) & set(good) == {doc_id for doc_id in good if good[doc_id]}
 
 
+def test_classes_that_differ_only_in_their_words_are_told_apart(spark):
+    # Made-up junk: the same prose with its letters swapped, which changes no length, share or repetition.
+    swapped = str.maketrans("aeioulmnrst", "eiouamnrstl")
+    texts = [prose(doc_id, 60 + doc_id % 90).translate({} if doc_id % 3 else swapped) for doc_id in range(600)]
+    labels = local_table(spark, [(doc_id, int(doc_id % 3 > 0)) for doc_id in range(200)], LABELS)
+    kept = by_id(classify_quality(documents(spark, texts), labels, SOURCE_SITE), "kept")
+    assert kept == {doc_id: doc_id % 3 > 0 for doc_id in range(600)}
+
+
+def test_labels_that_say_nothing_are_not_learned_by_heart(spark):
+    draw = random.Random(3)
+    labels = [(doc_id, draw.randrange(2)) for doc_id in range(600)]
+    corpus = documents(spark, [prose(doc_id, 100) for doc_id in range(600)])
+    kept = by_id(classify_quality(corpus, local_table(spark, labels, LABELS), SOURCE_SITE), "kept")
+    assert np.mean([kept[doc_id] == good for doc_id, good in labels]) < 0.62
+
+
 def test_sites_decide_the_documents_whose_text_is_unclear(spark):
     draw, rows, good = random.Random(1), [], {}
     for doc_id in range(1_600):
@@ -66,6 +83,29 @@ def test_the_strength_of_each_level_is_recovered_from_simulated_sites(spark):
     assert priors[:3] == pytest.approx((0.5, (0.1 / 0.04) ** 2, (0.1 / 0.03) ** 2), rel=0.2)
 
 
+def test_host_and_path_posteriors_equal_conditioning_a_normal_model_on_all_other_documents(spark):
+    generator, rows = np.random.default_rng(4), []
+    for host, host_mean in enumerate(generator.normal(0.5, 0.06, 12)):
+        for path, path_mean in enumerate(generator.normal(host_mean, 0.05, generator.integers(1, 5))):
+            for probability in generator.normal(path_mean, 0.1, generator.integers(1, 12)):
+                rows.append((len(rows), str(host), str(path), probability))
+    scores = local_table(spark, rows, SCORES)
+    sums = {"size": "count(*)", "total": "sum(text_probability)", "squares": "sum(pow(text_probability, 2))"}
+    mean, host_strength, path_strength, _ = estimate_priors(summarise(scores, ["host", "path"], **sums))
+    _, hosts, paths, values = map(np.array, zip(*rows))
+    same_host = hosts[:, None] == hosts
+    same_path = same_host & (paths[:, None] == paths)
+    shared = same_host / host_strength + same_path / path_strength
+
+    def expected(at, seen):
+        covariance = shared[np.ix_(seen, seen)] + np.eye(seen.sum())
+        return mean + shared[at, seen] @ np.linalg.solve(covariance, values[seen] - mean)
+
+    assert max(host_strength, path_strength) < 100
+    for at, found in by_id(with_site_priors(scores), "host_mean", "path_mean").items():
+        assert found == pytest.approx((expected(at, ~same_path[at]), expected(at, np.arange(len(rows)) != at)))
+
+
 def test_sparse_sites_are_shrunk_toward_the_level_above(spark):
     sites = [("good", "a", 200, 0.8), ("good", "b", 200, 0.7), ("bad", "a", 200, 0.2), ("bad", "b", 200, 0.3)]
     sites += [("bad", "new", 1, 0.8), ("sparse", "a", 3, 0.2), ("single", "a", 1, 0.2)]
