@@ -3,56 +3,71 @@
 In each tree a document has a path of twelve MinHash values, and two documents share one more with a probability equal
 to their similarity. Sorted by path, the documents of any subtree are adjacent, and the longest common prefix is always
 with a direct neighbour. The first four values form the ``region``; documents that differ in them are no candidates.
+
+Where a crowd of fairly similar documents fills a region, they need a longer common prefix to be told apart. A longer
+prefix is also lost more often by a true pair, so it takes further trees. Their number grows more slowly than the crowd.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched, product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from deskload.config import InvalidParameters, require_positive
+from deskload.frames import derive, fan_out, summarise
+from deskload.functions.literals import literal
+from deskload.llm.posting_lists import mixed_lists
+from deskload.llm.rows import save
 from deskload.llm.words import scramble
-from deskload.llm.workers import Columns, bounds_of, map_batches
+from deskload.llm.workers import Columns, bounds_of, cuts, map_batches, map_partitions
 
 REGION_DEPTH = 4
 # The further values are a byte each, so that they fill one 64-bit ``path``.
 PATH_DEPTH = 8
+# Further trees are so deep that a document shares its prefix with about this many strangers in each.
+STRANGERS_PER_TREE = 1.0
+# Entering a document into a tree costs about as much as meeting this many partners in a join.
+ENTRY_COST = 2
+TREES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
 class Forest:
-    """``miss_rate`` is the chance that a pair right at the threshold shares no region, and sets the number of trees.
+    """``miss_rate`` is the chance that a pair right at the threshold is overlooked, and sets the number of trees.
 
-    Each region is descended until a subtree has at most ``leaf_size`` documents.
+    Each region is descended until a subtree has at most ``leaf_size`` documents. A document in a crowd is searched
+    exactly if that meets at most ``exact_partners`` others, or costs less than further trees would.
     """
 
     miss_rate: float = 1e-6
     leaf_size: int = 12
     seed: int = 0
+    exact_partners: int = 256
 
     def __post_init__(self) -> None:
         require_positive("leaf_size", self.leaf_size)
         if not 0 < self.miss_rate < 1:
             raise InvalidParameters(f"miss_rate must be between 0 and 1, got {self.miss_rate!r}")
 
-    def trees(self, percent: int) -> int:
-        """How many trees it takes to find pairs of this similarity."""
-        missed_by_one = 1 - (percent / 100) ** REGION_DEPTH
-        return math.ceil(math.log(self.miss_rate, missed_by_one)) if missed_by_one else 1
+    def trees(self, percent: int, depth: int = REGION_DEPTH) -> int:
+        """How many trees it takes for a pair of this similarity to share a prefix of this ``depth`` in one of them.
+
+        A pair may have to be found twice, in a region and then deeper down, so each search has half the miss rate.
+        """
+        shared = (percent / 100) ** depth
+        return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-shared)) if shared < 1 else 1
 
     def signatures(self, sets: list[np.ndarray], trees: int) -> tuple[np.ndarray, np.ndarray]:
         """The region and the path of each set (row) in each tree (column). Those of an empty set mean nothing."""
         sets = [shingles if len(shingles) else np.zeros(1, np.int64) for shingles in sets]
-        values = (np.concatenate(sets) >> 32).astype(np.uint32)
-        starts = bounds_of([len(shingles) for shingles in sets])[:-1]
-        shape = (trees, REGION_DEPTH + PATH_DEPTH)
-        multipliers = np.random.default_rng(self.seed).integers(1 << 32, size=shape, dtype=np.uint32) | 1
-        minima = [np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers.flat]
-        levels = np.array(minima, np.uint64).reshape(*shape, len(sets)).transpose(1, 2, 0)
+        levels = _minima(sets, np.random.default_rng(self.seed), trees, REGION_DEPTH + PATH_DEPTH)
         regions, paths = np.arange(trees, dtype=np.uint64) << 32, np.zeros(levels.shape[1:], np.uint64)
         for level in levels[:REGION_DEPTH]:
             regions = scramble(regions + level)
@@ -69,6 +84,55 @@ class Forest:
         entries = signatures.selectExpr("inline(arrays_zip(regions, paths)) AS (region, path)", "doc_id")
         return map_batches(entries.orderBy(*entries.columns), self._scan, "doc_id BIGINT, other BIGINT, region BIGINT")
 
+    def depths(self, crowd: DataFrame, percent: int) -> DataFrame:
+        """The saved prefix ``depth`` of each document in the ``crowd`` for which further trees cost less than its load.
+
+        The crowd has signatures, ``component_id`` and ``load``. How many strangers share a document's region, and how
+        many its whole path, shows how fast they thin out. The depth decides only what the search costs.
+        """
+        entries = derive(
+            crowd.selectExpr("doc_id", "component_id", "inline(arrays_zip(regions, paths)) AS (region, path)"),
+            whole="explode(array(false, true))",
+            subtree="IF(whole, xxhash64(region, path), region)",
+        )
+        strangers = {"in_region": "sum(IF(whole, 0, partners))", "on_path": "sum(IF(whole, partners, 0))"}
+        counted = summarise(mixed_lists(entries.drop("region", "path"), "subtree"), ["doc_id"], **strangers)
+        excess = f"ln((in_region + 1) / {literal(STRANGERS_PER_TREE * self.trees(percent))})"
+        planned = derive(
+            crowd.select("doc_id", "load").join(counted, "doc_id", "left").fillna(0),
+            thinning=f"greatest(ln((in_region + 1) / (on_path + 1)) / {PATH_DEPTH}, 0.001)",
+            depth=f"INT({REGION_DEPTH} * (1 + greatest(round({excess} / thinning / {REGION_DEPTH}), 0)))",
+        )
+        cost = f"{literal(-ENTRY_COST * math.log(self.miss_rate / 2))} * pow({literal(100 / percent)}, depth)"
+        return save(planned.where(f"{cost} < load").select("doc_id", "depth"), "depths")
+
+    def further_trees(self, crowd: DataFrame, percent: int) -> DataFrame:
+        """The ``mixed_lists`` of each ``subtree`` in new trees, for ``shingles``, ``component_id`` and ``depth``.
+
+        Each depth has trees of its own, and a pair is sought at the lesser of its two. So a document also enters those
+        of the smaller depths, ``deferred``, just to be found; together they are about as many as its own.
+        """
+        depths = sorted(depth for (depth,) in crowd.select("depth").distinct().collect())
+
+        def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            for batch in filter(len, batches):
+                for (start, end), depth in product(cuts(4 * batch["n_shingles"].to_numpy()), depths):
+                    rows = batch.slice(start, end - start)
+                    yield from self._entries(rows.filter(pc.greater_equal(rows["depth"], depth)), depth, percent)
+
+        documents = fan_out(crowd.select("doc_id", "component_id", "depth", "n_shingles", "shingles"), "doc_id")
+        schema = "doc_id BIGINT, component_id BIGINT, deferred BOOLEAN, subtree BIGINT"
+        return mixed_lists(save(map_partitions(documents, enter, schema), "further-trees"), "subtree")
+
+    def _entries(self, rows: pa.RecordBatch, depth: int, percent: int) -> Iterator[Columns]:
+        sets, random = [row.values.to_numpy() for row in rows["shingles"]], np.random.default_rng([self.seed, depth])
+        columns = [rows["doc_id"].to_numpy(), rows["component_id"].to_numpy(), rows["depth"].to_numpy() > depth]
+        for trees in batched(range(self.trees(percent, depth) if sets else 0), TREES_AT_ONCE):
+            subtrees = scramble(np.array(trees, np.uint64) + (depth << 48))
+            for level in _minima(sets, random, len(trees), depth):
+                subtrees = scramble(subtrees + level)
+            yield [*(column.repeat(len(trees)) for column in columns), subtrees.view(np.int64).ravel()]
+
     def _scan(self, entries: pa.RecordBatch) -> Columns:
         regions, paths, ids = (column.to_numpy() for column in entries.columns)
         # A document's leaf lies just below the deepest subtree around it that has too many documents.
@@ -92,6 +156,14 @@ class Forest:
         ]
 
 
+def _minima(sets: list[np.ndarray], random: np.random.Generator, trees: int, depth: int) -> np.ndarray:
+    """The MinHash values of sets that are not empty, by level, set and tree."""
+    values, starts = (np.concatenate(sets) >> 32).astype(np.uint32), bounds_of(list(map(len, sets)))[:-1]
+    multipliers = random.integers(1 << 32, size=trees * depth, dtype=np.uint32) | 1
+    minima = [np.minimum.reduceat(values * multiplier, starts) for multiplier in multipliers]
+    return np.array(minima, np.uint64).reshape(trees, depth, len(sets)).transpose(1, 2, 0)
+
+
 def _common_depth(regions: np.ndarray, paths: np.ndarray, gap: int) -> np.ndarray:
     """How many steps of its path each entry shares with the one ``gap`` places on; -1 if their regions differ."""
     differing = (paths[gap:] ^ paths[:-gap]).view(np.uint64)

@@ -2,6 +2,9 @@
 
 Only components are asked for, so a pair that is already connected is never compared. The likeliest pairs go first,
 which leaves few of the others to look at: a family of any size costs about one comparison per member.
+
+Crowds that remain unconnected are of two kinds. Variants with words of their own are told apart exactly, by their
+rarest shingles. Where all draw on the same few words, nothing is rare, and the forest descends further instead.
 """
 
 from __future__ import annotations
@@ -17,8 +20,9 @@ from deskload.frames import derive, summarise
 from deskload.llm.components import connected_components
 from deskload.llm.groups import join_groups, repeated_groups
 from deskload.llm.lsh_forest import Forest
+from deskload.llm.posting_lists import meetings, mixed_lists
 from deskload.llm.prefix_filter import hub_pairs, prefix_entries, remaining_pairs
-from deskload.llm.rows import keep_only, one_per_id, save
+from deskload.llm.rows import among, keep_only, one_per_id, save
 from deskload.llm.shingles import Similarity, parity_bits
 from deskload.llm.workers import Columns, bounds_of, lists, map_batches, map_texts
 
@@ -29,10 +33,10 @@ def find_near_duplicates(
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is named by the smallest id that links lead to, and that document is the one kept. No link is false. A
-    link is missed only if the two documents share no region in any tree, which ``forest.miss_rate`` bounds; regions too
-    crowded for their neighbours to cover are searched exactly. Documents with equal sets are searched as one. A null or
-    blank text has no shingles and is linked with nothing. Null ids are left out and repeated ids count once. Texts of
-    any length are read whole, other columns are ignored, and an empty table gives no rows.
+    link is missed only if the two documents share a long enough prefix in no tree, which ``forest.miss_rate`` bounds
+    however crowded their regions are. Documents with equal sets are searched as one. A null or blank text has no
+    shingles and is linked with nothing. Null ids are left out and repeated ids count once. Texts of any length are read
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = one_per_id(documents, "doc_id", "text")
     sketches = save(_sketches(texts, similarity, forest), "sketches")
@@ -56,6 +60,25 @@ def drop_near_duplicates(
     return keep_only(documents, find_near_duplicates(documents, similarity, forest))
 
 
+def crowd_pairs(
+    prefixes: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, forest: Forest
+) -> tuple[DataFrame, DataFrame]:
+    """The candidates among documents whose ``prefixes`` have a ``component_id``, and about how busy each one is.
+
+    The join on rare shingles is sized before it is made. It takes the pairs with a document for which it is cheap, and
+    leaves those between two of the others to further trees.
+    """
+    lists = mixed_lists(prefixes, "shingle")
+    loads = save(summarise(lists, ["doc_id", "component_id"], load="sum(partners)"), "loads")
+    degrees, busy = loads.selectExpr("doc_id AS node", "load AS copies"), loads.where(f"load > {forest.exact_partners}")
+    if busy.isEmpty() or (depths := forest.depths(sketches.join(busy, "doc_id"), percent)).isEmpty():
+        return remaining_pairs(derive(lists, deferred="false"), percent).distinct(), degrees
+    exact = remaining_pairs(derive(lists.join(depths, "doc_id", "left"), deferred="depth IS NOT NULL"), percent)
+    subtrees = forest.further_trees(sets.join(busy.join(depths, "doc_id"), "doc_id"), percent)
+    deep = meetings(subtrees, subtrees, "subtree").selectExpr("doc_id", "partner.doc_id AS other")
+    return exact.union(deep.where("other < doc_id")).distinct(), degrees
+
+
 def _link(texts: DataFrame, sketches: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     """The components of those ``sketches`` that have a link."""
     found = save(forest.neighbours(sketches), "neighbours")
@@ -63,7 +86,7 @@ def _link(texts: DataFrame, sketches: DataFrame, similarity: Similarity, forest:
     pairs = _screened(pairs, sketches, similarity)
     crowded = found.where("region IS NOT NULL").select("doc_id", "region")
     involved = pairs.selectExpr("explode(array(doc_id, other)) AS doc_id").union(crowded.select("doc_id"))
-    sets = _sets(texts.join(save(involved.distinct(), "involved"), "doc_id", "left_semi"), similarity)
+    sets = _sets(among(texts, save(involved.distinct(), "involved")), similarity)
 
     def merged(components: DataFrame, candidates: DataFrame) -> DataFrame:
         if candidates.isEmpty() or (links := _confirmed(candidates, sets, similarity)).isEmpty():
@@ -78,10 +101,10 @@ def _link(texts: DataFrame, sketches: DataFrame, similarity: Similarity, forest:
     if doubtful.isEmpty():
         return components
     entries = prefix_entries(sets.join(doubtful, "doc_id", "left_semi"), similarity.percent)
-    for search in (hub_pairs, remaining_pairs):
-        candidates = search(_labelled(entries, components), similarity.percent).distinct()
-        components = merged(components, _screened(candidates, sets, similarity))
-    return components
+    hubs = hub_pairs(_labelled(entries, components), similarity.percent).distinct()
+    components = merged(components, _screened(hubs, sets, similarity))
+    candidates, degrees = crowd_pairs(_labelled(entries, components), sketches, sets, similarity.percent, forest)
+    return components if degrees.isEmpty() else merged(components, _screened(candidates, sets, similarity, degrees))
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -109,16 +132,22 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return save(map_texts(texts, shingle, schema), "shingle-sets")
 
 
-def _screened(pairs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that their parity bits, a small fraction of the sets, cannot rule out."""
+def _screened(
+    pairs: DataFrame, sketches: DataFrame, similarity: Similarity, degrees: DataFrame | None = None
+) -> DataFrame:
+    """The pairs that their parity bits, a small fraction of the sets, cannot rule out.
+
+    With ``degrees`` the pairs need not be counted, so only those that pass are ever stored.
+    """
 
     def possible(batch: pa.RecordBatch) -> list[bool]:
         (one, size), (other, other_size) = (batch[side].flatten() for side in ("of_doc_id", "of_other"))
         sizes = (size.to_numpy() + other_size.to_numpy()).tolist()
         return list(map(similarity.may_link, one.to_pylist(), other.to_pylist(), sizes))
 
-    pairs = save(pairs, "candidates")
-    return pairs if pairs.isEmpty() else _passing(pairs, sketches, "struct(parity, n_shingles)", possible)
+    if degrees is None and (pairs := save(pairs, "candidates")).isEmpty():
+        return pairs
+    return _passing(pairs, _with_both(pairs, sketches, "struct(parity, n_shingles)", degrees), possible)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,22 +155,24 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         sides = ([row.values.to_numpy() for row in batch[side]] for side in ("of_doc_id", "of_other"))
         return list(map(similarity.links, *sides))
 
-    return _passing(pairs.select("doc_id", "other"), sets, "shingles", linked)
+    pairs = pairs.select("doc_id", "other")
+    return _passing(pairs, _with_both(pairs, sets, "shingles"), linked)
 
 
-def _passing(pairs: DataFrame, table: DataFrame, value: str, test: Callable[[pa.RecordBatch], list[bool]]) -> DataFrame:
-    """The saved ``pairs`` that pass a ``test`` on the ``value`` of both their documents."""
+def _passing(pairs: DataFrame, described: DataFrame, test: Callable[[pa.RecordBatch], list[bool]]) -> DataFrame:
+    """The ``pairs`` that pass a ``test`` on the further columns that they have in ``described``, saved."""
     columns = pairs.columns
 
     def sift(batch: pa.RecordBatch) -> Columns:
         return batch.select(columns).filter(test(batch)).columns
 
-    return save(map_batches(_with_both(pairs, table, value), sift, pairs.schema.toDDL()), "passed")
+    return save(map_batches(described, sift, pairs.schema.toDDL()), "passed")
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
-    """The saved ``pairs`` with the ``value`` of each side. Either may be a document that is in very many pairs."""
-    degrees = repeated_groups(pairs.selectExpr("explode(array(doc_id, other)) AS node"), ["node"], "degrees")
+def _with_both(pairs: DataFrame, table: DataFrame, value: str, degrees: DataFrame | None = None) -> DataFrame:
+    """The ``pairs`` with the ``value`` of each side. Either may be a document that is in very many pairs."""
+    if degrees is None:
+        degrees = repeated_groups(pairs.selectExpr("explode(array(doc_id, other)) AS node"), ["node"], "degrees")
     for side, opposite in (("doc_id", "other"), ("other", "doc_id")):
         values = table.selectExpr(f"doc_id AS {side}", f"{value} AS of_{side}")
         pairs = join_groups(pairs, values, [side], [opposite], "left", degrees.withColumnRenamed("node", side))

@@ -1,15 +1,16 @@
 """An exact search for the links that could still join components, by prefix filtering (Xiao et al., 2008).
 
 With each set in order from rare to common, two similar sets must share a shingle near the front of both. What a crowd
-has in common comes last, so documents that merely share a template are never paired.
+has in common comes last, so documents that fill a template with words of their own are never paired.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from deskload.frames import derive, summarise
+from deskload.frames import derive
 from deskload.llm.groups import join_groups, repeated_groups
+from deskload.llm.posting_lists import meetings
 from deskload.llm.rows import save
 
 
@@ -32,23 +33,12 @@ def hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
 
 
 def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Every pair with different ``component_id`` that the prefixes cannot rule out.
+    """Every pair in the ``mixed_lists`` of shingles that the prefixes cannot rule out, unless both are ``deferred``.
 
-    The largest component of a shingle is never joined with itself, so a huge family that is already connected costs
-    nothing. The smaller set of a pair must hold the shingle even nearer to its front, which thins that side further.
+    The smaller set of a pair must hold the shingle even nearer to its front, which thins that side further.
     """
-    shares = summarise(entries, ["shingle", "component_id"], members="count(*)")
-    largest = "max(struct(members, component_id)).component_id"
-    lists = summarise(shares, ["shingle"], copies="sum(members)", largest=largest, components="count(*)")
-    mixed = save(lists.where("components > 1"), "mixed-shingles")
-    listed = save(join_groups(entries, mixed, ["shingle"], ["doc_id"]), "mixed-prefixes")
-    smaller = listed.where(f"(100 + {percent}) * remaining >= 2 * {percent} * size").selectExpr(
-        "shingle", "component_id = largest AS in_largest", "struct(doc_id, size, remaining, component_id) AS partner"
-    )
-    larger = derive(listed, in_largest="explode(IF(component_id = largest, array(false), array(false, true)))")
-    sizes = save(summarise(larger, ["shingle", "in_largest"], copies="count(*)"), "list-sizes")
-    met = join_groups(larger, smaller, ["shingle", "in_largest"], ["doc_id"], sizes=sizes)
-    return _possible(met.where("partner.size <= size"), percent)
+    smaller = entries.where(f"(100 + {percent}) * remaining >= 2 * {percent} * size")
+    return _possible(meetings(entries, smaller, "shingle", "size", "remaining").where("partner.size <= size"), percent)
 
 
 def _possible(met: DataFrame, percent: int) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from deskload.frames import require_columns, summarise
 from deskload.functions.literals import listed, quoted
-from deskload.sources.storage import materialize
+from deskload.operators.joins import MAX_BROADCAST_ROWS
+from deskload.sources.buckets import Buckets
+from deskload.sources.storage import materialize, work_folder
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -36,7 +38,7 @@ def one_per_id(rows: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def attach(documents: DataFrame, decisions: DataFrame, column: str) -> tuple[DataFrame, str]:
-    """Left-join one ``column`` of per-document ``decisions``, under a name that the documents do not use yet."""
+    """Left-join one ``column`` of saved per-document ``decisions``, under a name that the documents do not use yet."""
     taken = {name.lower() for name in documents.columns}
     name = column
     while name in taken:
@@ -44,9 +46,14 @@ def attach(documents: DataFrame, decisions: DataFrame, column: str) -> tuple[Dat
     return _join(documents, decisions.select("doc_id", F.col(column).alias(name)), "left"), name
 
 
+def among(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is one of the saved ``ids``."""
+    return _join(documents, ids, "left_semi")
+
+
 def keep_only(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents, with all their columns, but for those whose verdict is not ``kept``."""
-    rejected = verdicts.where("NOT kept").select("doc_id")
+    rejected = save(verdicts.where("NOT kept").select("doc_id"), "rejected")
     return _join(documents, rejected, "left_anti").select(*map(quoted, documents.columns))
 
 
@@ -56,9 +63,29 @@ def save(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
+class CorpusVersions:
+    """Successive versions of a corpus as Parquet folders on shared storage, all bucketed alike by ``doc_id``.
+
+    Saving the first shuffles the texts. From then on decisions come to them, and each task writes the bucket it read.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._root = work_folder(spark, "corpus")
+        self._buckets = Buckets(spark, self._root, "doc_id")
+
+    def save(self, documents: DataFrame, name: str) -> DataFrame:
+        """Write the version ``name``, and read it back with its buckets."""
+        with _freeing_shuffles(documents.sparkSession):
+            self._buckets.append(documents, f"{self._root}/{name}")
+        return self._buckets.read([name], documents.schema)
+
+
 def _join(documents: DataFrame, decisions: DataFrame, how: str) -> DataFrame:
-    """Decisions grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort."""
-    return documents.join(decisions.hint("shuffle_hash"), "doc_id", how)
+    """Broadcast decisions of few enough numbers. Others are shuffled and hashed, which spares the texts a sort."""
+    arrays = [f"size({quoted(name)})" for name, kind in decisions.dtypes if kind.startswith("array")]
+    numbers = decisions.selectExpr(f"coalesce(sum({' + '.join(['1L', *arrays])}), 0)").first()[0]
+    strategy = "broadcast" if numbers <= MAX_BROADCAST_ROWS else "shuffle_hash"
+    return documents.join(decisions.hint(strategy), "doc_id", how)
 
 
 @contextmanager

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from deskload.llm.lsh_forest import Forest
-from deskload.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from deskload.llm.near_duplicates import crowd_pairs, drop_near_duplicates, find_near_duplicates
+from deskload.llm.posting_lists import mixed_lists
 from deskload.llm.prefix_filter import prefix_entries, remaining_pairs
 from deskload.llm.shingles import Similarity, parity_bits
 from deskload.sources.tables import local_table
@@ -44,6 +46,25 @@ def edited(text, edits, draw):
     return " ".join(words)
 
 
+def filled_in(choices):
+    """A template with one slot per choice: seven fixed words, and then one of two."""
+    return " ".join(f"{word}{slot}" for slot, choice in enumerate(choices) for word in [*"abcdefg", "xy"[choice]])
+
+
+def templated_family(size):
+    """Texts that are about 68% similar, and their components. Every tenth is just above 85% of the one before it."""
+    choices = np.random.default_rng(size).integers(2, size=(size, 40))
+    choices[1::10] = choices[::10]
+    choices[1::10, :8] ^= 1
+    # A slot's word is in three of the 318 shingles, but the last one's in only one.
+    own = (choices[:, None] != choices) @ np.array([3] * 39 + [1], np.int16)
+    groups = np.arange(size)
+    for linked in 100.0 * (318 - own) >= 85.0 * (318 + own):
+        touched = np.isin(groups, groups[linked])
+        groups[touched] = groups[touched].min()
+    return list(map(filled_in, choices)), dict(enumerate(groups.tolist()))
+
+
 def assert_matches_plain_python(spark, texts, similarity, forest=Forest(), prepare=lambda rows: rows):
     texts = dict(zip(random.Random(0).sample(range(-9_000, 9_000), len(texts)), texts))
     found = find_near_duplicates(prepare(documents(spark, texts)), similarity, forest)
@@ -73,11 +94,35 @@ def test_no_link_is_lost_in_crowds_of_variants_that_resemble_only_their_original
     assert_matches_plain_python(spark, texts, STRICT, Forest(leaf_size=2))
 
 
+def test_candidates_in_a_templated_family_grow_much_more_slowly_than_its_pairs(spark):
+    candidates = []
+
+    def counted(*arguments):
+        pairs, degrees = crowd_pairs(*arguments)
+        candidates.append(pairs.count())
+        return pairs, degrees
+
+    for size in (500, 2_000):
+        texts, groups = templated_family(size)
+        with patch("deskload.llm.near_duplicates.crowd_pairs", counted):
+            assert by_id(find_near_duplicates(documents(spark, texts), STRICT), "component_id") == groups
+    assert candidates[1] < 3.2**2 * candidates[0]
+    assert candidates[1] < 0.15 * 2_000 * 1_999 / 2
+
+
+def test_no_link_is_lost_between_documents_that_are_searched_in_different_ways(spark):
+    draw = random.Random(5)
+    family, _ = templated_family(300)
+    texts = [*family, *(edited(text, draw.randrange(1, 10), draw) for text in family[:200])]
+    assert_matches_plain_python(spark, texts, STRICT, Forest(leaf_size=1, exact_partners=0))
+
+
 def test_the_exact_search_pairs_neither_a_connected_family_nor_mere_users_of_a_template(spark):
     family = [(doc_id, [*range(100), 1_000 + doc_id]) for doc_id in range(50)]
     templated = [(doc_id, [*range(200, 290), *range(20 * doc_id, 20 * doc_id + 12)]) for doc_id in range(100, 150)]
     entries = prefix_entries(local_table(spark, family + templated, "doc_id BIGINT, shingles ARRAY<BIGINT>"), 85)
-    pairs = remaining_pairs(entries.selectExpr("*", "IF(doc_id < 49, 0, doc_id) AS component_id"), 85)
+    labelled = entries.selectExpr("*", "IF(doc_id < 49, 0, doc_id) AS component_id", "false AS deferred")
+    pairs = remaining_pairs(mixed_lists(labelled, "shingle"), 85)
     assert set(map(tuple, pairs.collect())) == {(49, other) for other in range(49)}
 
 
