@@ -5,39 +5,40 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from deskload.config import require_positive
 from deskload.functions.literals import literal, quoted
-from deskload.sources.storage import Folder, is_single_machine
+from deskload.sources.storage import Folder, input_bytes, is_single_machine
 
 MARKER = "_buckets-"
-MIN_CLUSTER_BUCKETS = 200
+MIN_CLUSTER_BUCKETS, MAX_BUCKETS = 200, 100_000
+INPUT_BYTES_PER_BUCKET = 128 << 20
 # Every append would overwrite the success file of the one before.
 NO_SUCCESS_FILE = "'mapreduce.fileoutputcommitter.marksuccessfuljobs' = 'false'"
 
 
 class Buckets:
-    """How the files below ``root`` are bucketed. The first write fixes the ``count``, by default one per core.
+    """How the files below ``root`` are bucketed. The first write fixes the ``count``.
 
-    Spark learns of buckets only from its catalog, so a folder is an external table there while a plan is being made.
+    By default it follows the size of that write's input, with one per core at least. Spark learns of buckets only from
+    its catalog, so a folder is an external table there while a plan is being made.
     """
 
     def __init__(self, spark: SparkSession, root: str, column: str, count: int | None = None) -> None:
         self._spark, self._root, self.column = spark, Folder(spark, root), column
-        cores = spark.sparkContext.defaultParallelism
-        self._wanted = max(cores, 1 if is_single_machine(spark) else MIN_CLUSTER_BUCKETS) if count is None else count
-        require_positive("buckets", self._wanted)
+        self._wanted, self._fixed = count, None
+        if count is not None:
+            require_positive("buckets", count)
 
     def append(self, rows: DataFrame, path: str, partition: str | None = None, order: Sequence[str] = ()) -> None:
         """Add ``rows`` to the folder ``path`` as one file per bucket and ``partition``, each sorted by ``order``."""
         layout = f"SORTED BY ({', '.join(map(quoted, order))})" if order else ""
+        dealt = self.deal(rows)
         with self._declared(path, rows.schema, layout, partition) as name:
-            columns = map(quoted, self._spark.table(name).columns)
-            self.deal(rows).select(*columns).write.insertInto(name)
+            dealt.select(*map(quoted, self._spark.table(name).columns)).write.insertInto(name)
 
     def read(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         """The files of some direct subfolders of the root as one bucketed scan."""
@@ -47,18 +48,23 @@ class Buckets:
 
     def deal(self, rows: DataFrame) -> DataFrame:
         """Partition ``rows`` as the stored ones are."""
-        return rows.repartition(self._count, quoted(self.column))
+        return rows.repartition(self._count(rows), quoted(self.column))
 
     def among(self, stored: DataFrame, values: DataFrame) -> DataFrame:
         """The ``stored`` rows whose bucket column is among the non-null ``values``, which alone are shuffled."""
         return stored.join(self.deal(values).distinct().hint("shuffle_hash"), self.column, "left_semi")
 
-    @cached_property
-    def _count(self) -> int:
-        if markers := self._root.find(f"{MARKER}*"):
-            return int(markers[0].removeprefix(MARKER))
-        self._root.touch(f"{MARKER}{self._wanted}")
-        return self._wanted
+    def _count(self, first_rows: DataFrame | None = None) -> int:
+        if self._fixed is None:
+            if not self._root.count(f"{MARKER}*"):
+                self._root.touch(f"{MARKER}{self._wanted or self._default_count(first_rows)}")
+            self._fixed = int(self._root.find(f"{MARKER}*")[0].removeprefix(MARKER))
+        return self._fixed
+
+    def _default_count(self, rows: DataFrame | None) -> int:
+        least = 1 if is_single_machine(self._spark) else MIN_CLUSTER_BUCKETS
+        by_size = 0 if rows is None else input_bytes(rows) // INPUT_BYTES_PER_BUCKET
+        return min(max(least, self._spark.sparkContext.defaultParallelism, by_size), MAX_BUCKETS)
 
     @contextmanager
     def _declared(self, path: str, schema: StructType, layout: str = "", partition: str | None = None) -> Iterator[str]:
@@ -66,7 +72,7 @@ class Buckets:
         self._spark.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet OPTIONS ({NO_SUCCESS_FILE}) "
             + (f"PARTITIONED BY ({quoted(partition)}) " if partition else "")
-            + f"CLUSTERED BY ({quoted(self.column)}) {layout} INTO {self._count} BUCKETS "
+            + f"CLUSTERED BY ({quoted(self.column)}) {layout} INTO {self._count()} BUCKETS "
             + f"LOCATION {literal(Folder(self._spark, path).full_path)}"
         )
         try:

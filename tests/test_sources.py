@@ -222,6 +222,15 @@ def test_keyed_table_finds_current_rows_by_any_column_and_by_bucket_without_a_sh
     assert tuples(by_key) == [(2, "b")]
 
 
+def test_the_number_of_buckets_follows_the_size_of_the_first_input(spark, tmp_path, monkeypatch):
+    spark.range(0, 5_000, 1, 1).write.parquet(str(tmp_path / "input"))
+    [file] = (tmp_path / "input").glob("part-*")
+    wanted = spark.sparkContext.defaultParallelism + 5
+    monkeypatch.setattr("deskload.sources.buckets.INPUT_BYTES_PER_BUCKET", file.stat().st_size // wanted)
+    for rows in (spark.read.parquet(str(tmp_path / "input")), spark.range(1)):
+        assert Buckets(spark, str(tmp_path / "table"), "id").deal(rows).rdd.getNumPartitions() == wanted
+
+
 def test_a_reader_sees_what_another_instance_writes_later(spark, tmp_path):
     writer, reader = (KeyedTable(spark, str(tmp_path), ["k"]) for _ in range(2))
     for value in ("first", "second"):
