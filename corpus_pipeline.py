@@ -16,7 +16,7 @@ from deskload.llm.line_windows import remove_repeated_lines
 from deskload.llm.mixing import cyclic_weights, mix_sources
 from deskload.llm.near_duplicates import drop_near_duplicates
 from deskload.llm.queries import BYTE_RANKS, SOURCE_WEIGHTS, corpus_table, vocabulary_file
-from deskload.llm.rows import save
+from deskload.llm.rows import CorpusVersions, one_per_id, save
 from deskload.llm.site_quality import SOURCE_SITE, drop_low_quality
 from deskload.llm.words import WORD
 from deskload.session import build_session
@@ -61,11 +61,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next to read."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = save(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's ``documents``, storing each result as Parquet for the next to read.
+
+    The texts are bucketed by ``doc_id`` once, before the first stage. At any size, no stage shuffles them again.
+    """
+    versions = CorpusVersions(spark)
+    docs = versions.save(one_per_id(corpus_table(spark, sf_dir, "documents"), "doc_id"), "documents")
+    for name, stage in STAGES[:-1]:
+        docs = versions.save(stage(spark, docs, sf_dir), name)
+    name, stage = STAGES[-1]
+    return save(stage(spark, docs, sf_dir), name)
 
 
 if __name__ == "__main__":
