@@ -9,9 +9,11 @@ import pytest
 
 import corpus_pipeline
 from deskload.llm.rows import save
+from deskload.sources.buckets import Buckets
 from deskload.sources.tables import local_table
 from tests.llm.corpus import documents, prose, untidy
 from tests.llm.test_byte_bpe import library_encoder
+from tests.support import scans_behind_shuffles
 
 FOOTER = "\n" + prose("footer", 36)
 CLEAN = {doc_id: prose(doc_id, 240, per_line=120 if doc_id % 2 else 12) for doc_id in range(40)}
@@ -58,6 +60,28 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
         assert row.decoded_sha256 == sha256(text.encode()).hexdigest()
 
 
+def test_bucketed_texts_are_not_shuffled_again_even_if_the_decisions_are_too_many_to_broadcast(
+    spark, folder, configure, monkeypatch
+):
+    docs = corpus = untidy(documents(spark, CLEAN | JUNK | PLANTED, source=lambda doc_id: f"source{doc_id % 2}"))
+    corpus.write.parquet(f"{folder}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = save(stage(spark, docs, folder), name)
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("deskload.llm.rows.MAX_BROADCAST_ROWS", -1)
+    deal, shuffled = Buckets.deal, []
+
+    def watched(buckets, rows):
+        dealt = deal(buckets, rows)
+        shuffled.extend(scans_behind_shuffles(dealt))
+        return dealt
+
+    monkeypatch.setattr(Buckets, "deal", watched)
+    assert sorted(corpus_pipeline.run(spark, folder).collect()) == sorted(docs.collect())
+    assert [scan for scan in shuffled if "/rejected-" in scan] and not [scan for scan in shuffled if "/corpus-" in scan]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)
