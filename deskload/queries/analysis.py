@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deskload.operators.scorer import total_scores
 from deskload.queries import desk
 from deskload.queries.desk import ANCHOR, BY_CHANNEL, BY_STATUS, PERIOD, WEEKS_PER_QUARTER
-from deskload.reports import backtests, roster, shifts, tickets, trends
+from deskload.reports import backtests, rework, roster, shifts, tickets, trends
 
 ROLLING_DAYS = 28
 PLACES_PER_TEAM = 3
@@ -93,6 +93,11 @@ def agent_work_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.work_shifts(desk.tickets(spark, data_dir, "assignee_id"))
 
 
+def ticket_rework(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent's finished tickets per week that were reopened, or followed by another, within seven days."""
+    return rework.find_rework(desk.tickets(spark, data_dir, "assignee_id", "requester_id"))
+
+
 def load_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's weekly trend. A slow rise carries the band with it and never scores as overload."""
     return trends.fit_trend(_long_history(spark, data_dir))

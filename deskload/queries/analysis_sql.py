@@ -179,3 +179,20 @@ SELECT assignee_id, min(updated_at) AS shift_start, max(updated_at) AS shift_end
        count(DISTINCT id) FILTER (WHERE {IS_FINISHED}) AS finished_count,
        max(gap) FILTER (WHERE gap > 8 * 3.6e9) / 3.6e9 AS rest_hours
 FROM numbered GROUP BY assignee_id, shift"""
+
+TICKET_REWORK = f"""
+WITH marked AS (
+    SELECT assignee_id, date_trunc('week', updated_at)::DATE AS week_start, id,
+           EXISTS (SELECT * FROM tickets later
+                   WHERE later.id = done.id AND later.{IS_UNFINISHED} AND later.updated_at > done.updated_at
+                     AND later.updated_at <= done.updated_at + INTERVAL 168 HOUR) AS reopened,
+           EXISTS (SELECT * FROM tickets later
+                   WHERE later.requester_id = done.requester_id AND later.id <> done.id
+                     AND later.created_at > done.updated_at
+                     AND later.created_at <= done.updated_at + INTERVAL 168 HOUR) AS followed
+    FROM tickets done WHERE {IS_FINISHED} AND id IS NOT NULL AND assignee_id IS NOT NULL AND updated_at IS NOT NULL)
+SELECT assignee_id, week_start, count(DISTINCT id) AS finished_count,
+       count(DISTINCT id) FILTER (WHERE reopened) AS reopened_count,
+       count(DISTINCT id) FILTER (WHERE followed) AS followed_count,
+       count(DISTINCT id) FILTER (WHERE reopened OR followed) AS rework_count
+FROM marked GROUP BY assignee_id, week_start"""
