@@ -98,10 +98,12 @@ class Forest:
         strangers = {"in_region": "sum(IF(whole, 0, partners))", "on_path": "sum(IF(whole, partners, 0))"}
         counted = summarise(mixed_lists(entries.drop("region", "path"), "subtree"), ["doc_id"], **strangers)
         excess = f"ln((in_region + 1) / {literal(STRANGERS_PER_TREE * self.trees(percent))})"
+        # From one possible depth to the next, the trees double.
+        step = round(math.log(2, 100 / min(percent, 99)))
         planned = derive(
             crowd.select("doc_id", "load").join(counted, "doc_id", "left").fillna(0),
             thinning=f"greatest(ln((in_region + 1) / (on_path + 1)) / {PATH_DEPTH}, 0.001)",
-            depth=f"INT({REGION_DEPTH} * (1 + greatest(round({excess} / thinning / {REGION_DEPTH}), 0)))",
+            depth=f"INT({REGION_DEPTH} + {step} * greatest(round({excess} / thinning / {step}), 0))",
         )
         cost = f"{literal(-ENTRY_COST * math.log(self.miss_rate / 2))} * pow({literal(100 / percent)}, depth)"
         return save(planned.where(f"{cost} < load").select("doc_id", "depth"), "depths")
