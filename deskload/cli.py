@@ -9,7 +9,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 
-from deskload.config import CENTRES, CHANNEL_FIELDS, FINISHED, Estimator, InvalidParameters, Period
+from deskload.config import CENTRES, CHANNEL_FIELDS, FEED_COLUMNS, FINISHED, Estimator, InvalidParameters, Period
 from deskload.frames import SchemaMismatch
 from deskload.plans.backfill import backfill_anchors
 from deskload.plans.incremental import TicketHistory, TicketStates, WeekCounts, WeeklyExtract
@@ -21,8 +21,9 @@ from deskload.session import build_session
 from deskload.sources.connectors import Connector
 from deskload.sources.saved_extracts import read_text_lines
 from deskload.sources.schemas import RUN_REQUESTS, TICKET_UPDATES
+from deskload.sources.storage import Folder
 from deskload.sources.tables import Location, read_table, read_tickets, read_updates
-from deskload.streaming.feeds import after_stored_tickets, read_feed
+from deskload.streaming.feeds import after_stored_tickets, largest_batch, read_feed
 from deskload.streaming.job import StreamJob
 from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
 from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets
@@ -123,7 +124,11 @@ def _list(options: Namespace) -> None:
 
 
 def _follow(job: StreamJob, options: Namespace, stored: str | None = None) -> DataFrame:
-    feed = read_feed(job.spark, options.feed, TICKET_UPDATES, options.files_per_batch)
+    if Folder(job.spark, options.feed).is_file():
+        feed = job.replay(options.feed, TICKET_UPDATES, FEED_COLUMNS)
+    else:
+        most_bytes = None if options.files_per_batch else largest_batch(job.spark)
+        feed = read_feed(job.spark, options.feed, TICKET_UPDATES, options.files_per_batch, most_bytes)
     return job.run(after_stored_tickets(feed, stored) if stored else feed, options.every)
 
 
@@ -246,8 +251,8 @@ def _publishing_options(command: ArgumentParser) -> None:
 
 
 def _feed_options(command: ArgumentParser) -> None:
-    command.add_argument("--feed", required=True, help="the folder in which the feed's Parquet files arrive")
-    command.add_argument("--files-per-batch", type=int)
+    command.add_argument("--feed", required=True, help="the folder in which Parquet files arrive, or one such file")
+    command.add_argument("--files-per-batch", type=int, help="by default as many as hold 512 MB per core")
     command.add_argument("--every", help="keep running, with a batch this often ('1 minute')")
 
 

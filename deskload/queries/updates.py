@@ -15,7 +15,8 @@ from deskload.queries import desk
 from deskload.queries.desk import ANCHOR, BY_CHANNEL, BY_STATUS
 from deskload.sources.schemas import TICKET_UPDATES, TICKETS
 from deskload.sources.storage import work_folder
-from deskload.streaming.feeds import after_stored_tickets, replay_table
+from deskload.streaming.feeds import after_stored_tickets
+from deskload.streaming.job import StreamJob
 from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
 from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets
 
@@ -54,46 +55,43 @@ def upsert_restated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ticket_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extract that grows from the streamed feed, each entry once."""
-    return LiveExtract(spark, work_folder(spark, "live-extract")).run(_feed(spark, data_dir))
+    return _follow_feed(LiveExtract(spark, work_folder(spark, "live-extract")), data_dir)
 
 
 def stream_status_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status scores after all tickets have been streamed in."""
-    stream = replay_table(spark, desk.table_path(data_dir, "tickets"), TICKETS, [*SOURCE_COLUMNS, "assignee_id"])
-    return LiveStatusScores(spark, work_folder(spark, "live-status"), BY_STATUS).run(stream)
+    job = LiveStatusScores(spark, work_folder(spark, "live-status"), BY_STATUS)
+    return job.run(job.replay(desk.table_path(data_dir, "tickets"), TICKETS, [*SOURCE_COLUMNS, "assignee_id"]))
 
 
 def stream_channel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel scores of the reporting day and the four Sundays after it, from stored tickets and the feed."""
     scorer = SparseScorer(Period(ANCHOR + timedelta(weeks=LIVE_WEEKS)))
     job = LiveChannelScores(spark, work_folder(spark, "live-channel"), scorer, anchors=LIVE_WEEKS + 1)
-    return job.run(_tickets_then_feed(spark, data_dir))
+    return _follow_feed(job, data_dir, after_tickets=True)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's finished tickets per day in the streamed feed, and how many were reported late."""
-    return LiveDailyCounts(spark, work_folder(spark, "live-days")).run(_feed(spark, data_dir))
+    return _follow_feed(LiveDailyCounts(spark, work_folder(spark, "live-days")), data_dir)
 
 
 def stream_open_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's unfinished tickets after the feed's finishes, reopenings and handovers."""
-    return LiveOpenTickets(spark, work_folder(spark, "live-open")).run(_tickets_then_feed(spark, data_dir))
+    return _follow_feed(LiveOpenTickets(spark, work_folder(spark, "live-open")), data_dir, after_tickets=True)
 
 
 def stream_overload_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts raised as running weekly counts in the feed pass their stored upper borders."""
     job = OverloadAlerts(spark, work_folder(spark, "alerts"), first_week=ANCHOR + timedelta(days=1))
     job.set_baseline(desk.tickets(spark, data_dir, *CHANNEL_FIELDS))
-    return job.run(_feed(spark, data_dir))
+    return _follow_feed(job, data_dir)
 
 
 def _catch_up(spark: SparkSession, data_dir: str, table: MaintainedTable) -> DataFrame:
     return table.catch_up(desk.tickets(spark, data_dir, *CHANNEL_FIELDS), desk.updates(spark, data_dir))
 
 
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay_table(spark, desk.table_path(data_dir, "ticket_updates"), TICKET_UPDATES, FEED_COLUMNS)
-
-
-def _tickets_then_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return after_stored_tickets(_feed(spark, data_dir), desk.table_path(data_dir, "tickets"))
+def _follow_feed(job: StreamJob, data_dir: str, after_tickets: bool = False) -> DataFrame:
+    feed = job.replay(desk.table_path(data_dir, "ticket_updates"), TICKET_UPDATES, FEED_COLUMNS)
+    return job.run(after_stored_tickets(feed, desk.table_path(data_dir, "tickets")) if after_tickets else feed)

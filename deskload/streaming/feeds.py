@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from deskload.config import require_positive
+from deskload.frames import summarise
+from deskload.sources.commits import CommitLog
 from deskload.sources.schemas import TICKETS
 from deskload.sources.storage import Folder, work_folder
 from deskload.sources.tables import read_table
 
 # By default Spark skips a file that is dated a week before the newest one it has seen.
 ANY_AGE = "36500d"
-# A stored table is replayed in batches of at most this much per core, however large it is.
+# A stored table or a backlog is worked through in batches of at most this much per core, however large it is.
 BATCH_BYTES_PER_CORE = 512 << 20
+# A file may hold this many times a batch's even share of its table, and still be streamed as it is.
+UNEVENNESS = 1.5
 
 
 def read_feed(
@@ -36,6 +42,11 @@ def read_feed(
     return reader.parquet(path)
 
 
+def largest_batch(spark: SparkSession) -> int:
+    """The most bytes of files that one batch should take."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def after_stored_tickets(feed: DataFrame, path: str) -> DataFrame:
     """The feed on top of the tickets stored at ``path``, which fall into the first batch and are not read again."""
     stored = read_feed(feed.sparkSession, path, TICKETS)
@@ -43,18 +54,36 @@ def after_stored_tickets(feed: DataFrame, path: str) -> DataFrame:
 
 
 def replay_table(
-    spark: SparkSession, path: str, schema: StructType, columns: Sequence[str], batches: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    columns: Sequence[str],
+    batches: int = 3,
+    pieces: str | None = None,
 ) -> DataFrame:
     """Stream ``columns`` of the Parquet table at ``path``, partitioned or not, in about ``batches`` batches or more.
 
-    The table is read where it lies. But a batch takes whole files, so a table that fits into one batch and has fewer
-    files than ``batches`` is first cut into that many.
+    A batch takes whole files. So a table of any size is read where it lies if its files are many and small enough, and
+    is otherwise first cut into such files. These are kept in the folder ``pieces``: give a restarted job the same one,
+    and it goes on where it stopped without cutting or reading anything twice.
     """
+    require_positive("batches", batches)
     rows = read_table(spark, path, schema, columns).select(*columns)
-    largest_batch = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    size = Folder(spark, path).size()
-    if size > largest_batch or len(rows.inputFiles()) >= batches:
-        return read_feed(spark, path, schema, bytes_per_batch=min(size // batches, largest_batch)).select(*columns)
-    pieces = Folder(spark, work_folder(spark, "feed"))
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(pieces.path)
-    return read_feed(spark, pieces.path, schema, max(pieces.count("part-*") // batches, 1)).select(*columns)
+    files, limit = _file_sizes(spark, path), largest_batch(spark)
+    if files.number < batches or files.largest > min(limit, UNEVENNESS * files.total / batches):
+        parts = max(batches, math.ceil(files.total / limit))
+
+        def cut(folder: str) -> None:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / parts)).parquet(folder)
+
+        version = sha256(repr((path, list(columns), batches, tuple(files))).encode()).hexdigest()
+        path = CommitLog(spark, pieces or work_folder(spark, "feed")).commit(version, cut)
+        files = _file_sizes(spark, path)
+    return read_feed(spark, path, schema, bytes_per_batch=min(files.total // batches, limit)).select(*columns)
+
+
+def _file_sizes(spark: SparkSession, path: str) -> Row:
+    """The ``number`` of a table's files, their ``total`` and ``largest`` size, and their ``newest`` time of change."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    sizes = {"total": "coalesce(sum(length), 0)", "largest": "max(length)"}
+    return summarise(files, [], number="count(*)", **sizes, newest="unix_millis(max(modificationTime))").first()

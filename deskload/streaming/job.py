@@ -11,10 +11,12 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from deskload.config import InvalidParameters
 from deskload.sources.storage import Folder, is_single_machine
 from deskload.sources.stored import KeyedTable
+from deskload.streaming.feeds import replay_table
 
 # No row is too late, so there is no watermark and state grows with the tickets. RocksDB keeps it off the heap.
 STATE_SETTINGS = {
@@ -46,6 +48,10 @@ class StreamJob(ABC):
         """The values on which the job's state depends. A folder can be resumed only with the same ones."""
         return ()
 
+    def replay(self, path: str, schema: StructType, columns: Sequence[str]) -> DataFrame:
+        """A stored Parquet table as a stream of several batches, which this job can resume after a restart."""
+        return replay_table(self.spark, path, schema, columns, pieces=f"{self.folder}/pieces")
+
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: with a batch ``every`` so often ('1 minute'), or else until it has caught up."""
         writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/checkpoint")
