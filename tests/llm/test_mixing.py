@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
 
 from deskload.llm import mixing
 from deskload.llm.mixing import cyclic_weights, mix_sources, pivot, plan_mix
+from deskload.llm.words import scramble
 from deskload.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, untidy, words_of
 
@@ -26,6 +28,50 @@ def assert_near_targets(rows, max_copies=3):
         assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2 + 1e-6
 
 
+def plain_targets(sizes, weights, total):
+    """Share by weight in exact fractions, fix the sources that overflow, and share the rest again."""
+    shares = {name: Fraction(total * weights[name], sum(map(weights.get, sizes))) for name in sizes}
+    full = {name: 3 * size for name, size in sizes.items() if shares[name] > 3 * size}
+    rest = {name: size for name, size in sizes.items() if name not in full}
+    return full | plain_targets(rest, weights, total - sum(full.values())) if full else shares
+
+
+def plain_rounding(masses, sizes, leaves, bit=63):
+    """Settle ``masses`` by one duel per fork of the trie of ``leaves``, and return the leaf that stays undecided."""
+    if len(leaves) <= 1:
+        return leaves
+    halves = ([leaf for leaf in leaves if leaf >> bit & 1 == side] for side in (0, 1))
+    rivals = [leaf for half in halves for leaf in plain_rounding(masses, sizes, half, bit - 1)]
+    if len(rivals) == 1:
+        return rivals
+    left, right = sorted(rivals)
+    gain, loss = min(sizes[left] - masses[left], masses[right]), min(sizes[right] - masses[right], masses[left])
+    draw = scramble(scramble(np.array([left % 2**64], np.uint64)) + right % 2**64)[0] / 2**64
+    gainer, giver, moved = (left, right, gain) if draw * (gain + loss) < loss else (right, left, loss)
+    masses[gainer] += moved
+    masses[giver] -= moved
+    return [giver if masses[gainer] == sizes[gainer] else gainer]
+
+
+def test_the_plan_equals_plain_targets_and_one_duel_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "STAGE_LEVELS", 5)
+    names = ["big"] * 700 + ["middle"] * 240 + ["small"] * 53 + ["tiny"] * 7
+    weights = {"big": 1, "middle": 2, "small": 1, "tiny": 3}
+    corpus = documents(spark, ["w " * (1 + no * no % 89) for no in range(1_000)], source=names.__getitem__)
+    sources, ids = defaultdict(dict), {}
+    for row in corpus.selectExpr("*", "xxhash64(0L, doc_id) AS leaf").collect():
+        sources[row.source][row.leaf], ids[row.leaf] = len(words_of(row.text)), row.doc_id
+    totals, expected = {name: sum(sizes.values()) for name, sizes in sources.items()}, {}
+    for name, target in plain_targets(totals, weights, sum(totals.values())).items():
+        sizes, (sure, chance) = sources[name], divmod(Fraction(target, totals[name]), 1)
+        masses = {leaf: chance * size for leaf, size in sizes.items()}
+        plain_rounding(masses, sizes, list(sizes))
+        for leaf, size in sizes.items():
+            expected[ids[leaf]] = (pytest.approx(float(target)), size * (sure + (2 * masses[leaf] >= size)))
+    plan = plan_mix(corpus, local_table(spark, weights.items(), WEIGHTS))
+    assert by_id(plan, "target", "taken") == expected
+
+
 def test_pivoting_keeps_the_total_and_each_documents_chance():
     random = np.random.default_rng(1)
     sizes, chances = random.integers(1, 500, 12), random.uniform(0.05, 0.95, 12)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -29,21 +29,30 @@ def plain_statistics(text):
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
 
-def plain_distances(points, floor, support=0.75):
+def plain_distances(points, floors, support=0.75):
     """Concentration steps from many random starts, with exact subsets."""
+    axes = points.shape[1]
 
     def fit(subset, share):
-        covariance = np.cov(subset.T, bias=True) * chi_square.trimming_correction(share, 2) + floor**2 * np.eye(2)
+        covariance = np.cov(subset.T, bias=True) * chi_square.trimming_correction(share, axes)
+        covariance += np.square(floors) * np.eye(axes)
         offsets = points - subset.mean(axis=0)
         return np.linalg.det(covariance), (offsets @ np.linalg.inv(covariance) * offsets).sum(axis=1)
 
     ends = []
     for seed in range(10):
-        determinant, distances = fit(np.random.default_rng(seed).choice(points, 4), support)
+        determinant, distances = fit(np.random.default_rng(seed).choice(points, 2 * axes), support)
         for _ in range(12):
             determinant, distances = fit(points[distances.argsort()[: int(support * len(points))]], support)
         ends.append((determinant, seed, distances))
-    return fit(points[min(ends)[2] <= chi_square.quantile(0.975, 2)], 0.975)[1]
+    return fit(points[min(ends)[2] <= chi_square.quantile(0.975, axes)], 0.975)[1]
+
+
+def plain_features(text):
+    words, letters, symbols, repeated_lines, repeated_words = plain_statistics(text)
+    lines = sum(1 for line in text.split("\n") if words_of(line))
+    shares = [symbols / letters, repeated_lines / lines, repeated_words / words]
+    return [*np.log([words, letters / words]), *np.sqrt(shares)]
 
 
 def test_statistics_match_plain_python_on_odd_and_very_long_texts(spark):
@@ -76,6 +85,18 @@ def test_estimates_ignore_a_fifth_of_clustered_outliers_in_each_cohort(spark):
         assert distances[:480].max() < distances[480:].min()
 
 
+def test_the_distances_of_the_five_features_match_numpy_in_every_large_cohort(spark, large_sample_dir):
+    corpus, cohorts = spark.read.parquet(f"{large_sample_dir}/documents.parquet"), defaultdict(list)
+    for row in judge_outliers(corpus).where("NOT base_failed").join(corpus, "doc_id").collect():
+        cohorts[row.lang, row.source].append(row)
+    large = [rows for rows in cohorts.values() if len(rows) >= 200]
+    assert large
+    for rows in large:
+        points = np.array([plain_features(row.text) for row in rows])
+        expected = plain_distances(points, [0.5, 0.02, 0.03, 0.15, 0.1])
+        assert [row.distance for row in rows] == pytest.approx(expected, rel=0.1, abs=0.1)
+
+
 def test_junk_is_rejected_by_the_standard_of_its_own_language_and_source(spark):
     texts = {doc_id: prose(doc_id, 80 + 7 * (doc_id % 40)) for doc_id in range(200)}
     tables = {doc_id: texts[doc_id].replace(" ", " | ") for doc_id in [3, *range(60, 120)]}
