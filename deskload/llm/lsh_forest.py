@@ -49,7 +49,7 @@ class Forest:
     miss_rate: float = 1e-6
     leaf_size: int = 12
     seed: int = 0
-    exact_partners: int = 256
+    exact_partners: int = 2_048
 
     def __post_init__(self) -> None:
         require_positive("leaf_size", self.leaf_size)
@@ -109,7 +109,7 @@ class Forest:
         return save(planned.where(f"{cost} < load").select("doc_id", "depth"), "depths")
 
     def further_trees(self, crowd: DataFrame, percent: int) -> DataFrame:
-        """The ``mixed_lists`` of each ``subtree`` in new trees, for ``shingles``, ``component_id`` and ``depth``.
+        """The saved ``mixed_lists`` of each ``subtree`` in new trees, for ``shingles``, ``component_id`` and ``depth``.
 
         Each depth has trees of its own, and a pair is sought at the lesser of its two. So a document also enters those
         of the smaller depths, ``deferred``, just to be found; together they are about as many as its own.
@@ -124,7 +124,8 @@ class Forest:
 
         documents = fan_out(crowd.select("doc_id", "component_id", "depth", "n_shingles", "shingles"), "doc_id")
         schema = "doc_id BIGINT, component_id BIGINT, deferred BOOLEAN, subtree BIGINT"
-        return mixed_lists(save(map_partitions(documents, enter, schema), "further-trees"), "subtree")
+        entries = save(map_partitions(documents, enter, schema), "further-trees")
+        return save(mixed_lists(entries, "subtree"), "subtree-lists")
 
     def _entries(self, rows: pa.RecordBatch, depth: int, percent: int) -> Iterator[Columns]:
         sets, random = [row.values.to_numpy() for row in rows["shingles"]], np.random.default_rng([self.seed, depth])

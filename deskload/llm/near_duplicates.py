@@ -20,8 +20,8 @@ from deskload.frames import derive, summarise
 from deskload.llm.components import connected_components
 from deskload.llm.groups import join_groups, repeated_groups
 from deskload.llm.lsh_forest import Forest
-from deskload.llm.posting_lists import meetings, mixed_lists
-from deskload.llm.prefix_filter import hub_pairs, prefix_entries, remaining_pairs
+from deskload.llm.posting_lists import meetings
+from deskload.llm.prefix_filter import hub_pairs, prefix_entries, prefix_lists, remaining_pairs
 from deskload.llm.rows import among, keep_only, one_per_id, save
 from deskload.llm.shingles import Similarity, parity_bits
 from deskload.llm.workers import Columns, bounds_of, lists, map_batches, map_texts
@@ -68,14 +68,14 @@ def crowd_pairs(
     The join on rare shingles is sized before it is made. It takes the pairs with a document for which it is cheap, and
     leaves those between two of the others to further trees.
     """
-    lists = mixed_lists(prefixes, "shingle")
+    lists = prefix_lists(prefixes, percent)
     loads = save(summarise(lists, ["doc_id", "component_id"], load="sum(partners)"), "loads")
     degrees, busy = loads.selectExpr("doc_id AS node", "load AS copies"), loads.where(f"load > {forest.exact_partners}")
     if busy.isEmpty() or (depths := forest.depths(sketches.join(busy, "doc_id"), percent)).isEmpty():
         return remaining_pairs(derive(lists, deferred="false"), percent).distinct(), degrees
     exact = remaining_pairs(derive(lists.join(depths, "doc_id", "left"), deferred="depth IS NOT NULL"), percent)
     subtrees = forest.further_trees(sets.join(busy.join(depths, "doc_id"), "doc_id"), percent)
-    deep = meetings(subtrees, subtrees, "subtree").selectExpr("doc_id", "partner.doc_id AS other")
+    deep = meetings(subtrees, "subtree").selectExpr("doc_id", "partner.doc_id AS other")
     return exact.union(deep.where("other < doc_id")).distinct(), degrees
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from deskload.frames import derive, summarise
@@ -10,30 +12,35 @@ from deskload.llm.groups import join_groups, repeated_groups
 from deskload.llm.rows import save
 
 
-def mixed_lists(entries: DataFrame, key: str) -> DataFrame:
-    """The entries whose ``key`` several components share, saved, with how many ``partners`` each would meet.
+def mixed_lists(entries: DataFrame, key: str, indexed: str = "true", least: Sequence[str] = ()) -> DataFrame:
+    """The entries whose ``key`` several components share, with how many ``indexed`` ``partners`` each would meet.
 
-    So the cost of a join is known before it is made. ``in_largest`` marks the largest component of each list.
+    So the cost of a join is known before it is made. ``in_largest`` marks the largest component of each list, and for
+    each column in ``least``, ``least_<column>`` is its minimum among the list's indexed entries.
     """
-    shares = summarise(entries, [key, "component_id"], members="count(*)")
-    lists = summarise(shares, [key], copies="sum(members)", largest="max(struct(members, component_id))")
-    mixed = join_groups(entries, save(lists.where("copies > largest.members"), "mixed-lists"), [key], ["doc_id"])
-    partners = "copies - IF(in_largest, largest.members, 1)"
-    sized = derive(mixed, in_largest="component_id = largest.component_id", partners=partners)
-    return save(sized.drop("copies", "largest"), "mixed-entries")
-
-
-def meetings(entries: DataFrame, partners: DataFrame, key: str, *fields: str) -> DataFrame:
-    """Entries of ``mixed_lists``, each with the ``fields`` of every ``partner`` in its list from another component.
+    entries = derive(entries, indexed=indexed)
+    minima = {f"least_{name}": f"min({name}) FILTER (WHERE indexed)" for name in least}
+    shares = summarise(entries, [key, "component_id"], members="count(*)", offers="count_if(indexed)", **minima)
+    sizes = {"copies": "sum(members)", "offered": "sum(offers)"} | {name: f"min({name})" for name in minima}
+    lists = summarise(shares, [key], largest="max(struct(members, component_id, offers))", **sizes)
+    lists = save(lists.where("copies > largest.members AND offered > 0"), "mixed-lists")
+    return derive(
+        join_groups(entries, lists, [key], ["doc_id"]),
+        in_largest="component_id = largest.component_id",
+        partners="offered - IF(in_largest, largest.offers, INT(indexed))",
+    ).drop("copies", "offered", "largest")
+
+
+def meetings(entries: DataFrame, key: str, *fields: str) -> DataFrame:
+    """Saved entries of ``mixed_lists``, each with the ``fields`` of every indexed ``partner`` of another component.
 
     Two members of the largest component are never joined, so a huge family that is already connected costs nothing.
     Nor are two entries that are both ``deferred`` to another search.
     """
     excuses = "(INT(in_largest) + 2 * INT(deferred))"
     described = f"struct({listed(['doc_id', 'component_id', *fields])}) AS partner"
-    partners = partners.selectExpr(key, f"{excuses} AS kind", described)
-    seeking = derive(entries, kind=f"explode(filter(sequence(0, 3), kind -> kind & {excuses} = 0))")
+    partners = entries.where("indexed").selectExpr(key, f"{excuses} AS kind", described)
+    seeking = derive(entries.where("partners > 0"), kind=f"explode(filter(sequence(0, 3), it -> it & {excuses} = 0))")
     sizes = repeated_groups(seeking, [key, "kind"], "list-sizes")
-    return join_groups(seeking, partners, [key, "kind"], ["doc_id"], sizes=sizes).where(
-        "component_id != partner.component_id"
-    )
+    met = join_groups(seeking, partners, [key, "kind"], ["doc_id"], sizes=sizes)
+    return met.where("component_id != partner.component_id")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from deskload.frames import derive
 from deskload.llm.groups import join_groups, repeated_groups
-from deskload.llm.posting_lists import meetings
+from deskload.llm.posting_lists import meetings, mixed_lists
 from deskload.llm.rows import save
 
 
@@ -32,13 +32,18 @@ def hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
     return _possible(join_groups(entries, hubs, ["shingle"], ["doc_id"]), percent)
 
 
-def remaining_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """Every pair in the ``mixed_lists`` of shingles that the prefixes cannot rule out, unless both are ``deferred``.
+def prefix_lists(entries: DataFrame, percent: int) -> DataFrame:
+    """The saved ``mixed_lists`` of shingles, without the entries that could not even link with their smallest partner.
 
-    The smaller set of a pair must hold the shingle even nearer to its front, which thins that side further.
+    The smaller set of a pair must hold the shingle even nearer to its front, so only such entries are partners.
     """
-    smaller = entries.where(f"(100 + {percent}) * remaining >= 2 * {percent} * size")
-    return _possible(meetings(entries, smaller, "shingle", "size", "remaining").where("partner.size <= size"), percent)
+    lists = mixed_lists(entries, "shingle", f"(100 + {percent}) * remaining >= 2 * {percent} * size", ["size"])
+    return save(lists.where(f"(100 + {percent}) * remaining >= {percent} * (size + least_size)"), "prefix-lists")
+
+
+def remaining_pairs(lists: DataFrame, percent: int) -> DataFrame:
+    """Every pair in the ``prefix_lists`` that the prefixes cannot rule out, unless both are ``deferred``."""
+    return _possible(meetings(lists, "shingle", "size", "remaining").where("partner.size <= size"), percent)
 
 
 def _possible(met: DataFrame, percent: int) -> DataFrame:

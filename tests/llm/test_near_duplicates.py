@@ -14,8 +14,7 @@ from hypothesis import strategies as st
 
 from deskload.llm.lsh_forest import Forest
 from deskload.llm.near_duplicates import crowd_pairs, drop_near_duplicates, find_near_duplicates
-from deskload.llm.posting_lists import mixed_lists
-from deskload.llm.prefix_filter import prefix_entries, remaining_pairs
+from deskload.llm.prefix_filter import prefix_entries, prefix_lists, remaining_pairs
 from deskload.llm.shingles import Similarity, parity_bits
 from deskload.sources.tables import local_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, untidy, words_of
@@ -122,7 +121,7 @@ def test_the_exact_search_pairs_neither_a_connected_family_nor_mere_users_of_a_t
     templated = [(doc_id, [*range(200, 290), *range(20 * doc_id, 20 * doc_id + 12)]) for doc_id in range(100, 150)]
     entries = prefix_entries(local_table(spark, family + templated, "doc_id BIGINT, shingles ARRAY<BIGINT>"), 85)
     labelled = entries.selectExpr("*", "IF(doc_id < 49, 0, doc_id) AS component_id", "false AS deferred")
-    pairs = remaining_pairs(mixed_lists(labelled, "shingle"), 85)
+    pairs = remaining_pairs(prefix_lists(labelled, 85), 85)
     assert set(map(tuple, pairs.collect())) == {(49, other) for other in range(49)}
 
 
