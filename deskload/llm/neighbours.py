@@ -8,17 +8,18 @@ by id into shards, all of which its queries visit. Each bucket hands on its best
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from deskload.config import InvalidParameters, require_positive
-from deskload.frames import derive, fan_out, summarise
+from deskload.frames import derive, fan_out, shuffle_tasks, summarise
 from deskload.functions.literals import literal
 from deskload.llm.multiprobe import HashTables
 from deskload.llm.reranking import best_per_cell, by_length, unit_vectors
@@ -33,6 +34,8 @@ WIDTH_FACTOR, LEAST_WIDTH = 3.0, 0.05
 # The numbers of projections per table that tuning tries, from the most selective down.
 PROJECTION_CHOICES = (32, 26, 22, 19, 16, 14, 12, 11, 10, 9, 8, 7, 6, 5, 4, 3, 2, 1)
 HASHED_AT_ONCE = 1_024
+# Buckets of up to this many vectors are not split just to even out the tasks.
+SMALLEST_SHARD = 256
 
 
 @dataclass(frozen=True)
@@ -95,25 +98,38 @@ def exact_neighbours(vectors: DataFrame, queries: DataFrame, k: int, shard_rows:
 
 
 def route(vectors: DataFrame, queries: DataFrame, shard_rows: int, probing: Probing | None) -> DataFrame:
-    """Each vector and each query (which ``asks``) with every ``cell``, a bucket or a shard of one, that it goes to.
+    """Each vector and each query (which ``asks``) with every ``cell``, a bucket or a part of one, that it goes to.
 
     Without ``probing`` all vectors of one length share a bucket, which makes the search exact.
     """
+    rows, bucket = derive(vectors, asks="false").union(derive(queries, asks="true")), "size(embedding)"
     if probing:
-        vectors = save(_hashed(vectors, probing.tables.buckets), "index")
-        queries = _hashed(queries, partial(probing.tables.probes, count=probing.probes))
-    bucket = "explode(buckets)" if probing else "size(embedding)"
-    entries, visits = (derive(side, bucket=bucket).drop("buckets") for side in (vectors, queries))
-    sizes = summarise(entries, ["bucket"], shards=f"ceil(count(*) / {shard_rows})")
-    crowded = save(sizes.where("shards > 1"), "crowded-buckets")
-    crowds = crowded.count()
+        rows, bucket = save(_hashed(rows, probing), "index"), "explode(buckets)"
+    rows = derive(rows, bucket=bucket).drop("buckets")
+    crowded = _crowded(rows, shard_rows)
+    placed = look_up(rows, crowded, "bucket", crowded.count()).fillna(1, ["shards", "blocks"])
+    own, every = "array(pmod(xxhash64(vec_id), {}))".format, "sequence(0L, {} - 1)".format
+    return derive(
+        placed,
+        shard=f"explode(IF(asks, {every('shards')}, {own('shards')}))",
+        block=f"explode(IF(asks, {own('blocks')}, {every('blocks')}))",
+    ).selectExpr("xxhash64(bucket, shard, block) AS cell", "asks", "vec_id", "embedding")
+
+
+def _crowded(rows: DataFrame, shard_rows: int) -> DataFrame:
+    """The buckets that would fill more than an average task, with ``shards`` of vectors and ``blocks`` of queries.
+
+    Each block needs its own copy of the shards, but all such copies together are no more than one shard per task.
+    """
+    sizes = summarise(rows, ["bucket"], stored="count_if(NOT asks)", asking="count_if(asks)")
+    sizes = save(sizes.where(f"greatest(stored, asking) > {min(SMALLEST_SHARD, shard_rows)}"), "bucket-sizes")
 
-    def placed(rows: DataFrame, shard: str, asks: bool) -> DataFrame:
-        sharded = derive(look_up(rows, crowded, "bucket", crowds), shards="coalesce(shards, 1)", shard=shard)
-        return sharded.selectExpr("xxhash64(bucket, shard) AS cell", f"{asks} AS asks", "vec_id", "embedding")
+    def per_task(load: str) -> int:
+        return sizes.selectExpr(f"coalesce(sum({load}), 0)").first()[0] // shuffle_tasks(rows)
 
-    dealt = placed(entries, "pmod(xxhash64(vec_id), shards)", False)
-    return dealt.union(placed(visits, "explode(sequence(0L, shards - 1))", True))
+    shards = f"greatest(ceil(stored / {min(max(per_task('stored'), SMALLEST_SHARD), shard_rows)}), 1)"
+    blocks = f"greatest(ceil(asking / {max(per_task(f'asking * {shards}'), shard_rows)}), 1)"
+    return sizes.selectExpr("bucket", f"{shards} AS shards", f"{blocks} AS blocks").where("shards * blocks > 1")
 
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int, rows: int, probing: Probing | None = None) -> DataFrame:
@@ -136,14 +152,18 @@ def _contenders(vectors: DataFrame, k: int) -> DataFrame:
     return numbered.where(f"copy <= {k + 1}").drop("copy")
 
 
-def _hashed(vectors: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        blocks = (batch.slice(at, HASHED_AT_ONCE) for batch in batches for at in range(0, len(batch), HASHED_AT_ONCE))
-        for rows in (rows for block in blocks for rows in by_length(block)):
-            keys = keys_of(unit_vectors(rows["embedding"]))
-            yield [*rows.columns, lists(keys.ravel(), keys.shape[1] * np.arange(len(rows) + 1))]
+def _hashed(rows: DataFrame, probing: Probing) -> DataFrame:
+    """The rows with their ``buckets``: a vector's own in each table, or those that a query probes."""
 
-    return map_partitions(vectors, with_buckets, f"{vectors.schema.toNullable().toDDL()}, buckets ARRAY<BIGINT>")
+    def with_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        pieces = (batch.slice(at, HASHED_AT_ONCE) for batch in batches for at in range(0, len(batch), HASHED_AT_ONCE))
+        for piece, asks in ((piece, asks) for piece in pieces for asks in (False, True)):
+            for alike in by_length(piece.filter(pc.equal(piece["asks"], asks))):
+                units = unit_vectors(alike["embedding"])
+                keys = probing.tables.probes(units, probing.probes) if asks else probing.tables.buckets(units)
+                yield [*alike.columns, lists(keys.ravel(), keys.shape[1] * np.arange(len(alike) + 1))]
+
+    return map_partitions(rows, with_buckets, f"{rows.schema.toNullable().toDDL()}, buckets ARRAY<BIGINT>")
 
 
 def _tune(vectors: DataFrame, queries: DataFrame, k: int, search: Search) -> Probing:

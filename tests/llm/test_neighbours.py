@@ -72,6 +72,15 @@ def test_a_vector_moves_once_per_table_and_a_query_only_to_the_buckets_that_it_p
     assert met[:1_000].min() >= 1_000 and met[1_000:].mean() < 10
 
 
+def test_a_crowd_of_queries_for_one_bucket_is_spread_over_the_tasks(spark):
+    points = units(np.random.default_rng(8), 300)
+    vectors = local_table(spark, enumerate(points.tolist()), VECTORS)
+    queries = local_table(spark, [(1_000 + no, points[7].tolist()) for no in range(1_600)], VECTORS)
+    routed = route(vectors, queries, 100, Probing(HashTables(1, 14, 1.0, 0), 1)).drop("embedding").toPandas()
+    visited = routed[routed.asks].cell.value_counts()
+    assert visited.max() < 300 and set(visited.index) == set(routed[routed.vec_id == 7].cell)
+
+
 def test_queries_stream_past_a_bucket_that_spans_several_batches(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "70"})
     points = units(np.random.default_rng(5), 500)
