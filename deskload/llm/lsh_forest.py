@@ -32,7 +32,7 @@ REGION_DEPTH = 4
 # The further values are a byte each, so that they fill one 64-bit ``path``.
 PATH_DEPTH = 8
 # Further trees are so deep that a document shares its prefix with about this many strangers in each.
-STRANGERS_PER_TREE = 1.0
+STRANGERS_PER_TREE = 0.25
 # Entering a document into a tree costs about as much as meeting this many partners in a join.
 ENTRY_COST = 2
 TREES_AT_ONCE = 16

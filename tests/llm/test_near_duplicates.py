@@ -105,7 +105,7 @@ def test_candidates_in_a_templated_family_grow_much_more_slowly_than_its_pairs(s
         texts, groups = templated_family(size)
         with patch("deskload.llm.near_duplicates.crowd_pairs", counted):
             assert by_id(find_near_duplicates(documents(spark, texts), STRICT), "component_id") == groups
-    assert candidates[1] < 3.2**2 * candidates[0]
+    assert candidates[1] < 3**2 * candidates[0]
     assert candidates[1] < 0.15 * 2_000 * 1_999 / 2
 
 
