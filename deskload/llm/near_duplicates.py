@@ -10,6 +10,7 @@ rarest shingles. Where all draw on the same few words, nothing is rare, and the
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,7 @@ def drop_near_duplicates(
 
 
 def crowd_pairs(
-    prefixes: DataFrame, sketches: DataFrame, sets: DataFrame, percent: int, forest: Forest
+    sketches: DataFrame, sets: DataFrame, forest: Forest, prefixes: DataFrame, percent: int
 ) -> tuple[DataFrame, DataFrame]:
     """The candidates among documents whose ``prefixes`` have a ``component_id``, and about how busy each one is.
 
@@ -82,29 +83,30 @@ def crowd_pairs(
 def _link(texts: DataFrame, sketches: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
     """The components of those ``sketches`` that have a link."""
     found = save(forest.neighbours(sketches), "neighbours")
-    pairs = summarise(found.where("other IS NOT NULL"), ["doc_id", "other"], trees="count(*)")
-    pairs = _screened(pairs, sketches, similarity)
-    crowded = found.where("region IS NOT NULL").select("doc_id", "region")
+    adjacent, crowded = found.where("other IS NOT NULL"), found.where("region IS NOT NULL").select("doc_id", "region")
+    degrees = repeated_groups(adjacent.selectExpr("explode(array(doc_id, other)) AS node"), ["node"], "degrees")
+    pairs = _screened(summarise(adjacent, ["doc_id", "other"], trees="count(*)"), degrees, sketches, similarity)
     involved = pairs.selectExpr("explode(array(doc_id, other)) AS doc_id").union(crowded.select("doc_id"))
     sets = _sets(among(texts, save(involved.distinct(), "involved")), similarity)
 
-    def merged(components: DataFrame, candidates: DataFrame) -> DataFrame:
-        if candidates.isEmpty() or (links := _confirmed(candidates, sets, similarity)).isEmpty():
+    def merged(components: DataFrame, candidates: DataFrame, degrees: DataFrame) -> DataFrame:
+        if candidates.isEmpty() or (links := _confirmed(candidates, degrees, sets, similarity)).isEmpty():
             return components
         return connected_components(links.union(components))
 
-    likeliest = save(summarise(pairs, ["doc_id"], other="max_by(other, struct(trees, ~other))"), "candidates")
-    components = connected_components(_confirmed(likeliest, sets, similarity))
-    components = merged(components, _unconnected(pairs, components))
+    likeliest = summarise(pairs, ["doc_id"], other="max_by(other, struct(trees, ~other))")
+    components = connected_components(_confirmed(likeliest, degrees, sets, similarity))
+    components = merged(components, _unconnected(pairs, degrees, components), degrees)
 
     doubtful = _in_mixed_regions(_labelled(crowded, components))
     if doubtful.isEmpty():
         return components
-    entries = prefix_entries(sets.join(doubtful, "doc_id", "left_semi"), similarity.percent)
-    hubs = hub_pairs(_labelled(entries, components), similarity.percent).distinct()
-    components = merged(components, _screened(hubs, sets, similarity))
-    candidates, degrees = crowd_pairs(_labelled(entries, components), sketches, sets, similarity.percent, forest)
-    return components if degrees.isEmpty() else merged(components, _screened(candidates, sets, similarity, degrees))
+    entries = prefix_entries(among(sets, doubtful), similarity.percent)
+    for search in (hub_pairs, partial(crowd_pairs, sketches, sets, forest)):
+        candidates, degrees = search(_labelled(entries, components), similarity.percent)
+        if not degrees.isEmpty():
+            components = merged(components, _screened(candidates, degrees, sets, similarity), degrees)
+    return components
 
 
 def _sketches(texts: DataFrame, similarity: Similarity, forest: Forest) -> DataFrame:
@@ -132,31 +134,24 @@ def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return save(map_texts(texts, shingle, schema), "shingle-sets")
 
 
-def _screened(
-    pairs: DataFrame, sketches: DataFrame, similarity: Similarity, degrees: DataFrame | None = None
-) -> DataFrame:
-    """The pairs that their parity bits, a small fraction of the sets, cannot rule out.
-
-    With ``degrees`` the pairs need not be counted, so only those that pass are ever stored.
-    """
+def _screened(pairs: DataFrame, degrees: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs that their parity bits, a small fraction of the sets, cannot rule out. Only these are ever stored."""
 
     def possible(batch: pa.RecordBatch) -> list[bool]:
         (one, size), (other, other_size) = (batch[side].flatten() for side in ("of_doc_id", "of_other"))
         sizes = (size.to_numpy() + other_size.to_numpy()).tolist()
         return list(map(similarity.may_link, one.to_pylist(), other.to_pylist(), sizes))
 
-    if degrees is None and (pairs := save(pairs, "candidates")).isEmpty():
-        return pairs
-    return _passing(pairs, _with_both(pairs, sketches, "struct(parity, n_shingles)", degrees), possible)
+    return _passing(pairs, _with_both(pairs, degrees, sketches, "struct(parity, n_shingles)"), possible)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirmed(pairs: DataFrame, degrees: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     def linked(batch: pa.RecordBatch) -> list[bool]:
         sides = ([row.values.to_numpy() for row in batch[side]] for side in ("of_doc_id", "of_other"))
         return list(map(similarity.links, *sides))
 
     pairs = pairs.select("doc_id", "other")
-    return _passing(pairs, _with_both(pairs, sets, "shingles"), linked)
+    return _passing(pairs, _with_both(pairs, degrees, sets, "shingles"), linked)
 
 
 def _passing(pairs: DataFrame, described: DataFrame, test: Callable[[pa.RecordBatch], list[bool]]) -> DataFrame:
@@ -169,19 +164,17 @@ def _passing(pairs: DataFrame, described: DataFrame, test: Callable[[pa.RecordBa
     return save(map_batches(described, sift, pairs.schema.toDDL()), "passed")
 
 
-def _with_both(pairs: DataFrame, table: DataFrame, value: str, degrees: DataFrame | None = None) -> DataFrame:
-    """The ``pairs`` with the ``value`` of each side. Either may be a document that is in very many pairs."""
-    if degrees is None:
-        degrees = repeated_groups(pairs.selectExpr("explode(array(doc_id, other)) AS node"), ["node"], "degrees")
+def _with_both(pairs: DataFrame, degrees: DataFrame, table: DataFrame, value: str) -> DataFrame:
+    """The ``pairs`` with the ``value`` of each side. ``degrees`` says which ``node`` may have very many ``copies``."""
     for side, opposite in (("doc_id", "other"), ("other", "doc_id")):
         values = table.selectExpr(f"doc_id AS {side}", f"{value} AS of_{side}")
         pairs = join_groups(pairs, values, [side], [opposite], "left", degrees.withColumnRenamed("node", side))
     return pairs
 
 
-def _unconnected(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    apart = _with_both(pairs, components, "component_id").where("nvl(of_doc_id, doc_id) != nvl(of_other, other)")
-    return save(apart.select("doc_id", "other"), "candidates")
+def _unconnected(pairs: DataFrame, degrees: DataFrame, components: DataFrame) -> DataFrame:
+    labelled = _with_both(pairs, degrees, components, "component_id")
+    return save(labelled.where("nvl(of_doc_id, doc_id) != nvl(of_other, other)").select("doc_id", "other"), "apart")
 
 
 def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from deskload.frames import derive
+from deskload.frames import derive, summarise
 from deskload.llm.groups import join_groups, repeated_groups
 from deskload.llm.posting_lists import meetings, mixed_lists
 from deskload.llm.rows import save
@@ -22,14 +22,16 @@ def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     return save(ranked.where(f"100 * remaining >= {percent} * size").drop("copies"), "prefixes")
 
 
-def hub_pairs(entries: DataFrame, percent: int) -> DataFrame:
+def hub_pairs(entries: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
     """Pair each entry with the one of its shingle that has the least of its own, if their ``component_id`` differ.
 
-    Where thousands of variants resemble one original but not each other, this joins them with one pair each.
+    Where thousands of variants resemble one original but not each other, this joins them with one pair each. The
+    second table has the most pairs (``copies``) that each hub (``node``) can be in.
     """
     most_typical = "max(struct(remaining / size, doc_id, size, remaining, component_id))"
     hubs = repeated_groups(entries, ["shingle"], "hubs", partner=most_typical)
-    return _possible(join_groups(entries, hubs, ["shingle"], ["doc_id"]), percent)
+    degrees = summarise(derive(hubs, node="partner.doc_id"), ["node"], copies="sum(copies)")
+    return _possible(join_groups(entries, hubs, ["shingle"], ["doc_id"]), percent).distinct(), save(degrees, "degrees")
 
 
 def prefix_lists(entries: DataFrame, percent: int) -> DataFrame:
