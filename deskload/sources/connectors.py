@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from deskload.config import InvalidParameters
 
 TABLE_PLACEHOLDER = "{table}"
+# The formats whose table is nothing but the files in a folder.
+FILE_FORMATS = ("csv", "json", "orc", "parquet")
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,11 @@ class Connector:
         if not self.format or not all(isinstance(part, str) for pair in self.options.items() for part in pair):
             raise InvalidParameters("a connector needs a format, and options whose names and values are text")
 
+    @property
+    def is_folder(self) -> bool:
+        """Whether the table is a folder of ordinary files."""
+        return self.format.lower() in FILE_FORMATS and "path" in self.options
+
     def table(self, name: str) -> Connector:
         """The connector of one of a destination's tables."""
         options = {key: value.replace(TABLE_PLACEHOLDER, name) for key, value in self.options.items()}

@@ -1,21 +1,24 @@
-"""Appending exactly once to an ordinary Parquet folder, which any tool may have written and any tool can read.
+"""Appending exactly once to an ordinary folder of files, which any tool may have written and any tool can read.
 
 An append is first written beside the table. A receipt that lists its files then commits it, and the files are renamed
 into the table. If the job stops before the receipt, the table is untouched; if it stops after, the next append finishes
-the renames. The receipts are all that the table holds besides data, under names that Parquet readers skip.
+the renames. The receipts are all that the table holds besides data, under names that readers skip.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
 from deskload.frames import SchemaMismatch, match_columns
+from deskload.sources.connectors import Connector
 from deskload.sources.storage import Folder
 
 STAGING = "_staging"
@@ -23,6 +26,8 @@ STAGING = "_staging"
 PENDING, APPENDED = "_pending", "_appended"
 # Spark reads a folder with this log through the log alone, and would not see other files.
 STREAM_LOG = "_spark_metadata"
+# The formats that store no types, and whether Spark writes their rows over several lines if a value has a line break.
+SPANS_LINES = {"csv": True, "json": False}
 
 
 class Layout(NamedTuple):
@@ -33,17 +38,20 @@ class Layout(NamedTuple):
 
 
 class PlainTable:
-    """The table ``name`` in the folder ``parent``. Any number of runs may append at once, each from one job."""
+    """The Parquet, ORC, CSV or JSON folder ``store``. Any number of runs may append at once, each from one job."""
 
-    def __init__(self, spark: SparkSession, parent: str, name: str) -> None:
-        self._spark = spark
-        self._table, self._staging = (Folder(spark, f"{parent.rstrip('/')}/{folder}") for folder in (name, STAGING))
+    def __init__(self, spark: SparkSession, store: Connector) -> None:
+        self._spark, self._format, self._options = spark, store.format.lower(), dict(store.options)
+        path = self._options.pop("path").rstrip("/")
+        # A table that fills a whole bucket has nothing beside it.
+        parent = posixpath.dirname(path) if urlsplit(path).path else path
+        self._table, self._staging = Folder(spark, path), Folder(spark, posixpath.join(parent, STAGING))
 
     def read(self, schema: StructType | None = None) -> DataFrame:
-        """All rows, just as any Parquet reader finds them."""
+        """All rows, just as any other reader finds them."""
         if self._partitions() is None:
             raise FileNotFoundError(f"nothing has been appended to {self._table.path}")
-        return self._spark.read.load(self._table.path, "parquet", schema)
+        return self._reader().load(self._table.path, schema=schema)
 
     def check(self, rows: DataFrame) -> Layout:
         """Refuse ``rows`` unless they have the table's columns, in any order. Returns how they are to be stored."""
@@ -53,6 +61,8 @@ class PlainTable:
         if partitions is None:
             return Layout(rows.dtypes, [])
         own, columns = dict(rows.dtypes), dict(self._stored_columns())
+        if self._format in SPANS_LINES:
+            columns = self._typed(columns, own, partitions)
         for name in set(partitions) & set(own):
             # Folder names have no type, so Spark's guess only has to be readable as the column.
             if own[name] == "string" or columns[name] in ("void", "int", "bigint"):
@@ -67,13 +77,24 @@ class PlainTable:
         for pending in self._table.find(f"{PENDING}/*.json"):
             self._finish(pending.partition("/")[2])
         files = [self._table / name for name in self._receipt(receipt)["files"]]
-        stored = self._spark.read.schema(rows.schema).option("basePath", self._table.path).parquet(*files)
+        stored = self._own_files(files, StructType([rows.schema[name] for name, _ in layout.columns]))
         return match_columns(stored, rows.dtypes, self._table.path)
 
+    def _reader(self, **defaults: str) -> DataFrameReader:
+        return self._spark.read.format(self._format).options(**defaults).options(**self._options)
+
+    def _own_files(self, files: list[str], schema: StructType) -> DataFrame:
+        """Files that an append wrote, with their rows cut as they were written whatever the options say of reading."""
+        reader = self._reader()
+        if self._format in SPANS_LINES:
+            reader = self._reader(lineSep="\n").options(multiLine=SPANS_LINES[self._format], mode="FAILFAST")
+        return reader.load(files, schema=schema, basePath=self._table.path)
+
     def _commit(self, rows: DataFrame, layout: Layout, receipt: str) -> None:
         attempt = uuid.uuid4().hex
         staged = Folder(self._spark, self._staging / attempt)
-        match_columns(rows, layout.columns, self._table.path).write.partitionBy(layout.partitions).parquet(staged.path)
+        writer = match_columns(rows, layout.columns, self._table.path).write.options(**self._options)
+        writer.partitionBy(layout.partitions).save(staged.path, self._format)
         files = staged.find("*/" * len(layout.partitions) + "part-*")
         staged.touch(receipt, json.dumps({"attempt": attempt, "files": files}).encode())
         staged.move(receipt, self._table / f"{PENDING}/{receipt}")
@@ -104,10 +125,22 @@ class PlainTable:
         """Before the first append all files are looked at. From then on one stands for them, however many there are."""
         if self._table.exists(APPENDED):
             sample = self._table / self._table.first_file()
-            return self._spark.read.option("basePath", self._table.path).parquet(sample).dtypes
+            return self._reader().load(sample, basePath=self._table.path).dtypes
         try:
-            return self._spark.read.option("mergeSchema", True).parquet(self._table.path).dtypes
+            return self._reader().load(self._table.path, mergeSchema=True).dtypes
         except Py4JJavaError as error:
             if "CANNOT_MERGE" not in str(error):
                 raise
             raise SchemaMismatch(f"the files of {self._table.path} disagree on the type of a column") from error
+
+    def _typed(self, found: dict[str, str], own: dict[str, str], partitions: list[str]) -> dict[str, str]:
+        """The columns ``found`` in text files, with the types of the new rows.
+
+        JSON leaves out a field that is null, so only a strange name clashes. CSV without a header has just a width.
+        """
+        names, expected = ([name for name in columns if name not in partitions] for columns in (found, own))
+        if self._format == "json":
+            names = [*expected, *names]
+        elif names == [f"_c{place}" for place in range(len(expected))] or not names:
+            names = expected
+        return {name: own.get(name) or found[name] for name in names} | {name: found[name] for name in partitions}

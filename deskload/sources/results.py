@@ -36,15 +36,15 @@ def check_destination(destination: Location | None, table: str, run_id: str | No
         destination.table(table)
     if run_id is not None:
         require_safe_name(run_id)
-        if not is_path(destination):
+        if not _is_folder(destination):
             raise InvalidParameters("only runs into a folder can be restarted by their run id")
 
 
 def check_result(result: DataFrame, destination: Location, table: str) -> None:
     """Refuse a ``result`` whose columns clash with those that ``table`` has already. Nothing is computed or written."""
     rows = stamp_developer(normalize_types(result), None)
-    if is_path(destination):
-        PlainTable(rows.sparkSession, destination, table).check(rows)
+    if _is_folder(destination):
+        _plain_table(rows.sparkSession, destination, table).check(rows)
     else:
         _fitted(rows, destination, table)
 
@@ -57,12 +57,12 @@ def append_result(
     ``destination`` is a folder of Parquet tables, a catalog namespace or a connector. The table may come from another
     tool: its columns are matched by name, and other names or types are refused. Earlier rows always stay, so running
     twice appends twice. With a ``run_id``, a table in a folder takes that run's rows exactly once however often the
-    call is repeated.
+    call is repeated. That includes the Parquet, ORC, CSV and JSON folders of a connector.
     """
     check_destination(destination, table, run_id)
     spark, rows = result.sparkSession, stamp_developer(normalize_types(result), developer)
-    if is_path(destination):
-        return PlainTable(spark, destination, table).append(rows, run_id)
+    if _is_folder(destination):
+        return _plain_table(spark, destination, table).append(rows, run_id)
     order = [quoted(name) for name in _fitted(rows, destination, table).columns]
     # Elsewhere the rows are fixed first, since they cannot be told apart later.
     stored = materialize(rows, "result")
@@ -80,28 +80,33 @@ def read_result(spark: SparkSession, destination: Location, table: str, schema:
     if isinstance(destination, Connector):
         return destination.table(table).read(spark, schema)
     if is_path(destination):
-        return PlainTable(spark, destination, table).read(schema)
+        return _plain_table(spark, destination, table).read(schema)
     return spark.table(f"{destination}.{quoted(table)}")
 
 
+def _is_folder(destination: Location) -> bool:
+    return destination.is_folder if isinstance(destination, Connector) else is_path(destination)
+
+
+def _plain_table(spark: SparkSession, destination: Location, table: str) -> PlainTable:
+    if isinstance(destination, Connector):
+        return PlainTable(spark, destination.table(table))
+    return PlainTable(spark, Connector("parquet", {"path": f"{destination.rstrip('/')}/{table}"}))
+
+
 def _fitted(rows: DataFrame, destination: Location, table: str) -> DataFrame:
     """The rows with their columns in the order of a table in the catalog or behind a connector, if it exists.
 
-    Databases match columns by name themselves, and so do readers of JSON. CSV has no types, and names only in a header.
+    A store without a path is taken to be a database, which matches columns by name itself.
     """
     spark = rows.sparkSession
     if not isinstance(destination, Connector):
         name = f"{destination}.{quoted(table)}"
         return match_columns(rows, spark.table(name).dtypes, name) if spark.catalog.tableExists(name) else rows
-    store, file_format = destination.table(table), destination.format.lower()
-    if file_format == "json" or "path" not in store.options or not Folder(spark, store.options["path"]).first_file():
-        return rows
-    columns = store.read(spark).dtypes
-    if file_format != "csv":
-        return match_columns(rows, columns, table)
-    if [name for name, _ in columns] in ([], [f"_c{place}" for place in range(len(rows.columns))]):
+    store = destination.table(table)
+    if "path" not in store.options or not Folder(spark, store.options["path"]).first_file():
         return rows
-    return match_columns(rows, [(name, dict(rows.dtypes).get(name, kind)) for name, kind in columns], table)
+    return match_columns(rows, store.read(spark).dtypes, table)
 
 
 def _stored_type(kind: DataType) -> str:

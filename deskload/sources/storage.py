@@ -49,12 +49,14 @@ class Folder:
         return self._files.exists(self._hadoop_path(self / name))
 
     def first_file(self, below: str = "") -> str | None:
-        """The name of some data file at any depth, found without listing the others. Hidden names do not count."""
+        """The name of some data file at any depth, found without listing the others. Hidden or empty ones are none."""
         entries = self._files.listStatusIterator(self._hadoop_path(self / below)) if self.exists(below) else None
         while entries is not None and entries.hasNext():
             entry = entries.next()
             if not (name := entry.getPath().getName()).startswith(("_", ".")):
-                if found := below + name if entry.isFile() else self.first_file(f"{below}{name}/"):
+                if entry.isFile() and entry.getLen():
+                    return below + name
+                if not entry.isFile() and (found := self.first_file(f"{below}{name}/")):
                     return found
         return None
 

@@ -13,6 +13,7 @@ import pytest
 
 from deskload import Connector, SchemaMismatch, append_result, read_result, score_and_publish
 from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE
+from deskload.sources.plain_table import PlainTable
 from deskload.sources.storage import Folder
 from tests.support import Stop, files_under, stop_at_call, ticket, tuples, write_table
 
@@ -98,6 +99,55 @@ def test_tables_behind_a_connector_are_matched_by_name_too(spark, publish, resul
     assert not (results / "b" / CHANNEL_TABLE).exists()
 
 
+def outside(results, file_format, **options):
+    return Connector(file_format, {"header": "true", "path": f"{results}/{{table}}", **options})
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
+def test_a_run_through_a_file_connector_follows_partitions_and_lands_once(spark, publish, results, file_format):
+    destination, legacy = outside(results, file_format), spark.createDataFrame(LEGACY)
+    legacy.write.partitionBy("developer").save(str(results / TOTAL_TABLE), file_format, header=True)
+    before = files_under(results)
+    with stop_at_call(PlainTable, "_finish", 2), pytest.raises(Stop):
+        publish(destination, by_channel=True, run_id="night1")
+    for _ in range(2):
+        published = publish(destination, by_channel=True, run_id="night1")
+    assert tuples(published.totals) == [(no, 2.0, "me") for no in range(49)]
+    assert tuples(read_result(spark, destination, TOTAL_TABLE, legacy.schema).select(*TOTALS)) == OLD_AND_NEW
+    assert read_result(spark, destination, CHANNEL_TABLE).count() == 49
+    assert before.items() <= files_under(results).items()
+
+
+def test_rows_appended_through_a_connector_do_not_hide_beside_partitions(spark, results):
+    spark.range(1).selectExpr("id", "'old' AS developer").write.partitionBy("developer").orc(str(results / "t"))
+    append_result(spark.range(1, 2), outside(results, "orc"), "t", "me")
+    assert tuples(spark.read.orc(str(results / "t"))) == [(0, "old"), (1, "me")]
+
+
+@pytest.mark.parametrize(
+    ("file_format", "options"),
+    [("csv", {}), ("CSV", {"header": "false", "sep": ";", "compression": "gzip"}), ("json", {})],
+)
+def test_an_append_to_a_text_format_returns_its_own_rows_whole(spark, results, file_format, options):
+    texts = ["two\r\nlines", "a\nb", "a\rb", 'say "hi", twice;', "ends in,\\", "#1", "né 🙂", None]
+    rows = spark.createDataFrame(pa.table({"text": texts, "id": range(len(texts))})).coalesce(1)
+    destination = outside(results, file_format, **options)
+    assert append_result(rows.where("false"), destination, "t", "me").isEmpty()
+    for developer in ("me", None):
+        expected = [(text, no, developer) for no, text in enumerate(texts)]
+        assert tuples(append_result(rows, destination, "t", developer)) == tuples(expected)
+
+
+def test_a_json_table_may_lack_a_column_but_not_have_a_strange_one(spark, results):
+    for table, line in {"sparse": '{"id": 7}', "renamed": '{"number": 7, "developer": "old"}'}.items():
+        (results / table).mkdir(parents=True)
+        (results / table / "old.json").write_text(line)
+    append_result(spark.range(1), outside(results, "json"), "sparse", "me")
+    assert tuples(spark.read.json(str(results / "sparse")).select("id", "developer")) == [(0, "me"), (7, None)]
+    with pytest.raises(SchemaMismatch):
+        append_result(spark.range(1), outside(results, "json"), "renamed", "me")
+
+
 def test_a_clash_in_the_catalog_is_refused_before_any_write(spark, publish):
     spark.sql("CREATE DATABASE clashing")
     spark.range(1).write.saveAsTable(f"clashing.{TOTAL_TABLE}")
