@@ -98,11 +98,12 @@ def _live_scores(options: Namespace) -> DataFrame:
     """keep scores current as the feed comes in"""
     spark, (period, estimator) = build_session(), _parameters(options)
     scorer = choose_scorer(period, options.channel, FINISHED)
-    if options.channel:
-        job = LiveChannelScores(spark, options.folder, scorer, options.anchors, estimator)
-    else:
-        job = LiveStatusScores(spark, options.folder, scorer, estimator)
-    return _follow(job, options, options.stored)
+    if not options.channel:
+        return _follow(LiveStatusScores(spark, options.folder, scorer, estimator), options, options.stored)
+    job = LiveChannelScores(spark, options.folder, scorer, options.anchors, estimator)
+    if options.stored:
+        job.set_history(read_tickets(spark, Connector("parquet", {"path": options.stored}), scorer.keys))
+    return _follow(job, options)
 
 
 def _live_alerts(options: Namespace) -> DataFrame:

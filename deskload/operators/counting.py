@@ -100,17 +100,23 @@ def thin_copies(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct_per_chunk, rows.schema) if rows.isStreaming else rows
 
 
-def credit_tickets(rows: DataFrame, cell: Sequence[str]) -> DataFrame:
+def credit_tickets(rows: DataFrame, cell: Sequence[str], earlier: DataFrame | None = None) -> DataFrame:
     """One row per distinct ticket and ``cell``, with a ``ticket_count`` of 1. Works on streams too.
 
-    Rows without an id leave one credit of 0: they show that the cell was active without counting as a ticket.
+    Rows without an id leave one credit of 0: they show that the cell was active without counting as a ticket. Any
+    ``earlier`` credits are merged in; they are distinct already and need no thinning.
     """
-    return derive(thin_copies(rows.select(*cell, "id")).distinct(), ticket_count="IF(id IS NULL, 0L, 1L)")
+    sightings = thin_copies(rows.select(*cell, "id"))
+    if earlier is not None:
+        sightings = sightings.union(earlier.select(*cell, "id"))
+    return derive(sightings.distinct(), ticket_count="IF(id IS NULL, 0L, 1L)")
 
 
-def bucket_credits(extract: DataFrame, keys: Sequence[str], calendar: Calendar) -> DataFrame:
-    """The credits of each group in each of the calendar's buckets. Works on streams too."""
-    return credit_tickets(assign_buckets(extract, keys, calendar), [*keys, "bucket"])
+def bucket_credits(
+    extract: DataFrame, keys: Sequence[str], calendar: Calendar, earlier: DataFrame | None = None
+) -> DataFrame:
+    """The credits of each group in each of the calendar's buckets, with any ``earlier`` ones. Works on streams too."""
+    return credit_tickets(assign_buckets(extract, keys, calendar), [*keys, "bucket"], earlier)
 
 
 def count_tickets(rows: DataFrame, cell: Sequence[str]) -> DataFrame:

@@ -68,7 +68,8 @@ def stream_channel_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The channel scores of the reporting day and the four Sundays after it, from stored tickets and the feed."""
     scorer = SparseScorer(Period(ANCHOR + timedelta(weeks=LIVE_WEEKS)))
     job = LiveChannelScores(spark, work_folder(spark, "live-channel"), scorer, anchors=LIVE_WEEKS + 1)
-    return _follow_feed(job, data_dir, after_tickets=True)
+    job.set_history(desk.tickets(spark, data_dir, *CHANNEL_FIELDS))
+    return _follow_feed(job, data_dir)
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 MIN_CLUSTER_PARTITIONS = 200
+CHECKPOINT = "checkpoint"
 _SETTINGS_LOCK = Lock()
 
 
@@ -54,7 +55,7 @@ class StreamJob(ABC):
 
     def start(self, rows: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job: with a batch ``every`` so often ('1 minute'), or else until it has caught up."""
-        writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(rows).option("checkpointLocation", f"{self.folder}/{CHECKPOINT}")
         self._claim_folder()
         with _state_settings(self.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -6,17 +6,20 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.config import CHANNEL_FIELDS, MEAN, Estimator, InvalidParameters, Period
+from deskload.config import CHANNEL_FIELDS, MEAN, Estimator, InvalidParameters, Period, require_positive
 from deskload.frames import derive
 from deskload.functions.literals import literal, quoted
-from deskload.operators.counting import assign_weeks, count_tickets
+from deskload.operators.counting import assign_weeks, bucket_credits, count_tickets, fold_series
 from deskload.operators.dense import DenseScorer
 from deskload.operators.extract import extract_tickets
 from deskload.operators.joins import missing_from
 from deskload.operators.scorer import total_scores
 from deskload.operators.sparse import SparseScorer
+from deskload.sources.commits import CommitLog
+from deskload.sources.storage import Folder
 from deskload.sources.stored import KeyedTable
-from deskload.streaming.job import TableJob
+from deskload.streaming.feeds import read_feed
+from deskload.streaming.job import CHECKPOINT, TableJob
 
 
 class LiveStatusScores(TableJob):
@@ -62,7 +65,7 @@ class LiveStatusScores(TableJob):
 
 
 class LiveChannelScores(TableJob):
-    """The sparse scorer's detail at each of ``anchors`` anchors. Give it the stored tickets and the feed as one stream.
+    """The sparse scorer's detail at each of ``anchors`` anchors, over the feed and any stored history.
 
     A group's whole series is one row of state. Any new ticket emits that row, so a late one also corrects the later
     intervals that have it in their history. Groups that a batch does not touch are not written.
@@ -72,16 +75,37 @@ class LiveChannelScores(TableJob):
         self, spark: SparkSession, folder: str, scorer: SparseScorer, anchors: int, estimator: Estimator = MEAN
     ) -> None:
         super().__init__(spark, folder, "detail", ["anchor_date", *scorer.keys])
+        require_positive("anchors", anchors)
         scorer.check(estimator)
         self.scorer, self.anchors, self.estimator = scorer, anchors, estimator
+        self._history = CommitLog(spark, f"{folder}/history")
 
     def parameters(self) -> tuple:
         return self.scorer, self.anchors, self.estimator
 
+    def set_history(self, tickets: DataFrame) -> None:
+        """Before the first start, store the credits of ``tickets`` for the first batch. A restart keeps them.
+
+        Unlike a stream, a batch job drops copies before its shuffle, so no stored ticket passes through Python.
+        """
+        self._claim_folder()
+        if not self._history.commits() and Folder(self.spark, self.folder).exists(CHECKPOINT):
+            raise InvalidParameters(f"the job in {self.folder} was started without a history")
+        self._history.commit("credits", self._credits(tickets).write.parquet)
+
     def aggregate(self, rows: DataFrame) -> DataFrame:
-        scorer = self.scorer
-        scores = scorer.backtest(extract_tickets(rows, scorer.keys), self.anchors, [self.estimator])
-        return scorer.detail(scores, "anchor_date")
+        scorer, anchors = self.scorer, self.anchors
+        series = fold_series(self._credits(rows, self._stored_credits()), scorer.keys, scorer.calendar(anchors).size)
+        return scorer.detail(scorer.evaluate(scorer.slide(series, anchors), [self.estimator]), "anchor_date")
+
+    def _credits(self, rows: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        keys = self.scorer.keys
+        return bucket_credits(extract_tickets(rows, keys), keys, self.scorer.calendar(self.anchors), earlier)
+
+    def _stored_credits(self) -> DataFrame | None:
+        if not (commits := self._history.commits()):
+            return None
+        return read_feed(self.spark, commits[0].path, self.spark.read.parquet(commits[0].path).schema)
 
 
 class OverloadAlerts(TableJob):

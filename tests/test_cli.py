@@ -54,6 +54,11 @@ def run(spark, tmp_path):
             "live-scores --feed @/ticket_updates.parquet --anchor 2018-04-08 --channel --folder @/job",
             [(date(2018, 4, 8), *GROUP, 2, 0.0, 0.0, 2)],
         ),
+        (
+            "live-scores --feed @/ticket_updates.parquet --stored @/tickets.parquet --anchor 2018-04-08 --channel "
+            "--folder @/job",
+            [(date(2018, 4, 8), *GROUP, 2, 1.0, 0.0, 2)],
+        ),
         (
             "live-alerts --feed @/ticket_updates.parquet --source @/tickets.parquet --anchor 2018-04-01 --folder @/job",
             [(*GROUP, MONDAY, 1.0, 2)],

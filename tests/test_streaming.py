@@ -102,6 +102,30 @@ def test_channel_scores_resume(spark, awkward_dir, tmp_path, tickets_and_feed):
     assert_same_rows(job.read(), run_sql(awkward_dir, updates_sql.STREAM_CHANNEL_SCORES))
 
 
+def test_channel_scores_resume_on_top_of_a_history(spark, awkward_dir, tmp_path, feed):
+    make_job = partial(LiveChannelScores, spark, str(tmp_path / "job"), SparseScorer(Period(date(2018, 4, 29))), 5)
+    tickets = desk.tickets(spark, awkward_dir)
+    make_job().set_history(tickets)
+    job = stop_and_resume(make_job, feed)
+    job.set_history(tickets.where("false"))
+    assert_same_rows(job.run(feed), run_sql(awkward_dir, updates_sql.STREAM_CHANNEL_SCORES))
+
+
+def test_a_history_enters_the_stream_as_distinct_credits_and_only_before_the_start(spark, tmp_path):
+    tickets = frame(spark, [ticket(1, MONDAY), ticket(2, MONDAY), ticket(3, date(2017, 1, 1))] * 5_000)
+    stream = in_order(spark, tmp_path / "feed", [[entry(2, MONDAY), entry(4, MONDAY)]])
+    scorer = SparseScorer(Period(date(2018, 4, 8)))
+    job, bare = (LiveChannelScores(spark, str(tmp_path / name), scorer, 1) for name in ("job", "bare"))
+    job.set_history(tickets)
+    query = job.start(stream)
+    query.awaitTermination()
+    assert [source["numInputRows"] for source in query.lastProgress["sources"]] == [2, 2]
+    assert tuples(job.read().select("count_last_period")) == [(3,)]
+    bare.run(stream)
+    with pytest.raises(InvalidParameters, match="without a history"):
+        bare.set_history(tickets)
+
+
 def test_open_tickets_resume(spark, awkward_dir, tmp_path, tickets_and_feed):
     job = stop_and_resume(partial(LiveOpenTickets, spark, str(tmp_path / "job")), tickets_and_feed)
     assert_same_rows(job.read(), run_sql(awkward_dir, updates_sql.STREAM_OPEN_TICKETS))
