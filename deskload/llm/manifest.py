@@ -15,8 +15,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from deskload.frames import derive, summarise
+from deskload.functions.literals import literal
 from deskload.llm.bitmap_rank import rank_ids
 from deskload.llm.rows import one_per_id, save
+from deskload.operators.joins import look_up
 from deskload.sources.sorted_table import SortedTable
 from deskload.sources.storage import Folder, work_folder
 
@@ -65,22 +67,49 @@ class Manifest:
         """
         return self._prove(self._read(LEAVES))
 
-    def verify(self, documents: DataFrame) -> DataFrame:
+    def verify(self, documents: DataFrame, published_root: str | None = None) -> DataFrame:
         """Check some or all ``documents`` against the manifest: ``proofs`` with ``folded_root`` and ``verified``.
 
         Each document's leaf is computed anew and folded up its stored proof, so a change fails that document alone. An
         id that the manifest lacks is not verified and has nulls otherwise. Odd rows are treated as by ``write``.
+
+        Whoever can change the documents may be able to replace the manifest too. With a ``published_root`` that came by
+        another way, proofs must lead to that root instead of the stored one.
         """
+        trusted = "root" if published_root is None else literal(published_root)
         presented = _leaves(documents).selectExpr("doc_id", "digest AS presented")
         placed = save(presented.join(self._read(LEAVES).hint("merge"), "doc_id", "left"), "presented")
         folded = derive(
             self._prove(placed.where("tree IS NOT NULL"), "presented"),
             folded_root="aggregate(proof, presented, (node, step) -> sha2(concat(step.before, node, step.after), 256))",
-            verified="folded_root = root",
+            verified=f"folded_root = {trusted}",
         )
         unknown = placed.where("tree IS NULL").selectExpr("doc_id", "false AS verified")
         return folded.drop("presented").unionByName(unknown, allowMissingColumns=True)
 
+    def missing(self, documents: DataFrame) -> DataFrame:
+        """The ``doc_id`` of each leaf that ``documents`` lack, which ``verify`` cannot see. No text is read."""
+        presented = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id").distinct()
+        return self._read(LEAVES).select("doc_id").join(presented.hint("merge"), "doc_id", "left_anti")
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """Each ``doc_id`` that differs from an ``earlier`` release, with its ``change``: added, removed or altered.
+
+        No text is read, and the leaves of a source whose subroot is the same in both are not compared. A document that
+        moved to another source is altered. Either manifest may be that of an empty table.
+        """
+        old, new = (manifest._read(SUBROOTS).selectExpr("subtree AS tree", "digest") for manifest in (earlier, self))
+        same = save(old.intersect(new).selectExpr("tree", "true AS unchanged"), "unchanged-sources")
+        size = same.count()
+
+        def suspects(manifest: Manifest, name: str) -> DataFrame:
+            leaves = look_up(manifest._read(LEAVES).select("tree", "doc_id", "digest"), same, "tree", size)
+            return leaves.where("unchanged IS NULL").selectExpr("doc_id", f"digest AS {name}")
+
+        both = suspects(earlier, "before").join(suspects(self, "after"), "doc_id", "full")
+        change = "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'altered' END"
+        return both.where("NOT before <=> after").selectExpr("doc_id", f"{change} AS change")
+
     def _reduce(self, nodes: DataFrame, name: str) -> DataFrame:
         """Store the ``nodes`` of some trees and the levels above them, and return each tree's last digest.
 

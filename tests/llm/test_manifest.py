@@ -95,6 +95,30 @@ def test_a_lone_document_is_its_own_root_and_a_manifest_is_never_overwritten(spa
         Manifest.write(corpus, str(tmp_path))
 
 
+def test_a_forged_manifest_fails_against_the_published_root(spark, tmp_path):
+    genuine, forged = (documents(spark, {7: text}) for text in ("né", "no"))
+    published = digest("1:7", "3:web", "2:en", "1:2", "3:né")
+    for name, corpus in {"genuine": genuine, "forged": forged}.items():
+        checked = Manifest.write(corpus, str(tmp_path / name)).verify(corpus, published)
+        assert by_id(checked, "verified") == {7: name == "genuine"}
+
+
+def test_changes_between_releases_and_missing_documents(spark, tmp_path):
+    old = {no: (no, f"text {no}", "en", ["same", "web", None, "gone"][no % 4], 1) for no in range(40)}
+    new = {no: row for no, row in old.items() if row[3] != "gone" and no != 5} | {
+        1: (1, None, "en", "web", 1),
+        2: (2, "text 2", "en", "", 1),
+        40: (40, "", None, "fresh", None),
+    }
+    releases = [local_table(spark, list(rows.values()), DOCUMENTS) for rows in (old, new, {})]
+    first, second, empty = (Manifest.write(corpus, str(tmp_path / str(no))) for no, corpus in enumerate(releases))
+    removed = dict.fromkeys(old.keys() - new.keys(), "removed")
+    assert by_id(second.changes_since(first), "change") == removed | {1: "altered", 2: "altered", 40: "added"}
+    assert by_id(first.changes_since(empty), "change") == dict.fromkeys(old, "added")
+    assert first.changes_since(first).isEmpty()
+    assert sorted(row.doc_id for row in first.missing(untidy(releases[1])).collect()) == sorted(removed)
+
+
 def test_empty_table(spark, tmp_path):
     manifest = Manifest.write(documents(spark, []), str(tmp_path))
     assert manifest.root is None and manifest.proofs().isEmpty()
