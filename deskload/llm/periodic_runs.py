@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import pairwise
+import re
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,16 +17,18 @@ from deskload.llm.words import Words
 from deskload.llm.workers import Columns, bounds_of, lists, map_texts
 
 RUNS = "ARRAY<STRUCT<start BIGINT, length BIGINT, period BIGINT>>"
+WORD_END = re.compile(rb"(?<=[^\x20\x09-\x0D])(?![^\x20\x09-\x0D])")
 
 
-def collapse_periodic_runs(documents: DataFrame, min_length: int = 12) -> DataFrame:
+def collapse_periodic_runs(documents: DataFrame, min_length: int = 12, keep_spacing: bool = False) -> DataFrame:
     """For each row: ``doc_id``, ``n_words``, ``n_dropped``, its ``runs`` and the collapsed ``text``, without a shuffle.
 
     A run is a stretch of at least ``min_length`` words that holds its smallest ``period`` twice or more, and that no
     neighbouring word continues. Runs may overlap and nest; all are listed, by ``start`` (from 0) and then by period.
-    The text keeps the words that no run holds after its first period, joined by single spaces.
+    The text keeps the words that no run holds after its first period, joined by single spaces. With ``keep_spacing``
+    each keeps the white space before it instead, so lines survive and a text without runs comes back unchanged.
 
-    A null or blank text has no runs and becomes empty. Rows are independent, so every row comes back, also repeated
+    A null text is an empty one, and has no runs. Rows are independent, so every row comes back, also repeated
     ones and those without an id. Texts of any length are read whole, other columns are ignored, and an empty table
     gives no rows.
     """
@@ -41,8 +44,21 @@ def collapse_periodic_runs(documents: DataFrame, min_length: int = 12) -> DataFr
             for start, length, period in runs:
                 dropped[first + start + period : first + start + length] = True
         kept = bounds_of(~dropped)[words.bounds]
-        texts = pc.binary_join(lists(words.flat.filter(~dropped), kept), " ")
+        if keep_spacing:
+            texts = _without_words(batch["text"], words.bounds, dropped)
+        else:
+            texts = pc.binary_join(lists(words.flat.filter(~dropped), kept), " ")
         return [batch["doc_id"], words.counts, words.counts - np.diff(kept), found, texts]
 
     schema = f"doc_id BIGINT, n_words BIGINT, n_dropped BIGINT, runs {RUNS}, text STRING"
     return map_texts(documents.select("doc_id", "text"), collapse, schema)
+
+
+def _without_words(texts: pa.Array, bounds: np.ndarray, dropped: np.ndarray) -> pa.Array:
+    """The texts without their ``dropped`` words, each of which takes the white space before it along."""
+    cut = texts.fill_null("").cast(pa.binary()).to_pylist()
+    for row, (first, end) in enumerate(pairwise(bounds)):
+        if dropped[first:end].any():
+            *pieces, ending = WORD_END.split(cut[row])
+            cut[row] = b"".join(compress(pieces, ~dropped[first:end])) + ending
+    return pa.array(cut, pa.binary()).view(pa.string())

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from deskload.llm.periodic_runs import collapse_periodic_runs
 from deskload.llm.square_catchers import catch_runs
-from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, untidy, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, untidy, words_of
 
 
 def plain_runs(words, min_length=2):
@@ -96,6 +96,16 @@ def test_odd_rows_and_long_texts_are_collapsed_without_a_shuffle(spark):
     assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
+def test_spacing_can_be_kept(spark):
+    loops = {
+        "\tTitle\r\n\r\n" + "and so on\n" * 9 + "\n  The end. ": "\tTitle\r\n\r\nand so on\n\n  The end. ",
+        "né  " * 11 + "né": "né",
+    }
+    expected = loops | {text: text or "" for text in [*ODD_TEXTS, prose("clean", 3_000)]}
+    collapsed = collapse_periodic_runs(documents(spark, list(expected)), keep_spacing=True)
+    assert by_id(collapsed, "text") == dict(enumerate(expected.values()))
+
+
 def test_empty_table(spark):
     collapsed = collapse_periodic_runs(documents(spark, []))
     assert collapsed.columns == ["doc_id", "n_words", "n_dropped", "runs", "text"] and collapsed.isEmpty()
