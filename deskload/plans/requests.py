@@ -25,7 +25,7 @@ from deskload.operators.windows import score_variants, sweep
 from deskload.plans.runs import PUBLISHED, Locations, Run, append_detail, check_locations, load_extract, publish_totals
 from deskload.sources.commits import CommitLog
 from deskload.sources.storage import work_folder
-from deskload.sources.tables import is_path, local_table
+from deskload.sources.tables import is_folder, local_table
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ def run_requests(requests: DataFrame, locations: Locations, reviews: str, at_onc
     with ThreadPoolExecutor(at_once) as pool:
         jobs = chain.from_iterable(pool.map(in_session(partial(_score, spark, locations)), by_extract.values()))
         # Other stores may not take two appends to one table at a time.
-        each = pool.map if is_path(locations.destination) else map
+        each = pool.map if is_folder(locations.destination) else map
         reports += each(in_session(partial(_deliver, spark, locations, reviews)), jobs)
     return local_table(spark, reports, REPORT_SCHEMA)
 
@@ -162,7 +162,7 @@ def _deliver(spark: SparkSession, locations: Locations, reviews: str, job: Job)
             result = run.scorer.side_by_side(job.scores, job.alpha) if run.research else detail
             CommitLog(spark, f"{reviews}/{name}").commit(run.mode, result.write.parquet)
             return RunReport(job.run_id, run.mode)
-        once = name if is_path(locations.destination) else None
+        once = name if is_folder(locations.destination) else None
         detail, totals = publish_totals(append_detail(detail, run, locations, once), run, locations, once)
         return RunReport(job.run_id, PUBLISHED, locations.detail_table(run), detail.count(), totals.count())
     except Exception:

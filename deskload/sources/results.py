@@ -12,7 +12,7 @@ from deskload.sources.commits import require_safe_name
 from deskload.sources.connectors import Connector
 from deskload.sources.plain_table import PlainTable
 from deskload.sources.storage import Folder, materialize
-from deskload.sources.tables import Location, is_path
+from deskload.sources.tables import Location, is_folder, is_path
 
 
 def normalize_types(result: DataFrame) -> DataFrame:
@@ -36,14 +36,14 @@ def check_destination(destination: Location | None, table: str, run_id: str | No
         destination.table(table)
     if run_id is not None:
         require_safe_name(run_id)
-        if not _is_folder(destination):
+        if not is_folder(destination):
             raise InvalidParameters("only runs into a folder can be restarted by their run id")
 
 
 def check_result(result: DataFrame, destination: Location, table: str) -> None:
     """Refuse a ``result`` whose columns clash with those that ``table`` has already. Nothing is computed or written."""
     rows = stamp_developer(normalize_types(result), None)
-    if _is_folder(destination):
+    if is_folder(destination):
         _plain_table(rows.sparkSession, destination, table).check(rows)
     else:
         _fitted(rows, destination, table)
@@ -61,7 +61,7 @@ def append_result(
     """
     check_destination(destination, table, run_id)
     spark, rows = result.sparkSession, stamp_developer(normalize_types(result), developer)
-    if _is_folder(destination):
+    if is_folder(destination):
         return _plain_table(spark, destination, table).append(rows, run_id)
     order = [quoted(name) for name in _fitted(rows, destination, table).columns]
     # Elsewhere the rows are fixed first, since they cannot be told apart later.
@@ -84,10 +84,6 @@ def read_result(spark: SparkSession, destination: Location, table: str, schema:
     return spark.table(f"{destination}.{quoted(table)}")
 
 
-def _is_folder(destination: Location) -> bool:
-    return destination.is_folder if isinstance(destination, Connector) else is_path(destination)
-
-
 def _plain_table(spark: SparkSession, destination: Location, table: str) -> PlainTable:
     if isinstance(destination, Connector):
         return PlainTable(spark, destination.table(table))

@@ -34,6 +34,11 @@ def is_path(location: Location | None) -> bool:
     return isinstance(location, str) and "/" in location
 
 
+def is_folder(location: Location | None) -> bool:
+    """Whether a path or a connector names ordinary files, into which a run can be restarted."""
+    return location.is_folder if isinstance(location, Connector) else is_path(location)
+
+
 def read_table(
     spark: SparkSession, source: Location, schema: StructType, required: Iterable[str], file_format: str = "parquet"
 ) -> DataFrame:
