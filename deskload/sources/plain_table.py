@@ -77,18 +77,16 @@ class PlainTable:
         for pending in self._table.find(f"{PENDING}/*.json"):
             self._finish(pending.partition("/")[2])
         files = [self._table / name for name in self._receipt(receipt)["files"]]
-        stored = self._own_files(files, StructType([rows.schema[name] for name, _ in layout.columns]))
+        schema = StructType([rows.schema[name] for name, _ in layout.columns])
+        stored = self._reader().load(files, schema=schema, basePath=self._table.path, mode="FAILFAST")
         return match_columns(stored, rows.dtypes, self._table.path)
 
-    def _reader(self, **defaults: str) -> DataFrameReader:
-        return self._spark.read.format(self._format).options(**defaults).options(**self._options)
-
-    def _own_files(self, files: list[str], schema: StructType) -> DataFrame:
-        """Files that an append wrote, with their rows cut as they were written whatever the options say of reading."""
-        reader = self._reader()
-        if self._format in SPANS_LINES:
-            reader = self._reader(lineSep="\n").options(multiLine=SPANS_LINES[self._format], mode="FAILFAST")
-        return reader.load(files, schema=schema, basePath=self._table.path)
+    def _reader(self) -> DataFrameReader:
+        """Text files are cut into rows as Spark writes them. A guessed line end might be one from inside a value."""
+        reader = self._spark.read.format(self._format)
+        if self._format not in SPANS_LINES:
+            return reader.options(**self._options)
+        return reader.option("lineSep", "\n").options(**self._options).option("multiLine", SPANS_LINES[self._format])
 
     def _commit(self, rows: DataFrame, layout: Layout, receipt: str) -> None:
         attempt = uuid.uuid4().hex
@@ -138,6 +136,7 @@ class PlainTable:
 
         JSON leaves out a field that is null, so only a strange name clashes. CSV without a header has just a width.
         """
+        found = {name.removesuffix("\r"): kind for name, kind in found.items()}
         names, expected = ([name for name in columns if name not in partitions] for columns in (found, own))
         if self._format == "json":
             names = [*expected, *names]

@@ -12,10 +12,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from deskload import Connector, SchemaMismatch, append_result, read_result, score_and_publish
-from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE
+from deskload.plans.requests import run_requests
+from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, Locations
 from deskload.sources.plain_table import PlainTable
+from deskload.sources.schemas import RUN_REQUESTS
 from deskload.sources.storage import Folder
-from tests.support import Stop, files_under, stop_at_call, ticket, tuples, write_table
+from tests.support import Stop, files_under, frame, stop_at_call, ticket, tuples, write_table
 
 ANCHOR = date(2018, 4, 1)
 TOTALS = ["assignee_id", "score_value", "developer"]
@@ -118,6 +120,14 @@ def test_a_run_through_a_file_connector_follows_partitions_and_lands_once(spark,
     assert before.items() <= files_under(results).items()
 
 
+def test_requests_that_are_worked_through_again_reach_a_file_connector_once(spark, results, tmp_path):
+    places = Locations(write_table(tmp_path / "tickets.parquet", [ticket(1, ANCHOR)]), outside(results, "csv"))
+    request = {"run_id": 1, "developer": "me", "anchor_date": ANCHOR, "lookback_days": 63, "interval_days": 7}
+    for _ in range(2):
+        run_requests(frame(spark, [request], RUN_REQUESTS), places, str(tmp_path / "reviews"))
+    assert tuples(read_result(spark, places.destination, TOTAL_TABLE)) == [("1", "2.0", "me")]
+
+
 def test_rows_appended_through_a_connector_do_not_hide_beside_partitions(spark, results):
     spark.range(1).selectExpr("id", "'old' AS developer").write.partitionBy("developer").orc(str(results / "t"))
     append_result(spark.range(1, 2), outside(results, "orc"), "t", "me")
@@ -132,10 +142,18 @@ def test_an_append_to_a_text_format_returns_its_own_rows_whole(spark, results, f
     texts = ["two\r\nlines", "a\nb", "a\rb", 'say "hi", twice;', "ends in,\\", "#1", "né 🙂", None]
     rows = spark.createDataFrame(pa.table({"text": texts, "id": range(len(texts))})).coalesce(1)
     destination = outside(results, file_format, **options)
-    assert append_result(rows.where("false"), destination, "t", "me").isEmpty()
-    for developer in ("me", None):
+    assert append_result(rows.where("false"), destination, "empty", "me").isEmpty()
+    for table, developer in (("empty", "me"), ("new", "me"), ("new", None)):
         expected = [(text, no, developer) for no, text in enumerate(texts)]
-        assert tuples(append_result(rows, destination, "t", developer)) == tuples(expected)
+        assert tuples(append_result(rows, destination, table, developer)) == tuples(expected)
+
+
+@pytest.mark.parametrize("header", ["developer,id", '"developer","id"'])
+def test_a_csv_table_with_windows_line_ends_is_adopted(spark, results, header):
+    (results / "t").mkdir(parents=True)
+    (results / "t" / "old.csv").write_bytes(f"{header}\r\nold,7\r\n".encode())
+    append_result(spark.range(1), outside(results, "csv"), "t", "me")
+    assert tuples(read_result(spark, outside(results, "csv"), "t")) == [("me", "0"), ("old", "7")]
 
 
 def test_a_json_table_may_lack_a_column_but_not_have_a_strange_one(spark, results):
