@@ -137,7 +137,7 @@ def publish_detail(spark: SparkSession, run: Run, locations: Locations, run_id:
 
 def append_detail(detail: DataFrame, run: Run, locations: Locations, run_id: str | None) -> DataFrame:
     """Append a run's detail to its table, and return it as stored. A clash with either table refuses the whole run."""
-    check_result(total_scores(detail), locations.destination, locations.total_table)
+    check_result(total_scores(detail), locations.destination, locations.total_table, run_id)
     return _append(detail, locations.detail_table(run), run, locations, run_id)
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -46,6 +48,17 @@ class Connector:
         """The table, under ``schema`` if the format stores none."""
         return spark.read.options(**self.options).load(format=self.format, schema=schema)
 
+    def stored_schema(self, spark: SparkSession) -> StructType | None:
+        """The table's columns, or nothing if it cannot be read.
+
+        Stores have no common way to tell a missing table from one that may only be written, or from a wrong address.
+        The first two take an append, and the last fails it.
+        """
+        try:
+            return self.read(spark).schema
+        except (Py4JJavaError, PySparkException):
+            return None
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, creating the table if it is missing."""
         rows.write.options(**self.options).save(format=self.format, mode="append")

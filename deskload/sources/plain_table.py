@@ -24,8 +24,8 @@ from deskload.sources.storage import Folder
 STAGING = "_staging"
 # Where a receipt lies while its files are on their way, and once they have all arrived.
 PENDING, APPENDED = "_pending", "_appended"
-# Spark reads a folder with this log through the log alone, and would not see other files.
-STREAM_LOG = "_spark_metadata"
+# A stream's output and a Delta Lake or Hudi table are read through these logs alone, which would hide other files.
+FILE_LOGS = ("_spark_metadata", "_delta_log", ".hoodie")
 # The formats that store no types, and whether Spark writes their rows over several lines if a value has a line break.
 SPANS_LINES = {"csv": True, "json": False}
 
@@ -55,8 +55,8 @@ class PlainTable:
 
     def check(self, rows: DataFrame) -> Layout:
         """Refuse ``rows`` unless they have the table's columns, in any order. Returns how they are to be stored."""
-        if self._table.is_file() or self._table.exists(STREAM_LOG):
-            raise SchemaMismatch(f"{self._table.path} is a single file or a stream's output, so nothing can be added")
+        if self._table.is_file() or any(map(self._table.exists, FILE_LOGS)):
+            raise SchemaMismatch(f"{self._table.path} is a single file or is read through a log, so it takes no file")
         partitions = self._partitions()
         if partitions is None:
             return Layout(rows.dtypes, [])

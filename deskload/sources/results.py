@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StructType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, StructType
 
 from deskload.config import InvalidParameters
 from deskload.frames import derive, match_columns
 from deskload.functions.literals import literal, quoted
+from deskload.sources.catalog_table import CatalogTable
 from deskload.sources.commits import require_safe_name
 from deskload.sources.connectors import Connector
 from deskload.sources.plain_table import PlainTable
@@ -36,17 +37,19 @@ def check_destination(destination: Location | None, table: str, run_id: str | No
         destination.table(table)
     if run_id is not None:
         require_safe_name(run_id)
-        if not is_folder(destination):
-            raise InvalidParameters("only runs into a folder can be restarted by their run id")
+        if isinstance(destination, Connector) and not destination.is_folder:
+            raise InvalidParameters("only runs into a folder or the catalog can be restarted by their run id")
 
 
-def check_result(result: DataFrame, destination: Location, table: str) -> None:
-    """Refuse a ``result`` whose columns clash with those that ``table`` has already. Nothing is computed or written."""
-    rows = stamp_developer(normalize_types(result), None)
+def check_result(result: DataFrame, destination: Location, table: str, run_id: str | None = None) -> None:
+    """Refuse a ``result`` that ``table``, as it stands, could not take. Nothing is computed or written."""
+    spark, rows = result.sparkSession, stamp_developer(normalize_types(result), None)
     if is_folder(destination):
-        _plain_table(rows.sparkSession, destination, table).check(rows)
-    else:
+        _plain_table(spark, destination, table).check(rows)
+    elif isinstance(destination, Connector):
         _fitted(rows, destination, table)
+    else:
+        CatalogTable(spark, f"{destination}.{quoted(table)}").check(rows, run_id)
 
 
 def append_result(
@@ -57,21 +60,19 @@ def append_result(
     ``destination`` is a folder of Parquet tables, a catalog namespace or a connector. The table may come from another
     tool: its columns are matched by name, and other names or types are refused. Earlier rows always stay, so running
     twice appends twice. With a ``run_id``, a table in a folder takes that run's rows exactly once however often the
-    call is repeated. That includes the Parquet, ORC, CSV and JSON folders of a connector.
+    call is repeated. That includes the Parquet, ORC, CSV and JSON folders of a connector, and the catalog's Parquet and
+    ORC tables without partitions or buckets. Other tables refuse a ``run_id``.
     """
     check_destination(destination, table, run_id)
     spark, rows = result.sparkSession, stamp_developer(normalize_types(result), developer)
     if is_folder(destination):
         return _plain_table(spark, destination, table).append(rows, run_id)
-    order = [quoted(name) for name in _fitted(rows, destination, table).columns]
-    # Elsewhere the rows are fixed first, since they cannot be told apart later.
+    if not isinstance(destination, Connector):
+        return CatalogTable(spark, f"{destination}.{quoted(table)}").append(rows, run_id)
+    _fitted(rows, destination, table)
+    # The rows are fixed first, since they cannot be told apart later.
     stored = materialize(rows, "result")
-    if isinstance(destination, Connector):
-        destination.table(table).append(stored.select(*order))
-    elif spark.catalog.tableExists(name := f"{destination}.{quoted(table)}"):
-        stored.select(*order).write.insertInto(name)
-    else:
-        stored.write.saveAsTable(name, mode="append")
+    destination.table(table).append(_fitted(stored, destination, table))
     return stored
 
 
@@ -90,19 +91,26 @@ def _plain_table(spark: SparkSession, destination: Location, table: str) -> Plai
     return PlainTable(spark, Connector("parquet", {"path": f"{destination.rstrip('/')}/{table}"}))
 
 
-def _fitted(rows: DataFrame, destination: Location, table: str) -> DataFrame:
-    """The rows with their columns in the order of a table in the catalog or behind a connector, if it exists.
+def _fitted(rows: DataFrame, destination: Connector, table: str) -> DataFrame:
+    """The rows with their columns in the order of a table behind a connector, if it exists.
 
-    A store without a path is taken to be a database, which matches columns by name itself.
+    A store without a path is taken for a database, which may spell names in another case and hold numbers as decimals.
     """
-    spark = rows.sparkSession
-    if not isinstance(destination, Connector):
-        name = f"{destination}.{quoted(table)}"
-        return match_columns(rows, spark.table(name).dtypes, name) if spark.catalog.tableExists(name) else rows
-    store = destination.table(table)
-    if "path" not in store.options or not Folder(spark, store.options["path"]).first_file():
+    spark, store = rows.sparkSession, destination.table(table)
+    if "path" in store.options:
+        filled = Folder(spark, store.options["path"]).first_file()
+        return match_columns(rows, store.read(spark).dtypes, table) if filled else rows
+    if not (schema := store.stored_schema(spark)):
         return rows
-    return match_columns(rows, store.read(spark).dtypes, table)
+    spelling = {name.lower(): name for name in schema.names}
+    respelled = rows.toDF(*(spelling.get(name.lower(), name) for name in rows.columns))
+    return match_columns(respelled, [(field.name, _accepted_type(field.dataType)) for field in schema], table)
+
+
+def _accepted_type(kind: DataType) -> str:
+    if isinstance(kind, DecimalType):
+        return "double" if kind.scale else "bigint"
+    return kind.simpleString()
 
 
 def _stored_type(kind: DataType) -> str:

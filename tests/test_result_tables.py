@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
@@ -10,8 +11,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.datasource import DataSource, DataSourceWriter, WriterCommitMessage
 
-from deskload import Connector, SchemaMismatch, append_result, read_result, score_and_publish
+from deskload import Connector, InvalidParameters, SchemaMismatch, append_result, read_result, score_and_publish
 from deskload.plans.requests import run_requests
 from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, Locations
 from deskload.sources.plain_table import PlainTable
@@ -72,10 +74,11 @@ def test_both_jobs_adopt_a_table_in_its_own_layout(spark, publish, results, by_c
         {f"{TOTAL_TABLE}/a": LEGACY, f"{TOTAL_TABLE}/b": LEGACY.set_column(1, "score_value", LEGACY["developer"])},
         {f"{TOTAL_TABLE}/monday/a.parquet": LEGACY},
         {f"{TOTAL_TABLE}/a.parquet": LEGACY, f"{TOTAL_TABLE}/_spark_metadata/0": LEGACY},
+        {f"{TOTAL_TABLE}/a.parquet": LEGACY, f"{TOTAL_TABLE}/_delta_log/0": LEGACY},
         {TOTAL_TABLE: LEGACY},
         {f"{CHANNEL_TABLE}/a.parquet": LEGACY},
     ],
-    ids="fewer renamed mistyped partition one-wider one-mistyped nested streamed single-file detail".split(),
+    ids="fewer renamed mistyped partition one-wider one-mistyped nested streamed logged single-file detail".split(),
 )
 def test_a_clash_with_either_table_is_refused_before_any_write(publish, results, files):
     for name, table in files.items():
@@ -174,6 +177,78 @@ def test_a_clash_in_the_catalog_is_refused_before_any_write(spark, publish):
     assert not spark.catalog.tableExists(f"clashing.{CHANNEL_TABLE}")
 
 
+@pytest.mark.parametrize(("file_format", "stop"), [("parquet", "_commit"), ("orc", "_finish")])
+def test_a_run_into_the_catalog_adopts_a_table_and_lands_once(spark, publish, results, file_format, stop):
+    namespace = f"adopted_{file_format}"
+    spark.sql(f"CREATE DATABASE {namespace}")
+    spark.createDataFrame(LEGACY).write.saveAsTable(f"{namespace}.{TOTAL_TABLE}", file_format, path=f"{results}/a b%20")
+    assert read_result(spark, namespace, TOTAL_TABLE).count() == 7
+    with stop_at_call(PlainTable, stop, 2), pytest.raises(Stop):
+        publish(namespace, by_channel=True, run_id="night1")
+    for _ in range(2):
+        published = publish(namespace, by_channel=True, run_id="night1")
+    assert tuples(published.totals) == [(no, 2.0, "me") for no in range(49)]
+    assert tuples(read_result(spark, namespace, TOTAL_TABLE).select(*TOTALS)) == OLD_AND_NEW
+
+    publish(namespace, by_channel=True)
+    assert [read_result(spark, namespace, table).count() for table in (CHANNEL_TABLE, TOTAL_TABLE)] == [98, 7 + 98]
+
+
+@pytest.mark.parametrize(
+    "layout", ["parquet PARTITIONED BY (developer)", "orc CLUSTERED BY (assignee_id) INTO 2 BUCKETS", "json"]
+)
+def test_a_catalog_table_that_only_spark_can_add_to_refuses_a_run_id_before_any_write(spark, publish, layout):
+    namespace = f"managed_{layout.split()[0]}"
+    spark.sql(f"CREATE DATABASE {namespace}")
+    columns = "score_value DOUBLE, assignee_id BIGINT, developer STRING"
+    spark.sql(f"CREATE TABLE {namespace}.{TOTAL_TABLE} ({columns}) USING {layout}")
+    with pytest.raises(InvalidParameters, match="run id"):
+        publish(namespace, by_channel=True, run_id="night1")
+    assert not spark.catalog.tableExists(f"{namespace}.{CHANNEL_TABLE}")
+    append_result(spark.createDataFrame(LEGACY), namespace, TOTAL_TABLE, "me")
+    assert tuples(read_result(spark, namespace, TOTAL_TABLE).select(*TOTALS)) == [(no, 0.5, "me") for no in range(7)]
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    """A stand-in for a store without paths. It declares a table in ``<name>.ddl`` and adds rows to ``<name>.rows``."""
+
+    class Writer(DataSourceWriter):
+        def __init__(self, table):
+            self.table = table
+
+        def write(self, rows):
+            with open(f"{self.table}.rows", "a") as file:
+                file.writelines(json.dumps(row.asDict()) + "\n" for row in rows)
+            return WriterCommitMessage()
+
+    class Database(DataSource):
+        def schema(self):
+            return Path(f"{self.options['dbtable']}.ddl").read_text()
+
+        def writer(self, schema, overwrite):
+            return Writer(self.options["dbtable"])
+
+    spark.dataSource.register(Database)
+    return Connector("Database", {"dbtable": f"{tmp_path}/{{table}}"})
+
+
+def test_a_database_is_checked_before_any_write_and_may_spell_its_columns_its_own_way(publish, database, tmp_path):
+    declared = tmp_path / f"{TOTAL_TABLE}.ddl"
+    declared.write_text("DEVELOPER STRING, SCORE_VALUE DECIMAL(19, 0), ASSIGNEE_ID BIGINT")
+    with pytest.raises(SchemaMismatch):
+        publish(database, by_channel=True)
+    with pytest.raises(InvalidParameters, match="run id"):
+        publish(database, by_channel=True, run_id="night1")
+    assert not list(tmp_path.glob("*.rows"))
+
+    declared.write_text("DEVELOPER STRING, SCORE_VALUE DECIMAL(19, 4), ASSIGNEE_ID DECIMAL(19, 0)")
+    publish(database, by_channel=True)
+    written = {file.stem: list(map(json.loads, file.read_text().splitlines())) for file in tmp_path.glob("*.rows")}
+    assert len(written[CHANNEL_TABLE]) == len(written[TOTAL_TABLE]) == 49
+    assert {"DEVELOPER": "me", "SCORE_VALUE": 2.0, "ASSIGNEE_ID": 48} in written[TOTAL_TABLE]
+
+
 @pytest.mark.parametrize("step", range(1, 6), ids=["receipt", "first file", "second file", "last file", "closing"])
 def test_a_run_that_stops_at_any_rename_lands_once(spark, results, step):
     append_result(spark.range(90, 100), str(results), "t", "me")
