@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from deskload.frames import derive, require_columns, summarise
+from deskload.functions.dates import day_of
 from deskload.functions.literals import all_present, listed, quoted
 
 STATE_COLUMNS = ("status", "assignee_id", "channel")
@@ -40,17 +41,47 @@ def states_over_time(rows: DataFrame, columns: Sequence[str] = STATE_COLUMNS) ->
     return _winners(rows, ["id", "updated_at"], columns)
 
 
-def mark_periods(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``starts_period`` to ``states_over_time`` where ``columns`` change, and there the period's ``valid_to``."""
-    state, next_start = f"struct({listed(columns)})", "lead(IF(starts_period, updated_at, NULL)) IGNORE NULLS"
-    in_order = "OVER (PARTITION BY id ORDER BY updated_at)"
+def mark_changes(moments: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Mark where ``columns`` change within each ticket's ``day``, given all ``states_over_time`` of those days.
+
+    A change ``starts_period``, and each moment knows the day's ``next_change``. The moment that ``opens_day`` also
+    knows the ``last_change``, so it can stand for the whole day in ``link_days``.
+    """
+    state, in_order = f"struct({listed(columns)})", "OVER (PARTITION BY id, day ORDER BY updated_at)"
+    change = f"IF(starts_period, struct(updated_at, {state} AS state), NULL)"
     return derive(
         moments,
-        starts_period=f"NOT (lag({state}) {in_order} <=> {state})",
-        valid_to=f"IF(starts_period, {next_start} {in_order}, NULL)",
+        day=day_of("updated_at"),
+        opens_day=f"row_number() {in_order} = 1",
+        starts_period=f"NOT (opens_day OR lag({state}) {in_order} <=> {state})",
+        next_change=f"lead(IF(starts_period, updated_at, NULL)) IGNORE NULLS {in_order}",
+        last_change=f"IF(opens_day, max({change}) OVER (PARTITION BY id, day), NULL)",
     )
 
 
+def link_days(marked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Tell each moment that opens a day whether it ``starts_period``, and the ``later_start`` of one on a later day.
+
+    Only one moment per day is put in order, so a ticket with a third of all rows weighs no more than its calendar.
+    """
+    state, in_order = f"struct({listed(columns)})", "OVER (PARTITION BY id ORDER BY updated_at)"
+    openings = derive(
+        marked.where("opens_day"),
+        starts_period=f"NOT (lag(coalesce(last_change.state, {state})) {in_order} <=> {state})",
+        later_start=f"lead(IF(starts_period, updated_at, next_change)) IGNORE NULLS {in_order}",
+    )
+    return openings.unionByName(marked.where("NOT opens_day"), allowMissingColumns=True)
+
+
+def list_periods(linked: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The periods in ``link_days``, without a shuffle. That of a day's last change comes from the day's opening."""
+    own_start = "IF(starts_period AND (opens_day OR next_change IS NOT NULL), updated_at, NULL)"
+    own = f"{own_start}, coalesce(next_change, later_start), struct({listed(columns)})"
+    last = "last_change.updated_at, later_start, last_change.state"
+    periods = linked.selectExpr("id", f"stack(2, {own}, {last}) AS (valid_from, valid_to, state)")
+    return periods.where("valid_from IS NOT NULL").select("id", "valid_from", "valid_to", "state.*")
+
+
 def _winners(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     require_columns(rows, ["id", "updated_at", *columns])
     from_feed = "update_id" in rows.columns

@@ -20,11 +20,11 @@ from deskload.functions.literals import listed, literal, one_of
 from deskload.operators.counting import assign_weeks
 from deskload.operators.extract import extract_tickets
 from deskload.operators.joins import ROW_HASH, hashed, new_rows
-from deskload.operators.states import latest_states, mark_periods, states_over_time
+from deskload.operators.states import latest_states, link_days, list_periods, mark_changes, states_over_time
 from deskload.sources.buckets import Buckets
 from deskload.sources.commits import CommitLog
 from deskload.sources.schemas import DATE, extract_schema
-from deskload.sources.storage import Folder, work_folder
+from deskload.sources.storage import Folder, materialize, work_folder
 from deskload.sources.stored import KeyedTable
 
 FIRST_LOAD = "load"
@@ -89,25 +89,43 @@ class TicketHistory(MaintainedTable):
 
     The winning row of every moment is stored, not just those that begin a period: a late row that splits a period needs
     to know when the old state was next confirmed. A batch writes only the moments that it adds or whose period changes.
+
+    Buckets go by ``shelf``. The first moment of each day lies on its ticket's shelf, and any others on one of that day
+    alone. So a busy ticket spreads over the buckets, and a batch revises only those of its days that it touches.
     """
 
     STATE = ("status", "assignee_id")
+    TICKET_SHELF, DAY_SHELF = "CAST(id AS STRING)", "concat(id, '/', day)"
 
     def __init__(self, spark: SparkSession, path: str, buckets: int | None = None) -> None:
-        self._moments = KeyedTable(spark, path, ["id", "updated_at"], buckets=Buckets(spark, path, "id", buckets))
+        self._moments = KeyedTable(spark, path, ["shelf", "place"], buckets=Buckets(spark, path, "shelf", buckets))
 
     def apply(self, rows: DataFrame, label: str) -> None:
         moments = states_over_time(_as_feed(rows), self.STATE)
         if not self._moments.exists():
-            self._moments.upsert(mark_periods(moments, self.STATE), label)
+            self._moments.upsert(self._shelved(mark_changes(moments, self.STATE)), label)
         elif not self._moments.has(label):
-            stored = self._moments.matching(moments.select("id"))
-            revised = states_over_time(moments.unionByName(stored.select(*moments.columns)), self.STATE)
-            self._moments.upsert(mark_periods(revised, self.STATE).subtract(stored), label)
+            self._moments.upsert(self._revisions(moments), label)
 
     def read(self) -> DataFrame:
-        starts = self._moments.read().where("starts_period")
-        return starts.selectExpr("id", "updated_at AS valid_from", "valid_to", *self.STATE)
+        return list_periods(self._moments.read(), self.STATE)
+
+    def _revisions(self, moments: DataFrame) -> DataFrame:
+        days = derive(moments, day=day_of("updated_at")).select("id", "day").distinct()
+        shelves = days.selectExpr(f"explode(array({self.TICKET_SHELF}, {self.DAY_SHELF})) AS shelf")
+        stored = materialize(self._moments.matching(shelves), "stored-moments")
+        touched, untouched = (stored.join(days, ["id", "day"], how) for how in ("left_semi", "left_anti"))
+        winners = states_over_time(moments.unionByName(touched.select(*moments.columns)), self.STATE)
+        marked = mark_changes(winners, self.STATE)
+        return self._shelved(marked.union(untouched.select(*marked.columns))).subtract(stored)
+
+    def _shelved(self, marked: DataFrame) -> DataFrame:
+        """A day's first moment has its ``place`` at midnight, where an earlier one that arrives late replaces it."""
+        return derive(
+            link_days(marked, self.STATE),
+            shelf=f"IF(opens_day, {self.TICKET_SHELF}, {self.DAY_SHELF})",
+            place="IF(opens_day, CAST(day AS TIMESTAMP_NTZ), updated_at)",
+        )
 
 
 class WeeklyExtract(MaintainedTable):

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
+from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from deskload import Period, SparseScorer, extract_tickets
@@ -24,6 +26,7 @@ from tests.support import (
     stop_at_call,
     ticket,
     tuples,
+    write_desk,
 )
 
 ANCHOR = date(2018, 4, 1)
@@ -117,6 +120,27 @@ def test_late_rows_split_move_and_join_periods(spark, tmp_path):
     assert periods_after(state(4, "open", 2), state(7, None, 3)) == [(2, 7, "open"), (7, None, None)]
 
 
+def test_the_history_of_a_busy_ticket_is_spread_over_the_buckets_and_stays_exact(spark, tmp_path):
+    draw = Random(3)
+
+    def states(id, number, days, statuses):
+        """Moments on a grid of half hours, so that some tie and some fall on midnight."""
+        times = (datetime(2018, 1, 1) + timedelta(minutes=30 * draw.randrange(48 * days)) for _ in range(number))
+        return [ticket(id, time, status=draw.choice(statuses)) for time in times]
+
+    rows = states(0, 4_000, 200, ["open"] * 12 + ["hold", None])
+    rows += [row for id in range(1, 200) for row in states(id, 10, 1 + id % 7, ["open", "open", None])]
+    draw.shuffle(rows)
+    late = [row | {"update_id": no, "received_at": datetime(2018, 9, 3 + no % 14)} for no, row in enumerate(rows[:900])]
+    data_dir = write_desk(tmp_path / "desk", tickets=rows[900:], ticket_updates=late)
+
+    history = TicketHistory(spark, str(tmp_path / "history"), buckets=8)
+    periods = history.catch_up(desk.tickets(spark, data_dir), desk.updates(spark, data_dir))
+    assert_same_rows(periods, run_sql(data_dir, updates_sql.TICKET_STATE_HISTORY))
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "history").rglob("*.parquet")]
+    assert max(sizes) < sum(sizes) / 5
+
+
 def test_only_weeks_with_new_rows_are_written(spark, tmp_path):
     stored = [ticket(1, date(2018, 3, 14)), ticket(2, date(2018, 3, 21)), ticket(3, ANCHOR), ticket(4, None)]
     table = WeeklyExtract(spark, str(tmp_path))
