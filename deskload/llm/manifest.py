@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deskload.frames import derive, summarise
+from deskload.frames import derive, require_columns, summarise
 from deskload.functions.literals import literal
 from deskload.llm.bitmap_rank import rank_ids
 from deskload.llm.rows import one_per_id, save
@@ -45,14 +45,17 @@ class Manifest:
         null is a source of its own. Null ids are left out and repeated ids count once. Texts of any length are read
         whole, other columns are ignored, and an empty table gives a manifest without a root.
         """
-        manifest = cls(documents.sparkSession, folder)
-        tops = manifest._reduce(rank_ids(save(_leaves(documents), "leaves"), "tree", "doc_id"), LEAVES)
-        ordered = SortedTable.write(tops, ["tree"], work_folder(documents.sparkSession, "subroots"))
-        subroots = ordered.numbered().selectExpr(
-            "tree AS subtree", "'' AS tree", "sort_position - 1 AS position", f"{tops.count()}L AS width", "digest"
-        )
-        manifest._store(manifest._reduce(subroots, SUBROOTS), ROOT)
-        return manifest
+        return cls(documents.sparkSession, folder)._build(_saved_leaves(documents))
+
+    def amend(self, documents: DataFrame, folder: str, removed: DataFrame | None = None) -> Manifest:
+        """Write the next release's manifest into a new ``folder``, just as ``write`` would, without reading old texts.
+
+        The ``documents`` are added or replace those of the same id. Any others whose ``doc_id`` is ``removed`` go.
+        """
+        fresh = _saved_leaves(documents)
+        gone = _ids(fresh) if removed is None else _ids(fresh).union(_ids(removed))
+        kept = self._read(LEAVES).select(*fresh.columns).join(gone.hint("merge"), "doc_id", "left_anti")
+        return Manifest(self._spark, folder)._build(save(kept.union(fresh), "leaves"))
 
     @property
     def root(self) -> str | None:
@@ -71,26 +74,36 @@ class Manifest:
         """Check some or all ``documents`` against the manifest: ``proofs`` with ``folded_root`` and ``verified``.
 
         Each document's leaf is computed anew and folded up its stored proof, so a change fails that document alone. An
-        id that the manifest lacks is not verified and has nulls otherwise. Odd rows are treated as by ``write``.
+        id that the manifest lacks, or whose proof has a gap, is not verified and has no ``folded_root``. A repeated id
+        has one row, which fails if any of its versions does. Other odd rows are treated as by ``write``.
 
         Whoever can change the documents may be able to replace the manifest too. With a ``published_root`` that came by
         another way, proofs must lead to that root instead of the stored one.
         """
         trusted = "root" if published_root is None else literal(published_root)
-        presented = _leaves(documents).selectExpr("doc_id", "digest AS presented")
-        placed = save(presented.join(self._read(LEAVES).hint("merge"), "doc_id", "left"), "presented")
+        versions = summarise(_leaves(documents), ["doc_id"], lowest="min(digest)", highest="max(digest)")
+        placed = versions.join(self._read(LEAVES).hint("merge"), "doc_id", "left")
+        placed = derive(placed, presented="IF(lowest = digest, highest, lowest)")
+        placed = save(placed.drop("lowest", "highest"), "presented")
         folded = derive(
             self._prove(placed.where("tree IS NOT NULL"), "presented"),
             folded_root="aggregate(proof, presented, (node, step) -> sha2(concat(step.before, node, step.after), 256))",
-            verified=f"folded_root = {trusted}",
+            verified=f"coalesce(folded_root = {trusted}, false)",
         )
         unknown = placed.where("tree IS NULL").selectExpr("doc_id", "false AS verified")
         return folded.drop("presented").unionByName(unknown, allowMissingColumns=True)
 
     def missing(self, documents: DataFrame) -> DataFrame:
         """The ``doc_id`` of each leaf that ``documents`` lack, which ``verify`` cannot see. No text is read."""
-        presented = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id").distinct()
-        return self._read(LEAVES).select("doc_id").join(presented.hint("merge"), "doc_id", "left_anti")
+        return self._read(LEAVES).select("doc_id").join(_ids(documents).hint("merge"), "doc_id", "left_anti")
+
+    def is_whole(self, published_root: str | None = None) -> bool:
+        """Whether the stored leaves give the root once more. They do not if a document went along with its leaf."""
+        leaves = self._read(LEAVES).select("doc_id", "tree", "digest")
+        if _ids(leaves.dropna()).count() != leaves.count():
+            return False
+        rebuilt = Manifest(self._spark, work_folder(self._spark, "manifest"))._build(leaves)
+        return rebuilt.root == (self.root if published_root is None else published_root)
 
     def changes_since(self, earlier: Manifest) -> DataFrame:
         """Each ``doc_id`` that differs from an ``earlier`` release, with its ``change``: added, removed or altered.
@@ -110,6 +123,15 @@ class Manifest:
         change = "CASE WHEN before IS NULL THEN 'added' WHEN after IS NULL THEN 'removed' ELSE 'altered' END"
         return both.where("NOT before <=> after").selectExpr("doc_id", f"{change} AS change")
 
+    def _build(self, leaves: DataFrame) -> Manifest:
+        tops = self._reduce(rank_ids(leaves, "tree", "doc_id"), LEAVES)
+        ordered = SortedTable.write(tops, ["tree"], work_folder(self._spark, "subroots"))
+        subroots = ordered.numbered().selectExpr(
+            "tree AS subtree", "'' AS tree", "sort_position - 1 AS position", f"{tops.count()}L AS width", "digest"
+        )
+        self._store(self._reduce(subroots, SUBROOTS), ROOT)
+        return self
+
     def _reduce(self, nodes: DataFrame, name: str) -> DataFrame:
         """Store the ``nodes`` of some trees and the levels above them, and return each tree's last digest.
 
@@ -149,10 +171,19 @@ class Manifest:
         return self._spark.read.schema(rows.schema).parquet(self._folder / name)
 
 
+def _ids(documents: DataFrame) -> DataFrame:
+    return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id").distinct()
+
+
+def _saved_leaves(documents: DataFrame) -> DataFrame:
+    return save(_leaves(one_per_id(documents, "doc_id", *FIELDS)), "leaves")
+
+
 def _leaves(documents: DataFrame) -> DataFrame:
+    require_columns(documents, ["doc_id", *FIELDS])
     values = (f"CAST({name} AS STRING)" for name in ("doc_id", *FIELDS))
     spelled = ", ".join(f"coalesce(concat(octet_length({value}), ':', {value}), '-')" for value in values)
-    return one_per_id(documents, "doc_id", *FIELDS).selectExpr(
+    return documents.where("doc_id IS NOT NULL").selectExpr(
         "CAST(doc_id AS BIGINT) AS doc_id", TREE, f"sha2(concat({spelled}), 256) AS digest"
     )
 
@@ -160,13 +191,14 @@ def _leaves(documents: DataFrame) -> DataFrame:
 def _with_proofs(nodes: DataFrame, levels: Sequence[DataFrame], tops: DataFrame) -> DataFrame:
     """The ``nodes`` with the columns of their tree in ``tops``, its ``proof`` led by their own steps to its top.
 
-    Proofs grow from the top down, so the part that sixteen siblings share is shuffled once for all of them.
+    Proofs grow from the top down, so the part that sixteen siblings share is shuffled once for all of them. A
+    node with a gap above it stays, with a null proof.
     """
     if not levels:
-        return nodes.join(tops.hint("merge"), "tree")
+        return nodes.join(tops.hint("merge"), "tree", "left")
     parents = _with_proofs(levels[0].select("tree", "position", "slots"), levels[1:], tops)
     parents = parents.withColumnsRenamed({"position": "parent", "slots": "siblings"})
-    placed = derive(nodes, parent=f"position DIV {FAN_OUT}").join(parents.hint("merge"), ["tree", "parent"])
+    placed = derive(nodes, parent=f"position DIV {FAN_OUT}").join(parents.hint("merge"), ["tree", "parent"], "left")
     slot = f"CAST(position % {FAN_OUT} AS INT)"
     before, after = (f"concat_ws('', slice(siblings, {span}))" for span in (f"1, {slot}", f"{slot} + 2, {FAN_OUT}"))
     step = f"struct({before} AS before, {after} AS after)"

@@ -7,6 +7,8 @@ from collections import defaultdict
 from functools import reduce
 from hashlib import sha256
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 
@@ -103,6 +105,33 @@ def test_a_forged_manifest_fails_against_the_published_root(spark, tmp_path):
         assert by_id(checked, "verified") == {7: name == "genuine"}
 
 
+def test_a_forgery_cannot_hide_behind_a_repeated_id_or_a_gap_in_the_manifest(spark, tmp_path):
+    def without(name, unwanted):
+        """A copy of the manifest in which one table is damaged on purpose."""
+        for table in (tmp_path / "whole").iterdir():
+            rows = pq.read_table(table, filters=~unwanted if table.name == name else None)
+            pq.write_to_dataset(rows, tmp_path / name / table.name)
+        return Manifest(spark, str(tmp_path / name))
+
+    corpus = documents(spark, [f"text {no}" for no in range(18)])
+    manifest = Manifest.write(corpus, str(tmp_path / "whole"))
+    doubles = documents(spark, [f"{'az'[no % 2]} forged" for no in range(8)])
+    checked = without("leaves-01", pc.field("position") == 1).verify(corpus.union(doubles), manifest.root)
+    assert by_id(checked, "verified") == {no: 8 <= no < 16 for no in range(18)}
+    assert manifest.is_whole()
+    assert not without("leaves", pc.field("doc_id") > 15).is_whole(manifest.root)
+
+
+def test_an_amended_manifest_equals_that_of_the_whole_new_release(spark, tmp_path):
+    old = {no: (no, f"text {no}", "en", ["web", None, "gone"][no % 3], 1) for no in range(12)}
+    fresh = {0: (0, None, "en", "web", 1), 1: (1, "text 1", "en", "moved", 1), -5: (-5, "", None, None, None)}
+    removed = local_table(spark, [(no,) for no in (0, 2, 2, 5, 8, 11, 99, None)], "doc_id BIGINT")
+    first = Manifest.write(local_table(spark, list(old.values()), DOCUMENTS), str(tmp_path / "first"))
+    second = first.amend(untidy(local_table(spark, list(fresh.values()), DOCUMENTS)), str(tmp_path / "second"), removed)
+    release = {no: row for no, row in old.items() if row[3] != "gone"} | fresh
+    assert by_id(second.proofs(), "leaf", "subroot", "root", "proof") == plain_manifest(release.values())
+
+
 def test_changes_between_releases_and_missing_documents(spark, tmp_path):
     old = {no: (no, f"text {no}", "en", ["same", "web", None, "gone"][no % 4], 1) for no in range(40)}
     new = {no: row for no, row in old.items() if row[3] != "gone" and no != 5} | {
