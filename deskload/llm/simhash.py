@@ -29,18 +29,27 @@ SHINGLES_AT_ONCE = 100_000
 BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
-def find_simhash_duplicates(documents: DataFrame, words: int = 5, ring: Ring = Ring()) -> DataFrame:
+def find_simhash_duplicates(
+    documents: DataFrame, words: int = 5, ring: Ring = Ring(), known: DataFrame | None = None
+) -> DataFrame:
     """One row per document: ``doc_id``, its ``fingerprint`` as a signed integer, ``component_id`` and ``kept``.
 
     Documents are linked if their fingerprints differ in at most ``ring.distance`` bits; no such link is missed. The
     component is named by the smallest id that links lead to, and that document is the one kept. A null or blank text
     has the fingerprint zero, which is linked like any other. Null ids are left out and repeated ids count once. Texts
     of any length are read whole, other columns are ignored, and an empty table gives no rows.
+
+    For a corpus that grows, pass an earlier result with the same ``words`` as ``known``. Its documents are grouped anew
+    along with the others, by their fingerprints alone. One that is among the ``documents`` again has its new text,
+    and a null fingerprint counts as zero.
     """
     require_positive("words", words)
     texts = one_per_id(documents, "doc_id", "text")
     schema = "doc_id BIGINT, fingerprint BIGINT"
     prints = save(map_texts(texts, lambda batch: [batch["doc_id"], simhashes(batch["text"], words)], schema), "prints")
+    if known is not None:
+        earlier = one_per_id(known, "doc_id", "fingerprint").fillna(0).join(prints, "doc_id", "left_anti")
+        prints = save(prints.union(earlier), "prints")
     classes = save(summarise(prints, ["fingerprint"], doc_id="min(doc_id)", copies="count(*)"), "distinct-prints")
     linked = classes.join(connected_components(ring.links(classes)).hint("shuffle_hash"), "doc_id", "left")
     grouped = linked.where("copies > 1 OR component_id IS NOT NULL").selectExpr(

@@ -87,6 +87,16 @@ def test_odd_rows_copies_and_near_copies(spark):
     assert groups[2] == 0 and len(set(groups.values())) < len(set(fingerprints.values()))
 
 
+def test_new_documents_join_and_split_known_groups_without_their_texts(spark):
+    texts = {1: prose("bridge", 50), 21: prose("rewritten", 50)}
+    bridge = plain_fingerprint(texts[1])
+    earlier = {10: flipped(bridge, [0, 9]), 11: flipped(bridge, [30, 63]), 20: 0, 21: 0b11, 22: 0b1111}
+    signed = [value or None for value in np.array(list(earlier.values()), np.uint64).view(np.int64).tolist()]
+    known = untidy(local_table(spark, zip(earlier, signed), "doc_id BIGINT, fingerprint BIGINT"))
+    found = find_simhash_duplicates(documents(spark, texts), words=3, known=known)
+    assert by_id(found, "component_id") == {1: 1, 10: 1, 11: 1, 20: 20, 21: 21, 22: 22}
+
+
 def test_empty_table(spark):
     found = find_simhash_duplicates(documents(spark, []))
     assert found.columns == ["doc_id", "fingerprint", "component_id", "kept"] and found.isEmpty()
