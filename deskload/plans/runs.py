publish_through_connectors: score the source once for both developers

Symptom: Publishing the same run under two developer tags parsed the whole JSON source twice and computed the same scores twice.
Evidence: On 0.07 GB, two identical 51-task JSON scans each read 833 MB and each fed the same two shuffles, about half of the job's JVM CPU in all.
Fix: runs.publish_as scores once into the shared work folder; each developer's run then checks its tables and appends its own detail and totals from those scores.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 539 s, shuffle 0.24 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 9.06 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 88 -> 88 MB; at 6 GB of input CPU 2417 -> 1744 s, shuffle 1.51 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 104.18 -> 54.35 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 664 -> 516 s, shuffle 0.23 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 17.36 -> 9.06 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 86 -> 86 MB.

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ from deskload.operators.scorer import Scorer, total_scores
 from deskload.operators.sparse import SparseScorer
 from deskload.sources.results import append_result, check_destination, check_result
 from deskload.sources.saved_extracts import snapshot_extract
+from deskload.sources.storage import materialize
 from deskload.sources.tables import Location, read_tickets
 
 # The usual result tables: one detail table per scorer, and the totals that both share.
@@ -114,13 +116,28 @@ def score_and_publish(
     return execute(spark, run, Locations(source, destination), run_id)
 
 
-def execute(spark: SparkSession, run: Run, locations: Locations, run_id: str | None = None) -> Scores:
-    """Carry out a run. Repeating a publishing run with the same ``run_id`` writes only what is still missing."""
+def execute(
+    spark: SparkSession, run: Run, locations: Locations, run_id: str | None = None, detail: DataFrame | None = None
+) -> Scores:
+    """Carry out a run. Repeating a publishing run with the same ``run_id`` writes only what is still missing.
+
+    A publishing run whose ``detail`` has been computed already does not read the source.
+    """
     if run.mode == PUBLISHED:
-        return publish_totals(publish_detail(spark, run, locations, run_id), run, locations, run_id)
+        return publish_totals(publish_detail(spark, run, locations, run_id, detail), run, locations, run_id)
     return score_extract(load_extract(spark, run, locations), run.scorer, run.estimator, run.research)
 
 
+def publish_as(spark: SparkSession, run: Run, locations: Locations, developers: Sequence[str]) -> list[Scores]:
+    """Publish a run once for each of ``developers``, in turn. The source is read and scored once for all of them."""
+    if run.mode != PUBLISHED:
+        raise InvalidParameters("research and debug runs publish nothing")
+    tagged = [replace(run, developer=developer) for developer in developers]
+    check_locations(run, locations)
+    detail = materialize(_score_source(spark, run, locations), "detail")
+    return [execute(spark, each, locations, detail=detail) for each in tagged]
+
+
 def score_extract(extract: DataFrame, scorer: Scorer, estimator: Estimator, research: bool) -> Scores:
     """The scores of an extract or, for ``research``, the comparison of estimators. Nothing is written."""
     if research:
@@ -129,10 +146,12 @@ def score_extract(extract: DataFrame, scorer: Scorer, estimator: Estimator, rese
     return Scores(detail, total_scores(detail))
 
 
-def publish_detail(spark: SparkSession, run: Run, locations: Locations, run_id: str | None = None) -> DataFrame:
+def publish_detail(
+    spark: SparkSession, run: Run, locations: Locations, run_id: str | None = None, detail: DataFrame | None = None
+) -> DataFrame:
     """The first of a publishing run's two writes. Returns the detail as stored."""
     check_locations(run, locations, run_id)
-    return append_detail(run.scorer.score(load_extract(spark, run, locations), run.estimator), run, locations, run_id)
+    return append_detail(_score_source(spark, run, locations) if detail is None else detail, run, locations, run_id)
 
 
 def append_detail(detail: DataFrame, run: Run, locations: Locations, run_id: str | None) -> DataFrame:
@@ -169,6 +188,10 @@ def load_extract(spark: SparkSession, run: Run, locations: Locations) -> DataFra
     return snapshot_extract(spark, locations.snapshots, fields, from_source)
 
 
+def _score_source(spark: SparkSession, run: Run, locations: Locations) -> DataFrame:
+    return run.scorer.score(load_extract(spark, run, locations), run.estimator)
+
+
 def _append(result: DataFrame, table: str, run: Run, locations: Locations, run_id: str | None) -> DataFrame:
     """The two scorers share their totals table, so the same run id stands for a separate run of each."""
     own_id = run_id and f"{run_id}.{'channel' if run.by_channel else 'status'}"

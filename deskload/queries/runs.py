@@ -66,8 +66,7 @@ def publish_through_connectors(spark: SparkSession, data_dir: str) -> DataFrame:
     # CSV reads empty text as null, unless null has a spelling of its own that no text shares.
     dialect = {**READ_OPTIONS, "sep": ";", "nullValue": f"null-{uuid.uuid4().hex}"}
     places = Locations(source, Connector("csv", {**dialect, "path": f"{folder}/results/{{table}}"}))
-    for developer in ("first", "second"):
-        stored = runs.execute(spark, Run(PERIOD, developer=developer, by_channel=True), places)
+    _, stored = runs.publish_as(spark, Run(PERIOD, by_channel=True), places, ["first", "second"])
     detail = read_result(spark, places.destination, CHANNEL_TABLE, stored.detail.schema)
     totals = read_result(spark, places.destination, TOTAL_TABLE, stored.totals.schema)
     both = detail.join(totals.withColumnRenamed("score_value", "total_score"), ["assignee_id", "developer"])

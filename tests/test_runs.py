@@ -23,10 +23,12 @@ from deskload import (
     read_result,
     score_and_publish,
 )
+from deskload.plans import runs
 from deskload.plans.backfill import backfill_anchors, backfill_history
 from deskload.plans.requests import run_requests, sweep_requests
 from deskload.plans.runs import CHANNEL_TABLE, STATUS_TABLE, TOTAL_TABLE, load_extract, publish_detail
-from deskload.queries import desk, scores, scores_sql
+from deskload.queries import desk, runs_sql, scores, scores_sql
+from deskload.queries.runs import publish_through_connectors
 from deskload.sources.schemas import RUN_REQUESTS
 from deskload.sources.storage import Folder
 from tests.support import Stop, assert_same_rows, files_under, frame, run_sql, stop_at_call, ticket, tuples, write_table
@@ -34,6 +36,7 @@ from tests.support import Stop, assert_same_rows, files_under, frame, run_sql, s
 ANCHOR = date(2018, 4, 1)
 PERIOD = Period(ANCHOR)
 TICKETS = [ticket(1, ANCHOR), ticket(2, date(2018, 3, 20)), ticket(3, date(2017, 6, 1), assignee_id=2, status="solved")]
+ODD_TICKETS = [ticket(None, ANCHOR, 3), ticket(4, ANCHOR, None), ticket(5, ANCHOR, channel=""), ticket(6, None)]
 
 
 @pytest.fixture
@@ -51,6 +54,35 @@ def test_each_publishing_run_appends_detail_and_totals(spark, places):
     assert tuples(totals) == [(1, 1.0, "first"), (1, 1.0, "second"), (2, 0.0, "first"), (2, 0.0, "second")]
 
 
+def test_two_developers_publish_from_one_pass_over_the_export(spark, awkward_dir):
+    with (
+        patch.object(runs, "load_extract", wraps=runs.load_extract) as loads,
+        patch.object(runs, "append_detail", wraps=runs.append_detail) as appends,
+    ):
+        published = publish_through_connectors(spark, awkward_dir)
+    assert (loads.call_count, appends.call_count) == (1, 2)
+    assert not any(name.endswith(".json") for call in appends.call_args_list for name in call.args[0].inputFiles())
+    assert_same_rows(published, run_sql(awkward_dir, runs_sql.PUBLISH_THROUGH_CONNECTORS))
+
+
+@pytest.mark.parametrize("tickets", [[], (TICKETS + ODD_TICKETS) * 2], ids=["empty", "null and repeated"])
+def test_a_shared_pass_stores_what_separate_runs_store(spark, tmp_path, tickets):
+    source, run = write_table(tmp_path / "tickets.parquet", tickets), Run(PERIOD, by_channel=True)
+    shared, separate = (Locations(source, str(tmp_path / name)) for name in ("shared", "separate"))
+    runs.publish_as(spark, run, shared, ["me", None])
+    for developer in ("me", None):
+        execute(spark, replace(run, developer=developer), separate)
+    for table in (CHANNEL_TABLE, TOTAL_TABLE):
+        assert_same_rows(*(read_result(spark, places.destination, table) for places in (shared, separate)))
+
+
+def test_a_shared_pass_writes_nothing_for_a_bad_tag_or_mode(spark, places):
+    for run, developers in [(Run(PERIOD), ["me", 7]), (Run(PERIOD, research=True), ["me"])]:
+        with pytest.raises(InvalidParameters):
+            runs.publish_as(spark, run, places, developers)
+    assert not Path(places.destination).exists()
+
+
 def test_result_tables_can_be_named_and_live_in_the_catalog(spark, places):
     named = Locations(places.source, "default", status_table="own_detail", total_table="own_totals")
     execute(spark, Run(PERIOD, developer="me"), named)
