@@ -120,7 +120,8 @@ class OverloadAlerts(TableJob):
             raise InvalidParameters(f"weeks start on a Monday, and {first_week} is not one")
         self.first_week = first_week
         self.borders = KeyedTable(spark, f"{folder}/borders", CHANNEL_FIELDS)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.WEEK)
+        # A batch adds only alerts that are missing, so no key repeats and reading has nothing to merge.
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.WEEK, combine=lambda rows: rows)
 
     def parameters(self) -> tuple:
         return (self.first_week,)

@@ -19,7 +19,7 @@ from deskload.sources.schemas import TICKET_UPDATES, TICKETS
 from deskload.streaming.feeds import after_stored_tickets, read_feed, replay_table
 from deskload.streaming.scores import LiveChannelScores, LiveStatusScores, OverloadAlerts
 from deskload.streaming.tickets import LiveDailyCounts, LiveExtract, LiveOpenTickets
-from tests.support import assert_same_rows, frame, run_sql, stop_at_call, ticket, tuples, write_table
+from tests.support import assert_same_rows, frame, plan_of, run_sql, stop_at_call, ticket, tuples, write_table
 
 MONDAY = date(2018, 4, 2)
 
@@ -210,6 +210,25 @@ def test_alert_is_raised_once_by_the_batch_that_crosses_the_border(spark, tmp_pa
     assert seen == [[], [alert], [alert]]
 
 
+def test_alerts_stay_single_through_a_replay_and_a_compaction_and_are_read_without_a_merge(spark, tmp_path):
+    earlier = MONDAY - timedelta(days=1)
+    history = frame(spark, [ticket(101, earlier), ticket(None, earlier, 2), ticket(102, earlier, None)])
+    odd = [entry(8, None), entry(9, MONDAY, assignee_id=None), {**entry(10, MONDAY, assignee_id=2), "id": None}]
+    deliveries = [[entry(1, MONDAY), entry(2, MONDAY), *odd] * 2, [entry(2, MONDAY), entry(3, MONDAY)], []]
+    deliveries.append([entry(4, MONDAY), entry(5, MONDAY, assignee_id=2)])
+    stream = in_order(spark, tmp_path / "feed", deliveries)
+    job = OverloadAlerts(spark, str(tmp_path / "job"), MONDAY)
+    job.set_baseline(history)
+    with patch.object(job.alerts, "_max_pending", 2):
+        with stop_at_call(job, "follow_up", 2), pytest.raises(StreamingQueryException):
+            job.run(stream)
+        job.run(stream)
+        job.follow_up("batch3")
+    assert job.alerts.superseded()
+    assert tuples(job.read()) == [(1, "closed", "email", MONDAY, 1.0, 2), (2, "closed", "email", MONDAY, 0.0, 1)]
+    assert not any(step in plan_of(job.read()) for step in ("Exchange", "Sort", "Window"))
+
+
 def weekly_counts(path):
     ids = defaultdict(lambda: defaultdict(set))
     for row in pq.read_table(path).to_pylist():
