publish_through_connectors: confirm a text source's columns from its first rows

Symptom: Checking that a JSON or CSV source has the required columns opened every split of it, although one complete row is enough.
Evidence: isEmpty ran as a limit over all partitions: 51 tasks on 0.07 GB, as many as the full scan, and more as the source grows.
Fix: The check uses take(1), which starts with one split and reads on only if that has no complete row. The same sources are accepted and refused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 697 -> 539 s, shuffle 0.24 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 17.37 -> 9.06 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 88 -> 88 MB; at 6 GB of input CPU 2417 -> 1744 s, shuffle 1.51 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 104.18 -> 54.35 GB, longest task 39 -> 32 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 664 -> 516 s, shuffle 0.23 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 17.36 -> 9.06 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 86 -> 86 MB.

@@ -90,7 +90,7 @@ def _read_text(spark: SparkSession, source: Connector, schema: StructType, requi
     """One complete row shows that the columns are there. Only if there is none are the stored names looked up."""
     rows, required = source.read(spark, schema), list(required)
     require_columns(rows, required)
-    if required and rows.where(all_present(required)).isEmpty() and not rows.isEmpty():
+    if required and not _has_rows(rows.where(all_present(required))) and _has_rows(rows):
         stored = source.read(spark)
         # Spark numbers the columns of a CSV file that has no header.
         if stored.columns[:1] != ["_c0"]:
@@ -98,6 +98,11 @@ def _read_text(spark: SparkSession, source: Connector, schema: StructType, requi
     return rows
 
 
+def _has_rows(rows: DataFrame) -> bool:
+    """Unlike ``isEmpty``, which starts a task on every split of the input, ``take`` stops once it has found a row."""
+    return bool(rows.select().take(1))
+
+
 def _fits(rows: DataFrame, schema: StructType, name: str) -> bool:
     if name not in schema.names:
         return False

@@ -174,6 +174,31 @@ def test_a_connector_passes_its_options_and_a_missing_column_is_noticed(spark, t
         read_tickets(spark, stores.table("narrow"), ["channel"])
 
 
+def test_the_columns_of_a_text_source_are_confirmed_from_one_split(spark, tmp_path, configure):
+    frame(spark, [ticket(no, date(2018, 3, 28)) for no in range(24)]).repartition(12).write.json(str(tmp_path / "t"))
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "columns")
+    try:
+        tickets = read_tickets(spark, str(tmp_path / "t"), ["channel"], "json")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    stages = [stage for job in tracker.getJobIdsForGroup("columns") for stage in tracker.getJobInfo(job).stageIds]
+    assert [tracker.getStageInfo(stage).numTasks for stage in stages] == [1]
+    assert tickets.rdd.getNumPartitions() > 1
+
+
+def test_a_text_source_without_a_complete_row_is_refused_only_for_a_missing_column(spark, tmp_path):
+    rows = frame(spark, [ticket(1, date(2018, 3, 28), channel=None), ticket(None, None)] * 2)
+    for name, stored in {"nulls": rows, "empty": rows.where("false"), "narrow": rows.drop("channel")}.items():
+        stored.write.json(str(tmp_path / name), ignoreNullFields=False)
+    for name, size in {"nulls": 4, "empty": 0}.items():
+        assert read_tickets(spark, str(tmp_path / name), ["channel"], "json").count() == size
+    with pytest.raises(SchemaMismatch, match="channel"):
+        read_tickets(spark, str(tmp_path / "narrow"), ["channel"], "json")
+
+
 def test_a_destination_names_its_tables_by_any_option_and_hides_the_others():
     # The password is made up for the test.
     database = Connector("jdbc", {"dbtable": "scores.{table}", "password": "made-up"})
